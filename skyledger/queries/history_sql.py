@@ -46,7 +46,7 @@ SELECT city, lag(date) OVER (PARTITION BY city ORDER BY date) AS previous_date,
 FROM (SELECT DISTINCT city, date FROM observations WHERE {PLACED}) QUALIFY missing_days > 0"""
 
 MISSING_OBSERVATIONS = """
-WITH grid AS (
+WITH grid AS MATERIALIZED (
     SELECT *, DATE '2021-01-01' + unnest(range(1826))::INTEGER AS date
     FROM cities LEFT JOIN (SELECT city, min(date) AS first_date FROM observations GROUP BY city) USING (city))
 SELECT city, date, lat, lon FROM grid ANTI JOIN observations USING (city, date)

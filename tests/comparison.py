@@ -1,10 +1,11 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from skyledger.schema import INPUT_TYPES
 
@@ -20,45 +21,42 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _sort_key(value):
-    if value is None:
-        return (0,)
-    if isinstance(value, float):
-        return (1,) if math.isnan(value) else (2, round(value, 6))
-    if isinstance(value, (list, tuple)):
-        return (2, tuple(map(_sort_key, value)))
-    return (2, value)
-
-
-def is_close(actual, expected) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(actual, (list, tuple)) and isinstance(expected, (list, tuple)):
-        return len(actual) == len(expected) and all(map(is_close, actual, expected))
-    return actual == expected
-
-
-def assert_same_rows(actual, expected) -> None:
-    """Two collections of tuples must be equal but for their order and the last bits of doubles."""
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    differing = next(((a, e) for a, e in zip(actual, expected) if not is_close(a, e)), None)
-    assert differing is None, f"got {differing[0]}, expected {differing[1]} ({len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected)
-
-
-def tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
-
-
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type):
         return f"list of {_kind(data_type.value_type)}"
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that noise in the doubles does not change the order."""
+    scalars = [field for field in table.schema if not pa.types.is_list(field.type)]
+    scalars.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in scalars])
+
+
+def _differing_rows(actual: pa.Array, expected: pa.Array) -> np.ndarray:
+    null_differs = np.flatnonzero(pc.not_equal(actual.is_null(), expected.is_null()))
+    if null_differs.size:
+        return null_differs
+    if pa.types.is_list(actual.type):
+        length_differs = _differing_rows(actual.value_lengths(), expected.value_lengths())
+        if length_differs.size:
+            return length_differs
+        return np.asarray(actual.value_parent_indices())[_differing_rows(actual.flatten(), expected.flatten())]
+    if pa.types.is_floating(actual.type):
+        return np.flatnonzero(~np.isclose(np.asarray(actual), np.asarray(expected), 1e-9, 1e-9, equal_nan=True))
+    return np.flatnonzero(pc.not_equal(actual, expected.cast(actual.type)).fill_null(False))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Column names, their order and types, and the rows must all agree."""
+    """Columns and rows must agree, but for the order of the rows and the last bits of doubles."""
     columns = [[(field.name, _kind(field.type)) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"got {columns[0]}, expected {columns[1]}"
-    assert_same_rows(tuples(actual), tuples(expected))
+    assert actual.num_rows == expected.num_rows, f"got {actual.num_rows} rows, expected {expected.num_rows}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        rows = _differing_rows(actual[name].combine_chunks(), expected[name].combine_chunks())
+        assert not rows.size, (
+            f"{name} differs in {rows.size} rows: "
+            f"got {actual.take(rows[:1]).to_pylist()}, expected {expected.take(rows[:1]).to_pylist()}"
+        )
