@@ -15,8 +15,8 @@ SEASONS = list(SEASON_MONTHS)
 
 def season(date: str = "date") -> Column:
     """The season of a date. December belongs to the winter of its own calendar year."""
-    cases = " ".join(f"WHEN month({date}) IN {months} THEN '{name}'" for name, months in SEASON_MONTHS.items())
-    return F.expr(f"CASE {cases} END")
+    by_month = {month: name for name, months in SEASON_MONTHS.items() for month in months}
+    return F.expr(f"get(array{tuple(by_month[month] for month in range(1, 13))}, month({date}) - 1)")
 
 
 def season_rank(name: str) -> Column:

@@ -24,6 +24,12 @@ def finite(value: str) -> Column:
     return F.expr(f"CASE WHEN abs({value}) < double('inf') THEN {value} END")
 
 
+def clamped(value: str, lower: float | None, upper: float | None) -> Column:
+    """Like ``finite``, with values beyond a limit moved to it. A limit of None does not apply."""
+    limited = f"least(greatest({value}, {double_literal(lower)}), {double_literal(upper)})"
+    return F.expr(f"CASE WHEN abs({value}) < double('inf') THEN {limited} END")
+
+
 def is_amount(value: str) -> Column:
     """Whether the value can be an amount of rain or a speed: finite and not negative."""
     return F.expr(f"{value} >= 0 AND {value} < double('inf')")
@@ -40,8 +46,11 @@ def log_amount(value: str) -> Column:
 
 
 def rounded(value: str) -> Column:
-    """Two decimals, with halves going away from zero even when summing left them a hair short."""
-    return F.expr(f"round(({value}) + signum({value}) * {TOLERANCE}, 2)")
+    """Two decimals, with halves going away from zero even when summing left them a hair short.
+
+    Spark's ``round`` takes each double through a decimal string, which costs more than the aggregate before it.
+    """
+    return F.expr(f"rint(100 * ({value} + signum({value}) * {TOLERANCE})) / 100 + 0D")
 
 
 def snapped_to_zero(value: str) -> Column:

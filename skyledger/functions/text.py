@@ -37,12 +37,9 @@ READERS = {"date": read_date, "double": read_double, "int": read_int}
 def folded_name(name: str) -> Column:
     """A name without outer spaces, in composed Unicode and lower case, for matching misspellings.
 
-    Spark has no Unicode normalisation, so this is the library's one Python function; apply it to distinct
-    names only. It is nested so that it is shipped by value and executors need not have the package.
+    Spark has no function for Unicode normalisation or for lower-casing regardless of locale, but the Java
+    libraries that it ships have both.
     """
-
-    @F.pandas_udf("string")
-    def fold(names):
-        return names.str.strip(" ").str.normalize("NFC").str.lower()
-
-    return fold(name)
+    composed = f"java_method('com.ibm.icu.text.Normalizer', 'compose', trim({name}), false)"
+    lowered = f"java_method('org.apache.commons.lang3.StringUtils', 'toRootLowerCase', {composed})"
+    return F.expr(f"CASE WHEN {name} IS NOT NULL THEN {lowered} END")

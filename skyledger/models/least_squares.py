@@ -1,65 +1,140 @@
-"""Correlations and least-squares fits from means and covariances, which Spark aggregates in one pass."""
+"""Correlations and least-squares fits from sums of products, which Spark aggregates in one pass."""
 
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.operators.days import latest_days, on_day
 from skyledger.schema import FEATURES, MAX_TEMP
+from skyledger.session import small_table
 
-# A variance below this is the noise of averaging a constant.
-_NO_VARIANCE = 1e-20
 # Predictors are collinear where less than this share of their variance is their own.
 _COLLINEAR = 1e-10
 
-_BACKTEST_SCHEMA = pa.schema(
-    {
-        "year": pa.int32(),
-        "train_examples": pa.int64(),
-        "test_examples": pa.int64(),
-        "rmse": pa.float64(),
-        "baseline_rmse": pa.float64(),
-    }
-)
 
+class _Moments(NamedTuple):
+    """What least squares needs to know of a set of rows without nulls; the moments of two sets can be merged.
 
-def _covariances(columns: Sequence[str]) -> list[Column]:
-    """``cov_i_j`` for the i-th and j-th column, with i <= j, in the row order of the upper triangle."""
-    pairs = combinations_with_replacement(enumerate(columns), 2)
-    return [F.expr(f"covar_pop({a}, {b}) AS cov_{i}_{j}") for (i, a), (j, b) in pairs]
+    ``products`` sums the pairwise products of the constant 1 and the columns, which should lie around zero.
+    """
+
+    products: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    @staticmethod
+    def aggregates(columns: Sequence[str]) -> list[Column]:
+        products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(["1D", *columns], 2))
+        return [
+            F.expr(f"array({products}) AS products"),
+            F.array(*map(F.min, columns)).alias("lowest"),
+            F.array(*map(F.max, columns)).alias("highest"),
+        ]
+
+    @classmethod
+    def from_row(cls, row: Row) -> Self:
+        upper = np.zeros((len(row.lowest) + 1,) * 2)
+        upper[np.triu_indices_from(upper)] = [product or 0.0 for product in row.products]
+        return cls(upper + np.triu(upper, 1).T, np.array(row.lowest, float), np.array(row.highest, float))
+
+    def merged(self, other: Self) -> Self:
+        lowest, highest = np.minimum(self.lowest, other.lowest), np.maximum(self.highest, other.highest)
+        return _Moments(self.products + other.products, lowest, highest)
+
+    @property
+    def size(self) -> int:
+        return int(self.products[0, 0])
+
+    @property
+    def varies(self) -> np.ndarray:
+        return self.lowest < self.highest
+
+    @property
+    def means(self) -> np.ndarray:
+        return self.products[0, 1:] / self.size
+
+    @property
+    def covariance(self) -> np.ndarray:
+        return self.products[1:, 1:] / self.size - np.outer(self.means, self.means)
+
+    def correlation(self, a: int, b: int) -> float | None:
+        if not (self.varies[a] and self.varies[b]):
+            return None
+        covariance = self.covariance
+        return float(covariance[a, b] / np.sqrt(covariance[a, a] * covariance[b, b]))
+
+    def fit(self) -> tuple[float, np.ndarray]:
+        """Intercept and weights for the last column; among equally good weights, the smallest in standard units."""
+        covariance = self.covariance
+        scale = np.where(self.varies, np.diag(covariance), np.inf)[:-1] ** -0.5
+        inverse = np.linalg.pinv(covariance[:-1, :-1] * np.outer(scale, scale), _COLLINEAR, hermitian=True)
+        weights = scale * (inverse @ (scale * covariance[:-1, -1]))
+        return self.means[-1] - weights @ self.means[:-1], weights
+
+    def rmse(self, intercept: float, weights: np.ndarray) -> float:
+        error = np.array([intercept, *weights, -1.0])
+        return float(np.sqrt(max(error @ self.products @ error, 0.0) / self.size))
 
 
 def correlations(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """The Pearson correlation of each pair of columns, which hold no nulls; null if either is constant."""
-    pairs = ", ".join(
-        f"""struct('{a}' AS feature_a, '{b}' AS feature_b, row_count,
-                   CASE WHEN least(cov_{i}_{i}, cov_{j}_{j}) > {_NO_VARIANCE}
-                        THEN cov_{i}_{j} / sqrt(cov_{i}_{i} * cov_{j}_{j}) END AS correlation)"""
-        for (i, a), (j, b) in combinations(enumerate(columns), 2)
+    """The Pearson correlation of each pair of columns of ``centred_feature_rows``; null if either is constant."""
+    moments = _Moments.from_row(rows.agg(*_Moments.aggregates(columns)).first())
+    pairs = [(a, b, moments.size, moments.correlation(i, j)) for (i, a), (j, b) in combinations(enumerate(columns), 2)]
+    schema = "feature_a string, feature_b string, row_count bigint, correlation double"
+    return small_table(rows.sparkSession, pairs, schema)
+
+
+def backtest(rows: DataFrame, min_training: int = 100) -> DataFrame:
+    """Year by year, the error of a linear next-day forecast from ``centred_feature_rows``, fitted on earlier years.
+
+    One row of moments per year is collected. It serves both to fit later years and to score its own, so the
+    examples are read once however many years there are.
+    """
+    # The rolling mean is a sum of three other features, so it cannot change a linear forecast.
+    predictors = [name for name in FEATURES if name != "temp_rolling_3"]
+    years = (
+        latest_days(rows, predictors)
+        .withColumn("target", on_day(MAX_TEMP, 1))
+        .where("target IS NOT NULL")
+        .groupBy(F.expr("year(date_add(date, 1)) AS year"))
+        .agg(*_Moments.aggregates([*predictors, "target"]))
     )
-    return rows.agg(F.count("*").alias("row_count"), *_covariances(columns)).selectExpr(f"inline(array({pairs}))")
+    unchanged = np.eye(len(predictors))[predictors.index(MAX_TEMP)]
+    scores, training = [], None
+    for row in sorted(years.collect(), key=lambda row: row.year):
+        test = _Moments.from_row(row)
+        if training and training.size >= min_training:
+            scores.append((row.year, training.size, test.size, test.rmse(*training.fit()), test.rmse(0.0, unchanged)))
+        training = training.merged(test) if training else test
+    schema = "year int, train_examples bigint, test_examples bigint, rmse double, baseline_rmse double"
+    return small_table(rows.sparkSession, scores, schema)
 
 
 def city_lag_models(days: DataFrame, min_examples: int = 30) -> DataFrame:
-    """Per city, the least-squares fit of ``temperature_days`` on the two days before; null if not unique."""
+    """Per city, the least-squares fit of ``temperature_days`` on the two days before; null if not unique.
+
+    With two predictors the normal equations have a closed form, so all cities are fitted by one aggregate.
+    """
+    columns = [MAX_TEMP, "lag_1", "lag_2"]
+    pairs = combinations_with_replacement(enumerate(columns), 2)
     moments = (
         days.withColumns({"lag_1": on_day(MAX_TEMP, -1), "lag_2": on_day(MAX_TEMP, -2)})
         .dropna(subset=["lag_1", "lag_2"])
         .groupBy("city")
         .agg(
             F.count("*").alias("examples"),
-            F.expr(f"array(avg({MAX_TEMP}), avg(lag_1), avg(lag_2)) AS means"),
-            *_covariances([MAX_TEMP, "lag_1", "lag_2"]),
+            F.array(*map(F.avg, columns)).alias("means"),
+            F.expr("min(lag_1) < max(lag_1) AND min(lag_2) < max(lag_2) AS lags_vary"),
+            *[F.covar_pop(a, b).alias(f"cov_{i}_{j}") for (i, a), (j, b) in pairs],
         )
         .where(f"examples >= {min_examples}")
     )
     determinant = "cov_1_1 * cov_2_2 - cov_1_2 * cov_1_2"
-    solvable = f"least(cov_1_1, cov_2_2) > {_NO_VARIANCE} AND {determinant} > {_COLLINEAR} * cov_1_1 * cov_2_2"
+    solvable = f"lags_vary AND {determinant} > {_COLLINEAR} * cov_1_1 * cov_2_2"
     return (
         moments.selectExpr("*", f"CASE WHEN {solvable} THEN {determinant} END AS determinant")
         .selectExpr(
@@ -76,64 +151,3 @@ def city_lag_models(days: DataFrame, min_examples: int = 30) -> DataFrame:
             "sqrt(abs(cov_0_0 - weight_lag_1 * cov_0_1 - weight_lag_2 * cov_0_2)) AS rmse",
         )
     )
-
-
-class _Moments(NamedTuple):
-    """Count, means and covariance matrix of a set of examples; the last column is the target."""
-
-    size: int
-    means: np.ndarray
-    covariance: np.ndarray
-
-    @classmethod
-    def from_row(cls, row: Row) -> "_Moments":
-        upper = np.zeros((len(row.means), len(row.means)))
-        upper[np.triu_indices_from(upper)] = row.covariances
-        return cls(row.size, np.array(row.means), upper + np.triu(upper, 1).T)
-
-    def merged(self, other: "_Moments") -> "_Moments":
-        size = self.size + other.size
-        share, gap = other.size / size, other.means - self.means
-        within = (1 - share) * self.covariance + share * other.covariance
-        return _Moments(size, self.means + share * gap, within + share * (1 - share) * np.outer(gap, gap))
-
-    def fit(self) -> tuple[float, np.ndarray]:
-        """Intercept and weights; among equally good weights, the smallest in standard units."""
-        variances = np.diag(self.covariance)[:-1]
-        scale = np.where(variances > _NO_VARIANCE, variances, np.inf) ** -0.5
-        inverse = np.linalg.pinv(self.covariance[:-1, :-1] * np.outer(scale, scale), _COLLINEAR, hermitian=True)
-        weights = scale * (inverse @ (scale * self.covariance[:-1, -1]))
-        return self.means[-1] - weights @ self.means[:-1], weights
-
-    def rmse(self, intercept: float, weights: np.ndarray) -> float:
-        error = np.append(weights, -1.0)
-        return float(np.sqrt(max(error @ self.covariance @ error, 0.0) + (error @ self.means + intercept) ** 2))
-
-
-def backtest(featured: DataFrame, min_training: int = 100) -> DataFrame:
-    """Year by year, the error of a linear next-day forecast from the ten features, fitted on earlier years.
-
-    One row of moments per year is collected. It serves both to fit later years and to score its own, so the
-    examples are read once however many years there are.
-    """
-    columns = [*FEATURES, "target"]
-    years = (
-        latest_days(featured, FEATURES)
-        .withColumn("target", on_day(MAX_TEMP, 1))
-        .where("target IS NOT NULL")
-        .groupBy(F.expr("year(date_add(date, 1)) AS year"))
-        .agg(
-            F.count("*").alias("size"),
-            F.array(*map(F.avg, columns)).alias("means"),
-            F.array(*_covariances(columns)).alias("covariances"),
-        )
-    )
-    unchanged = np.eye(len(FEATURES))[FEATURES.index(MAX_TEMP)]
-    scores, training = [], None
-    for row in sorted(years.collect(), key=lambda row: row.year):
-        test = _Moments.from_row(row)
-        if training and training.size >= min_training:
-            score = (row.year, training.size, test.size, test.rmse(*training.fit()), test.rmse(0.0, unchanged))
-            scores.append(dict(zip(_BACKTEST_SCHEMA.names, score)))
-        training = training.merged(test) if training else test
-    return featured.sparkSession.createDataFrame(pa.Table.from_pylist(scores, _BACKTEST_SCHEMA))

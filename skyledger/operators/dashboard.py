@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import season_rank
 from skyledger.operators.days import placed
 from skyledger.operators.ranking import with_position
+from skyledger.operators.skew import lookup_join
 from skyledger.operators.summaries import PUBLISHED
+from skyledger.session import materialize, shuffle_partitions
 
 STACKED_FIGURES = {
     "avg_max_temp": "double",
@@ -25,6 +27,7 @@ STACKED_FIGURES = {
     "max_wind_gust": "double",
 }
 
+_PAGE = ["analysis", "city", "page_year"]
 _CHART_VALUES = (
     """CASE analysis WHEN 'seasonal_rainfall' THEN rainfall WHEN 'seasonal_wind' THEN avg_wind_speed
                      ELSE avg_max_temp END AS value_1""",
@@ -54,35 +57,34 @@ def _on_page(rows: DataFrame, narrowed_to_year: str) -> DataFrame:
     return rows.withColumn("page_year", F.expr(f"if({narrowed_to_year}, string(year), 'every')"))
 
 
-def _answer(requests: DataFrame, pages: DataFrame, narrowed_to_year: str) -> DataFrame:
+def _requested_pages(requests: DataFrame, stacked: DataFrame, narrowed_to_year: str) -> tuple[DataFrame, DataFrame]:
+    """The requests with their pages, and the summary rows of just those pages."""
+    asked = _on_page(requests, narrowed_to_year).select("request_id", *_PAGE)
+    return asked, _on_page(stacked, narrowed_to_year).join(asked.select(*_PAGE).distinct(), _PAGE)
+
+
+def _answer(asked: DataFrame, pages: DataFrame) -> DataFrame:
     """Give each distinct request the rows of its page.
 
-    A page travels as one list, which the calendar bounds, so the join is many-to-one. The requests for a
-    popular page are then split by adaptive execution like any skewed partition.
+    An answer is far larger than its request, so requests are spread by id over a fixed number of partitions
+    instead of being packed by their size.
     """
-    page = ["analysis", "city", "page_year"]
-    content = [name for name in pages.columns if name not in page]
-    packed = pages.groupBy(*page).agg(F.collect_list(F.struct(*content)).alias("content"))
-    asked = _on_page(requests, narrowed_to_year).select("request_id", *page).distinct()
-    return asked.join(packed, page).select("request_id", "analysis", "city", F.inline("content"))
+    distinct = asked.repartition(shuffle_partitions(asked.sparkSession), "request_id").distinct()
+    return lookup_join(distinct, materialize(pages), _PAGE, "request_id")
 
 
 def page_tables(requests: DataFrame, stacked: DataFrame) -> DataFrame:
     """The summary rows of each request's city. Only the monthly page is narrowed to the requested year."""
-    narrowed = "analysis = 'monthly'"
-    return _answer(requests, _on_page(stacked, narrowed), narrowed)
+    asked, pages = _requested_pages(requests, stacked, narrowed_to_year="analysis = 'monthly'")
+    return _answer(asked, pages).select("request_id", *stacked.columns)
 
 
 def chart_series(requests: DataFrame, stacked: DataFrame) -> DataFrame:
     """The chart points of each request, numbered in display order. The yearly chart spans all years."""
-    narrowed = "analysis != 'yearly'"
-    points = _on_page(stacked, narrowed).selectExpr(
-        "analysis", "city", "page_year", "if(analysis = 'yearly', string(year), period) AS label", *_CHART_VALUES
-    )
-    along_axis = Window.partitionBy("analysis", "city", "page_year").orderBy(
-        F.coalesce(season_rank("label"), F.col("label").try_cast("int"))
-    )
-    answers = _answer(requests, points.withColumn("position", F.row_number().over(along_axis)), narrowed)
+    asked, pages = _requested_pages(requests, stacked, narrowed_to_year="analysis != 'yearly'")
+    points = pages.selectExpr(*_PAGE, "if(analysis = 'yearly', string(year), period) AS label", *_CHART_VALUES)
+    along_axis = Window.partitionBy(*_PAGE).orderBy(F.coalesce(season_rank("label"), F.col("label").cast("int")))
+    answers = _answer(asked, points.withColumn("position", F.row_number().over(along_axis)))
     return answers.select("request_id", "position", "analysis", "city", "label", "value_1", "value_2")
 
 

@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.ranking import with_position
 from skyledger.operators.series import Series
+from skyledger.operators.skew import salted_join
 
 
 def _sparse_vector(size: int, ones: str) -> Column:
     """A Spark ML vector with 1 at the listed positions. JSON is the one way to build it without Python."""
-    fields = F.expr(f"named_struct('type', 0, 'size', {size}, 'indices', {ones}, 'values', array_repeat(1D, size({ones})))")
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
+    fields = f"struct(0 AS type, {size} AS size, {ones} AS indices, array_repeat(1D, size({ones})) AS values)"
+    text = F.expr(f"to_json(struct({fields} AS vector))")
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def fit_city_encoding(rows: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def with_city_code(rows: DataFrame, encoding: DataFrame, series: Series | None =
     """Add ``city_index`` and ``city_vector``. Pass the ``series`` of lagged rows to join within its slices."""
     size = encoding.count()
     codes = encoding.drop("row_count")
-    coded = series.join_per_key(rows, codes) if series else rows.join(codes, "city", "left")
+    coded = series.join_per_key(rows, codes) if series else salted_join(rows, codes, ["city"], "row_id", "left")
     return coded.withColumns(
         {
             "city_index": F.coalesce("city_index", F.lit(float(size))),

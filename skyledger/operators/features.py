@@ -1,4 +1,4 @@
-"""Model features: calendar parts, log-scaled rain, lags, and the feature vector with its scaling."""
+"""Model features: log-scaled rain, lags, and the feature vector with its scaling."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.numeric import log_amount, mean_of_present
 from skyledger.operators.days import placed, without_nan
 from skyledger.operators.outliers import Fences, cap, fit_fences
-from skyledger.operators.series import Series
-from skyledger.schema import FEATURES, MAX_TEMP, PRECIPITATION, RAIN
+from skyledger.operators.ranking import top_per_group
+from skyledger.operators.series import LOOK_BACK, Series
+from skyledger.operators.skew import lookup_join
+from skyledger.schema import FEATURES, LAG_FEATURES, MAX_TEMP, PRECIPITATION, RAIN
 from skyledger.session import concurrently
 
 
@@ -20,7 +22,7 @@ def with_log_rain(rows: DataFrame) -> DataFrame:
 
 def city_series(rows: DataFrame, tie_break: Sequence[str] = ("row_id",)) -> Series:
     """Each city's rows by date, with the repeats of a day in ``tie_break`` order."""
-    return Series(placed(rows), ["city"], ["date", *tie_break])
+    return Series(rows, ["city"], ["date", *tie_break])
 
 
 def lag_columns(window: WindowSpec) -> dict[str, Column]:
@@ -42,49 +44,71 @@ def with_lags(rows: DataFrame, series: Series) -> DataFrame:
     return with_rolling_mean(series.look_back(placed(rows), lag_columns))
 
 
+def lag_context(history: DataFrame, new_rows: DataFrame, tie_break: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The few rows of a history that the lags of new rows can reach, if new rows come last within their day.
+
+    These are the last two before a city's ``first_new_date``, which is added, and the last two of each day from
+    then on. Map tasks pick them, so the rest of the history is not shuffled for the window.
+    """
+    firsts = placed(new_rows).groupBy("city").agg(F.min("date").alias("first_new_date"))
+    stretches = lookup_join(placed(history), firsts, ["city"], "row_id").withColumn(
+        "stretch", F.greatest("date", F.date_sub("first_new_date", 1))
+    )
+    newest_first = [F.desc(name) for name in ("date", *tie_break)]
+    return top_per_group(stretches, ["city", "stretch"], newest_first, LOOK_BACK).drop("stretch", "position")
+
+
 def complete_rows(rows: DataFrame, fences: Fences, series: Series) -> DataFrame:
     """Cap the rows, derive the ten features and keep the rows that have them all.
 
     Lags are taken on capped values and before anything is dropped, so a city's first two rows never remain.
     """
-    featured = with_log_rain(with_lags(cap(rows, fences), series))
-    return featured.drop("capped_values", "prev_date").dropna(subset=FEATURES)
+    return with_log_rain(with_lags(cap(rows, fences), series)).drop("prev_date").dropna(subset=FEATURES)
+
+
+def _own_fences_and_series(rows: DataFrame) -> tuple[Fences, Series]:
+    return concurrently(rows.sparkSession, lambda: fit_fences(rows), lambda: city_series(rows))
 
 
 def feature_rows(observations: DataFrame) -> DataFrame:
     """``complete_rows`` with the exact fences of the observations themselves."""
-    fences, series = concurrently(
-        observations.sparkSession, lambda: fit_fences(observations), lambda: city_series(observations)
-    )
-    return complete_rows(observations, fences, series)
+    return complete_rows(observations, *_own_fences_and_series(observations))
 
 
-def feature_ranges(rows: DataFrame) -> DataFrame:
-    """One row with the ``lowest`` and ``highest`` value of each feature, in the order of the vector."""
-    return rows.selectExpr(
-        f"array({', '.join(f'min({name})' for name in FEATURES)}) AS lowest",
-        f"array({', '.join(f'max({name})' for name in FEATURES)}) AS highest",
-    )
+def centred_feature_rows(observations: DataFrame) -> DataFrame:
+    """``feature_rows`` with temperatures and winds counted from the middle of their fences.
+
+    No correlation or residual changes by that, but sums of products keep their precision.
+    """
+    fences, series = _own_fences_and_series(observations)
+    middles = {name: (fence.q1 + fence.q3) / 2 if fence.value_count else 0.0 for name, fence in fences.items()}
+    middles |= dict.fromkeys(LAG_FEATURES, middles[MAX_TEMP])
+    centred = {name: F.col(name) - middle for name, middle in middles.items()}
+    return complete_rows(observations, fences, series).withColumns(centred)
+
+
+def value_ranges(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """One row with ``lowest_<column>`` and ``highest_<column>`` for each column."""
+    ends = {"lowest": "min", "highest": "max"}
+    return rows.selectExpr(*[f"{pick}({name}) AS {end}_{name}" for name in columns for end, pick in ends.items()])
+
+
+def _scaled(name: str) -> Column:
+    lowest, highest = f"_fit.lowest_{name}", f"_fit.highest_{name}"
+    return F.expr(f"if({lowest} = {highest}, 0.5D, ({name} - {lowest}) / ({highest} - {lowest}))")
 
 
 def with_vectors(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add ``features`` and ``scaled_features``, in which the fitted ranges map to 0..1.
+    """Add ``features`` and ``scaled_features``, in which the fitted ``value_ranges`` map to 0..1.
 
     A constant feature scales to 0.5, values beyond a range are not clipped, and the scaled vector is null if
-    the ranges were fitted on no rows.
+    the ranges were fitted on no rows. The ranges enter as a one-row subquery. If they are taken from ``rows``
+    itself and need the same columns, Spark runs the shuffle below ``rows`` once for both.
     """
-    scaled = ", ".join(
-        f"coalesce(try_divide({name} - _fit.lowest[{place}], _fit.highest[{place}] - _fit.lowest[{place}]), 0.5D)"
-        for place, name in enumerate(FEATURES)
-    )
+    scaled = F.when(F.isnotnull(f"_fit.lowest_{MAX_TEMP}"), F.array(*map(_scaled, FEATURES)))
     return (
-        rows.withColumn("_fit", ranges.select(F.struct("lowest", "highest")).scalar())
-        .withColumns(
-            {
-                "features": F.array(*FEATURES),
-                "scaled_features": F.expr(f"CASE WHEN _fit.lowest[0] IS NOT NULL THEN array({scaled}) END"),
-            }
-        )
+        rows.withColumn("_fit", ranges.select(F.struct("*")).scalar())
+        .withColumns({"features": F.array(*FEATURES), "scaled_features": scaled})
         .drop("_fit")
     )
 

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import utc_day
 from skyledger.functions.numeric import finite
 from skyledger.operators.days import latest_days, placed, without_nan
-from skyledger.operators.ranking import last_per_group
+from skyledger.operators.ranking import last_per_group, top_per_group
 from skyledger.operators.series import SLICE, Series
+from skyledger.operators.skew import lookup_join
 from skyledger.schema import DAY_COLUMNS, DAY_KEY, MAX_TEMP, MEASURES, RAIN
+from skyledger.session import materialize
 
 # Structs compare the way revisions should: null equals null, NaN equals NaN and -0.0 equals 0.0.
 _ALL_MEASURES = f"struct({', '.join(MEASURES)})"
@@ -123,11 +125,13 @@ def with_action(days: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def reconcile(fetched: DataFrame, observations: DataFrame) -> DataFrame:
-    """Compare the last fetch of each day with the stored day, and name the measures that differ."""
-    fresh = last_per_group(placed(fetched), DAY_KEY, ["response_id", "position"])
-    stored = without_nan(latest_days(observations, MEASURES)).selectExpr(
-        *DAY_KEY, "row_id", f"{_ALL_MEASURES} AS stored"
-    )
+    """Compare the last fetch of each day with the stored day, and name the measures that differ.
+
+    Only the history's rows of fetched days are reduced to their latest.
+    """
+    fresh = materialize(top_per_group(placed(fetched), DAY_KEY, [F.desc("response_id"), F.desc("position")], 1, "age"))
+    concerned = lookup_join(observations, fresh.select(*DAY_KEY), DAY_KEY, "row_id", "left_semi")
+    stored = without_nan(latest_days(concerned, MEASURES)).selectExpr(*DAY_KEY, "row_id", f"{_ALL_MEASURES} AS stored")
     differing = ", ".join(f"if(row_id IS NULL OR {name} <=> stored.{name}, NULL, '{name}')" for name in MEASURES)
     status = "CASE WHEN row_id IS NULL THEN 'new' WHEN size(changed_columns) = 0 THEN 'same' ELSE 'changed' END"
     return (

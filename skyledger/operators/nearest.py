@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_METRES, cartesian, metres_between
 from skyledger.operators.ranking import top_per_group
+from skyledger.operators.skew import salted_join
 from skyledger.session import materialize
 
 # One cube of this level holds the whole Earth.
@@ -83,6 +84,6 @@ def nearest_cities(cities: DataFrame, count: int) -> DataFrame:
         .groupBy("lat", "lon")
         .agg(F.sort_array(F.collect_list(F.struct("position", "city"))).alias("closest"))
     )
-    return cities.join(closest, ["lat", "lon"]).selectExpr(
+    return salted_join(cities, closest, ["lat", "lon"], "city").selectExpr(
         "city", f"slice(array_remove(closest.city, city), 1, {count}) AS neighbours"
     )

@@ -7,208 +7,143 @@ fences lie one and a half interquartile ranges beyond them.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.numeric import double_literal, finite, is_finite
+from skyledger.functions.numeric import clamped, double_literal, finite, is_finite
 from skyledger.operators.days import latest_days, without_nan
-from skyledger.operators.series import Series
+from skyledger.operators.quantiles import Bin, Histogram, ask_columns
 from skyledger.schema import CAPPED, CONTINUOUS, DAY_KEY
-from skyledger.session import materialize
+from skyledger.session import small_table
 
 FENCE_WIDTH = 1.5
 
+_FENCE_COLUMNS = "value_count bigint, q1 double, q3 double, lower_fence double, upper_fence double"
 
-class Fence(NamedTuple):
-    """The limits of one measure. They are None if it had no finite value, and then nothing lies outside."""
-
-    lower: float | None
-    upper: float | None
 
-    def below(self, value: str) -> Column:
-        return F.expr(f"{value} < {double_literal(self.lower)}")
+class Fence(NamedTuple):
+    """The quartiles and limits of one measure. Without finite values they are None, and nothing lies outside."""
 
-    def above(self, value: str) -> Column:
-        return F.expr(f"{value} > {double_literal(self.upper)}")
+    value_count: int = 0
+    q1: float | None = None
+    q3: float | None = None
+    lower: float | None = None
+    upper: float | None = None
 
     def excludes(self, value: str) -> Column:
-        return self.below(value) | self.above(value)
+        """Whether a value is finite and outside. The limits are constants, so a filter on this reaches the scan."""
+        outside = F.expr(f"{value} < {double_literal(self.lower)} OR {value} > {double_literal(self.upper)}")
+        return outside & is_finite(value)
 
     def cap(self, value: str) -> Column:
-        """The value moved to the fence that it crosses; null stays null."""
-        return F.when(self.below(value), self.lower).when(self.above(value), self.upper).otherwise(F.expr(value))
+        """The value moved to the limit that it crosses; null in place of NaN and infinities."""
+        return clamped(value, self.lower, self.upper)
 
 
 Fences = Mapping[str, Fence]
 
 
-def _with_fences(quartiles: DataFrame) -> DataFrame:
-    reach = f"{FENCE_WIDTH}D * (q3 - q1)"
-    return quartiles.selectExpr("*", f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence")
+def _fence_of(values: Histogram, below: int = 0, above: int = 0, rank_error: float = 0.0) -> Fence:
+    """The fence of a column's values, leaving out the ``below`` smallest and the ``above`` greatest."""
+    size = values.size - below - above
+    if not size:
+        return Fence()
+    q1, q3 = (values.value_at(below + (quarters * size + 3) // 4, rank_error * size) for quarters in (1, 3))
+    reach = FENCE_WIDTH * (q3 - q1)
+    return Fence(size, q1, q3, q1 - reach, q3 + reach)
 
 
-def measure_values(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per finite value, with the name of its column in ``measure`` and the ``keep`` columns."""
-    return rows.unpivot(list(keep), list(measures), "measure", "value").where(is_finite("value"))
+def _count_outside(values: Histogram, fence: Fence) -> tuple[int, int]:
+    return (values.count_below(fence.lower), values.count_above(fence.upper)) if fence.value_count else (0, 0)
 
 
-def _value_counts(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """How often (``n``) each value occurs. Sensors have few distinct readings, so little is shuffled."""
-    return materialize(measure_values(rows, measures).groupBy("measure", "value").agg(F.count("*").alias("n")))
+def _per_measure(spark: SparkSession, figures: Mapping[str, Sequence], columns: str) -> DataFrame:
+    return small_table(spark, [(name, *row) for name, row in figures.items()], f"measure string, {columns}")
 
 
-def _ranked(counts: DataFrame) -> DataFrame:
-    """Add ``smaller``, the number of the measure's values below each one, however many are distinct."""
-    return Series(counts, ["measure"], ["value"]).with_earlier_sum(counts, "n", "smaller")
+def fit_fences(rows: DataFrame, measures: Sequence[str] = CAPPED) -> Fences:
+    """The exact fence of each measure."""
+    return ask_columns(rows, measures, lambda _, values: _fence_of(values))
 
 
-def _padded(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add an otherwise null row per measure, so that grouping also reports measures without values."""
-    names = rows.sparkSession.sql("SELECT explode(:names) AS measure", args={"names": F.lit(list(measures))})
-    return rows.unionByName(names, allowMissingColumns=True)
+def fence_table(spark: SparkSession, fences: Fences) -> DataFrame:
+    """Fences as a table with one row per measure, to be saved."""
+    return _per_measure(spark, fences, _FENCE_COLUMNS)
 
 
-def _fences_of_ranked(ranked: DataFrame, spans: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Fences of the ``total`` values that follow the ``skipped`` smallest; ``spans`` has a row per measure."""
-    quartiles = (
-        _padded(ranked.join(F.broadcast(spans), "measure"), measures)
-        .groupBy("measure")
-        .agg(
-            F.expr("coalesce(max(total), 0) AS value_count"),
-            F.expr("min(value) FILTER (WHERE 4 * (smaller + n - skipped) >= total) AS q1"),
-            F.expr("min(value) FILTER (WHERE 4 * (smaller + n - skipped) >= 3 * total) AS q3"),
-        )
-    )
-    return _with_fences(quartiles)
+def collect_fences(table: DataFrame) -> Fences:
+    """The fences in a ``fence_table``, or in any report that extends it."""
+    return {
+        row.measure: Fence(row.value_count, row.q1, row.q3, row.lower_fence, row.upper_fence) for row in table.collect()
+    }
 
 
-def _fences_of_counts(counts: DataFrame, measures: Sequence[str]) -> DataFrame:
-    spans = counts.groupBy("measure").agg(F.expr("0 AS skipped"), F.expr("sum(n) AS total"))
-    return _fences_of_ranked(_ranked(counts), spans, measures)
+def outlier_counts(rows: DataFrame, rank_error: float = 0.01) -> DataFrame:
+    """The fence table of the continuous measures, with the exact number of ``outliers`` beyond those fences.
 
+    Letting the quartiles be off by ``rank_error`` of the values saves scans when most values are distinct.
+    """
 
-def exact_fence_table(rows: DataFrame, measures: Sequence[str] = CONTINUOUS) -> DataFrame:
-    """Exact quartiles and fences, one row per measure, from one scan of the rows."""
-    return _fences_of_counts(_value_counts(rows, measures), measures)
+    def figures(_: str, values: Histogram) -> tuple:
+        fence = _fence_of(values, rank_error=rank_error)
+        return *fence, sum(_count_outside(values, fence))
 
+    columns = f"{_FENCE_COLUMNS}, outliers bigint"
+    return _per_measure(rows.sparkSession, ask_columns(rows, CONTINUOUS, figures), columns)
 
-def approximate_fence_table(
-    rows: DataFrame, measures: Sequence[str] = CONTINUOUS, rank_error: float = 0.01
-) -> DataFrame:
-    """Like ``exact_fence_table``, from fixed-size sketches: the better choice when most values are distinct."""
-    # Merging sketches uses up some of the allowed error, so they are built twice as fine as asked.
-    accuracy = round(2 / rank_error)
-    sketches = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(finite(name)).alias("value_count"),
-            F.percentile_approx(finite(name), [0.25, 0.75], accuracy).alias("quartiles"),
-        )
-        for name in measures
-    ]
-    quartiles = rows.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
-    return _with_fences(quartiles.selectExpr("measure", "value_count", "quartiles[0] AS q1", "quartiles[1] AS q3"))
 
+def capping_report(rows: DataFrame) -> DataFrame:
+    """The exact fence table, with each measure's outliers before capping and, by fences taken anew, after it.
 
-def collect_fences(fence_table: DataFrame) -> Fences:
-    """The fences as constants, so that filters on them reach the scan. There is one row per measure."""
-    return {row.measure: Fence(row.lower_fence, row.upper_fence) for row in fence_table.collect()}
+    Capping is played through on the histogram, so the recount needs no scan of its own.
+    """
 
+    def figures(measure: str, values: Histogram) -> tuple:
+        fence = _fence_of(values)
 
-def fit_fences(rows: DataFrame, measures: Sequence[str] = CAPPED) -> Fences:
-    return collect_fences(exact_fence_table(rows, measures))
+        def moved(value: float) -> float:
+            return min(max(value, fence.lower), fence.upper) if measure in CAPPED else value
 
+        after = Histogram(Bin(moved(lowest), moved(highest), size) for lowest, highest, size in values.bins)
+        return *fence, measure in CAPPED, *_count_outside(values, fence), sum(_count_outside(after, _fence_of(after)))
 
-def with_outlier_counts(fence_table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add to a fence table the exact number of finite values that lie outside each measure's fences."""
-    fence_table = materialize(fence_table)
-    counts = [
-        F.struct(F.lit(name).alias("measure"), F.count_if(fence.excludes(name)).alias("outliers"))
-        for name, fence in collect_fences(fence_table).items()
-    ]
-    counted = without_nan(rows).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-    return fence_table.join(F.broadcast(counted), "measure")
+    columns = f"{_FENCE_COLUMNS}, capped boolean, below_before bigint, above_before bigint, outliers_after bigint"
+    return _per_measure(rows.sparkSession, ask_columns(rows, CONTINUOUS, figures), columns)
 
 
-def cap(rows: DataFrame, fences: Fences) -> DataFrame:
-    """Null out NaN and infinities, and move temperature and wind outliers to their fences.
+def trim_until_stable(rows: DataFrame, measures: Sequence[str] = CONTINUOUS) -> DataFrame:
+    """Remove outliers and take the fences anew until none remain; report the last fences per measure.
 
-    ``capped_values`` counts the values of each row that were moved.
+    What remains is always a range of the sorted values, so trimming narrows two ranks and rereads nothing.
     """
-    moved = sum(F.when(fences[name].excludes(name), 1).otherwise(0) for name in CAPPED)
-    return without_nan(rows).withColumns({"capped_values": moved, **{name: fences[name].cap(name) for name in CAPPED}})
 
+    def figures(_: str, values: Histogram) -> tuple:
+        trims, removed = 0, (0, 0)
+        while True:
+            fence = _fence_of(values, *removed)
+            outside = tuple(map(max, removed, _count_outside(values, fence)))
+            if outside == removed:
+                return trims, fence.value_count, sum(removed), fence.lower, fence.upper
+            trims, removed = trims + 1, outside
 
-def outlier_rows(rows: DataFrame, measure: str, fence: Fence) -> DataFrame:
-    """The rows whose finite value of a measure lies outside the fence, with the fence."""
-    limits = {"lower_fence": F.lit(fence.lower).cast("double"), "upper_fence": F.lit(fence.upper).cast("double")}
-    return rows.where(fence.excludes(measure) & is_finite(measure)).withColumns(limits)
+    columns = "rounds int, kept bigint, removed bigint, lower_fence double, upper_fence double"
+    return _per_measure(rows.sparkSession, ask_columns(rows, measures, figures), columns)
 
 
-def capping_report(rows: DataFrame) -> DataFrame:
-    """The exact fence table, with each measure's outliers before capping and, by fences taken anew, after it.
+def cap(rows: DataFrame, fences: Fences) -> DataFrame:
+    """Null out NaN and infinities, and move temperature and wind outliers to their fences."""
+    return rows.withColumns({name: fences[name].cap(name) if name in CAPPED else finite(name) for name in CONTINUOUS})
 
-    The rows are scanned once; capping is then played through on the counts of their distinct values.
-    """
-    counts = _value_counts(rows, CONTINUOUS)
-    before = materialize(_fences_of_counts(counts, CONTINUOUS).withColumn("capped", F.col("measure").isin(CAPPED)))
-    judged = counts.join(F.broadcast(before), "measure")
-    moved = F.expr("if(capped, least(greatest(value, lower_fence), upper_fence), value) AS value")
-    capped_counts = materialize(judged.groupBy("measure", moved).agg(F.sum("n").alias("n")))
-    rejudged = capped_counts.join(F.broadcast(_fences_of_counts(capped_counts, CONTINUOUS)), "measure")
-
-    outliers_before = judged.groupBy("measure").agg(
-        F.expr("sum(n) FILTER (WHERE value < lower_fence) AS below_before"),
-        F.expr("sum(n) FILTER (WHERE value > upper_fence) AS above_before"),
-    )
-    outliers_after = rejudged.groupBy("measure").agg(
-        F.expr("sum(n) FILTER (WHERE value NOT BETWEEN lower_fence AND upper_fence) AS outliers_after")
-    )
-    return (
-        before.join(F.broadcast(outliers_before), "measure", "left")
-        .join(F.broadcast(outliers_after), "measure", "left")
-        .fillna(0, ["below_before", "above_before", "outliers_after"])
-    )
 
+def values_to_cap(fences: Fences) -> Column:
+    """How many of a row's values ``cap`` moves to a fence."""
+    return sum(F.when(fences[name].excludes(name), 1).otherwise(0) for name in CAPPED)
 
-def trim_until_stable(rows: DataFrame, measures: Sequence[str] = CONTINUOUS) -> DataFrame:
-    """Remove outliers and take the fences anew until none remain; report the last fences per measure.
 
-    What remains is always a range of the sorted values, so they are ranked once, and each pass only narrows
-    one span per measure.
-    """
-    ranked = materialize(_ranked(_value_counts(rows, measures)))
-    spans = ranked.groupBy("measure").agg(
-        F.expr("0 AS rounds"), F.expr("0L AS skipped"), F.expr("sum(n) AS total"), F.expr("0L AS removed")
-    )
-    while True:
-        spans = spans.drop("lower_fence", "upper_fence")
-        fences = _fences_of_ranked(ranked, spans, measures).join(F.broadcast(spans), "measure")
-        remaining = ranked.join(F.broadcast(fences), "measure").where(
-            "smaller >= skipped AND smaller < skipped + total AND value BETWEEN lower_fence AND upper_fence"
-        )
-        spans = materialize(
-            remaining.groupBy("measure", "lower_fence", "upper_fence").agg(
-                F.expr("max(rounds) + int(sum(n) < max(total)) AS rounds"),
-                F.expr("min(smaller) AS skipped"),
-                F.expr("sum(n) AS total"),
-                F.expr("max(removed + total) - sum(n) AS removed"),
-                F.expr("sum(n) < max(total) AS shrank"),
-            )
-        )
-        if spans.where("shrank").isEmpty():
-            break
-    return (
-        _padded(spans, measures)
-        .groupBy("measure")
-        .agg(
-            F.expr("coalesce(max(rounds), 0) AS rounds"),
-            F.expr("coalesce(max(total), 0) AS kept"),
-            F.expr("coalesce(max(removed), 0) AS removed"),
-            F.expr("max(lower_fence) AS lower_fence"),
-            F.expr("max(upper_fence) AS upper_fence"),
-        )
-    )
+def outlier_rows(rows: DataFrame, measure: str, fence: Fence) -> DataFrame:
+    """The rows whose finite value of a measure lies outside the fence, with the fence."""
+    limits = {"lower_fence": F.lit(fence.lower).cast("double"), "upper_fence": F.lit(fence.upper).cast("double")}
+    return rows.where(fence.excludes(measure)).withColumns(limits)
 
 
 def local_outliers(observations: DataFrame, measures: Sequence[str] = CAPPED) -> DataFrame:
@@ -222,20 +157,17 @@ def local_outliers(observations: DataFrame, measures: Sequence[str] = CAPPED) ->
         .agg(F.collect_list(F.struct("date", *measures)).alias("days"))
     )
     per_measure = ", ".join(f"'{name}', days.{name}" for name in measures)
-    quartiles = (
+    reach = f"{FENCE_WIDTH}D * (q3 - q1)"
+    outside = "inline(filter(arrays_zip(date, value), day -> day.value NOT BETWEEN lower_fence AND upper_fence))"
+    return (
         months.selectExpr("city", "days.date", f"stack({len(measures)}, {per_measure}) AS (measure, value)")
         .withColumn("ordered", F.sort_array(F.array_compact("value")))
         .selectExpr(
-            *DAY_KEY,
-            "measure",
-            "value",
+            "*",
             "get(ordered, int(ceil(size(ordered) / 4)) - 1) AS q1",
             "get(ordered, int(ceil(3 * size(ordered) / 4)) - 1) AS q3",
         )
-    )
-    outside = "inline(filter(arrays_zip(date, value), day -> day.value NOT BETWEEN lower_fence AND upper_fence))"
-    return (
-        _with_fences(quartiles)
+        .selectExpr("*", f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence")
         .selectExpr("city", "measure", outside, "lower_fence", "upper_fence")
         .select(*DAY_KEY, "measure", "value", "lower_fence", "upper_fence")
     )
@@ -244,7 +176,7 @@ def local_outliers(observations: DataFrame, measures: Sequence[str] = CAPPED) ->
 def alerts(rows: DataFrame, fences: Fences) -> DataFrame:
     """One row per finite value outside its fences, with the ``side`` and the ``fence`` that it crossed."""
     checks = [
-        F.struct(F.lit(name).alias("measure"), finite(name).alias("value"), fence.cap(name).alias("fence"))
+        F.struct(F.lit(name).alias("measure"), F.col(name).alias("value"), fence.cap(name).alias("fence"))
         for name, fence in fences.items()
     ]
     return (

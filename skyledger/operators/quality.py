@@ -64,17 +64,19 @@ def enforce_gate(rows: DataFrame) -> Row:
 def file_verdicts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """The gate's counts and verdict for every day file in ``lines``, from their ``parsed`` rows."""
     dated = placed(parsed).select("file_name", "city", "line_id", "date")
-    steps_back = (
-        Series(dated, ["file_name", "city"], ["line_id"])
-        .look_back(dated, lambda window: {"prev_date": F.lag("date").over(window)})
-        .groupBy("file_name")
-        .agg(F.expr("count_if(date < prev_date) AS non_monotonic_time"))
+    stepped = Series(dated, ["file_name", "city"], ["line_id"]).look_back(
+        dated, lambda window: {"prev_date": F.lag("date").over(window)}
     )
-    counts = parsed.groupBy("file_name").agg(F.count("*").alias("row_count"), *_row_checks())
-    files = lines.select("file_name").distinct()
-    return _with_verdict(
-        files.join(counts, "file_name", "left").join(steps_back, "file_name", "left").fillna(0), "accepted"
+    steps_back = stepped.selectExpr("file_name", "bigint(date < prev_date) AS non_monotonic_time")
+    counts = (
+        parsed.groupBy("file_name")
+        .agg(F.count("*").alias("row_count"), *_row_checks())
+        .unionByName(steps_back, allowMissingColumns=True)
+        .unionByName(lines.select("file_name"), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", *CHECKS)])
     )
+    return _with_verdict(counts, "accepted")
 
 
 def split_by_rules(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from skyledger.operators.climate import hot_days
 from skyledger.operators.components import connected_components
 from skyledger.operators.days import with_run
 from skyledger.operators.nearest import nearest_cities
+from skyledger.operators.skew import salted_join
 from skyledger.schema import DAY_KEY, MAX_TEMP
 from skyledger.session import concurrently, materialize
 
@@ -66,14 +67,13 @@ def heat_events(observations: DataFrame, cities: DataFrame) -> DataFrame:
         )
     )
     steps = ", ".join(f"cell_lat + {north}, cell_lon + {east}" for north, east in _FORWARD_STEPS)
-    links = spells.selectExpr("date", "node AS a", f"stack({len(_FORWARD_STEPS)}, {steps}) AS (cell_lat, cell_lon)").join(
-        spells.withColumnRenamed("node", "b"), [*_CELL, "date"]
-    )
+    beside = spells.selectExpr("date", "node AS a", f"stack({len(_FORWARD_STEPS)}, {steps}) AS (cell_lat, cell_lon)")
+    links = beside.join(spells.withColumnRenamed("node", "b"), [*_CELL, "date"])
     events = spells.join(connected_components(links), "node", "left").selectExpr(
         *_CELL, "date", "coalesce(component, node) AS event"
     )
     per_city = (
-        hot.join(events, [*_CELL, "date"])
+        salted_join(hot, events, [*_CELL, "date"], "row_id")
         .groupBy("event", *_CELL, "city")
         .agg(
             F.min("date").alias("first"),

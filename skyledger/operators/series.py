@@ -5,28 +5,24 @@ slices of even size and runs the window per slice. The cuts come from a sample,
 on where they fall.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import slice_sample
+
 SLICE = "_slice"
 
 # How many rows back ``look_back`` can see.
 LOOK_BACK = 2
 
-MIN_SLICE_ROWS = 25_000
-MAX_SLICES = 65_536
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 64
-
 
 class Series:
-    """The slices of ``rows`` per ``keys``, along ``order``; both are non-null and together identify a row.
+    """The slices of ``rows`` per ``keys``, along ``order``; the two together identify a row.
 
-    The methods take the same rows again, with any other columns. What is broadcast is bounded whatever the
-    table's size: there are about ``MAX_SLICES`` cuts at most, and keys that fit in one slice have none.
+    The methods take those of the same rows in which neither is null, with any other columns. What is broadcast
+    is bounded whatever the table's size: there is a cut per slice, and keys that fit in one slice have none.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -36,29 +32,24 @@ class Series:
         self._marks: DataFrame | None = None
         self._most_marks = 0
 
-        spark = rows.sparkSession
-        total = rows.count()
-        slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        slice_rows = max(MIN_SLICE_ROWS, math.ceil(total / slices))
-        if total > slice_rows:
-            marks = self._sample_marks(rows, slice_rows)
-            found = marks.toArrow()
-            if found.num_rows:
-                self._marks = F.broadcast(spark.createDataFrame(found, marks.schema))
-                self._most_marks = max(map(len, found["_marks"]))
-
-    def _sample_marks(self, rows: DataFrame, slice_rows: int) -> DataFrame:
+        sample, per_slice = slice_sample(rows.select(*keys, *order))
+        if sample is not None:
+            # Collected, because a retried task may sample other rows and all tasks must cut alike.
+            marks = self._pick_marks(sample.dropna(), per_slice).toArrow()
+            if marks.num_rows:
+                self._marks = F.broadcast(rows.sparkSession.createDataFrame(marks))
+                self._most_marks = max(map(len, marks["_marks"]))
+
+    def _pick_marks(self, sample: DataFrame, per_slice: int) -> DataFrame:
         """Per long key, the sorted list of: start of an overlap, cut, start of an overlap, cut, and so on.
 
         Marks are real rows, and an overlap starts ``LOOK_BACK`` sampled rows ahead of its cut, so it holds
         at least that many rows.
         """
-        step = max(LOOK_BACK + 1, min(SAMPLES_PER_SLICE, slice_rows))
-        sample = rows.select(*self.keys, *self.order).sample(min(1.0, step / slice_rows), seed=0)
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         return (
             sample.withColumn("_place", place)
-            .where(f"_place % {step} IN ({step - LOOK_BACK}, 0)")
+            .where(f"_place % {per_slice} IN ({per_slice - LOOK_BACK}, 0)")
             .groupBy(*self.keys)
             .agg(F.sort_array(F.collect_list(F.struct(*self.order))).alias("_marks"))
         )
@@ -93,13 +84,14 @@ class Series:
         """
         if not self.is_cut:
             return self._sliced(rows).withColumns(columns(self.window))
-        slices = F.expr("explode(sequence(shiftright(_passed, 1), shiftright(_passed + 1, 1)))")
+        copies = F.expr("explode(if(_passed % 2 = 1, array(0, 1), array(0)))")
         return (
             self._locate(rows)
-            .withColumn(SLICE, slices)
+            .withColumn("_ahead", copies)
+            .withColumn(SLICE, F.expr("shiftright(_passed, 1) + _ahead"))
             .withColumns(columns(self.window))
-            .where(f"{SLICE} = shiftright(_passed, 1)")
-            .drop("_passed")
+            .where("_ahead = 0")
+            .drop("_passed", "_ahead")
         )
 
     def join_per_key(self, sliced: DataFrame, facts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The cleaning job: from the raw history to the processed table, in full or for new rows only.
 
-Its output folder holds ``processed``, ``quarantine``, the ``reports`` and the ``fit`` (fences, feature ranges
+Its output folder holds ``processed``, ``quarantine``, the ``reports`` and the ``fit`` (fences, value ranges
 and city encoding) that the processed rows were made with.
 """
 
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import calendar_parts
 from skyledger.operators.days import IS_PLACED
 from skyledger.operators.encoding import fit_city_encoding, with_city_code
-from skyledger.operators.features import city_series, complete_rows, feature_ranges, with_vectors
-from skyledger.operators.outliers import capping_report, collect_fences, exact_fence_table
+from skyledger.operators.features import city_series, complete_rows, lag_context, value_ranges, with_vectors
+from skyledger.operators.outliers import capping_report, collect_fences, fence_table, fit_fences
 from skyledger.operators.quality import enforce_gate, null_profile
 from skyledger.operators.series import Series
-from skyledger.schema import DAY_COLUMNS, DAY_KEY, LAG_FEATURES, MAX_TEMP
-from skyledger.session import cached, concurrently
+from skyledger.schema import DAY_COLUMNS, DAY_KEY, FEATURES, LAG_FEATURES, MAX_TEMP, MEASURES
+from skyledger.session import concurrently, staged
 from skyledger.sources.raw_history import RawHistory
-from skyledger.sources.tables import Draft, Table
+from skyledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,9 @@ PROCESSED_COLUMNS = [
     "scaled_features",
 ]
 
+# Scaling needs only the features' ranges. With those of all measures, fitting and writing share one shuffle.
+_RANGED = list(dict.fromkeys([*FEATURES, *MEASURES]))
+
 
 def processed_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/processed", partition_by=["year"])
@@ -52,88 +55,90 @@ class Fit:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.fences = Table(spark, f"{folder}/fit/fences")
-        self.ranges = Table(spark, f"{folder}/fit/feature_ranges")
+        self.ranges = Table(spark, f"{folder}/fit/value_ranges")
         self.encoding = Table(spark, f"{folder}/fit/city_encoding")
 
-    def draft_from(self, history: DataFrame) -> tuple[Draft, Draft, Series]:
-        """Drafts of the fences and the city encoding, and the slices of the history's series."""
-        return concurrently(
-            history.sparkSession,
-            lambda: self.fences.draft(exact_fence_table(history)),
-            lambda: self.encoding.draft(fit_city_encoding(history)),
-            lambda: city_series(history, _ROW_ORDER),
-        )
-
 
 def _finished(complete: DataFrame, series: Series, ranges: DataFrame, encoding: DataFrame) -> DataFrame:
     coded = with_city_code(complete, encoding, series).withColumns(calendar_parts(*_CALENDAR))
-    return with_vectors(coded, ranges).select(*PROCESSED_COLUMNS)
+    # The writer needs the rows by year; sorting them before the vectors are added moves half the bytes.
+    return with_vectors(coded.sortWithinPartitions("year"), ranges).select(*PROCESSED_COLUMNS)
 
 
 def clean_history(spark: SparkSession, history_dir: str, output_dir: str, label: str = "all") -> DataFrame:
     """Clean the whole raw history, and replace the processed table if the result passes the quality gate.
 
-    The rows are written, then checked, then published. A failed gate raises ``QualityGateError`` and leaves
-    the processed table and its fit as they were; the reports and the quarantine are written either way.
+    The CSV files are parsed once and their rows shuffled once. The result is written, then checked, then
+    published. A failed gate raises ``QualityGateError`` and leaves the processed table and its fit as they were;
+    the reports and the quarantine are written either way.
     """
     fit = Fit(spark, output_dir)
 
     def report(name: str, rows: DataFrame) -> None:
         Table(spark, f"{output_dir}/{name}").replace(rows, label)
 
-    def draft_tables(history: DataFrame) -> list[Draft]:
-        fences, encoding, series = fit.draft_from(history)
-        complete = complete_rows(history, collect_fences(fences.read()), series)
-        ranges, _ = concurrently(
+    with staged(RawHistory(spark, history_dir).read()) as history:
+        outliers, encoding, series, *_ = concurrently(
             spark,
-            lambda: fit.ranges.draft(feature_ranges(complete)),
-            lambda: report("reports/rows_per_city", encoding.read().select("city", "row_count")),
+            lambda: capping_report(history),
+            lambda: fit.encoding.draft(fit_city_encoding(history), label),
+            lambda: city_series(history, _ROW_ORDER),
+            lambda: report("reports/nulls", null_profile(history)),
+            lambda: report("quarantine", history.where(f"NOT ({IS_PLACED})")),
         )
-        finished = _finished(complete, series, ranges.read(), encoding.read())
-        return [fences, encoding, ranges, processed_table(spark, output_dir).draft(finished, label)]
-
-    with cached(RawHistory(spark, history_dir).read()) as history:
-        # The first report fills the cache, so that the CSV files are parsed once for everything after it.
-        report("reports/nulls", null_profile(history))
-        drafts, *_ = concurrently(
+        fences = collect_fences(outliers)
+        complete = complete_rows(history, fences, series)
+        finished = _finished(complete, series, value_ranges(complete, _RANGED), encoding.read())
+        processed, saved_fences, *_ = concurrently(
             spark,
-            lambda: draft_tables(history),
-            lambda: report("reports/outliers", capping_report(history)),
-            lambda: report("quarantine", history.where(f"NOT ({IS_PLACED})")),
+            lambda: processed_table(spark, output_dir).draft(finished, label),
+            lambda: fit.fences.draft(fence_table(spark, fences), label),
+            lambda: report("reports/outliers", outliers),
+            lambda: report("reports/rows_per_city", encoding.read().select("city", "row_count")),
         )
 
-    rows = drafts[-1].read()
-    log.info("Quality gate passed: %s", enforce_gate(rows).asDict())
-    for draft in drafts:
+    rows = processed.read()
+    verdict, ranges = concurrently(
+        spark, lambda: enforce_gate(rows), lambda: fit.ranges.draft(value_ranges(rows), label)
+    )
+    log.info("Quality gate passed: %s", verdict.asDict())
+    for draft in (saved_fences, encoding, ranges, processed):
         draft.publish()
     return rows
 
 
 def fit_history(history: DataFrame, output_dir: str) -> None:
     """Save the fit of a history, given like ``RawHistory.read``, without writing its processed rows."""
-    fit = Fit(history.sparkSession, output_dir)
-    fences, encoding, series = fit.draft_from(history)
-    ranges = fit.ranges.draft(feature_ranges(complete_rows(history, collect_fences(fences.read()), series)))
-    for draft in (fences, encoding, ranges):
+    spark = history.sparkSession
+    fit = Fit(spark, output_dir)
+    fences, series = concurrently(spark, lambda: fit_fences(history), lambda: city_series(history, _ROW_ORDER))
+    drafts = concurrently(
+        spark,
+        lambda: fit.ranges.draft(value_ranges(complete_rows(history, fences, series))),
+        lambda: fit.encoding.draft(fit_city_encoding(history)),
+        lambda: fit.fences.draft(fence_table(spark, fences)),
+    )
+    for draft in drafts:
         draft.publish()
 
 
 def clean_new_rows(history: DataFrame, new_rows: DataFrame, output_dir: str) -> DataFrame:
     """Clean the rows that are not in the history yet with the saved fit, and append them to the processed table.
 
-    The history only lends its temperatures to the lags. Rows that an earlier call appended are left out, so
-    the whole feed can be passed again as it grows. Returns all new rows that the table now holds.
+    The history only lends the temperatures that the lags reach. Rows that an earlier call appended are left out,
+    so the whole feed can be passed again as it grows. Returns all new rows that the table now holds.
     """
     spark = history.sparkSession
     fit, processed = Fit(spark, output_dir), processed_table(spark, output_dir)
     is_new = F.col("arrival") == NOT_YET_APPENDED
 
     arrived = new_rows.select("row_id", *DAY_COLUMNS).distinct().withColumn("arrival", F.lit(NOT_YET_APPENDED))
-    rows = arrived.unionByName(history.select(*_ROW_ORDER, *DAY_KEY, MAX_TEMP), allowMissingColumns=True)
-    series = city_series(rows, _ROW_ORDER)
-    complete = complete_rows(rows, collect_fences(fit.fences.read()), series).where(is_new)
-    finished = _finished(complete, series, fit.ranges.read(), fit.encoding.read())
-    if processed.exists():
-        finished = finished.join(processed.read().where(is_new), list(_ROW_ORDER), "left_anti")
-    processed.append(finished, label=f"new-{uuid.uuid4().hex}")
+    context = lag_context(history.select(*_ROW_ORDER, *DAY_KEY, MAX_TEMP), new_rows, _ROW_ORDER)
+    with staged(arrived.unionByName(context, allowMissingColumns=True)) as rows:
+        series = city_series(rows, _ROW_ORDER)
+        complete = complete_rows(rows, collect_fences(fit.fences.read()), series).where(is_new)
+        if processed.exists():
+            complete = complete.join(processed.read().where(is_new), list(_ROW_ORDER), "left_anti")
+        finished = _finished(complete, series, fit.ranges.read(), fit.encoding.read())
+        processed.append(finished, label=f"new-{uuid.uuid4().hex}")
     return processed.read().where(is_new)

@@ -1,13 +1,15 @@
 """Jobs at the way in: from landed answers to the day file, and the vetting of landed day files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.quality import file_verdicts
+from skyledger.operators.skew import lookup_join, salted_join
 from skyledger.schema import DAY_COLUMNS
 from skyledger.session import concurrently, materialize
 from skyledger.sources.day_files import numbered_in_file_order, parse_lines
 from skyledger.sources.raw_history import RawHistory
-from skyledger.sources.responses import delivered_rows, failed_responses, failures_with_recovery, parse_responses
+from skyledger.sources.responses import delivered_rows, failed_responses, parse_responses
 from skyledger.sources.tables import CsvTable, Table
 
 PARSED_LINE_COLUMNS = ["line_id", "file_name", *DAY_COLUMNS, "malformed"]
@@ -24,11 +26,12 @@ def write_day_file(responses: DataFrame, output_dir: str) -> DataFrame:
     A failed or cut-short call stops nothing; it is reported in ``failed_responses``.
     """
     spark = responses.sparkSession
-    parsed = materialize(parse_responses(responses))
+    parsed = materialize(parse_responses(responses.repartitionByRange("response_id")))
     rows = delivered_rows(parsed)
+    in_order = rows.sortWithinPartitions("response_id", "position").select(*DAY_COLUMNS)
     concurrently(
         spark,
-        lambda: day_file(spark, output_dir).replace(rows.orderBy("response_id", "position").select(*DAY_COLUMNS)),
+        lambda: day_file(spark, output_dir).replace(in_order),
         lambda: Table(spark, f"{output_dir}/failed_responses").replace(failed_responses(parsed)),
     )
     return rows
@@ -41,9 +44,17 @@ def append_day_file(spark: SparkSession, fetch_dir: str, history: RawHistory, la
 
 
 def quarantine_responses(responses: DataFrame, output_dir: str) -> DataFrame:
-    """Write the failed responses, with their bodies, reasons and whether a retry made up for them."""
+    """Write the failed responses with their bodies; ``recovered`` tells whether the same call succeeded later."""
+    call = ["city", "start_date", "end_date"]
+    parsed = materialize(parse_responses(responses).drop("daily"))
+    successes = parsed.where("reason IS NULL").groupBy(*call).agg(F.max("response_id").alias("last_success"))
+    failures = (
+        salted_join(failed_responses(parsed), successes, call, "response_id", "left")
+        .withColumn("recovered", F.expr("coalesce(last_success > response_id, false)"))
+        .drop("last_success")
+    )
     quarantine = Table(responses.sparkSession, f"{output_dir}/failed_responses")
-    quarantine.replace(failures_with_recovery(materialize(parse_responses(responses).drop("daily"))))
+    quarantine.replace(failures)
     return quarantine.read()
 
 
@@ -60,11 +71,12 @@ def gate_day_files(lines: DataFrame, output_dir: str) -> DataFrame:
     spark = lines.sparkSession
     parsed = materialize(parse_lines(lines).select(*PARSED_LINE_COLUMNS))
     verdicts = materialize(file_verdicts(lines, parsed))
-    accepted = parsed.join(verdicts.where("accepted"), "file_name", "left_semi")
-    refused = lines.join(verdicts.where("NOT accepted"), "file_name", "left_semi")
+
+    def write(name: str, rows: DataFrame, verdict: str) -> None:
+        files = verdicts.where(verdict).select("file_name")
+        Table(spark, f"{output_dir}/{name}").replace(lookup_join(rows, files, ["file_name"], "line_id", "left_semi"))
+
     concurrently(
-        spark,
-        lambda: Table(spark, f"{output_dir}/accepted_rows").replace(accepted),
-        lambda: Table(spark, f"{output_dir}/refused_lines").replace(refused),
+        spark, lambda: write("accepted_rows", parsed, "accepted"), lambda: write("refused_lines", lines, "NOT accepted")
     )
     return verdicts

@@ -58,13 +58,13 @@ def city_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-number feature vector of every complete row, plain and scaled to 0..1."""
     complete = features.feature_rows(read_observations(spark, data_dir))
-    vectors = features.with_vectors(complete, features.feature_ranges(complete))
+    vectors = features.with_vectors(complete, features.value_ranges(complete))
     return vectors.select("row_id", *DAY_KEY, "features", "scaled_features")
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each pair of the ten features moves together."""
-    return correlations(features.feature_rows(read_observations(spark, data_dir)))
+    return correlations(features.centred_feature_rows(read_observations(spark, data_dir)))
 
 
 def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

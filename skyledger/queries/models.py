@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.models import forecasts, least_squares, weather_codes, zones
 from skyledger.operators.days import temperature_days
-from skyledger.operators.features import feature_rows
+from skyledger.operators.features import centred_feature_rows
 from skyledger.schema import WEATHER_CODE
 from skyledger.session import materialize, scratch_folder
 from skyledger.sources.inputs import read_observations, spread
@@ -60,7 +60,7 @@ def city_lag_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year by year, how well the cleaning job's ten features forecast the next day's maximum temperature."""
-    return least_squares.backtest(feature_rows(read_observations(spark, data_dir)))
+    return least_squares.backtest(centred_feature_rows(read_observations(spark, data_dir)))
 
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:

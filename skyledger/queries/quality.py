@@ -4,29 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import outliers, quality
 from skyledger.plans.maintain import quarantine_rows
-from skyledger.schema import CAPPED, DAY_KEY, MAX_TEMP, MIN_TEMP
+from skyledger.schema import CAPPED, CONTINUOUS, DAY_KEY, MAX_TEMP, MIN_TEMP
 from skyledger.session import scratch_folder
 from skyledger.sources.inputs import read_observations
 from skyledger.sources.tables import Table
 
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched quartiles and fences of the continuous measures, with the exact count of values beyond them."""
-    observations = read_observations(spark, data_dir)
-    return outliers.with_outlier_counts(outliers.approximate_fence_table(observations), observations)
+    """Quartiles, within 1% in rank, and fences of the continuous measures, with the count of values beyond."""
+    return outliers.outlier_counts(read_observations(spark, data_dir))
 
 
 def exact_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and save repeatable quartiles and fences of the continuous measures."""
     saved = Table(spark, scratch_folder(spark, "fences"))
-    saved.replace(outliers.exact_fence_table(read_observations(spark, data_dir)))
+    saved.replace(outliers.fence_table(spark, outliers.fit_fences(read_observations(spark, data_dir), CONTINUOUS)))
     return saved.read()
 
 
 def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with its temperatures and winds capped at their fences."""
     observations = read_observations(spark, data_dir)
-    capped = outliers.cap(observations, outliers.fit_fences(observations))
+    fences = outliers.fit_fences(observations)
+    capped = outliers.cap(observations.withColumn("capped_values", outliers.values_to_cap(fences)), fences)
     return capped.select("row_id", *DAY_KEY, *CAPPED, "capped_values")
 
 

@@ -4,7 +4,7 @@ Files are handled as lines (``line_id``, ``file_name``, ``line``) and each line
 damaged line can neither swallow its neighbours nor change the type of a column.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import DECIMAL_PATTERN, READERS, SHORT_INTEGER_PATTERN, read_date
@@ -13,8 +13,12 @@ from skyledger.schema import DAY_COLUMNS, DAY_TYPES, ddl
 from skyledger.sources.tables import CSV_DIALECT
 
 _HEADER_PATTERN = r'^("?)city\1,("?)date\2(,|\z)'
+_FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)(?:,|\z)'
 _TYPED_COLUMNS = {name: kind for name, kind in DAY_TYPES.items() if kind != "string"}
 
+# Spark's CSV parser fails the job on a line with more fields than this, as in a file that lost its line ends.
+_MOST_FIELDS = 20_480
+
 
 def numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, by file path and then by place in the file."""
@@ -36,13 +40,19 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     return numbered_in_file_order(scan, "row_id").select("row_id", *DAY_COLUMNS)
 
 
+def _without_excess_fields() -> Column:
+    """The line; in a very long one, a single empty field stands for all those that bind to no column."""
+    bound = f"regexp_substr(line, r'^(?:{_FIELD_PATTERN}){{1,{len(DAY_COLUMNS)}}}')"
+    return F.expr(f"if(octet_length(line) < {_MOST_FIELDS}, line, coalesce({bound}, ','))")
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Skip blank and header lines, and split the others into a struct ``fields`` of twelve texts.
 
     ``fields.ragged`` is not null where the line has more or fewer than twelve fields.
     """
     schema = ddl(dict.fromkeys([*DAY_COLUMNS, "ragged"], "string"))
-    fields = F.from_csv("line", schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged"})
+    fields = F.from_csv(_without_excess_fields(), schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged"})
     records = lines.where(f"trim(line) != '' AND line NOT RLIKE r'{_HEADER_PATTERN}'")
     # Filters cannot move below a generator, so later ones do not parse the line again for each field.
     return records.withColumn("fields", F.explode(F.array(fields)))

@@ -1,4 +1,8 @@
-"""Small files on any file system that Spark can reach. Nothing here removes or moves a file."""
+"""Small files on any file system that Spark can reach."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -7,6 +11,7 @@ class Files:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._root = root
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,3 +34,13 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a folder with a random name under the root, and remove that folder again after the block."""
+        folder = self._path(f"{self._root}/temporary-{uuid.uuid4().hex}")
+        self._system.mkdirs(folder)
+        try:
+            yield folder.toString()
+        finally:
+            self._system.delete(folder, True)

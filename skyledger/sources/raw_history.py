@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.skew import lookup_join
 from skyledger.schema import DAY_COLUMNS
 from skyledger.sources.day_files import parse_lines
 from skyledger.sources.tables import CsvTable, Table
@@ -33,8 +34,8 @@ class RawHistory:
         are in, so a stop between the two writes neither loses nor doubles a file.
         """
         if self._file_names.exists():
-            appended = self._file_names.read_with_commit(labels=self._rows.labels())
-            lines = lines.join(appended, "file_name", "left_anti")
+            appended = self._file_names.read_with_commit(labels=self._rows.labels()).select("file_name")
+            lines = lookup_join(lines, appended, ["file_name"], "line_id", "left_anti")
             if lines.isEmpty():
                 return
         label = f"files-{uuid.uuid4().hex}"

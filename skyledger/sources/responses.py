@@ -46,8 +46,8 @@ def _read_body(daily_type: str) -> Column:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``daily`` (the lists, as text), ``reason`` (null on success) and ``rows_delivered``.
 
-    A sound body is parsed once. The typed parse does not tell broken syntax from a value of the wrong kind,
-    so the few bodies it objects to are read again as plain text to find out which it was.
+    A sound body is parsed once and then dropped. The typed parse does not tell broken syntax from a value of the
+    wrong kind, so the few bodies it objects to are read again as plain text to find out which it was.
     """
     names = LIST_NAMES.values()
     absent = " OR ".join(
@@ -76,6 +76,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         )
         .withColumn("reason", F.explode(F.array(F.expr(reason))))
         .withColumn("rows_delivered", F.expr(f"if(reason IS NULL OR reason = 'short_list', {shortest}, 0)"))
+        .withColumn("body", F.expr("nvl2(reason, body, NULL)"))
         .drop("_typed", "_outline", "_lists")
     )
 
@@ -93,15 +94,3 @@ def delivered_rows(parsed: DataFrame) -> DataFrame:
 def failed_responses(parsed: DataFrame) -> DataFrame:
     """The responses that failed or were cut short, whole, with the reason."""
     return parsed.where("reason IS NOT NULL").drop("daily")
-
-
-def failures_with_recovery(parsed: DataFrame) -> DataFrame:
-    """The failed responses; ``recovered`` tells whether a later call for the same days succeeded."""
-    call = ["city", "start_date", "end_date"]
-    successes = parsed.where("reason IS NULL").groupBy(*call).agg(F.max("response_id").alias("last_success"))
-    return (
-        failed_responses(parsed)
-        .join(successes, call, "left")
-        .withColumn("recovered", F.expr("coalesce(last_success > response_id, false)"))
-        .drop("last_success")
-    )

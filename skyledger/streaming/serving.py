@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import utc_day, week_start
 from skyledger.operators.days import latest_days, placed, without_nan
-from skyledger.operators.features import lag_columns, with_rolling_mean
+from skyledger.operators.features import lag_columns, lag_context, with_rolling_mean
 from skyledger.operators.ranking import last_per_group
 from skyledger.plans.maintain import MonthlyFigures
-from skyledger.schema import DAY_KEY, GUST, LAG_FEATURES, MAX_TEMP, MIN_TEMP
+from skyledger.schema import DAY_KEY, GUST, MAX_TEMP, MIN_TEMP
 from skyledger.session import concurrently
 from skyledger.sources.tables import KeyedTable, Table
 from skyledger.streaming.runner import process_available
@@ -75,30 +75,34 @@ def keep_weekly_extremes(rows: DataFrame, output_dir: str, grace_days: int = 3)
 def keep_lag_features(rows: DataFrame, output_dir: str) -> Table:
     """Keep each day's lags and rolling mean in ``days``, repairing the days after a late or revised one.
 
-    The lags of the cities in a batch are taken anew, and only the days that come out different are written.
+    A city's lags are taken anew from the batch's first date on, and only the days that change are written.
     """
     days = KeyedTable(rows.sparkSession, f"{output_dir}/days", DAY_KEY)
     state = "struct(row_id, temp_lag_1, temp_lag_2)"
 
     def handle(batch: DataFrame, label: str) -> None:
-        known = without_nan(latest_days(batch, [MAX_TEMP]))
-        if days.exists():
-            stored = days.matching(known.select("city").distinct())
-            newer = "stored.row_id IS NULL OR fresh.row_id > stored.row_id"
-            known = (
-                known.alias("fresh")
-                .join(stored.selectExpr("*", f"{state} AS was").alias("stored"), DAY_KEY, "full")
-                .selectExpr(
-                    *DAY_KEY,
-                    "was",
-                    *[f"if({newer}, fresh.{name}, stored.{name}) AS {name}" for name in ("row_id", MAX_TEMP)],
-                )
+        fresh = without_nan(latest_days(batch, [MAX_TEMP]))
+        if not days.exists():
+            days.upsert(_with_day_lags(fresh), label)
+            return
+        stored = lag_context(days.read(), batch).withColumn("was", F.expr(state))
+        known = (
+            fresh.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*DAY_KEY)
+            .agg(
+                F.max("row_id").alias("row_id"),
+                F.max_by(MAX_TEMP, "row_id").alias(MAX_TEMP),
+                F.max("was").alias("was"),
+                F.expr("count_if(date < first_new_date) > 0 AS is_lead_in"),
             )
-        else:
-            known = known.withColumn("was", F.lit(None))
-        lagged = known.withColumns(lag_columns(Window.partitionBy("city").orderBy("date")))
-        changed = with_rolling_mean(lagged).where(f"NOT was <=> {state}")
-        days.upsert(changed.select("row_id", *DAY_KEY, MAX_TEMP, *LAG_FEATURES), label)
+        )
+        changed = _with_day_lags(known).where(f"NOT is_lead_in AND NOT was <=> {state}")
+        days.upsert(changed.drop("was", "is_lead_in"), label)
 
     process_available(rows, output_dir, handle)
     return days
+
+
+def _with_day_lags(days: DataFrame) -> DataFrame:
+    lagged = days.withColumns(lag_columns(Window.partitionBy("city").orderBy("date")))
+    return with_rolling_mean(lagged).drop("prev_date")

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from skyledger.operators import series
+from skyledger.operators import skew
 from skyledger.sources.files import Files
 from tests import samples
 
@@ -50,8 +50,10 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def short_slices(monkeypatch):
-    """Cut even small series into slices, as happens to a busy city in a large table."""
-    monkeypatch.setattr(series, "MIN_SLICE_ROWS", 1)
+    """Treat small tables like large ones: busy keys are sliced or salted, and no lookup fits a broadcast."""
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 8)
+    monkeypatch.setattr(skew, "SAMPLES_PER_SLICE", 4)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
 
 
 class Stopped(Exception):
