@@ -4,7 +4,6 @@ Each command is one Spark application that exits non-zero on failure, so any sch
 """
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -14,30 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.coverage import catch_up_ranges
 from skyledger.operators.quality import QualityGateError, enforce_gate
 from skyledger.operators.summaries import PUBLISHED
-from skyledger.plans.clean import clean_history
-from skyledger.plans.daily import RETRY_DELAY_SECONDS, run_day
+from skyledger.plans.clean import clean_history, clean_new_rows
+from skyledger.plans.daily import RETRY_DELAY_SECONDS, register_views, run_day
 from skyledger.plans.ingest import write_day_file
 from skyledger.plans.publish import Dashboard, NotReadyError, publish_summaries
-from skyledger.queries import climate, features, history, ingest, jobs, models, quality, streams, summaries
+from skyledger.queries.catalogue import QUERIES, STREAMS
 from skyledger.session import build_session
 from skyledger.sources.day_files import read_day_file_lines, read_history_csv
 from skyledger.sources.inputs import read_parquet
 from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.responses import with_query_string
+from skyledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 1000
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules."""
-    return {
-        name: function
-        for module in (ingest, history, quality, features, summaries, climate, models, streams, jobs)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def _show_or_write(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
 
 
 def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,6 +72,12 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     clean_history(spark, args.history, args.output)
 
 
+def _clean_new(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean new Parquet observations with the saved fit, and append them to the processed table."""
+    new_rows = read_parquet(spark, args.observations, "new_observations")
+    clean_new_rows(RawHistory(spark, args.history).read(), new_rows, args.cleaned)
+
+
 def _summarise(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the six summaries of the cleaning job's output."""
     publish_summaries(spark, args.cleaned, args.output)
@@ -90,13 +93,26 @@ def _page(spark: SparkSession, args: argparse.Namespace) -> None:
     Dashboard(spark, args.warehouse).page(args.analysis, args.city, args.year).show(_SHOWN_ROWS, truncate=False)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL on a warehouse, in which the processed table is `weather` and each summary has its name."""
+    register_views(spark, args.warehouse)
+    _show_or_write(spark.sql(args.statement), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a query on a folder of input tables; show its first rows, or write all to a new Parquet folder."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    """Run a ready-made query on a folder of input tables."""
+    _show_or_write(QUERIES[args.name](spark, args.data_dir), args.output)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in the files that have landed since a stream last wrote to its output folder, then stop."""
+    STREAMS[args.name](spark, args.data_dir, args.output)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List a stored table's folders whose data files are no longer read, for a retention policy to expire."""
+    for folder in Table(spark, args.table).superseded_folders():
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -119,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     command("append", _append, "day_files", "history")
     command("gate", _gate, "observations")
     command("clean", _clean, "history", "output")
+    command("clean-new", _clean_new, "observations", "history", "cleaned")
     command("summarise", _summarise, "cleaned", "output")
     daily = command("daily", _daily, "responses", "warehouse")
     daily.add_argument("run_id", help="names the run, such as by its date; give the same one to resume it")
@@ -127,10 +144,17 @@ def _parser() -> argparse.ArgumentParser:
     page.add_argument("analysis", choices=PUBLISHED)
     page.add_argument("city")
     page.add_argument("--year", type=int)
+    output_help = "write all rows to this new Parquet folder instead of showing the first"
+    command("sql", _sql, "warehouse", "statement").add_argument("--output", help=output_help)
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
-    query.add_argument("--output")
+    query.add_argument("--output", help=output_help)
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=sorted(STREAMS), metavar="name", help="one of: %(choices)s")
+    stream.add_argument("data_dir")
+    stream.add_argument("output")
+    command("superseded", _superseded, "table")
     return parser
 
 

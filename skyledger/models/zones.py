@@ -33,7 +33,8 @@ def seasonal_profiles(observations: DataFrame) -> DataFrame:
 def with_zone(profiles: DataFrame, zones: int = 4) -> DataFrame:
     """Add ``zone``, from 0. Each position is scaled to 0..1 first, so that degrees do not outweigh shares."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    # Spark's k-means fails unless there are at least two different points.
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         return profiles.withColumn("zone", F.lit(0))
     vectors = profiles.withColumn("unscaled", array_to_vector("profile"))
     scaled = MinMaxScaler(inputCol="unscaled", outputCol="features").fit(vectors).transform(vectors)

@@ -1,11 +1,28 @@
 """The quality gate that decides whether rows may be published, and profiles of what is missing."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyledger.operators.days import placed
+from skyledger.operators.days import placed, without_nan
 from skyledger.operators.series import Series
-from skyledger.schema import COLDEST_PLAUSIBLE, CONTINUOUS, DAY_COLUMNS, HOTTEST_PLAUSIBLE, MAX_TEMP, MIN_TEMP
+from skyledger.schema import (
+    COLDEST_PLAUSIBLE,
+    CONTINUOUS,
+    DAY_COLUMNS,
+    FELT_MAX,
+    FELT_MIN,
+    GUST,
+    HOTTEST_PLAUSIBLE,
+    MAX_TEMP,
+    MIN_TEMP,
+    PRECIPITATION,
+    RAIN,
+    WEATHER_CODE,
+    WIND,
+    WIND_DIRECTION,
+)
 
 # The checks of the gate, in the order in which they are reported.
 CHECKS = ("null_critical", "invalid_temp", "non_monotonic_time")
@@ -21,6 +38,16 @@ _MISSING = {
 }
 _ROW_RULES = {**_MISSING, "temperature_out_of_range": _OUT_OF_RANGE}
 
+# What no weather can be like. The international table of weather codes runs from 0 to 99.
+_IMPOSSIBLE = {
+    "minimum_above_maximum": f"{MIN_TEMP} > {MAX_TEMP} OR {FELT_MIN} > {FELT_MAX}",
+    "negative_amount": f"least({PRECIPITATION}, {RAIN}, {WIND}, {GUST}) < 0",
+    "rain_above_precipitation": f"{RAIN} > {PRECIPITATION}",
+    "wind_above_gust": f"{WIND} > {GUST}",
+    "no_such_direction": f"{WIND_DIRECTION} NOT BETWEEN 0 AND 360",
+    "no_such_code": f"{WEATHER_CODE} NOT BETWEEN 0 AND 99",
+}
+
 
 class QualityGateError(Exception):
     """Rows failed the gate. ``report`` holds the counts and ``rows`` the refused rows, for inspection."""
@@ -79,11 +106,22 @@ def file_verdicts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     return _with_verdict(counts, "accepted")
 
 
+def _breaking(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    reasons = ", ".join(f"CASE WHEN {rule} THEN '{reason}' END" for reason, rule in rules.items())
+    return rows.where(" OR ".join(rules.values())).withColumn("reasons", F.expr(f"array_compact(array({reasons}))"))
+
+
 def split_by_rules(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that pass the gate, and the others with the ``reasons`` why not; each row is in exactly one."""
-    broken = F.expr(" OR ".join(_ROW_RULES.values()))
-    reasons = ", ".join(f"CASE WHEN {rule} THEN '{reason}' END" for reason, rule in _ROW_RULES.items())
-    return rows.where(~broken), rows.where(broken).withColumn("reasons", F.expr(f"array_compact(array({reasons}))"))
+    return rows.where(f"NOT ({' OR '.join(_ROW_RULES.values())})"), _breaking(rows, _ROW_RULES)
+
+
+def impossible_readings(rows: DataFrame) -> DataFrame:
+    """The rows whose finite measures contradict physics or each other, with the ``reasons``.
+
+    Swapped columns and stand-ins such as -1 can lie inside every fence and pass the gate; this finds them.
+    """
+    return _breaking(without_nan(rows), _IMPOSSIBLE)
 
 
 def null_profile(rows: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ class Series:
             jump = 1 << power
             search = f"_passed + if(get(_marks, _passed + {jump - 1}) <= {here}, {jump}, 0)"
             located = located.withColumn("_passed", F.expr(search))
-        return located.drop("_marks")
+        return located.select(*rows.columns, "_passed")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         if not self.is_cut:
@@ -107,23 +107,17 @@ class Series:
 
     def with_earlier_max(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the greatest value of a column among all earlier rows of the key; null for the first row."""
-        return self._with_earlier(rows, column, name, F.max, "greatest(_within, _carried)")
-
-    def with_earlier_sum(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the sum of a column over all earlier rows of the key; 0 for the first row."""
-        return self._with_earlier(rows, column, name, F.sum, "coalesce(_within, 0) + coalesce(_carried, 0)")
-
-    def _with_earlier(
-        self, rows: DataFrame, column: str, name: str, aggregate: Callable[[str], Column], merged: str
-    ) -> DataFrame:
         earlier = (Window.unboundedPreceding, -1)
-        within = self._sliced(rows).withColumn("_within", aggregate(column).over(self.window.rowsBetween(*earlier)))
-        if self.is_cut:
-            slice_key = [*self.keys, SLICE]
-            totals = self._sliced(self.of_cut_keys(rows)).groupBy(*slice_key).agg(aggregate(column).alias("_total"))
-            before = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(*earlier)
-            carried = totals.select(*slice_key, aggregate("_total").over(before).alias("_carried"))
-            within = within.join(F.broadcast(carried), slice_key, "left")
-        else:
-            within = within.withColumn("_carried", F.lit(None))
-        return within.withColumn(name, F.expr(merged)).drop(SLICE, "_within", "_carried")
+        within = self._sliced(rows).withColumn(name, F.max(column).over(self.window.rowsBetween(*earlier)))
+        if not self.is_cut:
+            return within.drop(SLICE)
+        slice_key = [*self.keys, SLICE]
+        earlier_slices = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(*earlier)
+        carried = (
+            self._sliced(self.of_cut_keys(rows))
+            .groupBy(*slice_key)
+            .agg(F.max(column).alias("_carried"))
+            .withColumn("_carried", F.max("_carried").over(earlier_slices))
+        )
+        joined = within.join(F.broadcast(carried), slice_key, "left")
+        return joined.select(*rows.columns, F.greatest(name, "_carried").alias(name))

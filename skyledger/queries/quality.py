@@ -63,6 +63,11 @@ def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.select("row_id", *DAY_KEY, MAX_TEMP, MIN_TEMP, "reasons")
 
 
+def impossible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations whose measures contradict physics or each other, such as a minimum above the maximum."""
+    return quality.impossible_readings(read_observations(spark, data_dir)).select("row_id", *DAY_KEY, "reasons")
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in each raw column, and the rows that miss anything."""
     return quality.null_profile(read_observations(spark, data_dir))

@@ -87,6 +87,21 @@ SELECT * FROM (
     FROM observations)
 WHERE len(reasons) > 0"""
 
+IMPOSSIBLE_READINGS = f"""
+SELECT * FROM (
+    SELECT row_id, city, date, list_filter(
+        [CASE WHEN temperature_2m_min > temperature_2m_max OR apparent_temperature_min > apparent_temperature_max
+              THEN 'minimum_above_maximum' END,
+         CASE WHEN precipitation_sum < 0 OR rain_sum < 0 OR wind_speed_10m_max < 0 OR wind_gusts_10m_max < 0
+              THEN 'negative_amount' END,
+         CASE WHEN rain_sum > precipitation_sum THEN 'rain_above_precipitation' END,
+         CASE WHEN wind_speed_10m_max > wind_gusts_10m_max THEN 'wind_above_gust' END,
+         CASE WHEN wind_direction_10m_dominant < 0 OR wind_direction_10m_dominant > 360 THEN 'no_such_direction' END,
+         CASE WHEN weather_code < 0 OR weather_code > 99 THEN 'no_such_code' END],
+        lambda reason: reason IS NOT NULL) AS reasons
+    FROM {finite_rows("observations")})
+WHERE len(reasons) > 0"""
+
 
 def _profile_row(label: str, columns: list[str]) -> str:
     is_nan = each("isnan({0})", [name for name in columns if name in CONTINUOUS], " OR ") or "false"

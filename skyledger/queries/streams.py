@@ -1,56 +1,67 @@
-"""Queries that read an input table as a stream, run a streaming job to its end and return what it serves."""
+"""Queries that read an input table as a stream, take in what has landed and return the table that they serve.
+
+Given the same ``output_dir`` again, a stream resumes with the files that have landed since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.outliers import fit_fences
+from skyledger.operators.outliers import collect_fences, fence_table, fit_fences
 from skyledger.session import scratch_folder
 from skyledger.sources.inputs import read_input, read_observations, stream_input
+from skyledger.sources.tables import Table
 from skyledger.streaming import ingest, monitoring, serving
 
 
-def stream_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_day_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick up day files as they land, and show the latest row of each city and day."""
     lines = stream_input(spark, data_dir, "day_file_lines")
-    return ingest.ingest_day_files(lines, scratch_folder(spark, "day-files")).read()
+    return ingest.ingest_day_files(lines, output_dir or scratch_folder(spark, "day-files")).read()
 
 
-def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_response_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten API answers as they land, and show the hourly ledger of calls, failures and delivered rows."""
     responses = stream_input(spark, data_dir, "api_responses")
-    return ingest.ingest_responses(responses, scratch_folder(spark, "responses")).read()
+    return ingest.ingest_responses(responses, output_dir or scratch_folder(spark, "responses")).read()
 
 
-def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_conditions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each city's most recent day, kept current as rows arrive."""
     rows = stream_input(spark, data_dir, "new_observations")
-    return serving.keep_current_conditions(rows, scratch_folder(spark, "current")).read()
+    return serving.keep_current_conditions(rows, output_dir or scratch_folder(spark, "current")).read()
 
 
-def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly figures per city, kept current as rows arrive and days are revised."""
     rows = stream_input(spark, data_dir, "new_observations")
-    return serving.keep_monthly_figures(rows, scratch_folder(spark, "months")).read()
+    return serving.keep_monthly_figures(rows, output_dir or scratch_folder(spark, "months")).read()
 
 
-def stream_weekly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_extremes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each city's weekly extremes, without the rows that came after the week's grace period."""
     rows = stream_input(spark, data_dir, "observations")
-    return serving.keep_weekly_extremes(rows, scratch_folder(spark, "weeks")).read()
+    return serving.keep_weekly_extremes(rows, output_dir or scratch_folder(spark, "weeks")).read()
 
 
-def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lag_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lag and rolling features per day, repaired whenever a late or revised day comes in."""
     rows = stream_input(spark, data_dir, "new_observations")
-    return serving.keep_lag_features(rows, scratch_folder(spark, "lags")).read().drop("row_id")
+    return serving.keep_lag_features(rows, output_dir or scratch_folder(spark, "lags")).read().drop("row_id")
+
 
+def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One alert for each arriving temperature or wind value outside the fences of the history.
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each arriving temperature or wind value outside the fences of the history."""
-    rows, fences = stream_input(spark, data_dir, "new_observations"), fit_fences(read_observations(spark, data_dir))
-    return monitoring.raise_outlier_alerts(rows, fences, scratch_folder(spark, "alerts")).read()
+    The fences are fitted and saved on the first run, so a resumed stream judges by the same ones.
+    """
+    output_dir = output_dir or scratch_folder(spark, "alerts")
+    fences = Table(spark, f"{output_dir}/fences")
+    if not fences.exists():
+        fences.replace(fence_table(spark, fit_fences(read_observations(spark, data_dir))))
+    rows = stream_input(spark, data_dir, "new_observations")
+    return monitoring.raise_outlier_alerts(rows, collect_fences(fences.read()), output_dir).read()
 
 
-def stream_day_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_day_readiness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each day, whether all listed cities have reported."""
     rows, cities = stream_input(spark, data_dir, "new_observations"), read_input(spark, data_dir, "cities")
-    return monitoring.track_day_readiness(rows, cities, scratch_folder(spark, "readiness")).read()
+    return monitoring.track_day_readiness(rows, cities, output_dir or scratch_folder(spark, "readiness")).read()

@@ -72,9 +72,10 @@ class Table:
 
     def read_with_commit(self, labels: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those written under some labels, with the number of their ``commit``."""
-        rows = self._scan(self._current())
+        current = self._current()
+        rows = self._scan(current)
         if labels is not None:
-            rows = rows.where(F.col("label").isin(list(labels)))
+            rows = rows.where(~F.col("label").isin(sorted({commit.label for commit in current} - set(labels))))
         return rows.drop("label")
 
     def replace(self, rows: DataFrame, label: str = "all") -> None:
@@ -100,9 +101,14 @@ class Table:
         )
 
     def current_folders(self) -> list[str]:
-        """The folders that hold the current rows. Data files elsewhere in the table may be expired."""
+        """The folders that hold the current rows, for readers other than this library."""
         return [self._folder(commit) for commit in self._current()]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders whose ``part-*`` files may be expired. Their markers stay, to keep retries no-ops."""
+        first = self._current()[0]
+        return [self._folder(commit) for commit in self.commits() if commit < first]
+
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.number}/label={commit.label}"
 

@@ -1,15 +1,24 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
+import importlib
+from bisect import bisect_left, bisect_right
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+from skyledger.queries.catalogue import QUERIES
 from skyledger.schema import INPUT_TYPES
 
 
+def sql_of(query_name: str) -> str | None:
+    """The statement beside a query, if its result is fixed."""
+    return getattr(importlib.import_module(f"{QUERIES[query_name].__module__}_sql"), query_name.upper(), None)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -60,3 +69,19 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             f"{name} differs in {rows.size} rows: "
             f"got {actual.take(rows[:1]).to_pylist()}, expected {expected.take(rows[:1]).to_pylist()}"
         )
+
+
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    assert_same_table(actual.toArrow(), expected.toArrow())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as it stands: the first one before the rows are computed, and also the adapted one after."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def is_near_rank(ordered: list[float], value: float, share: float) -> bool:
+    """Whether the value occurs in the sorted list within 1% of the places, and one more, of the given share."""
+    first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
+    slack = 0.01 * len(ordered) + 1
+    return first <= last and first - slack <= share * len(ordered) <= last + slack

@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        # Tests run many short plans, which never pay back the time of the optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
@@ -56,10 +59,6 @@ def short_slices(monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
 
 
-class Stopped(Exception):
-    """Stands for the loss of the whole application."""
-
-
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Arm a stop that strikes ``times`` times when the named table's rows are written but not yet committed."""
@@ -71,7 +70,7 @@ def stop_before_commit(monkeypatch):
         def write_or_stop(files, path, text=""):
             if f"/{table}/commit=" in path and "_COMMITTED" in path and len(struck) < times:
                 struck.append(path)
-                raise Stopped(path)
+                raise samples.Stopped(path)
             write_text(files, path, text)
 
         monkeypatch.setattr(Files, "write_text", write_or_stop)

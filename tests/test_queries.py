@@ -1,23 +1,16 @@
 """Every query with a fixed result against its SQL: on the given tables, on odd rows and on no rows."""
 
-import importlib
-
 import pytest
 
-from skyledger.cli import named_queries
-from tests.comparison import assert_same_table, run_sql
+from skyledger.queries.catalogue import QUERIES
+from tests.comparison import assert_same_table, physical_plan, run_sql, sql_of
 
-QUERIES = named_queries()
-SQL = {
-    name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
-    for name, query in QUERIES.items()
-}
-STATED = [name for name, sql in SQL.items() if sql]
+STATED = [name for name in QUERIES if sql_of(name)]
 
 
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
-    assert_same_table(result.toArrow(), run_sql(SQL[name], data_dir))
+    assert_same_table(result.toArrow(), run_sql(sql_of(name), data_dir))
     return result
 
 
@@ -28,8 +21,8 @@ def test_on_given_tables(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_rows_without_pairing_all_of_them(spark, odd_dir, short_slices, name):
-    plan = check(spark, name, odd_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
+    plan = physical_plan(check(spark, name, odd_dir))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "EvalPython" not in plan
 
 
 @pytest.mark.parametrize("name", QUERIES)
