@@ -9,20 +9,25 @@ import math
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.calendar import week_start
 from skyledger.functions.numeric import is_amount
-from skyledger.operators.days import days_around, latest_days, on_day
+from skyledger.operators.days import city_days, latest_days, on_day, over_days, unbroken_lag
 from skyledger.schema import DAY_KEY, MAX_TEMP, RAIN
 
 WEEK = 7
 
 
+def _last_three_days() -> dict[str, Column]:
+    return {f"back_{n}": unbroken_lag(MAX_TEMP, n) for n in (1, 2, 3)}
+
+
 def baseline_errors(days: DataFrame) -> DataFrame:
     """Per city, the errors of forecasting ``temperature_days`` by yesterday, a three-day mean, or last year."""
-    lagged = days.withColumns({f"back_{n}": on_day(MAX_TEMP, -n) for n in (1, 2, 3, 365)})
+    lagged = days.withColumns({**_last_three_days(), "back_365": on_day(MAX_TEMP, -365)})
     methods = "'yesterday', back_1, 'mean_3', (back_1 + back_2 + back_3) / 3, 'last_year', back_365"
     error = F.col("forecast") - F.col(MAX_TEMP)
     return (
@@ -47,17 +52,22 @@ def _with_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("features"))
 
 
+def _with_recent_means(days: DataFrame, column: str, lengths: tuple[int, ...]) -> DataFrame:
+    """Add ``mean_<n>``, a column's mean over the city's n previous days on record, or over as many as there are.
+
+    Differences of a running sum cost the same for any n, whereas a sliding frame is added up anew for each row.
+    """
+    earlier = city_days().rowsBetween(Window.unboundedPreceding, -1)
+    summed = days.withColumns({"_sum": F.sum(column).over(earlier), "_count": F.count("*").over(earlier)})
+    sums = {n: F.col("_sum") - F.coalesce(F.lag("_sum", n).over(city_days()), F.lit(0)) for n in lengths}
+    return summed.withColumns({f"mean_{n}": F.try_divide(sums[n], F.least("_count", F.lit(n))) for n in lengths})
+
+
 def next_day_examples(days: DataFrame) -> DataFrame:
     """The ``temperature_days`` that follow three others: ``actual``, the ``latest`` before it, and features."""
-    history = days.withColumns(
-        {
-            **{f"back_{n}": on_day(MAX_TEMP, -n) for n in (1, 2, 3)},
-            "last_week": F.avg(MAX_TEMP).over(days_around(-WEEK, -1)),
-            "last_month": F.avg(MAX_TEMP).over(days_around(-30, -1)),
-        }
-    )
-    pulls = [f"{level} - back_1" for level in ("back_2", "back_3", "last_week", "last_month")]
-    return history.dropna(subset=["back_1", "back_2", "back_3"]).select(
+    history = _with_recent_means(days.withColumns(_last_three_days()), MAX_TEMP, (7, 30))
+    pulls = [f"{level} - back_1" for level in ("back_2", "back_3", "mean_7", "mean_30")]
+    return history.where("back_3 IS NOT NULL").select(
         *DAY_KEY,
         F.expr(f"{MAX_TEMP} AS actual"),
         F.expr("back_1 AS latest"),
@@ -71,25 +81,24 @@ def week_ahead_examples(days: DataFrame) -> DataFrame:
     ``actual`` is null where the target day is missing. Weather forgets its present state within days, so the
     pull towards recent means comes with a part that fades with the horizon.
     """
+    weeks = days.groupBy("city", F.date_add(week_start(), WEEK - 1).alias("date")).agg(
+        F.array(*[F.max(F.when(F.weekday("date") == day, F.col(MAX_TEMP))) for day in range(WEEK)]).alias("week"),
+        F.avg(MAX_TEMP).alias("mean"),
+    )
     sundays = (
-        days.withColumns(
-            {
-                **{f"back_{n}": on_day(MAX_TEMP, -n) for n in (1, 2)},
-                "last_month": F.avg(MAX_TEMP).over(days_around(-29, 0)),
-                "ahead": F.array(*[on_day(MAX_TEMP, horizon) for horizon in range(1, WEEK + 1)]),
-            }
-        )
-        .where("dayofweek(date) = 1 AND back_1 IS NOT NULL AND back_2 IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(1, {WEEK})) AS horizon")
+        weeks.withColumns({"ahead": on_day("week", WEEK), "last_month": over_days("avg(mean)", -3 * WEEK, 0)})
+        .selectExpr("*", "week[6] AS latest", "(week[4] + week[5]) / 2 AS just_before")
+        .where("latest IS NOT NULL AND just_before IS NOT NULL")
+        .withColumns({f"wave_{place}": F.expr(wave) for place, wave in enumerate(_time_of_year("date"))})
     )
-    pulls = [f"((back_1 + back_2) / 2 - {MAX_TEMP})", f"(last_month - {MAX_TEMP})"]
-    waves = _time_of_year("date")
-    return sundays.select(
+    pulls = ["(just_before - latest)", "(last_month - latest)"]
+    waves = [name for name in sundays.columns if name.startswith("wave_")]
+    return sundays.selectExpr("*", f"explode(sequence(1, {WEEK})) AS horizon").select(
         "city",
         F.expr("date AS origin_date"),
         "horizon",
         F.expr("date_add(date, horizon) AS target_date"),
-        F.expr(f"{MAX_TEMP} AS latest"),
+        "latest",
         F.expr("ahead[horizon - 1] AS actual"),
         _features(
             *pulls, *[f"{pull} / horizon" for pull in pulls], *waves, *[f"{wave} * horizon / {WEEK}" for wave in waves]
@@ -102,7 +111,7 @@ def train_temperature_model(examples: DataFrame, model_dir: str) -> str | None:
     known = _with_vector(examples.where("actual IS NOT NULL")).selectExpr("features", "actual - latest AS label")
     if known.isEmpty():
         return None
-    LinearRegression(solver="normal", regParam=0.02, standardization=False).fit(known).save(model_dir)
+    GeneralizedLinearRegression(family="gaussian", regParam=0.02).fit(known).save(model_dir)
     return model_dir
 
 
@@ -110,18 +119,18 @@ def predict_temperature(examples: DataFrame, model_dir: str | None) -> DataFrame
     """Replace the examples' features by the ``predicted`` temperature."""
     if model_dir is None:
         return examples.withColumn("predicted", F.col("latest")).drop("features")
-    changes = LinearRegressionModel.load(model_dir).transform(_with_vector(examples))
+    changes = GeneralizedLinearRegressionModel.load(model_dir).transform(_with_vector(examples))
     return changes.withColumn("predicted", F.expr("latest + prediction")).drop("features", "prediction")
 
 
 def rain_examples(observations: DataFrame) -> DataFrame:
     """The days with a usable rain reading that follow another such day: whether it ``rained``, and features."""
     days = latest_days(observations, [RAIN]).where(is_amount(RAIN)).withColumn("wet", F.expr(f"double({RAIN} > 0)"))
-    shares = {f"wet_of_{n}": F.avg("wet").over(days_around(-n, -1)) for n in (1, 3, 10, 30)}
+    recent = ("signum(last_rain)", "log1p(last_rain)", "mean_3", "mean_10", "mean_30")
     return (
-        days.withColumns({**shares, "last_rain": on_day(RAIN, -1)})
+        _with_recent_means(days.withColumn("last_rain", unbroken_lag(RAIN, 1)), "wet", (3, 10, 30))
         .where("last_rain IS NOT NULL")
-        .select(*DAY_KEY, F.expr("wet = 1 AS rained"), _features(*shares, "log1p(last_rain)", *_time_of_year("date")))
+        .select(*DAY_KEY, F.expr("wet = 1 AS rained"), _features(*recent, *_time_of_year("date")))
     )
 
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyledger.operators.days import latest_days, on_day
+from skyledger.operators.days import latest_days, on_day, unbroken_lag
 from skyledger.schema import FEATURES, MAX_TEMP
 from skyledger.session import small_table
 
@@ -122,8 +122,8 @@ def city_lag_models(days: DataFrame, min_examples: int = 30) -> DataFrame:
     columns = [MAX_TEMP, "lag_1", "lag_2"]
     pairs = combinations_with_replacement(enumerate(columns), 2)
     moments = (
-        days.withColumns({"lag_1": on_day(MAX_TEMP, -1), "lag_2": on_day(MAX_TEMP, -2)})
-        .dropna(subset=["lag_1", "lag_2"])
+        days.withColumns({f"lag_{n}": unbroken_lag(MAX_TEMP, n) for n in (1, 2)})
+        .where("lag_2 IS NOT NULL")
         .groupBy("city")
         .agg(
             F.count("*").alias("examples"),

@@ -46,5 +46,6 @@ def predict_codes(rows: DataFrame, model_dir: str | None) -> DataFrame:
     if model_dir is None:
         return rows.withColumn("predicted_code", F.lit(None).cast("int"))
     codes = Table(rows.sparkSession, f"{model_dir}/classes").read().first().codes
-    scored = DecisionTreeClassificationModel.load(f"{model_dir}/tree").transform(rows.withColumn("features", _features()))
+    tree = DecisionTreeClassificationModel.load(f"{model_dir}/tree")
+    scored = tree.transform(rows.withColumn("features", _features()))
     return scored.select(*rows.columns, F.get(F.lit(codes), F.col("prediction").cast("int")).alias("predicted_code"))

@@ -28,8 +28,9 @@ def _dates_per_listed_city(cities: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _holes(dates: str) -> Column:
     """A row of ``previous_date`` and ``next_date`` for each hole in a sorted list of dates."""
-    steps = f"transform({dates}, (day, place) -> struct(day AS previous_date, get({dates}, place + 1) AS next_date))"
-    return F.expr(f"inline(filter({steps}, step -> datediff(step.next_date, step.previous_date) > 1))")
+    places = f"filter(sequence(0, size({dates})), n -> datediff(get({dates}, n + 1), get({dates}, n)) > 1)"
+    hole = f"struct({dates}[n] AS previous_date, {dates}[n + 1] AS next_date)"
+    return F.expr(f"inline(transform({places}, n -> {hole}))")
 
 
 def reporting(rows: DataFrame) -> DataFrame:
@@ -86,13 +87,22 @@ def catch_up_ranges(cities: DataFrame, rows: DataFrame, today: date) -> DataFram
 
 
 def city_row_counts(rows: DataFrame) -> DataFrame:
-    """The cities, null included, ranked by their number of rows, with the days that those rows cover."""
-    counts = rows.groupBy("city").agg(
+    """The cities, null included, ranked by their number of rows, with the days that those rows cover.
+
+    Map tasks fold dates into bit masks of 64 days, so far fewer rows are shuffled than for a distinct count.
+    """
+    blocks = rows.groupBy("city", F.expr("shiftright(unix_date(date), 6)")).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("date").alias("distinct_days"),
+        F.expr("bit_or(shiftleft(1L, unix_date(date) & 63)) AS days"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+    counts = blocks.groupBy("city").agg(
+        F.sum("row_count").alias("row_count"),
+        F.expr("coalesce(sum(bit_count(days)), 0) AS distinct_days"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
     ranked = with_position(counts, [F.desc("row_count"), F.asc_nulls_last("city")])
     return ranked.select(F.col("position").cast("int"), *counts.columns)
 

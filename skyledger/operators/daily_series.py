@@ -5,20 +5,19 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.days import days_around, on_day
+from skyledger.operators.days import city_days, on_day, over_days
 from skyledger.operators.features import with_rolling_mean
 from skyledger.schema import DAY_KEY, LAG_FEATURES, MAX_TEMP
 
 
 def day_lags(days: DataFrame) -> DataFrame:
     """Lags and trailing means over calendar days, which gaps and repeated fetches cannot shift."""
-    last_30 = days_around(-29, 0)
     lagged = days.withColumns(
         {
             "temp_lag_1": on_day(MAX_TEMP, -1),
             "temp_lag_2": on_day(MAX_TEMP, -2),
-            "temp_rolling_30": F.avg(MAX_TEMP).over(last_30),
-            "days_in_30": F.count("*").over(last_30).cast("int"),
+            "temp_rolling_30": over_days(f"avg({MAX_TEMP})", -29, 0),
+            "days_in_30": over_days("count(*)", -29, 0).cast("int"),
         }
     )
     return with_rolling_mean(lagged).select(*DAY_KEY, MAX_TEMP, *LAG_FEATURES, "temp_rolling_30", "days_in_30")
@@ -26,7 +25,7 @@ def day_lags(days: DataFrame) -> DataFrame:
 
 def interpolate(days: DataFrame, longest_hole: int = 7) -> DataFrame:
     """The days, plus those of holes up to ``longest_hole`` days long, ``filled`` along a straight line."""
-    by_date = Window.partitionBy("city").orderBy("date")
+    by_date = city_days()
     spans = days.withColumns(
         {
             "span": F.datediff(F.lead("date").over(by_date), "date"),
@@ -54,7 +53,7 @@ def smooth(days: DataFrame, weight: float = 0.1) -> DataFrame:
     decay = 1 - weight
     block_rows = int(math.log(1e-250) / math.log(decay))
 
-    by_date = Window.partitionBy("city").orderBy("date")
+    by_date = city_days()
     in_block = Window.partitionBy("city", "block").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("city").orderBy("block", "date").rowsBetween(Window.unboundedPreceding, -1)
     share = F.expr(f"if(place = 0, 1D, {weight}D) * {MAX_TEMP} / faded")

@@ -36,14 +36,26 @@ def temperature_days(rows: DataFrame) -> DataFrame:
     return latest_days(rows, [MAX_TEMP]).where(is_plausible(MAX_TEMP)).drop("row_id")
 
 
-def days_around(first: int, last: int) -> WindowSpec:
-    """The city's days from ``first`` to ``last`` calendar days after the current one; negative is before."""
-    return Window.partitionBy("city").orderBy(F.unix_date("date")).rangeBetween(first, last)
+def city_days() -> WindowSpec:
+    """Each city's days in date order."""
+    return Window.partitionBy("city").orderBy("date")
+
+
+def over_days(aggregate: str, first: int, last: int) -> Column:
+    """An aggregate over the city's days from ``first`` to ``last`` calendar days later; negative is earlier."""
+    frame = f"RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING"
+    return F.expr(f"{aggregate} OVER (PARTITION BY city ORDER BY date {frame})")
 
 
 def on_day(column: str, offset: int) -> Column:
     """The city's value exactly ``offset`` calendar days later (earlier if negative), or null."""
-    return F.max(column).over(days_around(offset, offset))
+    return over_days(f"first({column})", offset, offset)
+
+
+def unbroken_lag(column: str, days: int) -> Column:
+    """The city's value so many days earlier, or null if that day or any since is missing."""
+    is_unbroken = F.lag("date", days).over(city_days()) == F.date_sub("date", days)
+    return F.when(is_unbroken, F.lag(column, days).over(city_days()))
 
 
 def with_run(days: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ fences lie one and a half interquartile ranges beyond them.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numeric import clamped, double_literal, finite, is_finite
@@ -149,27 +149,19 @@ def outlier_rows(rows: DataFrame, measure: str, fence: Fence) -> DataFrame:
 def local_outliers(observations: DataFrame, measures: Sequence[str] = CAPPED) -> DataFrame:
     """The daily values outside the fences of their own city and calendar month, all years together.
 
-    A group holds at most 31 days per year, so it is sorted as a list.
+    A group holds at most 31 days per year. That is far below the accuracy of the quartile sketch, which so keeps
+    every value and is exact.
     """
-    months = (
-        without_nan(latest_days(observations, measures))
-        .groupBy("city", F.month("date"))
-        .agg(F.collect_list(F.struct("date", *measures)).alias("days"))
+    same_month = Window.partitionBy("city", F.month("date"))
+    days = without_nan(latest_days(observations, measures)).withColumns(
+        {f"quartiles_{name}": F.percentile_approx(name, [0.25, 0.75], 10**7).over(same_month) for name in measures}
     )
-    per_measure = ", ".join(f"'{name}', days.{name}" for name in measures)
+    checks = ", ".join(f"'{name}', {name}, quartiles_{name}[0], quartiles_{name}[1]" for name in measures)
     reach = f"{FENCE_WIDTH}D * (q3 - q1)"
-    outside = "inline(filter(arrays_zip(date, value), day -> day.value NOT BETWEEN lower_fence AND upper_fence))"
     return (
-        months.selectExpr("city", "days.date", f"stack({len(measures)}, {per_measure}) AS (measure, value)")
-        .withColumn("ordered", F.sort_array(F.array_compact("value")))
-        .selectExpr(
-            "*",
-            "get(ordered, int(ceil(size(ordered) / 4)) - 1) AS q1",
-            "get(ordered, int(ceil(3 * size(ordered) / 4)) - 1) AS q3",
-        )
-        .selectExpr("*", f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence")
-        .selectExpr("city", "measure", outside, "lower_fence", "upper_fence")
-        .select(*DAY_KEY, "measure", "value", "lower_fence", "upper_fence")
+        days.selectExpr(*DAY_KEY, f"stack({len(measures)}, {checks}) AS (measure, value, q1, q3)")
+        .selectExpr(*DAY_KEY, "measure", "value", f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence")
+        .where("value NOT BETWEEN lower_fence AND upper_fence")
     )
 
 

@@ -64,11 +64,12 @@ class Series:
 
     def _locate(self, rows: DataFrame) -> DataFrame:
         """Add ``_passed``, the number of its key's marks at or before each row, by binary search."""
-        located = rows.join(self._marks, self.keys, "left").withColumn("_passed", F.lit(0))
-        here = f"struct({', '.join(self.order)})"
+        located = rows.join(self._marks, self.keys, "left").withColumns(
+            {"_here": F.when(F.isnotnull("_marks"), F.struct(*self.order)), "_passed": F.lit(0)}
+        )
         for power in reversed(range(self._most_marks.bit_length())):
             jump = 1 << power
-            search = f"_passed + if(get(_marks, _passed + {jump - 1}) <= {here}, {jump}, 0)"
+            search = f"_passed + if(get(_marks, _passed + {jump - 1}) <= _here, {jump}, 0)"
             located = located.withColumn("_passed", F.expr(search))
         return located.select(*rows.columns, "_passed")
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.calendar import calendar_parts
+from skyledger.functions.calendar import SEASONS, calendar_parts
 from skyledger.functions.numeric import TOLERANCE, is_finite, rounded, snapped_to_zero
 from skyledger.operators.days import placed, without_nan
 from skyledger.operators.ranking import top_per_group
@@ -184,20 +184,28 @@ def season_quantiles(rows: DataFrame, accuracy: int = 1000) -> DataFrame:
 
     The quartiles come from mergeable sketches and may be off by 1 / ``accuracy`` in rank.
     """
-    values = placed(rows).where(is_finite(MAX_TEMP)).withColumns(calendar_parts("season"))
-    boxes = values.groupingSets([["city", "season"], ["city"]], "city", "season").agg(
-        F.count("*").alias("value_count"),
-        F.min(MAX_TEMP).alias("lowest"),
-        F.percentile_approx(MAX_TEMP, [0.25, 0.5, 0.75], accuracy).alias("quartiles"),
-        F.max(MAX_TEMP).alias("highest"),
-    )
-    return boxes.selectExpr(
-        "city",
-        "coalesce(season, 'all') AS season",
-        "value_count",
-        "lowest",
-        "quartiles[0] AS q1",
-        "quartiles[1] AS median",
-        "quartiles[2] AS q3",
-        "highest",
+    filters = {name: f"season = '{name}'" for name in SEASONS} | {"all": "true"}
+    figures = {
+        "value_count": "count(*)",
+        "lowest": f"min({MAX_TEMP})",
+        "quartiles": f"percentile_approx({MAX_TEMP}, array(0.25, 0.5, 0.75), {accuracy})",
+        "highest": f"max({MAX_TEMP})",
+    }
+    boxes = [
+        F.struct(
+            F.lit(season).alias("season"),
+            *[F.expr(f"{figure} FILTER (WHERE {kept}) AS {name}") for name, figure in figures.items()],
+        )
+        for season, kept in filters.items()
+    ]
+    return (
+        placed(rows)
+        .where(is_finite(MAX_TEMP))
+        .withColumns(calendar_parts("season"))
+        .groupBy("city")
+        .agg(F.array(*boxes).alias("boxes"))
+        .select("city", F.inline("boxes"))
+        .where("value_count > 0")
+        .withColumns({name: F.col("quartiles")[place] for place, name in enumerate(("q1", "median", "q3"))})
+        .select("city", "season", "value_count", "lowest", "q1", "median", "q3", "highest")
     )

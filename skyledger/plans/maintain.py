@@ -68,11 +68,11 @@ class MonthlyFigures:
         self._months = KeyedTable(spark, f"{folder}/months", self._MONTH)
 
     def read(self) -> DataFrame:
-        return self._months.read()
+        return self._months.read().drop("computed_by")
 
-    def touched_by(self, rows: DataFrame) -> DataFrame:
-        """City, year and month of the months that the rows have a day in."""
-        return placed(rows).withColumns(calendar_parts("year", "month")).select(*self._MONTH).distinct()
+    def read_with_refreshed(self, label: str) -> DataFrame:
+        """All months, with whether the latest batch, named by its label, ``refreshed`` each."""
+        return self._months.read().withColumn("refreshed", F.col("computed_by") == label).drop("computed_by")
 
     def replace_days(self, rows: DataFrame, label: str) -> None:
         """Apply a batch whose days replace the stored ones, whatever their ``row_id``."""
@@ -88,5 +88,6 @@ class MonthlyFigures:
         return latest_days(rows, self._MEASURES).withColumns(calendar_parts("year", "month"))
 
     def _recompute(self, rows: DataFrame, label: str) -> None:
-        days = self._days.matching(self.touched_by(rows)) if self._months.exists() else self._days.read()
-        self._months.upsert(summarise(days, self._summary), label)
+        touched = placed(rows).withColumns(calendar_parts("year", "month")).select(*self._MONTH).distinct()
+        days = self._days.matching(touched) if self._months.exists() else self._days.read()
+        self._months.upsert(summarise(days, self._summary).withColumn("computed_by", F.lit(label)), label)

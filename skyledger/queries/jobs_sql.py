@@ -40,7 +40,8 @@ JOIN {stacked_summaries("observations")} USING (analysis, city)"""
 DASHBOARD_CHARTS = f"""
 SELECT request_id,
        (row_number() OVER (PARTITION BY request_id ORDER BY year, try_cast(period AS INTEGER),
-                           list_position(['Winter', 'Summer', 'Monsoon', 'Post-Monsoon'], period)))::INTEGER AS position,
+                           list_position(['Winter', 'Summer', 'Monsoon', 'Post-Monsoon'], period)))::INTEGER
+           AS position,
        analysis, city, CASE WHEN analysis = 'yearly' THEN year::VARCHAR ELSE period END AS label,
        CASE analysis WHEN 'seasonal_wind' THEN avg_wind_speed WHEN 'seasonal_rainfall' THEN rainfall
                      ELSE avg_max_temp END AS value_1,

@@ -48,7 +48,8 @@ FROM origin LEFT JOIN days ON days.city = origin.city AND days.date = origin_dat
 
 RAIN_EXAMPLES = f"""
 WITH days AS (FROM {LATEST_DAYS} WHERE isfinite(rain_sum) AND rain_sum >= 0)
-SELECT city, date, rain_sum > 0 AS rained FROM days SEMI JOIN (SELECT city, date + 1 AS date FROM days) USING (city, date)"""
+SELECT city, date, rain_sum > 0 AS rained
+FROM days SEMI JOIN (SELECT city, date + 1 AS date FROM days) USING (city, date)"""
 
 ROWS_USABLE_FOR_CODES = f"""
 SELECT row_id, weather_code, date FROM observations

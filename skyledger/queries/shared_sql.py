@@ -48,8 +48,8 @@ def fences(values: str, group: str = "measure") -> str:
 def capped_rows(table: str) -> str:
     """The table's rows capped by a relation named ``fence``."""
     lower, upper = (f"(SELECT {side}_fence FROM fence WHERE measure = '{{0}}')" for side in ("lower", "upper"))
-    capped = each(f"CASE WHEN {{0}} < {lower} THEN {lower} WHEN {{0}} > {upper} THEN {upper} ELSE {{0}} END AS {{0}}", CAPPED)
-    return f"(SELECT * REPLACE ({capped}) FROM {finite_rows(table)})"
+    capped = f"CASE WHEN {{0}} < {lower} THEN {lower} WHEN {{0}} > {upper} THEN {upper} ELSE {{0}} END AS {{0}}"
+    return f"(SELECT * REPLACE ({each(capped, CAPPED)}) FROM {finite_rows(table)})"
 
 
 def lagged_rows(table: str, order: str = "date, row_id") -> str:
@@ -65,7 +65,8 @@ def lagged_rows(table: str, order: str = "date, row_id") -> str:
 
 
 def complete_rows(table: str, order: str = "date, row_id") -> str:
-    return f"(SELECT * FROM {lagged_rows(capped_rows(table), order)} WHERE {each('{0} IS NOT NULL', FEATURES, ' AND ')})"
+    is_complete = each("{0} IS NOT NULL", FEATURES, " AND ")
+    return f"(SELECT * FROM {lagged_rows(capped_rows(table), order)} WHERE {is_complete})"
 
 
 LATEST_DAYS = last_rows("observations")

@@ -1,7 +1,6 @@
 """Queries that summarise the raw observations per city and period."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.operators import summaries
 from skyledger.operators.summaries import summarise
@@ -69,9 +68,6 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's monthly figures, then bring only the months that new rows touch up to date."""
     figures = ("days", "avg_max_temp", "avg_min_temp", "highest_temp", "lowest_temp", "rainfall")
     months = MonthlyFigures(spark, scratch_folder(spark, "months"), figures)
-    new_rows = read_input(spark, data_dir, "new_observations")
     months.replace_days(read_observations(spark, data_dir), label="history")
-    months.replace_days(new_rows, label="new")
-    touched = months.touched_by(new_rows)
-    flagged = months.read().join(touched.withColumn("refreshed", F.lit(True)), touched.columns, "left")
-    return flagged.fillna(False, "refreshed")
+    months.replace_days(read_input(spark, data_dir, "new_observations"), label="new")
+    return months.read_with_refreshed("new")

@@ -89,7 +89,8 @@ FROM {_RAW} WHERE temperature_2m_max IS NOT NULL GROUP BY GROUPING SETS ((city,
 
 REFRESH_MONTHLY_SUMMARY = f"""
 WITH fresh AS {last_rows("new_observations")},
-days AS (SELECT *, true AS is_new FROM fresh UNION ALL SELECT *, false FROM {LATEST_DAYS} ANTI JOIN fresh USING (city, date))
+days AS (SELECT *, true AS is_new FROM fresh
+         UNION ALL SELECT *, false FROM {LATEST_DAYS} ANTI JOIN fresh USING (city, date))
 SELECT city, year, month, count(*) AS days, {_MEANS}, {EXTREMES}, {RAINFALL} AS monthly_rainfall,
        bool_or(is_new) AS refreshed
 FROM {dated_rows("days")} GROUP BY city, year, month"""

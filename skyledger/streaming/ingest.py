@@ -9,6 +9,7 @@ from skyledger.operators.ranking import last_per_group
 from skyledger.schema import DAY_COLUMNS, DAY_KEY
 from skyledger.session import cached, concurrently
 from skyledger.sources.day_files import parse_lines
+from skyledger.sources.inputs import spread
 from skyledger.sources.responses import delivered_rows, failed_responses, parse_responses
 from skyledger.sources.tables import KeyedTable, Table
 from skyledger.streaming.runner import process_available
@@ -24,7 +25,8 @@ def ingest_day_files(lines: DataFrame, output_dir: str) -> Table:
         return last_per_group(rows, DAY_KEY, ["line_id"], summed=["copies"])
 
     def handle(batch: DataFrame, label: str) -> None:
-        with cached(parse_lines(batch).select(*DAY_COLUMNS, "line_id", "file_name", "malformed")) as parsed:
+        rows = parse_lines(spread(batch, "line_id")).select(*DAY_COLUMNS, "line_id", "file_name", "malformed")
+        with cached(rows) as parsed:
             days = placed(parsed).drop("malformed").withColumn("copies", F.lit(1).cast("bigint"))
             concurrently(spark, lambda: raw.append(parsed, label), lambda: latest.merge(days, last_line, label))
 
@@ -56,7 +58,7 @@ def ingest_responses(responses: DataFrame, output_dir: str) -> Table:
         ledger.upsert(hours, label)
 
     def handle(batch: DataFrame, label: str) -> None:
-        with cached(parse_responses(batch)) as parsed:
+        with cached(parse_responses(spread(batch, "response_id"))) as parsed:
             concurrently(
                 spark,
                 lambda: rows.append(delivered_rows(parsed), label),

@@ -1,10 +1,10 @@
 """Streams of observations that keep serving tables current, whatever order rows arrive in."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import utc_day, week_start
-from skyledger.operators.days import latest_days, placed, without_nan
+from skyledger.operators.days import city_days, latest_days, placed, without_nan
 from skyledger.operators.features import lag_columns, lag_context, with_rolling_mean
 from skyledger.operators.ranking import last_per_group
 from skyledger.plans.maintain import MonthlyFigures
@@ -104,5 +104,5 @@ def keep_lag_features(rows: DataFrame, output_dir: str) -> Table:
 
 
 def _with_day_lags(days: DataFrame) -> DataFrame:
-    lagged = days.withColumns(lag_columns(Window.partitionBy("city").orderBy("date")))
+    lagged = days.withColumns(lag_columns(city_days()))
     return with_rolling_mean(lagged).drop("prev_date")

@@ -40,7 +40,7 @@ CITIES = {
 }
 UNLISTED = ["", " busy", "Cafe\N{COMBINING ACUTE ACCENT}", "Gone", "Back\\slash"]
 _BAD_VALUES = [None, math.nan, math.inf, -math.inf, -0.0, -1.0, -99.9, 999.9, -10.0, 60.0, 60.1, 40.0]
-_BAD_FIELDS = ["", " ", "n/a", "NaN", "Infinity", "1e999", " 3.0 ", "+2e1", ".5", "7.", "3000000000", "1d", "2026-02-30"]
+_BAD_FIELDS = "| |n/a|NaN|Infinity|1e999| 3.0 |+2e1|.5|7.|3000000000|1d|2026-02-30".split("|")
 
 
 class Stopped(Exception):
@@ -69,8 +69,8 @@ def reading(chance: random.Random, city: str | None, day: date | None) -> dict:
     """A plausible day."""
     high = chance.uniform(31, 44)
     rain = chance.choice([0.0, 0.0, chance.uniform(0, 30)])
-    values = [high, high - chance.uniform(8, 14), high + chance.uniform(-2, 2), high - chance.uniform(7, 15), rain, rain]
-    values += [61 if rain else 1, chance.uniform(5, 20), chance.uniform(20, 40), chance.randint(0, 360)]
+    values = [high, high - chance.uniform(8, 14), high + chance.uniform(-2, 2), high - chance.uniform(7, 15)]
+    values += [rain, rain, 61 if rain else 1, chance.uniform(5, 20), chance.uniform(20, 40), chance.randint(0, 360)]
     return {"city": city, "date": day, **{name: round(value, 1) for name, value in zip(MEASURES, values)}}
 
 
@@ -111,7 +111,8 @@ def odd_observations(chance: random.Random) -> list[dict]:
     for city, (first, length) in spans.items():
         for offset in range(length):
             if chance.random() > 0.06 and not 100 <= offset < 108:
-                rows += [_spoilt(chance, reading(chance, city, first + timedelta(offset)))] * chance.choice([1] * 9 + [2])
+                row = _spoilt(chance, reading(chance, city, first + timedelta(offset)))
+                rows += [row] * chance.choice([1] * 9 + [2])
     rows += [{**reading(chance, "Flat", date(2025, 6, 1) + timedelta(day)), MAX_TEMP: 33.3} for day in range(45)]
 
     polled = reading(chance, BUSY_CITY, date(2024, 2, 29))
@@ -143,13 +144,15 @@ def csv_line(fields: Iterable) -> str:
 def day_file_lines(files: Mapping[str, Iterable[str]]) -> list[dict]:
     lines = [(name, line) for name, content in files.items() for line in content]
     return [
-        {"line_id": place, "file_name": name, "landed_at": NOON, "line": line} for place, (name, line) in enumerate(lines)
+        {"line_id": place, "file_name": name, "landed_at": NOON, "line": line}
+        for place, (name, line) in enumerate(lines)
     ]
 
 
 def odd_day_file_lines(chance: random.Random) -> list[dict]:
     def damaged(row: dict) -> str:
-        fields = [row["city"]] + [chance.choice(_BAD_FIELDS) if chance.random() < 0.04 else row[name] for name in LIST_NAMES]
+        fields = [row["city"]]
+        fields += [chance.choice(_BAD_FIELDS) if chance.random() < 0.04 else row[name] for name in LIST_NAMES]
         return csv_line(chance.choice([fields] * 8 + [fields[:3], fields + [""], fields + fields]))
 
     sound = [csv_line(row[name] for name in DAY_COLUMNS) for row in clean_observations(CITIES, 2, NOON.date())]

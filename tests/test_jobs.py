@@ -6,7 +6,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -53,8 +52,8 @@ def test_city_codes_equal_those_of_spark_ml(spark, odd_dir, cleaned):
 
 def test_scaling_equals_that_of_spark_ml(cleaned):
     _, rows = cleaned
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="plain"), MinMaxScaler(inputCol="plain", outputCol="scaled")]
-    scaled = Pipeline(stages=stages).fit(rows).transform(rows)
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="plain").transform(rows)
+    scaled = MinMaxScaler(inputCol="plain", outputCol="scaled").fit(assembled).transform(assembled)
     expected = scaled.select("row_id", vector_to_array("scaled").alias("scaled_features"))
     assert_same_rows(rows.select("row_id", "scaled_features"), expected)
 
@@ -64,7 +63,7 @@ def test_cleaning_reports_and_quarantines(spark, odd_dir, cleaned):
     statements = {
         "reports/nulls": sql_of("null_profile"),
         "reports/outliers": sql_of("outlier_recount"),
-        "reports/rows_per_city": "SELECT city, count(*) AS row_count FROM observations WHERE city NOTNULL GROUP BY city",
+        "reports/rows_per_city": "SELECT city, count(*) AS row_count FROM observations WHERE city NOTNULL GROUP BY 1",
         "fit/fences": sql_of("exact_fences"),
         "quarantine": "SELECT * EXCLUDE (ingested_at) FROM observations WHERE city IS NULL OR date IS NULL",
     }

@@ -30,7 +30,8 @@ def uneven_places():
 @pytest.mark.parametrize("places", [uneven_places(), [(10.0, 10.0)], [(0.0, 0.0), (0.0, 180.0), (0.0, 0.0)]])
 def test_nearest_cities(spark, short_slices, places):
     cities = {f"city {number}": place for number, place in enumerate(places)}
-    table = small_table(spark, [(city, *place) for city, place in cities.items()], "city string, lat double, lon double")
+    rows = [(city, *place) for city, place in cities.items()]
+    table = small_table(spark, rows, "city string, lat double, lon double")
     expected = {
         city: sorted(cities.keys() - {city}, key=lambda other: (metres(place, cities[other]), other))[:3]
         for city, place in cities.items()
