@@ -19,11 +19,12 @@ from skyledger.plans.ingest import write_day_file
 from skyledger.plans.publish import Dashboard, NotReadyError, publish_summaries
 from skyledger.queries.catalogue import QUERIES, STREAMS
 from skyledger.session import build_session
-from skyledger.sources.day_files import read_day_file_lines, read_history_csv
+from skyledger.sources.day_files import read_history_csv
 from skyledger.sources.inputs import read_parquet
 from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.responses import with_query_string
 from skyledger.sources.tables import Table
+from skyledger.streaming.ingest import append_landed_files
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the header-less CSV files of a folder to a raw history, each file name once."""
-    RawHistory(spark, args.history).append_day_files(read_day_file_lines(spark, args.day_files))
+    append_landed_files(spark, args.day_files, args.history)
 
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:

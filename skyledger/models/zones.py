@@ -33,10 +33,10 @@ def seasonal_profiles(observations: DataFrame) -> DataFrame:
 def with_zone(profiles: DataFrame, zones: int = 4) -> DataFrame:
     """Add ``zone``, from 0. Each position is scaled to 0..1 first, so that degrees do not outweigh shares."""
     profiles = materialize(profiles)
-    # Spark's k-means fails unless there are at least two different points.
-    if len(profiles.select("profile").distinct().take(2)) < 2:
+    if profiles.isEmpty():
         return profiles.withColumn("zone", F.lit(0))
     vectors = profiles.withColumn("unscaled", array_to_vector("profile"))
     scaled = MinMaxScaler(inputCol="unscaled", outputCol="features").fit(vectors).transform(vectors)
-    model = KMeans(k=zones, maxIter=100, tol=1e-3, seed=0, predictionCol="zone").fit(scaled)
+    # The default block solver fails when there are fewer different profiles than zones.
+    model = KMeans(k=zones, maxIter=100, tol=1e-3, seed=0, solver="row", predictionCol="zone").fit(scaled)
     return model.transform(scaled).select(*profiles.columns, "zone")

@@ -70,7 +70,7 @@ def _answer(asked: DataFrame, pages: DataFrame) -> DataFrame:
     instead of being packed by their size.
     """
     distinct = asked.repartition(shuffle_partitions(asked.sparkSession), "request_id").distinct()
-    return lookup_join(distinct, materialize(pages), _PAGE, "request_id")
+    return lookup_join(distinct, materialize(pages), _PAGE, ["request_id"])
 
 
 def page_tables(requests: DataFrame, stacked: DataFrame) -> DataFrame:

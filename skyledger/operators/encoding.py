@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.ranking import with_position
 from skyledger.operators.series import Series
-from skyledger.operators.skew import salted_join
+from skyledger.operators.skew import lookup_join
 
 
 def _sparse_vector(size: int, ones: str) -> Column:
@@ -38,7 +38,7 @@ def with_city_code(rows: DataFrame, encoding: DataFrame, series: Series | None =
     """Add ``city_index`` and ``city_vector``. Pass the ``series`` of lagged rows to join within its slices."""
     size = encoding.count()
     codes = encoding.drop("row_count")
-    coded = series.join_per_key(rows, codes) if series else salted_join(rows, codes, ["city"], "row_id", "left")
+    coded = series.join_per_key(rows, codes) if series else lookup_join(rows, codes, ["city"], ["row_id"], "left")
     return coded.withColumns(
         {
             "city_index": F.coalesce("city_index", F.lit(float(size))),

@@ -51,7 +51,7 @@ def lag_context(history: DataFrame, new_rows: DataFrame, tie_break: Sequence[str
     then on. Map tasks pick them, so the rest of the history is not shuffled for the window.
     """
     firsts = placed(new_rows).groupBy("city").agg(F.min("date").alias("first_new_date"))
-    stretches = lookup_join(placed(history), firsts, ["city"], "row_id").withColumn(
+    stretches = lookup_join(placed(history), firsts, ["city"], ["row_id"]).withColumn(
         "stretch", F.greatest("date", F.date_sub("first_new_date", 1))
     )
     newest_first = [F.desc(name) for name in ("date", *tie_break)]

@@ -72,9 +72,9 @@ def nearest_cities(cities: DataFrame, count: int) -> DataFrame:
         .withColumns(cartesian())
         .select(F.struct("city", "lat", "lon", "x", "y", "z", "position").alias("point"))
     )
+    probes = _cubes_in_reach(_search_radii(points, wanted))
     in_reach = (
-        _cubes_in_reach(_search_radii(points, wanted))
-        .join(_on_every_level(points), _CUBE)
+        salted_join(_on_every_level(points), probes, _CUBE, ["point.city"])
         .withColumn("metres", metres_between("site", "point"))
         .where("metres <= radius")
         .select("site.lat", "site.lon", "metres", "point.city")
@@ -84,6 +84,6 @@ def nearest_cities(cities: DataFrame, count: int) -> DataFrame:
         .groupBy("lat", "lon")
         .agg(F.sort_array(F.collect_list(F.struct("position", "city"))).alias("closest"))
     )
-    return salted_join(cities, closest, ["lat", "lon"], "city").selectExpr(
+    return salted_join(cities, closest, ["lat", "lon"], ["city"]).selectExpr(
         "city", f"slice(array_remove(closest.city, city), 1, {count}) AS neighbours"
     )

@@ -73,7 +73,7 @@ def heat_events(observations: DataFrame, cities: DataFrame) -> DataFrame:
         *_CELL, "date", "coalesce(component, node) AS event"
     )
     per_city = (
-        salted_join(hot, events, [*_CELL, "date"], "row_id")
+        salted_join(hot, events, [*_CELL, "date"], ["row_id"])
         .groupBy("event", *_CELL, "city")
         .agg(
             F.min("date").alias("first"),

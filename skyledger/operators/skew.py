@@ -10,10 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType
 
 from skyledger.session import shuffle_partitions
 
-MIN_SLICE_ROWS = 25_000
+MIN_SLICE_ROWS = 5_000
+MIN_SLICES = 5
 MAX_SLICES = 65_536
 SLICES_PER_PARTITION = 16
 SAMPLES_PER_SLICE = 64
@@ -22,11 +24,11 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 
 def slice_sample(rows: DataFrame) -> tuple[DataFrame | None, int]:
-    """A sample of the rows, and how many of its rows stand for a slice. None if all rows fit in one slice."""
+    """A sample of the rows, and how many of its rows stand for a slice. None if one task can take them all."""
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     total = rows.count()
     slice_rows = max(MIN_SLICE_ROWS, math.ceil(total / slices))
-    sample = rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0) if total > slice_rows else None
+    sample = rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0) if total > MIN_SLICES * slice_rows else None
     return sample, SAMPLES_PER_SLICE
 
 
@@ -44,12 +46,12 @@ def _hot_keys(keys: DataFrame) -> DataFrame | None:
 
 
 def salted_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, in which one key (null too) may hold any share, to ``facts``, which has few rows per key.
 
-    The rows of a hot key are dealt out by ``spread_by``, a column of ids, and only that key's facts are copied
-    to each share. ``how`` is an inner or a left kind of join.
+    The rows of a hot key are dealt out by the ``spread_by`` columns, which identify them, and only that key's facts
+    are copied to each share. ``how`` is an inner or a left kind of join.
     """
     hot = _hot_keys(rows.select(*keys))
     if hot is None:
@@ -59,21 +61,30 @@ def salted_join(
         marked = side.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left")
         return marked.withColumn("_salt", F.expr(salt)).drop(*hot.columns)
 
-    dealt = with_salt(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
+    dealt = with_salt(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
     copied = with_salt(facts, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     # Were Spark to broadcast ``rows``, the task that holds a hot key's facts would get all its matches after all.
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _size_in_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory: a word for each row and value, plus their texts and nested values."""
+    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType):
+            sizes.append(f"coalesce(octet_length({field.name}), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"octet_length(to_json(struct({field.name})))")
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
 def lookup_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """``salted_join``, but ``facts`` is measured first and broadcast if small, so that ``rows`` need no shuffle.
 
-    This suits matching the whole history against a batch. ``facts`` is read twice and has no nested columns.
+    This suits matching the whole history against a batch. ``facts`` is read twice.
     """
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in facts.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(facts.columns) + 1)}L", *texts])
-    if facts.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+    if _size_in_bytes(facts) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(facts), list(keys), how)
     return salted_join(rows, facts, keys, spread_by, how)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.quality import file_verdicts
 from skyledger.operators.skew import lookup_join, salted_join
-from skyledger.schema import DAY_COLUMNS
+from skyledger.schema import DAY_COLUMNS, DAY_TYPES, ddl
 from skyledger.session import concurrently, materialize
 from skyledger.sources.day_files import numbered_in_file_order, parse_lines
+from skyledger.sources.inputs import task_count
 from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.responses import delivered_rows, failed_responses, parse_responses
 from skyledger.sources.tables import CsvTable, Table
@@ -17,7 +18,7 @@ PARSED_LINE_COLUMNS = ["line_id", "file_name", *DAY_COLUMNS, "malformed"]
 
 def day_file(spark: SparkSession, folder: str) -> CsvTable:
     """The header-less day file. Its parts, in name order, hold the rows in the order of fetching."""
-    return CsvTable(spark, f"{folder}/day_file", header=False)
+    return CsvTable(spark, f"{folder}/day_file", ddl(DAY_TYPES), header=False)
 
 
 def write_day_file(responses: DataFrame, output_dir: str) -> DataFrame:
@@ -26,12 +27,11 @@ def write_day_file(responses: DataFrame, output_dir: str) -> DataFrame:
     A failed or cut-short call stops nothing; it is reported in ``failed_responses``.
     """
     spark = responses.sparkSession
-    parsed = materialize(parse_responses(responses.repartitionByRange("response_id")))
+    parsed = materialize(parse_responses(responses.repartitionByRange(task_count(responses), "response_id")))
     rows = delivered_rows(parsed)
-    in_order = rows.sortWithinPartitions("response_id", "position").select(*DAY_COLUMNS)
     concurrently(
         spark,
-        lambda: day_file(spark, output_dir).replace(in_order),
+        lambda: day_file(spark, output_dir).replace(rows.sortWithinPartitions("response_id", "position")),
         lambda: Table(spark, f"{output_dir}/failed_responses").replace(failed_responses(parsed)),
     )
     return rows
@@ -49,7 +49,7 @@ def quarantine_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     parsed = materialize(parse_responses(responses).drop("daily"))
     successes = parsed.where("reason IS NULL").groupBy(*call).agg(F.max("response_id").alias("last_success"))
     failures = (
-        salted_join(failed_responses(parsed), successes, call, "response_id", "left")
+        salted_join(failed_responses(parsed), successes, call, ["response_id"], "left")
         .withColumn("recovered", F.expr("coalesce(last_success > response_id, false)"))
         .drop("last_success")
     )
@@ -74,7 +74,7 @@ def gate_day_files(lines: DataFrame, output_dir: str) -> DataFrame:
 
     def write(name: str, rows: DataFrame, verdict: str) -> None:
         files = verdicts.where(verdict).select("file_name")
-        Table(spark, f"{output_dir}/{name}").replace(lookup_join(rows, files, ["file_name"], "line_id", "left_semi"))
+        Table(spark, f"{output_dir}/{name}").replace(lookup_join(rows, files, ["file_name"], ["line_id"], "left_semi"))
 
     concurrently(
         spark, lambda: write("accepted_rows", parsed, "accepted"), lambda: write("refused_lines", lines, "NOT accepted")

@@ -88,6 +88,6 @@ class MonthlyFigures:
         return latest_days(rows, self._MEASURES).withColumns(calendar_parts("year", "month"))
 
     def _recompute(self, rows: DataFrame, label: str) -> None:
-        touched = placed(rows).withColumns(calendar_parts("year", "month")).select(*self._MONTH).distinct()
+        touched = placed(rows).withColumns(calendar_parts("year", "month")).select(*self._MONTH)
         days = self._days.matching(touched) if self._months.exists() else self._days.read()
         self._months.upsert(summarise(days, self._summary).withColumn("computed_by", F.lit(label)), label)

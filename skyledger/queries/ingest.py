@@ -36,7 +36,7 @@ def fetch_requests(spark: SparkSession, data_dir: str, today: date = FEED_STARTS
 
 def fetch_to_day_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the answers into one row per answered day and write the day file, reporting failed calls."""
-    return ingest.write_day_file(_responses(spark, data_dir), scratch_folder(spark, "fetch"))
+    return ingest.write_day_file(read_input(spark, data_dir, "api_responses"), scratch_folder(spark, "fetch"))
 
 
 def response_failures(spark: SparkSession, data_dir: str) -> DataFrame:

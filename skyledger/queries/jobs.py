@@ -69,7 +69,7 @@ def publish_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a whole day and return the published yearly table, which is empty if the gate stopped the run."""
     warehouse = _warehouse_with_history(spark, data_dir)
-    responses = spread(read_input(spark, data_dir, "api_responses"), "response_id")
+    responses = read_input(spark, data_dir, "api_responses")
     try:
         daily.run_day(responses, warehouse, run_id="daily", retry_delay=1.0)
     except QualityGateError as refusal:

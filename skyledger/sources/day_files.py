@@ -26,9 +26,9 @@ def numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     return with_position(scan.withColumn("_place", place), ["_place"], name).drop("_place")
 
 
-def read_day_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the day files in a folder, numbered by file name and place."""
-    lines = spark.read.text(path).selectExpr(
+def lines_of_files(text: DataFrame) -> DataFrame:
+    """The lines of a scan of text files, numbered by file name and place."""
+    lines = text.selectExpr(
         "_metadata.file_name", "_metadata.file_modification_time AS landed_at", "value AS line", "_metadata"
     )
     return numbered_in_file_order(lines, "line_id").select("line_id", "file_name", "landed_at", "line")

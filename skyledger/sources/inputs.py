@@ -1,9 +1,12 @@
 """The input tables: ``<name>.parquet`` files or folders in one data folder, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.schema import INPUT_TYPES, ddl
 
+BATCH_BYTES = 64 << 30
+
 
 def read_parquet(spark: SparkSession, path: str, like: str) -> DataFrame:
     """Parquet at any path, with the schema of the input table named ``like``."""
@@ -18,14 +21,26 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "observations")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
-    """An input table as a stream of its files, with at most about ``batch_bytes`` in a micro-batch."""
-    reader = spark.readStream.schema(ddl(INPUT_TYPES[name])).option("maxBytesPerTrigger", batch_bytes)
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of landing files, with at most about ``batch_bytes`` in a micro-batch.
+
+    By default Spark skips a file that is dated a week before the newest one, as a late copy may be.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """An input table as a stream of its files."""
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, batch_bytes).schema(ddl(INPUT_TYPES[name])).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def task_count(scan: DataFrame) -> int:
+    """As many tasks as a scan has splits, but at least one for each core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame, id_column: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly parsing or printing."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, id_column)
+    tasks = task_count(scan)
+    return scan if scan.rdd.getNumPartitions() == tasks else scan.repartition(tasks, id_column)

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.skew import lookup_join
-from skyledger.schema import DAY_COLUMNS
+from skyledger.schema import DAY_TYPES, ddl
 from skyledger.sources.day_files import parse_lines
 from skyledger.sources.tables import CsvTable, Table
 
@@ -14,7 +14,7 @@ class RawHistory:
     """Rows are identified and ordered by ``arrival``, the number of their append, and ``row_id`` within it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._rows = CsvTable(spark, f"{path}/rows", header=True)
+        self._rows = CsvTable(spark, f"{path}/rows", ddl({"row_id": "bigint", **DAY_TYPES}), header=True)
         self._file_names = Table(spark, f"{path}/file_names")
 
     def read(self) -> DataFrame:
@@ -25,7 +25,7 @@ class RawHistory:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows with unique ``row_id``, unless an append with this label has finished before."""
-        self._rows.append(rows.select("row_id", *DAY_COLUMNS), label)
+        self._rows.append(rows, label)
 
     def append_day_files(self, lines: DataFrame) -> None:
         """Add the rows of those day files, known by name, that have not been appended yet.
@@ -35,7 +35,7 @@ class RawHistory:
         """
         if self._file_names.exists():
             appended = self._file_names.read_with_commit(labels=self._rows.labels()).select("file_name")
-            lines = lookup_join(lines, appended, ["file_name"], "line_id", "left_anti")
+            lines = lookup_join(lines, appended, ["file_name"], ["line_id"], "left_anti")
             if lines.isEmpty():
                 return
         label = f"files-{uuid.uuid4().hex}"

@@ -11,10 +11,13 @@ import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.ranking import top_per_group
+from skyledger.operators.skew import lookup_join
+from skyledger.session import materialize
 from skyledger.sources.files import Files
 
 _LABEL = r"[A-Za-z0-9._-]+"
@@ -120,12 +123,13 @@ class Table:
         return commits[start:]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        folders = [self._folder(commit) for commit in commits]
-        schema = StructType.fromJson(json.loads(self._files.read_text(f"{folders[-1]}/_schema.json")))
-        schema = schema.add("commit", "integer").add("label", "string")
-        rows = self._reader().schema(schema).option("basePath", self.path).load(folders)
+        schema = self._schema(commits[-1]).add("commit", "integer").add("label", "string")
+        rows = self._reader().schema(schema).option("basePath", self.path).load([*map(self._folder, commits)])
         return rows.select(*schema.names) if self.partition_by else rows
 
+    def _schema(self, commit: Commit) -> StructType:
+        return StructType.fromJson(json.loads(self._files.read_text(f"{self._folder(commit)}/_schema.json")))
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
@@ -134,21 +138,26 @@ class Table:
 
 
 class CsvTable(Table):
-    """A table of CSV files from which every value reads back unchanged."""
+    """A table of CSV files with a declared schema, from which every value reads back unchanged."""
 
     # A quoted field may span lines, so a file cannot be split between tasks; this keeps files short.
     ROWS_PER_FILE = 2_000_000
 
-    def __init__(self, spark: SparkSession, path: str, header: bool):
+    def __init__(self, spark: SparkSession, path: str, schema: str, header: bool):
         super().__init__(spark, path)
+        self._declared = schema
         self._options = {**CSV_DIALECT, "header": header, "lineSep": "\n"}
 
+    def _schema(self, commit: Commit) -> StructType:
+        return StructType.fromDDL(self._declared)
+
     def _reader(self) -> DataFrameReader:
         # With a non-character as the null text, an empty field is still null but "" stays an empty string.
         return self.spark.read.format("csv").options(**self._options, multiLine=True, nullValue=chr(0xFFFF))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(**self._options, maxRecordsPerFile=self.ROWS_PER_FILE)
+        declared = rows.to(StructType.fromDDL(self._declared))
+        return declared.write.format("csv").options(**self._options, maxRecordsPerFile=self.ROWS_PER_FILE)
 
 
 class KeyedTable(Table):
@@ -175,25 +184,30 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         base, *upserts = self._current()
-        rows = self._scan([base])
-        if upserts:
-            changed = self._scan(upserts)
-            untouched = rows.join(changed, self.key, "left_anti").select(*rows.columns)
-            if len(upserts) > 1:
-                age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-                changed = changed.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = untouched.unionByName(changed)
-        return rows.drop("commit", "label")
+        rows = self._scan([base]).drop("commit", "label")
+        if not upserts:
+            return rows
+        changed = self._scan(upserts)
+        untouched = rows.join(changed, self.key, "left_anti").select(*rows.columns)
+        return untouched.unionByName(self._newest(changed, upserts))
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of ``keys``, which holds all or some key columns."""
-        stored = self.read()
+        commits, keys = self._current(), materialize(keys.distinct())
+        stored = self._scan(commits)
         ranged = [name for name in self.sort_by if name in keys.columns]
         if ranged:
-            bounds = keys.agg(*[F.array(F.min(name), F.max(name)) for name in ranged]).first()
+            bounds = keys.selectExpr(*[f"array(string(min({name})), string(max({name})))" for name in ranged]).first()
             for name, (low, high) in zip(ranged, bounds):
-                stored = stored.where(F.col(name).between(F.lit(low), F.lit(high)))
-        return stored.join(keys, keys.columns, "left_semi")
+                kind = keys.schema[name].dataType
+                stored = stored.where(F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+        return self._newest(lookup_join(stored, keys, keys.columns, self.key, "left_semi"), commits)
+
+    def _newest(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        """Of rows read from some commits, the one that was written last for each key."""
+        if len(commits) > 1:
+            rows = top_per_group(rows, self.key, [F.desc("commit")], 1, "_age")
+        return rows.drop("commit", "label", "_age")
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace rows, one per key, unless a write with this label has finished before."""
@@ -207,7 +221,7 @@ class KeyedTable(Table):
         ``combine`` reduces any number of rows to one per key and keeps the columns.
         """
         if self.exists():
-            rows = rows.unionByName(self.matching(rows.select(*self.key).distinct()))
+            rows = rows.unionByName(self.matching(rows.select(*self.key)))
         self.upsert(combine(rows), label)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

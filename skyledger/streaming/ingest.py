@@ -1,6 +1,6 @@
-"""Streams that take in day files and API answers as they land. Each returns the table it keeps current."""
+"""Streams that take in day files and API answers as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import utc_hour
@@ -8,13 +8,21 @@ from skyledger.operators.days import placed
 from skyledger.operators.ranking import last_per_group
 from skyledger.schema import DAY_COLUMNS, DAY_KEY
 from skyledger.session import cached, concurrently
-from skyledger.sources.day_files import parse_lines
-from skyledger.sources.inputs import spread
+from skyledger.sources.day_files import lines_of_files, parse_lines
+from skyledger.sources.inputs import file_stream, spread
+from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.responses import delivered_rows, failed_responses, parse_responses
 from skyledger.sources.tables import KeyedTable, Table
 from skyledger.streaming.runner import process_available
 
 
+def append_landed_files(spark: SparkSession, landing_dir: str, history_dir: str) -> None:
+    """Append to a raw history the CSV day files that have landed in its landing folder since the last call."""
+    history = RawHistory(spark, history_dir)
+    text = file_stream(spark).text(landing_dir).select("value", "_metadata")
+    process_available(text, history_dir, lambda batch, _: history.append_day_files(lines_of_files(batch)))
+
+
 def ingest_day_files(lines: DataFrame, output_dir: str) -> Table:
     """Append every parsed line to ``raw``, and keep the last line of each city and day in ``latest``."""
     spark = lines.sparkSession
@@ -51,7 +59,7 @@ def ingest_responses(responses: DataFrame, output_dir: str) -> Table:
         )
         tallies.merge(calls, lambda counted: counted.groupBy("hour", "city").agg(*sums), label)
         hours = (
-            tallies.matching(calls.select("hour").distinct())
+            tallies.matching(calls.select("hour"))
             .groupBy(F.expr("timestamp_seconds(hour * 3600) AS hour_start"))
             .agg(*sums, F.count("*").alias("city_count"))
         )

@@ -38,7 +38,7 @@ def track_day_readiness(rows: DataFrame, cities: DataFrame, output_dir: str) ->
     def handle(batch: DataFrame, label: str) -> None:
         reports.merge(batch, first_reports, label)
         dates = (
-            reports.matching(batch.select("date").distinct())
+            reports.matching(batch.select("date"))
             .groupBy("date")
             .agg(
                 F.expr(f"{expected}L AS expected_cities"),

@@ -7,7 +7,7 @@ import pytest
 
 from skyledger.plans.ingest import day_file, gate_day_files, parse_and_quarantine, quarantine_responses, write_day_file
 from skyledger.schema import DAY_COLUMNS
-from skyledger.sources.day_files import parse_lines, read_day_file_lines
+from skyledger.sources.day_files import lines_of_files, parse_lines
 from skyledger.sources.inputs import read_input
 from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.responses import LIST_NAMES, delivered_rows, parse_responses
@@ -48,7 +48,7 @@ def test_very_long_lines_keep_their_twelve_fields(spark):
 def test_lines_of_landed_files_are_numbered_in_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text("third\r\nfourth")
     (tmp_path / "a.csv").write_text("first\nsecond\n")
-    lines = read_day_file_lines(spark, str(tmp_path)).drop("landed_at")
+    lines = lines_of_files(spark.read.text(str(tmp_path))).drop("landed_at")
     expected = [(1, "a.csv", "first"), (2, "a.csv", "second"), (3, "b.csv", "third"), (4, "b.csv", "fourth")]
     assert sorted(lines.collect()) == expected
 

@@ -123,7 +123,7 @@ def test_climate_zones_are_tight(spark, data_dir, is_learnable):
 
 @pytest.mark.parametrize("kinds", [1, 2, 3])
 def test_fewer_kinds_of_climate_than_zones(spark, kinds):
-    zoned = with_zone(spark.range(12).selectExpr(f"array(double(id % {kinds}), 1D) AS profile"))
+    zoned = with_zone(spark.range(12).selectExpr(f"array_append(array_repeat(1D, 7), id % {kinds}) AS profile"))
     assert zoned.distinct().count() == zoned.select("zone").distinct().count() == kinds
 
 

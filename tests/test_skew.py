@@ -66,15 +66,15 @@ def test_small_tables_are_not_cut(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join(rows, facts, how):
-    salted = skew.salted_join(rows, facts, ["key"], "id", how)
+    salted = skew.salted_join(rows, facts, ["key"], ["id"], how)
     assert_same_rows(salted, rows.join(facts, "key", how))
     assert largest_share(salted) < 0.3
 
 
 def test_lookup_broadcasts_only_what_it_measured_to_be_small(rows, facts, monkeypatch):
-    assert "Exchange hashpartitioning" not in physical_plan(skew.lookup_join(rows, facts, ["key"], "id"))
+    assert "Exchange hashpartitioning" not in physical_plan(skew.lookup_join(rows, facts, ["key"], ["id"]))
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
-    assert "SortMergeJoin" in physical_plan(skew.lookup_join(rows, facts, ["key"], "id"))
+    assert "SortMergeJoin" in physical_plan(skew.lookup_join(rows, facts, ["key"], ["id"]))
 
 
 def test_positions_run_through_all_partitions(rows):

@@ -1,5 +1,6 @@
 """Each stream serves what its SQL says, however rows are shuffled into batches and wherever it is stopped."""
 
+import os
 import random
 import shutil
 
@@ -9,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from skyledger.queries.catalogue import STREAMS
 from skyledger.sources.inputs import stream_input
+from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.tables import Table
+from skyledger.streaming.ingest import append_landed_files
 from skyledger.streaming.serving import keep_lag_features
 from tests.comparison import assert_same_table, run_sql, sql_of
 
@@ -69,3 +72,21 @@ def test_a_backlog_is_taken_in_several_batches(spark, small_dir, tmp_path):
     days = keep_lag_features(rows, str(tmp_path / "output"))
     assert days.labels() == [f"batch-{part}" for part in parts]
     assert_same_table(days.read().drop("row_id").toArrow(), run_sql(sql_of("stream_lag_features"), small_dir))
+
+
+def test_landed_csv_files_are_appended_once_however_old_they_are(spark, tmp_path, stop_before_commit):
+    landing, history_dir = tmp_path / "landing", str(tmp_path / "history")
+    landing.mkdir()
+    (landing / "monday.csv").write_text("Ash,2026-01-05\nElm,2026-01-05\n")
+    append_landed_files(spark, str(landing), history_dir)
+
+    (landing / "last year.csv").write_text("Oak,2025-01-05\n")
+    os.utime(landing / "last year.csv", (1e9, 1e9))
+    stop_before_commit("rows")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        append_landed_files(spark, str(landing), history_dir)
+    for _ in range(2):
+        append_landed_files(spark, str(landing), history_dir)
+
+    rows = RawHistory(spark, history_dir).read().orderBy("arrival", "row_id")
+    assert [row.city for row in rows.collect()] == ["Ash", "Elm", "Oak"]

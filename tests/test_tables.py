@@ -60,8 +60,9 @@ def test_csv_keeps_every_value(spark, tmp_path, header):
     # Made-up names that are hard on a CSV reader.
     names = ["", None, " a ", 'say "hi", twice', "two\r\nlines", "back\\slash\\", "#hash", "city", '"', "\t", "\r", "é"]
     values = [math.nan, None, math.inf, -math.inf, -0.0, 0.1 + 0.2, 5e-324, 1e308, 1.0, 2.0, 3.0, 4.0]
-    rows = small_table(spark, zip(names, values), "city string, value double")
-    table = CsvTable(spark, str(tmp_path), header)
+    schema = "city string, value double"
+    rows = small_table(spark, zip(names, values), schema)
+    table = CsvTable(spark, str(tmp_path), schema, header)
     table.replace(rows)
     assert sorted(map(repr, table.read().collect())) == sorted(map(repr, rows.collect()))
 
