@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import slice_sample
+from skyledger.operators import skew
 
 SLICE = "_slice"
 
@@ -21,8 +21,8 @@ LOOK_BACK = 2
 class Series:
     """The slices of ``rows`` per ``keys``, along ``order``; the two together identify a row.
 
-    The methods take those of the same rows in which neither is null, with any other columns. What is broadcast
-    is bounded whatever the table's size: there is a cut per slice, and keys that fit in one slice have none.
+    Pass the methods the same rows again, with any other columns but without those whose key or order is null.
+    What is broadcast is bounded whatever the table's size: one cut per slice, and none for keys that fit in one.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -32,20 +32,21 @@ class Series:
         self._marks: DataFrame | None = None
         self._most_marks = 0
 
-        sample, per_slice = slice_sample(rows.select(*keys, *order))
+        sample = skew.slice_sample(rows.select(*keys, *order))
         if sample is not None:
             # Collected, because a retried task may sample other rows and all tasks must cut alike.
-            marks = self._pick_marks(sample.dropna(), per_slice).toArrow()
+            marks = self._pick_marks(sample.dropna()).toArrow()
             if marks.num_rows:
                 self._marks = F.broadcast(rows.sparkSession.createDataFrame(marks))
                 self._most_marks = max(map(len, marks["_marks"]))
 
-    def _pick_marks(self, sample: DataFrame, per_slice: int) -> DataFrame:
+    def _pick_marks(self, sample: DataFrame) -> DataFrame:
         """Per long key, the sorted list of: start of an overlap, cut, start of an overlap, cut, and so on.
 
         Marks are real rows, and an overlap starts ``LOOK_BACK`` sampled rows ahead of its cut, so it holds
         at least that many rows.
         """
+        per_slice = skew.SAMPLES_PER_SLICE
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         return (
             sample.withColumn("_place", place)
@@ -63,7 +64,10 @@ class Series:
         return rows.join(self._marks, self.keys, "left_semi")
 
     def _locate(self, rows: DataFrame) -> DataFrame:
-        """Add ``_passed``, the number of its key's marks at or before each row, by binary search."""
+        """Add ``_passed``, the number of its key's marks at or before each row, by binary search.
+
+        Half of that number is the row's slice, and it is odd for a row in an overlap.
+        """
         located = rows.join(self._marks, self.keys, "left").withColumns(
             {"_here": F.when(F.isnotnull("_marks"), F.struct(*self.order)), "_passed": F.lit(0)}
         )

@@ -23,22 +23,21 @@ SAMPLES_PER_SLICE = 64
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def slice_sample(rows: DataFrame) -> tuple[DataFrame | None, int]:
-    """A sample of the rows, and how many of its rows stand for a slice. None if one task can take them all."""
+def slice_sample(rows: DataFrame) -> DataFrame | None:
+    """A sample of about ``SAMPLES_PER_SLICE`` rows for each slice; None if one task can take all the rows."""
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     total = rows.count()
     slice_rows = max(MIN_SLICE_ROWS, math.ceil(total / slices))
-    sample = rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0) if total > MIN_SLICES * slice_rows else None
-    return sample, SAMPLES_PER_SLICE
+    return rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0) if total > MIN_SLICES * slice_rows else None
 
 
 def _hot_keys(keys: DataFrame) -> DataFrame | None:
     """The ``_key_hash`` of each hot key with its number of ``_salts``; None if no key is hot."""
-    sample, per_slice = slice_sample(keys)
+    sample = slice_sample(keys)
     if sample is None:
         return None
     slices = sample.groupBy(F.xxhash64(*keys.columns).alias("_key_hash")).agg(
-        F.ceil(F.count("*") / per_slice).alias("_salts")
+        F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_salts")
     )
     # Collected, because a retried task may sample other rows and both sides of the join must agree.
     hot = slices.where("_salts > 1").toArrow()
@@ -50,8 +49,8 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, in which one key (null too) may hold any share, to ``facts``, which has few rows per key.
 
-    The rows of a hot key are dealt out by the ``spread_by`` columns, which identify them, and only that key's facts
-    are copied to each share. ``how`` is an inner or a left kind of join.
+    The rows of a hot key are dealt out by the ``spread_by`` columns, which identify them, and only that key's
+    facts are copied to each share. ``how`` is an inner or a left kind of join.
     """
     hot = _hot_keys(rows.select(*keys))
     if hot is None:
@@ -63,7 +62,7 @@ def salted_join(
 
     dealt = with_salt(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
     copied = with_salt(facts, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    # Were Spark to broadcast ``rows``, the task that holds a hot key's facts would get all its matches after all.
+    # The hint stops Spark from broadcasting ``rows``, which would bring a hot key's matches together again.
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

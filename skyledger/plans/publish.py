@@ -9,7 +9,8 @@ from skyledger.functions.calendar import season_rank
 from skyledger.operators.dashboard import chart_series, page_tables, stack
 from skyledger.operators.summaries import PUBLISHED, period_totals, summarise_totals
 from skyledger.plans.clean import processed_table
-from skyledger.session import cached, concurrently
+from skyledger.session import cached, concurrently, shuffle_partitions
+from skyledger.sources.inputs import task_count
 from skyledger.sources.run_log import RunLog
 from skyledger.sources.tables import Draft, Table
 
@@ -29,7 +30,8 @@ def write_summaries(rows: DataFrame, output_dir: str, label: str = "all") -> Non
         ordered = summarise_totals(totals, summary).sortWithinPartitions("city", *summary.period)
         return Table(spark, f"{output_dir}/{name}").draft(ordered, label)
 
-    with cached(period_totals(rows, _FINEST_PERIOD).repartitionByRange("city")) as totals:
+    files = min(shuffle_partitions(spark), task_count(rows))
+    with cached(period_totals(rows, _FINEST_PERIOD).repartitionByRange(files, "city")) as totals:
         totals.count()
         drafts = concurrently(spark, *[partial(draft, totals, name) for name in PUBLISHED])
     for finished in drafts:

@@ -21,6 +21,7 @@ from skyledger.session import materialize
 from skyledger.sources.files import Files
 
 _LABEL = r"[A-Za-z0-9._-]+"
+_FOLDER = re.compile(rf"/commit=(\d+)/label=({_LABEL})$")
 _MARKER = re.compile(rf"/commit=(\d+)/label=({_LABEL})/_COMMITTED\.(append|replace)$")
 
 # RFC 4180 quoting, with outer spaces and line breaks inside a field left as they are.
@@ -78,6 +79,7 @@ class Table:
         current = self._current()
         rows = self._scan(current)
         if labels is not None:
+            # Nearly all labels are usually wanted, so the filter names the others.
             rows = rows.where(~F.col("label").isin(sorted({commit.label for commit in current} - set(labels))))
         return rows.drop("label")
 
@@ -93,8 +95,7 @@ class Table:
     def draft(self, rows: DataFrame, label: str = "all", mode: str = "replace") -> Draft:
         """Write rows without showing them to readers yet."""
         check_label(label)
-        taken = [int(folder.rpartition("=")[2]) for folder in self._files.glob(f"{self.path}/commit=*")]
-        commit = Commit(max(taken, default=0) + 1, label, mode)
+        commit = Commit(max((number for number, _ in self._writes()), default=0) + 1, label, mode)
         folder = self._folder(commit)
         self._writer(rows).save(folder)
         self._files.write_text(f"{folder}/_schema.json", rows.schema.json())
@@ -108,9 +109,21 @@ class Table:
         return [self._folder(commit) for commit in self._current()]
 
     def superseded_folders(self) -> list[str]:
-        """The folders whose ``part-*`` files may be expired. Their markers stay, to keep retries no-ops."""
-        first = self._current()[0]
-        return [self._folder(commit) for commit in self.commits() if commit < first]
+        """The folders of replaced rows and abandoned drafts, whose ``part-*`` files may be expired.
+
+        Their markers have to stay, to keep retries no-ops.
+        """
+        current = [commit.number for commit in self._current()]
+        return [
+            f"{self.path}/commit={number}/label={label}"
+            for number, label in self._writes()
+            if number < current[-1] and number not in current
+        ]
+
+    def _writes(self) -> list[tuple[int, str]]:
+        """Number and label of every write that was begun, finished or not."""
+        folders = map(_FOLDER.search, self._files.glob(f"{self.path}/commit=*/label=*"))
+        return sorted((int(folder[1]), folder[2]) for folder in folders if folder)
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.number}/label={commit.label}"

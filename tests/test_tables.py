@@ -26,6 +26,7 @@ def test_a_stopped_replace_leaves_the_old_rows(spark, tmp_path, stop_before_comm
     assert ids(table) == [0, 1]
     table.replace(spark.range(5, 7))
     assert ids(table) == [5, 6]
+    assert table.superseded_folders() == [f"{table.path}/commit={number}/label=all" for number in (1, 2)]
 
 
 def test_an_append_counts_once_however_it_is_retried(spark, tmp_path, stop_before_commit):
