@@ -20,7 +20,7 @@ from skyledger.plans.publish import Dashboard, NotReadyError, publish_summaries
 from skyledger.queries.catalogue import QUERIES, STREAMS
 from skyledger.session import build_session
 from skyledger.sources.day_files import read_history_csv
-from skyledger.sources.inputs import read_parquet
+from skyledger.sources.inputs import read_parquet, spread
 from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.responses import with_query_string
 from skyledger.sources.tables import Table
@@ -43,7 +43,7 @@ def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.format == "csv":
         rows = read_history_csv(spark, args.source)
     else:
-        rows = read_parquet(spark, args.source, "observations")
+        rows = spread(read_parquet(spark, args.source, "observations"), "row_id")
     RawHistory(spark, args.history).append(rows, args.label)
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import week_start
-from skyledger.functions.numeric import is_amount
-from skyledger.operators.days import city_days, latest_days, on_day, over_days, unbroken_lag
+from skyledger.operators.days import city_days, on_day, over_days, placed, rain_days, temperature_days, unbroken_lag
 from skyledger.schema import DAY_KEY, MAX_TEMP, RAIN
+from skyledger.session import concurrently, materialize
 
 WEEK = 7
 
@@ -123,12 +123,12 @@ def predict_temperature(examples: DataFrame, model_dir: str | None) -> DataFrame
     return changes.withColumn("predicted", F.expr("latest + prediction")).drop("features", "prediction")
 
 
-def rain_examples(observations: DataFrame) -> DataFrame:
-    """The days with a usable rain reading that follow another such day: whether it ``rained``, and features."""
-    days = latest_days(observations, [RAIN]).where(is_amount(RAIN)).withColumn("wet", F.expr(f"double({RAIN} > 0)"))
+def rain_examples(days: DataFrame) -> DataFrame:
+    """The ``rain_days`` that follow another: whether it ``rained``, and features."""
+    flagged = days.withColumns({"wet": F.expr(f"double({RAIN} > 0)"), "last_rain": unbroken_lag(RAIN, 1)})
     recent = ("signum(last_rain)", "log1p(last_rain)", "mean_3", "mean_10", "mean_30")
     return (
-        _with_recent_means(days.withColumn("last_rain", unbroken_lag(RAIN, 1)), "wet", (3, 10, 30))
+        _with_recent_means(flagged, "wet", (3, 10, 30))
         .where("last_rain IS NOT NULL")
         .select(*DAY_KEY, F.expr("wet = 1 AS rained"), _features(*recent, *_time_of_year("date")))
     )
@@ -136,9 +136,9 @@ def rain_examples(observations: DataFrame) -> DataFrame:
 
 def train_rain_model(examples: DataFrame, model_dir: str) -> str | None:
     """Fit and save a logistic regression of whether it ``rained``."""
-    if examples.isEmpty():
+    known = _with_vector(examples.where("rained IS NOT NULL")).selectExpr("features", "double(rained) AS label")
+    if known.isEmpty():
         return None
-    known = _with_vector(examples).selectExpr("features", "double(rained) AS label")
     LogisticRegression(family="binomial", regParam=0.003, tol=1e-4, maxIter=25).fit(known).save(model_dir)
     return model_dir
 
@@ -149,3 +149,26 @@ def predict_rain(examples: DataFrame, model_dir: str | None) -> DataFrame:
         return examples.withColumn("chance", F.lit(0.5)).drop("features")
     scored = LogisticRegressionModel.load(model_dir).transform(_with_vector(examples))
     return scored.select(*examples.columns, vector_to_array("probability")[1].alias("chance")).drop("features")
+
+
+def outlook(observations: DataFrame, model_dir: str) -> DataFrame:
+    """Train on the whole history, and forecast the day after each city's last one.
+
+    ``predicted`` or ``chance`` is null where the days just before lack the readings that its model needs.
+    """
+    tomorrows = placed(observations).groupBy("city").agg(F.date_add(F.max("date"), 1).alias("date"))
+
+    def with_tomorrow(days: DataFrame) -> DataFrame:
+        return days.unionByName(tomorrows, allowMissingColumns=True)
+
+    def temperatures() -> DataFrame:
+        examples = materialize(next_day_examples(with_tomorrow(temperature_days(observations))))
+        model = train_temperature_model(examples, f"{model_dir}/temperature")
+        return predict_temperature(examples.where("actual IS NULL"), model)
+
+    def chances() -> DataFrame:
+        examples = materialize(rain_examples(with_tomorrow(rain_days(observations))))
+        return predict_rain(examples.where("rained IS NULL"), train_rain_model(examples, f"{model_dir}/rain"))
+
+    warmth, rain = concurrently(observations.sparkSession, temperatures, chances)
+    return tomorrows.join(warmth, DAY_KEY, "left").join(rain, DAY_KEY, "left").select(*DAY_KEY, "predicted", "chance")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import calendar_parts, day_number
 from skyledger.functions.geo import compass_sector
 from skyledger.functions.numeric import is_amount, snapped_to_zero
-from skyledger.operators.days import latest_days, with_run
+from skyledger.operators.days import latest_days, rain_days, with_run
 from skyledger.schema import DAY_KEY, HOTTEST_PLAUSIBLE, MAX_TEMP, RAIN, WIND, WIND_DIRECTION
 
 DAYS_PER_DECADE = 3652.5
@@ -131,11 +131,7 @@ def heat_waves(observations: DataFrame, min_days: int = 3) -> DataFrame:
 def rain_spells(observations: DataFrame) -> DataFrame:
     """Per city and year, the number of wet and of dry spells, and the longest (then earliest) of each."""
     group = ["city", "year", "kind"]
-    days = (
-        latest_days(observations, [RAIN])
-        .where(is_amount(RAIN))
-        .selectExpr(*DAY_KEY, RAIN, "year(date) AS year", f"if({RAIN} > 0, 'wet', 'dry') AS kind")
-    )
+    days = rain_days(observations).selectExpr("*", "year(date) AS year", f"if({RAIN} > 0, 'wet', 'dry') AS kind")
     spells = (
         with_run(days, group)
         .groupBy(*group, "run")

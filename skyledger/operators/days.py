@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.numeric import finite, is_plausible
+from skyledger.functions.numeric import finite, is_amount, is_plausible
 from skyledger.operators.ranking import last_per_group
-from skyledger.schema import CONTINUOUS, DAY_KEY, MAX_TEMP
+from skyledger.schema import CONTINUOUS, DAY_KEY, MAX_TEMP, RAIN
 
 IS_PLACED = "city IS NOT NULL AND date IS NOT NULL"
 
@@ -36,6 +36,11 @@ def temperature_days(rows: DataFrame) -> DataFrame:
     return latest_days(rows, [MAX_TEMP]).where(is_plausible(MAX_TEMP)).drop("row_id")
 
 
+def rain_days(rows: DataFrame) -> DataFrame:
+    """City, date and rain of the days whose latest reading is finite and not negative."""
+    return latest_days(rows, [RAIN]).where(is_amount(RAIN)).drop("row_id")
+
+
 def city_days() -> WindowSpec:
     """Each city's days in date order."""
     return Window.partitionBy("city").orderBy("date")

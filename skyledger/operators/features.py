@@ -93,11 +93,6 @@ def value_ranges(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFram
     return rows.selectExpr(*[f"{pick}({name}) AS {end}_{name}" for name in columns for end, pick in ends.items()])
 
 
-def _scaled(name: str) -> Column:
-    lowest, highest = f"_fit.lowest_{name}", f"_fit.highest_{name}"
-    return F.expr(f"if({lowest} = {highest}, 0.5D, ({name} - {lowest}) / ({highest} - {lowest}))")
-
-
 def with_vectors(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``features`` and ``scaled_features``, in which the fitted ``value_ranges`` map to 0..1.
 
@@ -105,9 +100,11 @@ def with_vectors(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     the ranges were fitted on no rows. The ranges enter as a one-row subquery. If they are taken from ``rows``
     itself and need the same columns, Spark runs the shuffle below ``rows`` once for both.
     """
-    scaled = F.when(F.isnotnull(f"_fit.lowest_{MAX_TEMP}"), F.array(*map(_scaled, FEATURES)))
+    fit = ", ".join(f"lowest_{name}, nullif(highest_{name} - lowest_{name}, 0) AS span_{name}" for name in FEATURES)
+    shares = [f"coalesce(try_divide({name} - _fit.lowest_{name}, _fit.span_{name}), 0.5D)" for name in FEATURES]
+    scaled = F.expr(f"nvl2(_fit.lowest_{MAX_TEMP}, array({', '.join(shares)}), NULL)")
     return (
-        rows.withColumn("_fit", ranges.select(F.struct("*")).scalar())
+        rows.withColumn("_fit", ranges.selectExpr(f"struct({fit})").scalar())
         .withColumns({"features": F.array(*FEATURES), "scaled_features": scaled})
         .drop("_fit")
     )

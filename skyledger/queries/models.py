@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.models import forecasts, least_squares, weather_codes, zones
-from skyledger.operators.days import temperature_days
+from skyledger.operators.days import rain_days, temperature_days
 from skyledger.operators.features import centred_feature_rows
 from skyledger.schema import WEATHER_CODE
 from skyledger.session import materialize, scratch_folder
@@ -39,12 +39,17 @@ def forecast_week_ahead(spark: SparkSession, data_dir: str, split: date = HOLD_O
 
 def forecast_rain_chance(spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM) -> DataFrame:
     """Train a model of tomorrow's chance of rain, and apply it to the held-out days."""
-    examples = materialize(forecasts.rain_examples(read_observations(spark, data_dir)))
+    examples = materialize(forecasts.rain_examples(rain_days(read_observations(spark, data_dir))))
     held_out = F.col("date") >= split
     model = forecasts.train_rain_model(examples.where(~held_out), scratch_folder(spark, "rain"))
     return forecasts.predict_rain(examples.where(held_out), model)
 
 
+def tomorrow_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's maximum temperature and chance of rain for the day after its last, which nobody knows yet."""
+    return forecasts.outlook(read_observations(spark, data_dir), scratch_folder(spark, "outlook"))
+
+
 def fill_weather_codes(spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM) -> DataFrame:
     """Train a model of the weather code, and apply it to the rows without one and to the held-out rows."""
     rows = weather_codes.usable(spread(read_observations(spark, data_dir), "row_id"))

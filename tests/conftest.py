@@ -3,7 +3,6 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from skyledger.operators import skew
 from skyledger.sources.files import Files
 from tests import samples
 
@@ -52,11 +51,9 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def short_slices(monkeypatch):
-    """Treat small tables like large ones: busy keys are sliced or salted, and no lookup fits a broadcast."""
-    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 8)
-    monkeypatch.setattr(skew, "SAMPLES_PER_SLICE", 4)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+def short_slices():
+    with samples.as_if_large():
+        yield
 
 
 @pytest.fixture

@@ -6,13 +6,16 @@ import json
 import math
 import random
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators import skew
 from skyledger.operators.summaries import PUBLISHED
 from skyledger.schema import CONTINUOUS, DAY_COLUMNS, INPUT_TYPES, MAX_TEMP, MEASURES, WIND_DIRECTION
 from skyledger.sources.responses import LIST_NAMES
@@ -47,6 +50,11 @@ class Stopped(Exception):
     """Stands for the loss of the whole application."""
 
 
+def as_if_large() -> AbstractContextManager:
+    """Treat small tables like large ones: busy keys are sliced or salted, and no lookup fits a broadcast."""
+    return patch.multiple(skew, MIN_SLICE_ROWS=8, SAMPLES_PER_SLICE=4, MAX_BROADCAST_BYTES=-1)
+
+
 def table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table; columns that a row leaves out are null."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in INPUT_TYPES[name].items()})

@@ -95,6 +95,17 @@ def test_forecasts_do_not_see_the_future(spark, small_dir, tmp_path, query, made
     assert_same_table(after, before)
 
 
+def test_the_outlook_is_what_the_held_out_forecasts_say_of_their_first_day(spark, small_dir, tmp_path):
+    known = pq.read_table(f"{small_dir}/observations.parquet").filter(~HELD_OUT).to_pylist()
+    first_day = f"date = DATE '{HOLD_OUT_FROM}'"
+    outlook = models.tomorrow_outlook(spark, samples.write_inputs(tmp_path, observations=known)).toArrow()
+    assert sorted(outlook["city"].to_pylist()) == sorted({row["city"] for row in known} - {None})
+    for query, name in ((models.forecast_next_day_temperature, "predicted"), (models.forecast_rain_chance, "chance")):
+        expected = query(spark, small_dir).where(first_day).select("city", name).toArrow()
+        assert expected.num_rows
+        assert_same_table(outlook.filter(HELD_OUT).select(["city", name]).drop_null(), expected)
+
+
 def test_backtest_equals_least_squares_on_all_examples(spark, data_dir):
     examples = run_sql(models_sql.BACKTEST_EXAMPLES, data_dir).to_pandas().assign(constant=1.0)
     expected = []

@@ -42,3 +42,12 @@ def test_ranges_and_vectors_share_one_shuffle(spark, odd_dir, short_slices):
     vectors = QUERIES["feature_vectors"](spark, odd_dir)
     vectors.toArrow()
     assert re.search(r"ReusedExchange .*, Exchange hashpartitioning\(city", physical_plan(vectors))
+
+
+@pytest.mark.parametrize("name", ["feature_vectors", "cap_outliers", "weekly_summary", "fetch_to_day_file"])
+def test_generated_methods_are_short_enough_to_be_compiled(spark, odd_dir, short_slices, name):
+    """The JVM only interprets a method of more than 8000 bytes, which makes a stage several times slower."""
+    result = QUERIES[name](spark, odd_dir)
+    result.toArrow()
+    stages = result._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(place)._3().maxMethodCodeSize() for place in range(stages.size())) <= 8000

@@ -1,33 +1,61 @@
 """Every query with a fixed result against its SQL: on the given tables, on odd rows and on no rows."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from skyledger.queries.catalogue import QUERIES
 from tests.comparison import assert_same_table, physical_plan, run_sql, sql_of
+from tests.samples import as_if_large
 
 STATED = [name for name in QUERIES if sql_of(name)]
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_table(result.toArrow(), run_sql(sql_of(name), data_dir))
-    return result
+def run_selected(request, spark, data_dir) -> dict[str, Future]:
+    """Rows and plan of each query that a fixture's tests ask for. One small query leaves most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.toArrow(), physical_plan(result)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_given_tables(request, spark, small_dir):
+    return run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    with as_if_large():
+        return run_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_given_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+def test_on_given_tables(on_given_tables, small_dir, name):
+    rows, _ = on_given_tables[name].result()
+    assert_same_table(rows, run_sql(sql_of(name), small_dir))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_without_pairing_all_of_them(spark, odd_dir, short_slices, name):
-    plan = physical_plan(check(spark, name, odd_dir))
+def test_on_odd_rows_without_pairing_all_of_them(on_odd_rows, odd_dir, name):
+    rows, plan = on_odd_rows[name].result()
+    assert_same_table(rows, run_sql(sql_of(name), odd_dir))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "EvalPython" not in plan
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(on_empty_tables, empty_dir, name):
+    rows, _ = on_empty_tables[name].result()
     if name in STATED:
-        check(spark, name, empty_dir)
+        assert_same_table(rows, run_sql(sql_of(name), empty_dir))
     else:
-        assert QUERIES[name](spark, empty_dir).count() == (8 if name == "outlier_fences" else 0)
+        assert rows.num_rows == (8 if name == "outlier_fences" else 0)
