@@ -1,41 +1,52 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import materialize
+from skyledger.session import materialize, staged
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, whichever of itself and its neighbours has the least hash, as its ``component``."""
+    candidates = edges.selectExpr("node", "explode(array(node, other)) AS candidate")
+    return candidates.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS component"))
+
+
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges that are left when both ends are replaced by their leaders."""
+    return (
+        edges.join(leaders, "node")
+        .selectExpr("other AS node", "component AS other")
+        .join(leaders, "node")
+        .selectExpr("component AS node", "other")
+        .where("node != other")
+        .distinct()
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node in ``links``, whose bigint columns are ``a`` and ``b``.
 
-    In each pass every node joins whichever of itself and its neighbours has the least hash. That shrinks any
-    graph, long chains included, by a constant factor, so the passes are logarithmic in the largest component
-    and none gathers a component in one task. A component is named after one of its nodes.
+    In each pass every node merges into its leader. That shrinks any graph, long chains included, by a constant
+    factor, so the passes are logarithmic in the largest component and none gathers a component in one task. A
+    component is named after one of its nodes.
+
+    Passes hand over through written tables. A checkpoint would pass on the planner's size estimate, which these
+    joins cube each time, until planning takes longer than the work.
     """
-    edges = materialize(links.selectExpr("stack(2, a, b, b, a) AS (node, other)").distinct())
-    merges = []
-    while not edges.isEmpty():
-        seed = len(merges)
-        leaders = materialize(
-            edges.selectExpr("node", "explode(array(node, other)) AS candidate")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS component"))
-        )
-        merges.append(leaders)
-        edges = materialize(
-            edges.join(leaders, "node")
-            .selectExpr("other AS node", "component AS other")
-            .join(leaders, "node")
-            .selectExpr("component AS node", "other")
-            .where("node != other")
-            .distinct()
-        )
-
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for leaders in reversed(merges):
-        later = components.toDF("component", "merged_into")
-        components = leaders.join(later, "component", "left").selectExpr(
-            "node", "coalesce(merged_into, component) AS component"
-        )
-    return components
+    with ExitStack() as tables:
+        edges = tables.enter_context(staged(links.selectExpr("stack(2, a, b, b, a) AS (node, other)").distinct()))
+        merges = []
+        while not edges.isEmpty():
+            merges.append(tables.enter_context(staged(_leaders(edges, seed=len(merges)))))
+            edges = tables.enter_context(staged(_between_leaders(edges, merges[-1])))
+
+        components = merges.pop() if merges else edges.toDF("node", "component")
+        for leaders in reversed(merges):
+            later = components.toDF("component", "merged_into")
+            components = leaders.join(later, "component", "left").selectExpr(
+                "node", "coalesce(merged_into, component) AS component"
+            )
+        return materialize(components)

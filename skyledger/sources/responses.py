@@ -36,9 +36,9 @@ def _daily_type(list_type: str) -> str:
     return "struct<" + ", ".join(f"{name}: {list_type}" for name in LIST_NAMES.values()) + ">"
 
 
-def _read_body(daily_type: str) -> Column:
+def _read_body(body: Column, daily_type: str) -> Column:
     """Parse the body inside an envelope, because ``from_json`` ignores whatever follows the first value."""
-    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
     schema = f"bodies array<struct<daily: {daily_type}>>, closed boolean, flaw string"
     return F.from_json(envelope, schema, _JSON_OPTIONS)
 
@@ -63,11 +63,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         WHEN {absent} THEN 'missing_list'
         WHEN {shortest} < size(daily.time) THEN 'short_list'
     END"""
-    typed = F.when(F.expr("http_status < 400"), _read_body(_daily_type("array<string>")))
+    typed = F.when(F.expr("http_status < 400"), _read_body(F.col("body"), _daily_type("array<string>")))
+    # A space keeps a string that starts with a bracket from passing for a list or an object.
+    outline = _read_body(F.regexp_replace("body", r'"(?=[\[{])', '" '), "string")
     return (
         # Filters cannot move below a generator, so later ones do not parse the body again.
         responses.withColumn("_typed", F.explode(F.array(typed)))
-        .withColumn("_outline", F.when(F.expr("_typed.flaw IS NOT NULL"), _read_body("string")))
+        .withColumn("_outline", F.when(F.expr("_typed.flaw IS NOT NULL"), outline))
         .withColumns(
             {
                 "_lists": F.from_json(F.expr("get(_outline.bodies, 0).daily"), _daily_type("string")),

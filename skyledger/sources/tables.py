@@ -25,7 +25,12 @@ _FOLDER = re.compile(rf"/commit=(\d+)/label=({_LABEL})$")
 _MARKER = re.compile(rf"/commit=(\d+)/label=({_LABEL})/_COMMITTED\.(append|replace)$")
 
 # RFC 4180 quoting, with outer spaces and line breaks inside a field left as they are.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def check_label(label: str) -> None:

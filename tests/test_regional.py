@@ -42,7 +42,10 @@ def test_nearest_cities(spark, short_slices, places):
 def test_components_of_a_long_chain_a_star_and_small_pieces(spark):
     chain, star = range(600), range(1000, 1400)
     links = [*zip(chain, chain[1:]), *[(leaf, star[0]) for leaf in star], (-1, -2), (-2, -1), (-5, -5)]
+    components = connected_components(small_table(spark, links, "a bigint, b bigint"))
+    size_estimate = components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert size_estimate.bit_length() < 1000, "estimates that compound from pass to pass stall the planner"
     members = {}
-    for node, component in connected_components(small_table(spark, links, "a bigint, b bigint")).collect():
+    for node, component in components.collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [[-5], [-2, -1], list(chain), list(star)]
