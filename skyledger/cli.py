@@ -47,6 +47,11 @@ def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
     RawHistory(spark, args.history).append(rows, args.label)
 
 
+def _export_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a raw history to a new Parquet folder, as the observations that the ready-made queries read."""
+    RawHistory(spark, args.history).as_observations().write.parquet(args.output)
+
+
 def _requests(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the calls that fetch a day, and any days missed before it, for every listed city."""
     cities, rows = read_parquet(spark, args.cities, "cities"), RawHistory(spark, args.history).read()
@@ -130,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     importer = command("import-history", _import_history, "source", "history")
     importer.add_argument("--format", choices=("csv", "parquet"), default="csv")
     importer.add_argument("--label", default="import", help="an import is skipped if its label is in the history")
+    command("export-history", _export_history, "history", "output")
     requests = command("requests", _requests, "cities", "history", "output")
     requests.add_argument("--day", type=date.fromisoformat, default=date.today())
     command("fetch", _fetch, "responses", "output")

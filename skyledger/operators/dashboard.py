@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import season_rank
-from skyledger.operators.days import placed
 from skyledger.operators.ranking import with_position
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.summaries import PUBLISHED
@@ -89,12 +88,8 @@ def chart_series(requests: DataFrame, stacked: DataFrame) -> DataFrame:
 
 
 def selectors(rows: DataFrame) -> DataFrame:
-    """The cities and the years on offer, each numbered from 1 in ascending order."""
-    choices = (
-        placed(rows)
-        .selectExpr("stack(2, 'city', city, NULL, 'year', NULL, year(date)) AS (selector, name, year)")
-        .distinct()
-    )
+    """The cities and the years of rows that have both, each numbered from 1 in ascending order."""
+    choices = rows.selectExpr("stack(2, 'city', city, NULL, 'year', NULL, year) AS (selector, name, year)").distinct()
     numbered = with_position(choices, ["selector", "name", "year"])
     firsts = numbered.groupBy("selector").agg(F.min("position").alias("first"))
     return numbered.join(F.broadcast(firsts), "selector").selectExpr(

@@ -100,11 +100,11 @@ def with_vectors(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     the ranges were fitted on no rows. The ranges enter as a one-row subquery. If they are taken from ``rows``
     itself and need the same columns, Spark runs the shuffle below ``rows`` once for both.
     """
-    fit = ", ".join(f"lowest_{name}, nullif(highest_{name} - lowest_{name}, 0) AS span_{name}" for name in FEATURES)
+    spans = ", ".join(f"nullif(highest_{name} - lowest_{name}, 0) AS span_{name}" for name in FEATURES)
     shares = [f"coalesce(try_divide({name} - _fit.lowest_{name}, _fit.span_{name}), 0.5D)" for name in FEATURES]
     scaled = F.expr(f"nvl2(_fit.lowest_{MAX_TEMP}, array({', '.join(shares)}), NULL)")
     return (
-        rows.withColumn("_fit", ranges.selectExpr(f"struct({fit})").scalar())
+        rows.withColumn("_fit", ranges.selectExpr(f"struct(*, {spans})").scalar())
         .withColumns({"features": F.array(*FEATURES), "scaled_features": scaled})
         .drop("_fit")
     )

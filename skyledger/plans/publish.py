@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import season_rank
-from skyledger.operators.dashboard import chart_series, page_tables, stack
+from skyledger.operators.dashboard import chart_series, page_tables, selectors, stack
 from skyledger.operators.summaries import PUBLISHED, period_totals, summarise_totals
 from skyledger.plans.clean import processed_table
 from skyledger.session import cached, concurrently, shuffle_partitions
@@ -67,10 +67,16 @@ class Dashboard:
             raise NotReadyError(f"The last run in {self._warehouse} has not finished")
         return summaries_folder(self._warehouse)
 
+    def choices(self) -> DataFrame:
+        """The cities and years on offer, in display order."""
+        return selectors(Table(self._spark, f"{self._ready_folder()}/yearly").read())
+
     def tables(self, requests: DataFrame) -> DataFrame:
+        """The table of each of many ``dashboard_requests``."""
         return page_tables(requests, stack(read_summaries(self._spark, self._ready_folder())))
 
     def charts(self, requests: DataFrame) -> DataFrame:
+        """The chart points of each of many ``dashboard_requests``."""
         return chart_series(requests, stack(read_summaries(self._spark, self._ready_folder())))
 
     def page(self, analysis: str, city: str, year: int | None = None) -> DataFrame:

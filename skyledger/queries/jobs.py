@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import calendar_parts
 from skyledger.operators.dashboard import selectors, stack
+from skyledger.operators.days import placed
 from skyledger.operators.features import feature_rows
 from skyledger.operators.quality import QualityGateError
 from skyledger.operators.summaries import YEARLY, summarise
@@ -90,4 +91,4 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities and years that the dashboard offers, in display order."""
-    return selectors(read_observations(spark, data_dir))
+    return selectors(placed(read_observations(spark, data_dir)).withColumns(calendar_parts("year")))

@@ -4,8 +4,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.ranking import with_position
 from skyledger.operators.skew import lookup_join
-from skyledger.schema import DAY_TYPES, ddl
+from skyledger.schema import DAY_TYPES, INPUT_TYPES, ddl
 from skyledger.sources.day_files import parse_lines
 from skyledger.sources.tables import CsvTable, Table
 
@@ -20,6 +21,13 @@ class RawHistory:
     def read(self) -> DataFrame:
         return self._rows.read_with_commit().withColumnRenamed("commit", "arrival")
 
+    def as_observations(self) -> DataFrame:
+        """The rows in the form of the ``observations`` table, with one ``row_id`` across all appends."""
+        rows = self.read().selectExpr(
+            "struct(arrival, row_id) AS place", *DAY_TYPES, "_metadata.file_modification_time AS ingested_at"
+        )
+        return with_position(rows, ["place"], "row_id").select(*INPUT_TYPES["observations"])
+
     def holds(self, label: str) -> bool:
         return label in self._rows.labels()
 

@@ -37,9 +37,12 @@ def _daily_type(list_type: str) -> str:
 
 
 def _read_body(body: Column, daily_type: str) -> Column:
-    """Parse the body inside an envelope, because ``from_json`` ignores whatever follows the first value."""
-    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
-    schema = f"bodies array<struct<daily: {daily_type}>>, closed boolean, flaw string"
+    """Parse the body as the first of two ``values``; the second is a seal that no body can contain.
+
+    ``from_json`` ignores whatever follows a complete value. The seal is in its place only if nothing does.
+    """
+    envelope = F.format_string('{"values":[%s,{"seal":%d}]}', body, F.xxhash64("body"))
+    schema = f"values array<struct<daily: {daily_type}, seal: string>>, flaw string"
     return F.from_json(envelope, schema, _JSON_OPTIONS)
 
 
@@ -57,9 +60,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     reason = f"""CASE
         WHEN http_status IS NULL THEN 'no_answer'
         WHEN http_status >= 400 THEN 'http_error'
-        WHEN _typed.closed IS NULL OR _outline.flaw IS NOT NULL OR get(_typed.bodies, 0) IS NULL
-            OR size(_typed.bodies) > 1 THEN 'bad_json'
-        WHEN daily IS NULL OR NOT startswith(get(_outline.bodies, 0).daily, '{{') THEN 'no_daily'
+        WHEN NOT get(_typed.values, 1).seal <=> string(xxhash64(body)) OR get(_typed.values, 0) IS NULL
+            OR _outline.flaw IS NOT NULL THEN 'bad_json'
+        WHEN daily IS NULL OR NOT startswith(get(_outline.values, 0).daily, '{{') THEN 'no_daily'
         WHEN {absent} THEN 'missing_list'
         WHEN {shortest} < size(daily.time) THEN 'short_list'
     END"""
@@ -72,8 +75,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .withColumn("_outline", F.when(F.expr("_typed.flaw IS NOT NULL"), outline))
         .withColumns(
             {
-                "_lists": F.from_json(F.expr("get(_outline.bodies, 0).daily"), _daily_type("string")),
-                "daily": F.expr("get(_typed.bodies, 0).daily"),
+                "_lists": F.from_json(F.expr("get(_outline.values, 0).daily"), _daily_type("string")),
+                "daily": F.expr("get(_typed.values, 0).daily"),
             }
         )
         .withColumn("reason", F.explode(F.array(F.expr(reason))))

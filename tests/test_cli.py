@@ -51,6 +51,11 @@ def test_from_csv_files_to_a_dashboard_page(run, tmp_path):
     run("sql", warehouse, "SELECT date FROM weather", "--output", tmp_path / "dates")
     assert sorted(pq.read_table(tmp_path / "dates")["date"].to_pylist()) == [row["date"] for row in days[2:]]
 
+    run("export-history", warehouse / "history", tmp_path / "exported" / "observations.parquet")
+    exported = pq.read_table(tmp_path / "exported" / "observations.parquet").sort_by("row_id")
+    assert exported.select(DAY_COLUMNS).to_pylist() == [{name: row[name] for name in DAY_COLUMNS} for row in days[:12]]
+    assert city in run("query", "latest_observations", tmp_path / "exported")
+
     run("summarise", warehouse / "cleaned", warehouse / "summaries")
     assert run("superseded", warehouse / "summaries" / "yearly").endswith("commit=1/label=2026-01-02\n")
 

@@ -57,7 +57,7 @@ def test_reasons_of_odd_bodies(spark):
     cases = {
         f'{{"daily": 3, {DAILY}}}': None,
         f'{{"daily": {{"time": 3, {LISTS}}}}}': None,
-        f'{{"flaw": "x", "closed": 1, {DAILY}}}': None,
+        f'{{"flaw": "x", "seal": [1], {DAILY}}}': None,
         f'{{{DAILY}, "daily": 3}}': "no_daily",
         f'{{{DAILY}, "daily": null}}': "no_daily",
         json.dumps({"daily": f"{{{LISTS}}}"}): "no_daily",
@@ -72,6 +72,7 @@ def test_reasons_of_odd_bodies(spark):
         f"{{{DAILY},}}": "bad_json",
         f"{{{DAILY}": "bad_json",
         f"{{{DAILY}}}".replace('"', "'"): "bad_json",
+        f'{{{DAILY}}}], "more": [1': "bad_json",
         '"text"': "bad_json",
     }
     reasons = parsed_bodies(spark, cases).orderBy("response_id").select("reason").collect()

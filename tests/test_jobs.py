@@ -127,6 +127,7 @@ def test_a_dashboard_page_is_filtered_in_the_scan_and_in_display_order(spark, od
     page = dashboard.page("seasonal_wind", samples.BUSY_CITY, 2024)
     assert "EqualTo(city,Busy), EqualTo(year,2024)" in physical_plan(page)
     assert [row.season for row in page.collect()] == ["Winter", "Summer", "Monsoon", "Post-Monsoon"]
+    assert_same_table(dashboard.choices().toArrow(), run_sql(sql_of("dashboard_selectors"), odd_dir))
 
 
 def test_a_daily_run_stopped_in_every_stage_ends_like_an_unbroken_one(

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from skyledger.queries.catalogue import QUERIES
+from skyledger.sources.tables import Table
 from tests.comparison import physical_plan
 
+REUSED_SHUFFLE = r"ReusedExchange .*, Exchange hashpartitioning\(city"
+
 
 @pytest.mark.parametrize(
     "name, shuffles, columns_read",
@@ -41,7 +44,21 @@ def test_fences_reach_the_scan(spark, odd_dir):
 def test_ranges_and_vectors_share_one_shuffle(spark, odd_dir, short_slices):
     vectors = QUERIES["feature_vectors"](spark, odd_dir)
     vectors.toArrow()
-    assert re.search(r"ReusedExchange .*, Exchange hashpartitioning\(city", physical_plan(vectors))
+    assert re.search(REUSED_SHUFFLE, physical_plan(vectors))
+
+
+def test_the_cleaning_job_shuffles_its_rows_once(spark, odd_dir, short_slices, monkeypatch):
+    plans, draft = [], Table.draft
+
+    def note_plan(table, rows, *args, **kwargs):
+        if table.path.endswith("/processed"):
+            rows.collect()
+            plans.append(physical_plan(rows))
+        return draft(table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(Table, "draft", note_plan)
+    QUERIES["preprocess_history"](spark, odd_dir)
+    assert re.search(REUSED_SHUFFLE, plans[0])
 
 
 @pytest.mark.parametrize("name", ["feature_vectors", "cap_outliers", "weekly_summary", "fetch_to_day_file"])
