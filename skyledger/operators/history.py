@@ -63,21 +63,24 @@ def out_of_order(observations: DataFrame) -> DataFrame:
 def versions(observations: DataFrame) -> DataFrame:
     """One row for each stretch of equal fetches of a day, with the time in which it was the known truth."""
     rows = placed(observations)
-    series = Series(rows, DAY_KEY, ["row_id"])
+    # Dates come first in the key because they sort faster than names.
+    series = Series(rows, ["date", "city"], ["row_id"])
     measures = F.expr(_ALL_MEASURES)
     flagged = series.look_back(rows, lambda window: {"starts": ~measures.eqNullSafe(F.lag(measures).over(window))})
-    so_far = series.window.rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = series.window
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pieces = (
-        flagged.withColumn("version", F.count_if("starts").over(so_far))
-        .groupBy(*DAY_KEY, SLICE, "version")
-        .agg(
-            F.min("row_id").alias("row_id"),
-            F.min_by(MAX_TEMP, "row_id").alias(MAX_TEMP),
-            F.min_by(RAIN, "row_id").alias(RAIN),
-            F.min_by("ingested_at", "row_id").alias("valid_from"),
-            F.count("*").alias("copies"),
+        flagged.withColumns({"place": F.row_number().over(in_slice), "end": F.count("*").over(whole) + 1})
+        .where("starts OR place = 1")
+        .withColumns(
+            {
+                "version": F.count_if("starts").over(so_far),
+                "valid_from": F.col("ingested_at"),
+                "valid_to": F.lead("ingested_at").over(in_slice),
+                "copies": F.coalesce(F.lead("place").over(in_slice), "end") - F.col("place"),
+            }
         )
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*DAY_KEY, SLICE).orderBy("version")))
     )
     if series.is_cut:
         pieces = _stitch_versions(pieces, series)

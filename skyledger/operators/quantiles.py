@@ -25,6 +25,8 @@ USUAL_RANGE = (-1024.0, 1024.0)
 
 
 class Bin(NamedTuple):
+    """``size`` values, the least and greatest of which are ``lowest`` and ``highest``."""
+
     lowest: float
     highest: float
     size: int

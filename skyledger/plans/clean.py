@@ -47,6 +47,7 @@ _RANGED = list(dict.fromkeys([*FEATURES, *MEASURES]))
 
 
 def processed_table(spark: SparkSession, folder: str) -> Table:
+    """The cleaned rows in the cleaning job's output folder."""
     return Table(spark, f"{folder}/processed", partition_by=["year"])
 
 

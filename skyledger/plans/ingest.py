@@ -67,7 +67,7 @@ def parse_and_quarantine(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 def gate_day_files(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Judge each day file whole: its rows go to ``accepted_rows``, or all its lines to ``refused_lines``."""
+    """Accept or refuse each file whole: its rows go to ``accepted_rows``, or its lines to ``refused_lines``."""
     spark = lines.sparkSession
     parsed = materialize(parse_lines(lines).select(*PARSED_LINE_COLUMNS))
     verdicts = materialize(file_verdicts(lines, parsed))

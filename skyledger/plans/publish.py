@@ -44,6 +44,7 @@ def publish_summaries(spark: SparkSession, cleaned_dir: str, output_dir: str, la
 
 
 def read_summaries(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The six summary tables by name."""
     return {name: Table(spark, f"{folder}/{name}").read() for name in PUBLISHED}
 
 

@@ -46,11 +46,13 @@ SELECT city, lag(date) OVER (PARTITION BY city ORDER BY date) AS previous_date,
 FROM (SELECT DISTINCT city, date FROM observations WHERE {PLACED}) QUALIFY missing_days > 0"""
 
 MISSING_OBSERVATIONS = """
-WITH grid AS MATERIALIZED (
-    SELECT *, DATE '2021-01-01' + unnest(range(1826))::INTEGER AS date
-    FROM cities LEFT JOIN (SELECT city, min(date) AS first_date FROM observations GROUP BY city) USING (city))
-SELECT city, date, lat, lon FROM grid ANTI JOIN observations USING (city, date)
-WHERE date >= first_date OR date = DATE '2025-12-31'"""
+WITH grid AS (
+    SELECT city, first_date, DATE '2021-01-01' + unnest(range(1826))::INTEGER AS date
+    FROM (SELECT city, min(date) AS first_date FROM cities LEFT JOIN observations USING (city) GROUP BY city)),
+missing AS (
+    SELECT city, date FROM grid WHERE date >= first_date OR date = DATE '2025-12-31' GROUP BY city, date
+    EXCEPT SELECT city, date FROM observations)
+SELECT city, date, lat, lon FROM missing JOIN cities USING (city)"""
 
 CITY_ROW_COUNTS = """
 SELECT (row_number() OVER (ORDER BY count(*) DESC, city NULLS LAST))::INTEGER AS position, city,

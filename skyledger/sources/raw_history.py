@@ -29,6 +29,7 @@ class RawHistory:
         return with_position(rows, ["place"], "row_id").select(*INPUT_TYPES["observations"])
 
     def holds(self, label: str) -> bool:
+        """Whether an append with this label has finished."""
         return label in self._rows.labels()
 
     def append(self, rows: DataFrame, label: str) -> None:
