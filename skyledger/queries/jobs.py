@@ -75,7 +75,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
         daily.run_day(responses, warehouse, run_id="daily", retry_delay=1.0)
     except QualityGateError as refusal:
         log.error("Nothing was published: %s", refusal)
-        return spark.createDataFrame([], summarise(refusal.rows, YEARLY).schema)
+        return summarise(refusal.rows, YEARLY).where(F.lit(False))
     return publish.read_summaries(spark, publish.summaries_folder(warehouse))["yearly"]
 
 

@@ -11,9 +11,9 @@ import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from skyledger.operators.ranking import top_per_group
 from skyledger.operators.skew import lookup_join
@@ -178,6 +178,13 @@ class CsvTable(Table):
         return declared.write.format("csv").options(**self._options, maxRecordsPerFile=self.ROWS_PER_FILE)
 
 
+def _spanning(field: StructField, low: str | None, high: str | None) -> Column:
+    """A filter for the scan that takes in at least the values from ``low`` to ``high``."""
+    first, last = (F.lit(text).cast(field.dataType) for text in (low, high))
+    # On its way to the scan, a day that the calendar reform of October 1582 skipped turns into a later one.
+    return F.col(field.name).between(F.trunc(first, "month") if field.dataType == DateType() else first, last)
+
+
 class KeyedTable(Table):
     """A Parquet table with one row per non-null key, where an upsert writes only the rows it changes.
 
@@ -217,8 +224,7 @@ class KeyedTable(Table):
         if ranged:
             bounds = keys.selectExpr(*[f"array(string(min({name})), string(max({name})))" for name in ranged]).first()
             for name, (low, high) in zip(ranged, bounds):
-                kind = keys.schema[name].dataType
-                stored = stored.where(F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+                stored = stored.where(_spanning(keys.schema[name], low, high))
         return self._newest(lookup_join(stored, keys, keys.columns, self.key, "left_semi"), commits)
 
     def _newest(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:

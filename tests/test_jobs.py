@@ -16,6 +16,7 @@ from skyledger.plans import daily
 from skyledger.plans.clean import Fit, clean_history, clean_new_rows, processed_table
 from skyledger.plans.maintain import DayHistory, MonthlyFigures, quarantine_rows
 from skyledger.plans.publish import Dashboard, NotReadyError, read_summaries, summaries_folder, write_summaries
+from skyledger.queries.catalogue import QUERIES
 from skyledger.schema import DAY_KEY, FEATURES, MAX_TEMP, MIN_TEMP
 from skyledger.sources.inputs import read_input, read_observations
 from skyledger.sources.raw_history import RawHistory
@@ -164,6 +165,14 @@ def test_a_failed_gate_stops_the_daily_run_at_once(spark, tmp_path, monkeypatch)
     assert not processed_table(spark, daily.cleaned_folder(warehouse)).exists()
 
 
+@pytest.mark.parametrize("name, row_count", [("preprocess_history", 7), ("daily_run", 0)])
+def test_refused_rows_can_be_inspected_but_are_not_summarised(spark, tmp_path, name, row_count):
+    data_dir = samples.write_inputs(tmp_path, observations=scorching(spark, 9).toArrow().to_pylist())
+    rows = QUERIES[name](spark, data_dir).toArrow()
+    assert rows.num_rows == row_count
+    assert_same_table(rows, run_sql(sql_of(name), data_dir))
+
+
 def test_a_stage_is_retried_three_times():
     failures = []
 

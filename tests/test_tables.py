@@ -1,6 +1,7 @@
 """Stored tables under stops and retries, and the shared folder."""
 
 import math
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,7 +10,7 @@ import pytest
 from skyledger.session import _local_folder, materialize, shared_folder, small_table, staged
 from skyledger.sources.run_log import RunLog
 from skyledger.sources.tables import CsvTable, KeyedTable, Table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.samples import Stopped
 
 
@@ -56,6 +57,15 @@ def test_upserts_win_in_order_and_outlast_compaction_and_expiry(spark, tmp_path)
     assert sorted(table.matching(spark.range(3, 6)).collect()) == [(3, 3), (4, 4), (5, 4)]
 
 
+def test_lookups_find_dates_that_the_julian_calendar_skipped(spark, tmp_path):
+    days = small_table(spark, [(date(1582, 10, 10),)], "date date")
+    table = KeyedTable(spark, str(tmp_path), ["date"], sort_by=["date"])
+    table.upsert(days, "old")
+    found = table.matching(days)
+    assert_same_rows(found, days)
+    assert "GreaterThanOrEqual(date," in physical_plan(found)
+
+
 @pytest.mark.parametrize("header", [True, False])
 def test_csv_keeps_every_value(spark, tmp_path, header):
     # Made-up names that are hard on a CSV reader.
