@@ -5,48 +5,50 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import HotKeys
 from skyledger.session import materialize, staged
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, whichever of itself and its neighbours has the least hash, as its ``component``."""
-    candidates = edges.selectExpr("node", "explode(array(node, other)) AS candidate")
-    return candidates.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS component"))
+def _leaders(edges: DataFrame, hubs: HotKeys, number: int) -> DataFrame:
+    """For each ``node``, whichever of itself and its neighbours ranks highest, as its ``component``.
+
+    Ranking by degree swallows a star in one pass. Every third pass ranks by hash alone, which no graph can resist.
+    """
+    luck = f"shiftrightunsigned(xxhash64(node, {number}), 8)"
+    rank = luck if number % 3 == 2 else f"shiftleft(floor(log2(count)), 56) + {luck}"
+    ranked = hubs.join(edges, edges.groupBy("node").count().selectExpr("node", f"{rank} AS rank"), ["other"])
+    offers = ranked.selectExpr("explode(array(node, other)) AS voter", "node AS candidate", "rank")
+    return offers.groupBy(F.col("voter").alias("node")).agg(F.max_by("candidate", "rank").alias("component"))
 
 
-def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, hubs: HotKeys, leaders: DataFrame) -> DataFrame:
     """The edges that are left when both ends are replaced by their leaders."""
-    return (
-        edges.join(leaders, "node")
-        .selectExpr("other AS node", "component AS other")
-        .join(leaders, "node")
-        .selectExpr("component AS node", "other")
-        .where("node != other")
-        .distinct()
-    )
+    turned = hubs.join(edges, leaders, ["other"]).selectExpr("other AS node", "node AS former", "component AS other")
+    merged = hubs.join(turned, leaders, ["former"]).selectExpr("component AS node", "other")
+    return merged.where("node != other").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node in ``links``, whose bigint columns are ``a`` and ``b``.
 
     In each pass every node merges into its leader. That shrinks any graph, long chains included, by a constant
-    factor, so the passes are logarithmic in the largest component and none gathers a component in one task. A
-    component is named after one of its nodes.
+    factor, so the passes are logarithmic in the largest component and none gathers a component in one task. The
+    edges of hubs are salted. A component is named after one of its nodes.
 
     Passes hand over through written tables. A checkpoint would pass on the planner's size estimate, which these
     joins cube each time, until planning takes longer than the work.
     """
     with ExitStack() as tables:
-        edges = tables.enter_context(staged(links.selectExpr("stack(2, a, b, b, a) AS (node, other)").distinct()))
+        edges = tables.enter_context(staged(links.selectExpr("stack(2, a, b, b, a) AS (node, other)")))
         merges = []
         while not edges.isEmpty():
-            merges.append(tables.enter_context(staged(_leaders(edges, seed=len(merges)))))
-            edges = tables.enter_context(staged(_between_leaders(edges, merges[-1])))
+            hubs = HotKeys(edges, ["node"])
+            merges.append(tables.enter_context(staged(_leaders(edges, hubs, len(merges)))))
+            edges = tables.enter_context(staged(_between_leaders(edges, hubs, merges[-1])))
 
         components = merges.pop() if merges else edges.toDF("node", "component")
         for leaders in reversed(merges):
             later = components.toDF("component", "merged_into")
-            components = leaders.join(later, "component", "left").selectExpr(
-                "node", "coalesce(merged_into, component) AS component"
-            )
+            merged = HotKeys(leaders, ["component"]).join(leaders, later, ["node"], "left")
+            components = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
         return materialize(components)

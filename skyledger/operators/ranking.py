@@ -27,6 +27,24 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     return ordered.withColumn(name, position).drop(*ids)
 
 
+def with_total_before(
+    rows: DataFrame, weight: str, groups: Sequence[str], steps: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Add the sum of ``weight`` over the earlier rows of each group, in the order of ``steps`` and then ``order``.
+
+    No task sees a whole group: rows are summed up within their step, and only the steps' totals within the group.
+    So ``steps`` must cut a group into a bounded number of even parts. Groups and steps must not be null, and
+    ``rows`` is read twice.
+    """
+    part = [*groups, *steps]
+    earlier_parts = Window.partitionBy(*groups).orderBy(*steps).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*part).agg(F.sum(weight).alias(weight))
+    starts = totals.select(*part, F.zeroifnull(F.sum(weight).over(earlier_parts)).alias("_start"))
+    within = rows.withColumn(name, F.zeroifnull(F.sum(weight).over(earlier_rows)))
+    return within.join(starts, part).withColumn(name, F.col(name) + F.col("_start")).drop("_start")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str = "position"
 ) -> DataFrame:

@@ -44,6 +44,27 @@ def _hot_keys(keys: DataFrame) -> DataFrame | None:
     return F.broadcast(keys.sparkSession.createDataFrame(hot)) if hot.num_rows else None
 
 
+class HotKeys:
+    """The hot values of ``keys`` in ``rows``, found once for several joins of rows that are skewed alike."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._hot = _hot_keys(rows.select(*keys))
+
+    def _with_salt(self, side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(self._hot, F.xxhash64(*self._keys) == F.col("_key_hash"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop(*self._hot.columns)
+
+    def join(self, rows: DataFrame, facts: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """The join that ``salted_join`` describes."""
+        if self._hot is None:
+            return rows.join(facts, self._keys, how)
+        dealt = self._with_salt(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
+        copied = self._with_salt(facts, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        # The hint stops Spark from broadcasting ``rows``, which would bring a hot key's matches together again.
+        return dealt.join(copied.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+
+
 def salted_join(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -52,18 +73,7 @@ def salted_join(
     The rows of a hot key are dealt out by the ``spread_by`` columns, which identify them, and only that key's
     facts are copied to each share. ``how`` is an inner or a left kind of join.
     """
-    hot = _hot_keys(rows.select(*keys))
-    if hot is None:
-        return rows.join(facts, list(keys), how)
-
-    def with_salt(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop(*hot.columns)
-
-    dealt = with_salt(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
-    copied = with_salt(facts, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    # The hint stops Spark from broadcasting ``rows``, which would bring a hot key's matches together again.
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return HotKeys(rows, keys).join(rows, facts, spread_by, how)
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

@@ -20,14 +20,17 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return [status.getPath().toString() for status in found or ()]
 
-    def write_text(self, path: str, text: str = "") -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file, and fail if it is there already."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str = "") -> None:
+        self.write_bytes(path, text.encode())
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
