@@ -29,8 +29,8 @@ ORDER = 5
 MAX_ORDER = 7
 SYMBOLS = 256
 
-# 4 MB, at 16 bytes each.
-MAX_BROADCAST_GRAMS = 1 << 18
+# 2.4 MB, at 16 bytes each.
+MAX_BROADCAST_GRAMS = 150_000
 
 # Weights are whole numbers of this many to the bit, so that their sums do not depend on the order of adding.
 _UNITS_PER_BIT = 1 << 24
