@@ -30,8 +30,8 @@ SHARD_WORDS = 50_000
 # Automata take under 60 bytes for each word of the reference, so at most 60 MB are broadcast.
 MAX_BROADCAST_WORDS = 1_000_000
 
-# An anchor with more distinct passages, such as one at the edge of boilerplate, could outgrow a shard.
-MAX_PASSAGES_PER_ANCHOR = 256
+# An anchor with more distinct passages, such as one at the edge of boilerplate, could unbalance its shard.
+MAX_PASSAGES_PER_ANCHOR = 16
 
 _RESULTS = "n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>, kept_text string"
 
