@@ -4,6 +4,9 @@ Space is cut into nested grids of cubes, 2**level metres wide. A site first find
 that holds enough cities; the farthest of those bounds the distance to its true neighbours. It then looks only
 in the cubes that this distance reaches. Dense clusters are so searched on a fine grid and lone cities on a
 coarse one, and on each level a city is looked at by a bounded number of sites.
+
+Distances are whole metres, so in a crowd less than half a metre wide they all tie at 0 and names decide. Such sites
+take only the first names of each cube, and look closer only where the half-metre border cuts through one.
 """
 
 from pyspark.sql import DataFrame
@@ -12,39 +15,43 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import EARTH_RADIUS_METRES, cartesian, metres_between
 from skyledger.operators.ranking import top_per_group
 from skyledger.operators.skew import salted_join
-from skyledger.session import materialize
+from skyledger.session import materialize, stored
 
 # One cube of this level holds the whole Earth.
 _TOP_LEVEL = (2 * EARTH_RADIUS_METRES).bit_length()
+# All points in a cube of this level are 0 whole metres apart.
+_TIE_LEVEL = -2
+# The levels on which a crowd is searched, down to cubes that are as small as rounding errors.
+_CROWD_LEVELS = range(0, -28, -3)
+_ROUNDING_METRES = 1e-7
 _CUBE = ["level", "cube_x", "cube_y", "cube_z"]
 
 
 def _in_cube(points: DataFrame, point: str) -> DataFrame:
-    return points.withColumns({f"cube_{axis}": F.expr(f"shiftright(floor({point}.{axis}), level)") for axis in "xyz"})
+    return points.withColumns({f"cube_{axis}": F.expr(f"floor({point}.{axis} / pow(2, level))") for axis in "xyz"})
 
 
-def _on_every_level(points: DataFrame) -> DataFrame:
-    return _in_cube(points.selectExpr("point", f"explode(sequence(0, {_TOP_LEVEL})) AS level"), "point")
+def _on_every_level(points: DataFrame, lowest: int) -> DataFrame:
+    return _in_cube(points.selectExpr("point", f"explode(sequence({lowest}, {_TOP_LEVEL})) AS level"), "point")
 
 
 def _search_radii(points: DataFrame, wanted: int) -> DataFrame:
     """For each ``site``, a ``radius`` in whole metres that takes in ``wanted`` points, or all there are."""
     cubes = materialize(
-        top_per_group(_on_every_level(points), _CUBE, ["point.city"], wanted)
+        top_per_group(_on_every_level(points, _TIE_LEVEL), _CUBE, ["point.city"], wanted)
         .groupBy(*_CUBE)
         .agg(F.collect_list("point").alias("members"))
     )
     too_few = cubes.where(f"size(members) < {wanted} AND level < {_TOP_LEVEL}")
-    first_full = (
+    first_full = materialize(
         too_few.selectExpr("explode(members) AS site", "level + 1 AS level")
-        .unionByName(points.selectExpr("point AS site", "0 AS level"))
+        .unionByName(points.selectExpr("point AS site", f"{_TIE_LEVEL} AS level"))
         .where("site.position = 1")
         .groupBy("site")
         .agg(F.max("level").alias("level"))
     )
     return (
-        _in_cube(first_full, "site")
-        .join(cubes, _CUBE)
+        salted_join(_in_cube(first_full, "site"), cubes, _CUBE, ["site.city"])
         .selectExpr("site", "explode(members) AS point")
         .groupBy("site")
         .agg(F.max(metres_between("site", "point")).alias("radius"))
@@ -60,6 +67,39 @@ def _cubes_in_reach(radii: DataFrame) -> DataFrame:
     return probes
 
 
+def _outlines(points: DataFrame, level: int, wanted: int) -> DataFrame:
+    """Each cube of a level with its ``size``, its first ``members`` by name, bounding box and finer ``parts``."""
+    finer = _in_cube(points.withColumn("level", F.lit(level + _CROWD_LEVELS.step)), "point")
+    placed = _in_cube(finer.select("point", F.struct(*_CUBE).alias("part"), F.lit(level).alias("level")), "point")
+    box = [F.expr(f"{end}(point.{axis}) AS {end}_{axis}") for axis in "xyz" for end in ("min", "max")]
+    firsts = top_per_group(placed, _CUBE, ["point.city"], wanted).groupBy(*_CUBE)
+    outlines = placed.groupBy(*_CUBE).agg(F.count("*").alias("size"), F.collect_set("part").alias("parts"), *box)
+    return outlines.join(firsts.agg(F.collect_list("point").alias("members")), _CUBE)
+
+
+def _ties(radii: DataFrame, points: DataFrame, wanted: int) -> DataFrame:
+    """Pairs of ``site`` and ``point``, among them the first ``wanted`` names at 0 metres from each site."""
+    nearest = " + ".join(f"pow(greatest(min_{axis} - site.{axis}, site.{axis} - max_{axis}, 0), 2)" for axis in "xyz")
+    farthest = " + ".join(f"pow(greatest(max_{axis} - site.{axis}, site.{axis} - min_{axis}), 2)" for axis in "xyz")
+    is_cut = f"sqrt({nearest}) < {0.5 + _ROUNDING_METRES} AND sqrt({farthest}) > {0.5 - _ROUNDING_METRES}"
+
+    probes = _cubes_in_reach(radii).drop("radius")
+    found = radii.selectExpr("site", "site AS point", "0 AS position").limit(0)
+    for level in _CROWD_LEVELS[:-1]:
+        if probes.isEmpty():
+            return found.drop("position")
+        seen = materialize(salted_join(probes, _outlines(points, level, wanted), _CUBE, ["site.city"]))
+        members = seen.selectExpr("site", "explode(members) AS point").where(metres_between("site", "point") == 0)
+        pairs = found.drop("position").unionByName(members).distinct()
+        found = stored(top_per_group(pairs, ["site.city"], ["point.city"], wanted))
+        to_beat = found.where(F.col("position") == wanted).selectExpr("site", "point.city AS name_to_beat")
+        doubtful = seen.where(f"size > {wanted} AND {is_cut}").join(to_beat, "site", "left")
+        promising = doubtful.where("name_to_beat IS NULL OR array_max(members.city) < name_to_beat")
+        probes = stored(promising.select("site", F.inline("parts")))
+    rest = probes.join(_in_cube(points.withColumn("level", F.lit(_CROWD_LEVELS[-1])), "point"), _CUBE)
+    return found.drop("position").unionByName(rest.select("site", "point"))
+
+
 def nearest_cities(cities: DataFrame, count: int) -> DataFrame:
     """Each ``city`` with the list of its ``count`` nearest ``neighbours``, or all other cities if fewer.
 
@@ -72,9 +112,12 @@ def nearest_cities(cities: DataFrame, count: int) -> DataFrame:
         .withColumns(cartesian())
         .select(F.struct("city", "lat", "lon", "x", "y", "z", "position").alias("point"))
     )
-    probes = _cubes_in_reach(_search_radii(points, wanted))
+    radii = materialize(_search_radii(points, wanted))
+    probes = _cubes_in_reach(radii.where("radius > 0"))
     in_reach = (
-        salted_join(_on_every_level(points), probes, _CUBE, ["point.city"])
+        salted_join(_on_every_level(points, 0), probes, _CUBE, ["point.city"])
+        .select("site", "point", "radius")
+        .unionByName(_ties(radii.where("radius = 0"), points, wanted).withColumn("radius", F.lit(0)))
         .withColumn("metres", metres_between("site", "point"))
         .where("metres <= radius")
         .select("site.lat", "site.lon", "metres", "point.city")

@@ -8,7 +8,7 @@ from skyledger.operators.climate import hot_days
 from skyledger.operators.components import connected_components
 from skyledger.operators.days import with_run
 from skyledger.operators.nearest import nearest_cities
-from skyledger.operators.skew import salted_join
+from skyledger.operators.skew import HotKeys, salted_join
 from skyledger.schema import DAY_KEY, MAX_TEMP
 from skyledger.session import concurrently, materialize
 
@@ -22,8 +22,8 @@ _FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 def beside_neighbours(days: DataFrame, cities: DataFrame, count: int = 3) -> DataFrame:
     """The ``temperature_days`` of listed cities, with what their ``count`` nearest cities read on the same date.
 
-    Days travel through the joins packed by month, which moves a thirtieth of the rows and still spreads a
-    city that is everyone's neighbour over many tasks.
+    Days travel through the joins packed by month, which moves a thirtieth of the rows. A city that is
+    everyone's neighbour is salted.
     """
     packed = days.groupBy("city", F.trunc("date", "month").alias("month")).agg(
         F.map_from_entries(F.collect_list(F.struct("date", MAX_TEMP))).alias("readings")
@@ -32,9 +32,11 @@ def beside_neighbours(days: DataFrame, cities: DataFrame, count: int = 3) -> Dat
         days.sparkSession, lambda: materialize(packed), lambda: materialize(nearest_cities(cities, count))
     )
     ranks = range(count)
-    joined = months.join(nearest.selectExpr("city", *[f"get(neighbours, {n}) AS city_{n}" for n in ranks]), "city")
+    neighbours = nearest.selectExpr("city", *[f"get(neighbours, {n}) AS city_{n}" for n in ranks])
+    joined = listed = materialize(months.join(neighbours, "city"))
     for n in ranks:
-        joined = joined.join(months.toDF(f"city_{n}", "month", f"readings_{n}"), [f"city_{n}", "month"], "left")
+        readings = months.toDF(f"city_{n}", "month", f"readings_{n}")
+        joined = HotKeys(listed, [f"city_{n}", "month"]).join(joined, readings, ["city"], "left")
 
     theirs = {f"temp_{n}": F.expr(f"readings_{n}[date]") for n in ranks}
     return (

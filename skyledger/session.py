@@ -70,6 +70,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that the planner knows the true size and reads only what it needs."""
+    path = scratch_folder(rows.sparkSession, "result")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few figures from this process as a DataFrame. They travel as Arrow, so no Python worker is started."""
     columns = to_arrow_schema(StructType.fromDDL(schema))

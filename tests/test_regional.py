@@ -5,9 +5,12 @@ import random
 
 import pytest
 
+from skyledger.operators import nearest
 from skyledger.operators.components import connected_components
 from skyledger.operators.nearest import nearest_cities
+from skyledger.operators.regional import beside_neighbours
 from skyledger.session import small_table
+from tests.comparison import physical_plan
 
 
 def metres(here, there):
@@ -27,7 +30,14 @@ def uneven_places():
     ]
 
 
-@pytest.mark.parametrize("places", [uneven_places(), [(10.0, 10.0)], [(0.0, 0.0), (0.0, 180.0), (0.0, 0.0)]])
+def crowd(count):
+    """Distinct places along a metre and a half, so that most distances tie."""
+    return [(20 + 1e-5 * n / count, 75 + 1e-5 * n / count) for n in range(count)]
+
+
+@pytest.mark.parametrize(
+    "places", [uneven_places() + crowd(300), [(10.0, 10.0)], [(0.0, 0.0), (0.0, 180.0), (0.0, 0.0)]]
+)
 def test_nearest_cities(spark, short_slices, places):
     cities = {f"city {number}": place for number, place in enumerate(places)}
     rows = [(city, *place) for city, place in cities.items()]
@@ -49,3 +59,24 @@ def test_components_of_a_long_chain_a_star_and_small_pieces(spark):
     for node, component in components.collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [[-5], [-2, -1], list(chain), list(star)]
+
+
+def test_a_crowd_is_not_searched_pair_by_pair(spark, monkeypatch):
+    joined, join = [], nearest.salted_join
+
+    def counting(*arguments):
+        pairs = join(*arguments)
+        joined.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(nearest, "salted_join", counting)
+    rows = [(f"{number:04}", *place) for number, place in enumerate(crowd(5000))]
+    assert nearest_cities(small_table(spark, rows, "city string, lat double, lon double"), 3).count() == len(rows)
+    assert sum(joined) < 100 * len(rows)
+
+
+def test_a_neighbour_that_all_cities_share_is_salted(spark, short_slices):
+    cities = spark.range(200).selectExpr("string(id) AS city", "20D AS lat", "75D AS lon")
+    days = cities.selectExpr("city", "DATE '2025-01-01' AS date", "30D AS temperature_2m_max")
+    compared = beside_neighbours(days, cities)
+    assert {row.neighbours_reporting for row in compared.collect()} == {3} and "_salt" in physical_plan(compared)
