@@ -4,22 +4,24 @@ Each command is one Spark application that exits non-zero on failure, so any sch
 """
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.models.forecasts import outlook
 from skyledger.operators.coverage import catch_up_ranges
 from skyledger.operators.quality import QualityGateError, enforce_gate
 from skyledger.operators.summaries import PUBLISHED
-from skyledger.plans.clean import clean_history, clean_new_rows
+from skyledger.plans.clean import clean_history
+from skyledger.plans.clean_new import clean_new_rows
 from skyledger.plans.daily import RETRY_DELAY_SECONDS, register_views, run_day
-from skyledger.plans.ingest import write_day_file
-from skyledger.plans.publish import Dashboard, NotReadyError, publish_summaries
+from skyledger.plans.ingest import take_rewritten_file, write_day_file
+from skyledger.plans.publish import Dashboard, NotReadyError, offer_rows, publish_summaries
 from skyledger.queries.catalogue import QUERIES, STREAMS
 from skyledger.session import build_session
-from skyledger.sources.day_files import read_history_csv
 from skyledger.sources.inputs import read_parquet, spread
 from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.responses import with_query_string
@@ -28,23 +30,22 @@ from skyledger.streaming.ingest import append_landed_files
 
 log = logging.getLogger(__name__)
 
-_SHOWN_ROWS = 1000
 
-
-def _show_or_write(rows: DataFrame, output: str | None) -> None:
+def _show_or_write(rows: DataFrame, output: str | None, shown: int = 20) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(truncate=False)
+        rows.show(shown, truncate=False)
 
 
 def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a raw history from twelve-column CSV with a header, or from Parquet observations."""
+    history = RawHistory(spark, args.history)
     if args.format == "csv":
-        rows = read_history_csv(spark, args.source)
+        history.import_csv(args.source)
+        log.info("The history's quarantine holds %d malformed records", history.quarantine().count())
     else:
-        rows = spread(read_parquet(spark, args.source, "observations"), "row_id")
-    RawHistory(spark, args.history).append(rows, args.label)
+        history.append(spread(read_parquet(spark, args.source, "observations"), "row_id"), args.label)
 
 
 def _export_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,10 +65,26 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the header-less CSV files of a folder to a raw history, each file name once."""
+    """Append the header-less CSV files of a folder to a raw history, each version of a file once."""
     append_landed_files(spark, args.day_files, args.history)
 
 
+def _append_file(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append one header-less day file that is overwritten daily, unless its text is that of the last run."""
+    take_rewritten_file(spark, args.day_file, args.history)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a table by Parquet observations if they pass the quality gate, and print the path to read."""
+    print(offer_rows(read_parquet(spark, args.observations, "observations"), args.table))
+
+
+def _outlook(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast each city's next day with the models saved in a folder, or train them first."""
+    observations = read_parquet(spark, args.observations, "observations")
+    _show_or_write(outlook(observations, args.models, args.train), args.output)
+
+
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fail unless Parquet observations pass the quality gate."""
     print(enforce_gate(read_parquet(spark, args.observations, "observations")).asDict())
@@ -79,9 +96,9 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _clean_new(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean new Parquet observations with the saved fit, and append them to the processed table."""
+    """Clean new Parquet observations with the saved fit, and add them to the history and the processed table."""
     new_rows = read_parquet(spark, args.observations, "new_observations")
-    clean_new_rows(RawHistory(spark, args.history).read(), new_rows, args.cleaned)
+    clean_new_rows(new_rows, args.history, args.cleaned)
 
 
 def _summarise(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,8 +112,9 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _page(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show one city's rows of a published summary."""
-    Dashboard(spark, args.warehouse).page(args.analysis, args.city, args.year).show(_SHOWN_ROWS, truncate=False)
+    """Show all of one city's rows of a published summary."""
+    rows = Dashboard(spark, args.warehouse).page(args.analysis, args.city, args.year)
+    _show_or_write(rows, args.output, shown=rows.count())
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,7 +125,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    _show_or_write(QUERIES[args.name](spark, args.data_dir), args.output)
+    query, folders = QUERIES[args.name], {"output_dir": args.keep} if args.keep else {}
+    if args.keep and "output_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} writes no tables or models to keep")
+    _show_or_write(query(spark, args.data_dir, **folders), args.output)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,6 +136,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     STREAMS[args.name](spark, args.data_dir, args.output)
 
 
+def _current(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that hold a stored table's current rows, for other Parquet readers."""
+    print(*Table(spark, args.table).current_folders(), sep="\n")
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a stored table's folders whose data files are no longer read, for a retention policy to expire."""
     for folder in Table(spark, args.table).superseded_folders():
@@ -134,13 +160,15 @@ def _parser() -> argparse.ArgumentParser:
 
     importer = command("import-history", _import_history, "source", "history")
     importer.add_argument("--format", choices=("csv", "parquet"), default="csv")
-    importer.add_argument("--label", default="import", help="an import is skipped if its label is in the history")
+    importer.add_argument("--label", default="import", help="Parquet is imported only once under a label")
     command("export-history", _export_history, "history", "output")
     requests = command("requests", _requests, "cities", "history", "output")
     requests.add_argument("--day", type=date.fromisoformat, default=date.today())
     command("fetch", _fetch, "responses", "output")
     command("append", _append, "day_files", "history")
+    command("append-file", _append_file, "day_file", "history")
     command("gate", _gate, "observations")
+    command("publish", _publish, "observations", "table")
     command("clean", _clean, "history", "output")
     command("clean-new", _clean_new, "observations", "history", "cleaned")
     command("summarise", _summarise, "cleaned", "output")
@@ -151,16 +179,22 @@ def _parser() -> argparse.ArgumentParser:
     page.add_argument("analysis", choices=PUBLISHED)
     page.add_argument("city")
     page.add_argument("--year", type=int)
-    output_help = "write all rows to this new Parquet folder instead of showing the first"
+    output_help = "write all rows to this new Parquet folder instead of showing any"
+    page.add_argument("--output", help=output_help)
+    forecast = command("outlook", _outlook, "observations", "models")
+    forecast.add_argument("--train", action="store_true", help="fit and save the models first")
+    forecast.add_argument("--output", help=output_help)
     command("sql", _sql, "warehouse", "statement").add_argument("--output", help=output_help)
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", help=output_help)
+    query.add_argument("--keep", metavar="FOLDER", help="keep the tables or models that the query writes here")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=sorted(STREAMS), metavar="name", help="one of: %(choices)s")
     stream.add_argument("data_dir")
     stream.add_argument("output")
+    command("current", _current, "table")
     command("superseded", _superseded, "table")
     return parser
 

@@ -6,6 +6,7 @@ from; predicting with None gives the naive forecast.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import week_start
+from skyledger.models.saved import SavedModel
 from skyledger.operators.days import city_days, on_day, over_days, placed, rain_days, temperature_days, unbroken_lag
 from skyledger.schema import DAY_KEY, MAX_TEMP, RAIN
 from skyledger.session import concurrently, materialize
@@ -111,7 +113,8 @@ def train_temperature_model(examples: DataFrame, model_dir: str) -> str | None:
     known = _with_vector(examples.where("actual IS NOT NULL")).selectExpr("features", "actual - latest AS label")
     if known.isEmpty():
         return None
-    GeneralizedLinearRegression(family="gaussian", regParam=0.02).fit(known).save(model_dir)
+    regression = GeneralizedLinearRegression(family="gaussian", regParam=0.02)
+    SavedModel(examples.sparkSession, model_dir).save(regression.fit(known))
     return model_dir
 
 
@@ -119,7 +122,8 @@ def predict_temperature(examples: DataFrame, model_dir: str | None) -> DataFrame
     """Replace the examples' features by the ``predicted`` temperature."""
     if model_dir is None:
         return examples.withColumn("predicted", F.col("latest")).drop("features")
-    changes = GeneralizedLinearRegressionModel.load(model_dir).transform(_with_vector(examples))
+    model = SavedModel(examples.sparkSession, model_dir).load(GeneralizedLinearRegressionModel)
+    changes = model.transform(_with_vector(examples))
     return changes.withColumn("predicted", F.expr("latest + prediction")).drop("features", "prediction")
 
 
@@ -139,7 +143,8 @@ def train_rain_model(examples: DataFrame, model_dir: str) -> str | None:
     known = _with_vector(examples.where("rained IS NOT NULL")).selectExpr("features", "double(rained) AS label")
     if known.isEmpty():
         return None
-    LogisticRegression(family="binomial", regParam=0.003, tol=1e-4, maxIter=25).fit(known).save(model_dir)
+    regression = LogisticRegression(family="binomial", regParam=0.003, tol=1e-4, maxIter=25)
+    SavedModel(examples.sparkSession, model_dir).save(regression.fit(known))
     return model_dir
 
 
@@ -147,28 +152,47 @@ def predict_rain(examples: DataFrame, model_dir: str | None) -> DataFrame:
     """Replace the examples' features by the ``chance`` of rain."""
     if model_dir is None:
         return examples.withColumn("chance", F.lit(0.5)).drop("features")
-    scored = LogisticRegressionModel.load(model_dir).transform(_with_vector(examples))
+    model = SavedModel(examples.sparkSession, model_dir).load(LogisticRegressionModel)
+    scored = model.transform(_with_vector(examples))
     return scored.select(*examples.columns, vector_to_array("probability")[1].alias("chance")).drop("features")
 
 
-def outlook(observations: DataFrame, model_dir: str) -> DataFrame:
-    """Train on the whole history, and forecast the day after each city's last one.
+def outlook(observations: DataFrame, model_dir: str, retrain: bool = True) -> DataFrame:
+    """Forecast the day after each city's last one, with models trained on the whole history or saved earlier.
 
-    ``predicted`` or ``chance`` is null where the days just before lack the readings that its model needs.
+    Where the days just before lack what a model needs, ``predicted`` is the city's latest plausible reading and
+    ``chance`` its share of wet days; the two ``method`` columns say which was used. Either is null only if the city
+    never had such a reading. A city is ``stale`` if its last day lies over a week before the history's last.
     """
-    tomorrows = placed(observations).groupBy("city").agg(F.date_add(F.max("date"), 1).alias("date"))
+    spark = observations.sparkSession
+    tomorrows = materialize(placed(observations).groupBy("city").agg(F.date_add(F.max("date"), 1).alias("date")))
 
-    def with_tomorrow(days: DataFrame) -> DataFrame:
-        return days.unionByName(tomorrows, allowMissingColumns=True)
+    def model(name: str, train: Callable[[DataFrame, str], str | None], examples: DataFrame) -> str | None:
+        return train(examples, f"{model_dir}/{name}") if retrain else f"{model_dir}/{name}"
 
     def temperatures() -> DataFrame:
-        examples = materialize(next_day_examples(with_tomorrow(temperature_days(observations))))
-        model = train_temperature_model(examples, f"{model_dir}/temperature")
-        return predict_temperature(examples.where("actual IS NULL"), model)
+        days = materialize(temperature_days(observations))
+        examples = materialize(next_day_examples(days.unionByName(tomorrows, allowMissingColumns=True)))
+        saved = model("temperature", train_temperature_model, examples)
+        modelled = predict_temperature(examples.where(F.isnull("actual") & F.lit(saved is not None)), saved)
+        plain = days.groupBy("city").agg(F.max_by(MAX_TEMP, "date").alias("fallback"))
+        return plain.join(modelled, "city", "left").selectExpr(
+            "city",
+            "coalesce(predicted, fallback) AS predicted",
+            "nvl2(predicted, 'model', 'latest_reading') AS predicted_method",
+        )
 
     def chances() -> DataFrame:
-        examples = materialize(rain_examples(with_tomorrow(rain_days(observations))))
-        return predict_rain(examples.where("rained IS NULL"), train_rain_model(examples, f"{model_dir}/rain"))
-
-    warmth, rain = concurrently(observations.sparkSession, temperatures, chances)
-    return tomorrows.join(warmth, DAY_KEY, "left").join(rain, DAY_KEY, "left").select(*DAY_KEY, "predicted", "chance")
+        days = materialize(rain_days(observations))
+        examples = materialize(rain_examples(days.unionByName(tomorrows, allowMissingColumns=True)))
+        saved = model("rain", train_rain_model, examples)
+        modelled = predict_rain(examples.where(F.isnull("rained") & F.lit(saved is not None)), saved)
+        plain = days.groupBy("city").agg(F.expr(f"avg(double({RAIN} > 0)) AS fallback"))
+        return plain.join(modelled, "city", "left").selectExpr(
+            "city", "coalesce(chance, fallback) AS chance", "nvl2(chance, 'model', 'wet_share') AS chance_method"
+        )
+
+    warmth, rain = concurrently(spark, temperatures, chances)
+    newest = tomorrows.agg(F.max(F.unix_date("date"))).first()[0] or 0
+    stale = F.unix_date("date") < newest - WEEK
+    return tomorrows.join(warmth, "city", "left").join(rain, "city", "left").withColumn("stale", stale)

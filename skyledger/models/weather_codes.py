@@ -1,16 +1,19 @@
 """A decision tree that tells the weather code from a day's other measures."""
 
+import json
+
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.models.saved import SavedModel
 from skyledger.operators.days import without_nan
 from skyledger.schema import CONTINUOUS, MAX_TEMP, MIN_TEMP, WEATHER_CODE
-from skyledger.sources.tables import Table
 
-# The international code table has a hundred entries, so any rarer values beyond that many are noise.
-MAX_CODES = 100
+# The tree keeps figures for every class in each task. The international table has a hundred codes, so a column
+# with this many distinct values holds something else, and training refuses it.
+MAX_CLASSES = 2000
 
 
 def usable(observations: DataFrame) -> DataFrame:
@@ -24,20 +27,20 @@ def _features() -> Column:
 
 
 def train_code_model(rows: DataFrame, model_dir: str) -> str | None:
-    """Fit and save the model on the ``usable`` rows that have a code; None if there are no such rows."""
+    """Fit and save the model on all ``usable`` rows that have a code; None if there are no such rows."""
     coded = rows.where(f"{WEATHER_CODE} IS NOT NULL")
-    commonest = coded.groupBy(WEATHER_CODE).count().orderBy(F.desc("count"), WEATHER_CODE).limit(MAX_CODES)
-    classes = Table(rows.sparkSession, f"{model_dir}/classes")
-    classes.replace(commonest.agg(F.sort_array(F.collect_list(WEATHER_CODE)).alias("codes")))
-    codes = classes.read().first().codes
+    codes = sorted(code for (code,) in coded.select(WEATHER_CODE).distinct().take(MAX_CLASSES + 1))
+    if len(codes) > MAX_CLASSES:
+        raise ValueError(f"{WEATHER_CODE} has more than {MAX_CLASSES} distinct values")
     if not codes:
         return None
 
     label = (F.array_position(F.lit(codes), F.col(WEATHER_CODE)) - 1).cast("double")
     class_count = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(codes))}}
-    known = coded.select(_features().alias("features"), label.alias("label", metadata=class_count)).where("label >= 0")
-    tree = DecisionTreeClassifier(maxDepth=7, maxBins=96, minInstancesPerNode=8, seed=0)
-    tree.fit(known).save(f"{model_dir}/tree")
+    known = coded.select(_features().alias("features"), label.alias("label", metadata=class_count))
+    depth, bins = max(7, len(codes).bit_length() + 3), max(96, min(2 * len(codes), 512))
+    tree = DecisionTreeClassifier(impurity="entropy", maxDepth=depth, maxBins=bins, minInstancesPerNode=8, seed=0)
+    SavedModel(rows.sparkSession, model_dir).save(tree.fit(known), notes=json.dumps(codes))
     return model_dir
 
 
@@ -45,7 +48,7 @@ def predict_codes(rows: DataFrame, model_dir: str | None) -> DataFrame:
     """Add ``predicted_code`` to ``usable`` rows; it is null without a model."""
     if model_dir is None:
         return rows.withColumn("predicted_code", F.lit(None).cast("int"))
-    codes = Table(rows.sparkSession, f"{model_dir}/classes").read().first().codes
-    tree = DecisionTreeClassificationModel.load(f"{model_dir}/tree")
+    saved = SavedModel(rows.sparkSession, model_dir)
+    codes, tree = json.loads(saved.notes()), saved.load(DecisionTreeClassificationModel)
     scored = tree.transform(rows.withColumn("features", _features()))
     return scored.select(*rows.columns, F.get(F.lit(codes), F.col("prediction").cast("int")).alias("predicted_code"))

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.numeric import log_amount, mean_of_present
 from skyledger.operators.days import placed, without_nan
 from skyledger.operators.outliers import Fences, cap, fit_fences
-from skyledger.operators.ranking import top_per_group
-from skyledger.operators.series import LOOK_BACK, Series
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.series import Series
 from skyledger.schema import FEATURES, LAG_FEATURES, MAX_TEMP, PRECIPITATION, RAIN
 from skyledger.session import concurrently
 
@@ -44,20 +42,6 @@ def with_lags(rows: DataFrame, series: Series) -> DataFrame:
     return with_rolling_mean(series.look_back(placed(rows), lag_columns))
 
 
-def lag_context(history: DataFrame, new_rows: DataFrame, tie_break: Sequence[str] = ("row_id",)) -> DataFrame:
-    """The few rows of a history that the lags of new rows can reach, if new rows come last within their day.
-
-    These are the last two before a city's ``first_new_date``, which is added, and the last two of each day from
-    then on. Map tasks pick them, so the rest of the history is not shuffled for the window.
-    """
-    firsts = placed(new_rows).groupBy("city").agg(F.min("date").alias("first_new_date"))
-    stretches = lookup_join(placed(history), firsts, ["city"], ["row_id"]).withColumn(
-        "stretch", F.greatest("date", F.date_sub("first_new_date", 1))
-    )
-    newest_first = [F.desc(name) for name in ("date", *tie_break)]
-    return top_per_group(stretches, ["city", "stretch"], newest_first, LOOK_BACK).drop("stretch", "position")
-
-
 def complete_rows(rows: DataFrame, fences: Fences, series: Series) -> DataFrame:
     """Cap the rows, derive the ten features and keep the rows that have them all.
 
@@ -87,10 +71,15 @@ def centred_feature_rows(observations: DataFrame) -> DataFrame:
     return complete_rows(observations, fences, series).withColumns(centred)
 
 
+def range_aggregates(columns: Sequence[str] = FEATURES) -> dict[str, Column]:
+    """``lowest_<column>`` and ``highest_<column>`` for each column."""
+    ends = {"lowest": F.min, "highest": F.max}
+    return {f"{end}_{name}": pick(name).alias(f"{end}_{name}") for name in columns for end, pick in ends.items()}
+
+
 def value_ranges(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """One row with ``lowest_<column>`` and ``highest_<column>`` for each column."""
-    ends = {"lowest": "min", "highest": "max"}
-    return rows.selectExpr(*[f"{pick}({name}) AS {end}_{name}" for name in columns for end, pick in ends.items()])
+    """One row with the ``range_aggregates``."""
+    return rows.agg(*range_aggregates(columns).values())
 
 
 def with_vectors(rows: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -38,14 +38,47 @@ _MISSING = {
 }
 _ROW_RULES = {**_MISSING, "temperature_out_of_range": _OUT_OF_RANGE}
 
-# What no weather can be like. The international table of weather codes runs from 0 to 99.
+# The least and greatest value that each measure can have: a little beyond the world records, in degrees Celsius,
+# millimetres a day and kilometres an hour. The international table of weather codes runs from 0 to 99.
+PHYSICAL_LIMITS = {
+    MAX_TEMP: (-90, 60),
+    MIN_TEMP: (-90, 60),
+    FELT_MAX: (-120, 85),
+    FELT_MIN: (-120, 85),
+    PRECIPITATION: (0, 2000),
+    RAIN: (0, 2000),
+    WEATHER_CODE: (0, 99),
+    WIND: (0, 410),
+    GUST: (0, 410),
+    WIND_DIRECTION: (0, 360),
+}
+
+
+def _is_stand_in(name: str) -> str:
+    """Loggers write values such as -99.9 and 999.9 where they have none."""
+    return f"{name} <= -99 OR {name} >= 999"
+
+
+def _is_beyond_limits(name: str) -> str:
+    return "{} NOT BETWEEN {} AND {}".format(name, *PHYSICAL_LIMITS[name])
+
+
+def is_impossible(name: str) -> Column:
+    """Whether a measure cannot be true, whatever the others are. NaN and infinities cannot."""
+    return F.expr(f"{_is_stand_in(name)} OR {_is_beyond_limits(name)}")
+
+
+_AMOUNTS = (PRECIPITATION, RAIN, WIND, GUST)
 _IMPOSSIBLE = {
     "minimum_above_maximum": f"{MIN_TEMP} > {MAX_TEMP} OR {FELT_MIN} > {FELT_MAX}",
-    "negative_amount": f"least({PRECIPITATION}, {RAIN}, {WIND}, {GUST}) < 0",
+    "negative_amount": f"least({', '.join(_AMOUNTS)}) < 0",
     "rain_above_precipitation": f"{RAIN} > {PRECIPITATION}",
     "wind_above_gust": f"{WIND} > {GUST}",
-    "no_such_direction": f"{WIND_DIRECTION} NOT BETWEEN 0 AND 360",
-    "no_such_code": f"{WEATHER_CODE} NOT BETWEEN 0 AND 99",
+    "no_such_direction": _is_beyond_limits(WIND_DIRECTION),
+    "no_such_code": _is_beyond_limits(WEATHER_CODE),
+    "no_such_temperature": " OR ".join(map(_is_beyond_limits, (MAX_TEMP, MIN_TEMP, FELT_MAX, FELT_MIN))),
+    "beyond_any_record": " OR ".join(f"{name} > {PHYSICAL_LIMITS[name][1]}" for name in _AMOUNTS),
+    "stand_in": " OR ".join(map(_is_stand_in, PHYSICAL_LIMITS)),
 }
 
 
@@ -70,19 +103,20 @@ def _with_verdict(counts: DataFrame, verdict: str) -> DataFrame:
     return counts.withColumn("failed_check", F.expr(first_failed)).withColumn(verdict, F.isnull("failed_check"))
 
 
-def gate_report(rows: DataFrame) -> DataFrame:
+def gate_report(rows: DataFrame, *figures: Column) -> DataFrame:
     """One row with the count of each check, the first ``failed_check``, and whether the table ``passed``.
 
     A table's series are read in date order, in which no row can precede its predecessor, so the third count
-    is 0 without a sort. It has teeth for day files, whose lines have an order of their own.
+    is 0 without a sort. It has teeth for day files, whose lines have an order of their own. Any further
+    ``figures`` are aggregated in the same pass.
     """
-    counts = rows.agg(F.count("*").alias("total_rows"), *_row_checks(), F.expr("0L AS non_monotonic_time"))
+    counts = rows.agg(F.count("*").alias("total_rows"), *_row_checks(), F.expr("0L AS non_monotonic_time"), *figures)
     return _with_verdict(counts, "passed")
 
 
-def enforce_gate(rows: DataFrame) -> Row:
+def enforce_gate(rows: DataFrame, *figures: Column) -> Row:
     """Return the gate's report, or raise ``QualityGateError`` with the name of the first failed check."""
-    report = gate_report(rows).first()
+    report = gate_report(rows, *figures).first()
     if not report.passed:
         raise QualityGateError(report, rows)
     return report

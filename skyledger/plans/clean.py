@@ -1,32 +1,27 @@
-"""The cleaning job: from the raw history to the processed table, in full or for new rows only.
+"""The cleaning job: from the raw history to the processed table.
 
 Its output folder holds ``processed``, ``quarantine``, the ``reports`` and the ``fit`` (fences, value ranges
 and city encoding) that the processed rows were made with.
 """
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import calendar_parts
 from skyledger.operators.days import IS_PLACED
 from skyledger.operators.encoding import fit_city_encoding, with_city_code
-from skyledger.operators.features import city_series, complete_rows, lag_context, value_ranges, with_vectors
+from skyledger.operators.features import city_series, complete_rows, range_aggregates, value_ranges, with_vectors
 from skyledger.operators.outliers import capping_report, collect_fences, fence_table, fit_fences
 from skyledger.operators.quality import enforce_gate, null_profile
 from skyledger.operators.series import Series
-from skyledger.schema import DAY_COLUMNS, DAY_KEY, FEATURES, LAG_FEATURES, MAX_TEMP, MEASURES
-from skyledger.session import concurrently, staged
+from skyledger.schema import DAY_COLUMNS, FEATURES, LAG_FEATURES, MEASURES, ddl
+from skyledger.session import concurrently, small_table, staged
 from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# The ``arrival`` of rows that are not in the raw history yet; they follow all rows that are.
-NOT_YET_APPENDED = 2**31 - 1
-
 _ROW_ORDER = ("arrival", "row_id")
 _CALENDAR = ("day", "month", "day_of_week", "year")
 PROCESSED_COLUMNS = [
@@ -51,6 +46,12 @@ def processed_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/processed", partition_by=["year"])
 
 
+def cleaned_through(spark: SparkSession, folder: str) -> int:
+    """The last ``arrival`` of the history that was cleaned in full, which ends the label of its rows; 0 if none was."""
+    processed = processed_table(spark, folder)
+    return int(processed.current()[0].label.rpartition(".")[2]) if processed.exists() else 0
+
+
 class Fit:
     """The saved tables of what the cleaning job learns from a history."""
 
@@ -60,7 +61,8 @@ class Fit:
         self.encoding = Table(spark, f"{folder}/fit/city_encoding")
 
 
-def _finished(complete: DataFrame, series: Series, ranges: DataFrame, encoding: DataFrame) -> DataFrame:
+def finished_rows(complete: DataFrame, series: Series, ranges: DataFrame, encoding: DataFrame) -> DataFrame:
+    """``complete_rows`` in the form of the processed table."""
     coded = with_city_code(complete, encoding, series).withColumns(calendar_parts(*_CALENDAR))
     # The writer needs the rows by year; sorting them before the vectors are added moves half the bytes.
     return with_vectors(coded.sortWithinPartitions("year"), ranges).select(*PROCESSED_COLUMNS)
@@ -73,12 +75,13 @@ def clean_history(spark: SparkSession, history_dir: str, output_dir: str, label:
     published. A failed gate raises ``QualityGateError`` and leaves the processed table and its fit as they were;
     the reports and the quarantine are written either way.
     """
-    fit = Fit(spark, output_dir)
+    fit, raw = Fit(spark, output_dir), RawHistory(spark, history_dir)
+    rows_label = f"{label}.{raw.last_arrival()}"
 
     def report(name: str, rows: DataFrame) -> None:
         Table(spark, f"{output_dir}/{name}").replace(rows, label)
 
-    with staged(RawHistory(spark, history_dir).read()) as history:
+    with staged(raw.read()) as history:
         outliers, encoding, series, *_ = concurrently(
             spark,
             lambda: capping_report(history),
@@ -89,57 +92,39 @@ def clean_history(spark: SparkSession, history_dir: str, output_dir: str, label:
         )
         fences = collect_fences(outliers)
         complete = complete_rows(history, fences, series)
-        finished = _finished(complete, series, value_ranges(complete, _RANGED), encoding.read())
+        finished = finished_rows(complete, series, value_ranges(complete, _RANGED), encoding.read())
         processed, saved_fences, *_ = concurrently(
             spark,
-            lambda: processed_table(spark, output_dir).draft(finished, label),
+            lambda: processed_table(spark, output_dir).draft(finished, rows_label),
             lambda: fit.fences.draft(fence_table(spark, fences), label),
             lambda: report("reports/outliers", outliers),
             lambda: report("reports/rows_per_city", encoding.read().select("city", "row_count")),
         )
 
     rows = processed.read()
-    verdict, ranges = concurrently(
-        spark, lambda: enforce_gate(rows), lambda: fit.ranges.draft(value_ranges(rows), label)
-    )
-    log.info("Quality gate passed: %s", verdict.asDict())
+    ends = range_aggregates()
+    verdict = enforce_gate(rows, *ends.values())
+    log.info("All %d rows passed the quality gate", verdict.total_rows)
+    found = small_table(spark, [[verdict[name] for name in ends]], ddl(dict.fromkeys(ends, "double")))
+    ranges = fit.ranges.draft(found, label)
     for draft in (saved_fences, encoding, ranges, processed):
         draft.publish()
     return rows
 
 
-def fit_history(history: DataFrame, output_dir: str) -> None:
-    """Save the fit of a history, given like ``RawHistory.read``, without writing its processed rows."""
+def fit_history(history: DataFrame, last_arrival: int, output_dir: str) -> None:
+    """Save the fit of a history, given like ``RawHistory.read``, beside a processed table without any of its rows."""
     spark = history.sparkSession
     fit = Fit(spark, output_dir)
     fences, series = concurrently(spark, lambda: fit_fences(history), lambda: city_series(history, _ROW_ORDER))
-    drafts = concurrently(
+    complete = complete_rows(history, fences, series)
+    ranges, encoding, saved_fences = concurrently(
         spark,
-        lambda: fit.ranges.draft(value_ranges(complete_rows(history, fences, series))),
+        lambda: fit.ranges.draft(value_ranges(complete)),
         lambda: fit.encoding.draft(fit_city_encoding(history)),
         lambda: fit.fences.draft(fence_table(spark, fences)),
     )
-    for draft in drafts:
+    no_rows = finished_rows(complete, series, ranges.read(), encoding.read()).limit(0)
+    for draft in (ranges, encoding, saved_fences):
         draft.publish()
-
-
-def clean_new_rows(history: DataFrame, new_rows: DataFrame, output_dir: str) -> DataFrame:
-    """Clean the rows that are not in the history yet with the saved fit, and append them to the processed table.
-
-    The history only lends the temperatures that the lags reach. Rows that an earlier call appended are left out,
-    so the whole feed can be passed again as it grows. Returns all new rows that the table now holds.
-    """
-    spark = history.sparkSession
-    fit, processed = Fit(spark, output_dir), processed_table(spark, output_dir)
-    is_new = F.col("arrival") == NOT_YET_APPENDED
-
-    arrived = new_rows.select("row_id", *DAY_COLUMNS).distinct().withColumn("arrival", F.lit(NOT_YET_APPENDED))
-    context = lag_context(history.select(*_ROW_ORDER, *DAY_KEY, MAX_TEMP), new_rows, _ROW_ORDER)
-    with staged(arrived.unionByName(context, allowMissingColumns=True)) as rows:
-        series = city_series(rows, _ROW_ORDER)
-        complete = complete_rows(rows, collect_fences(fit.fences.read()), series).where(is_new)
-        if processed.exists():
-            complete = complete.join(processed.read().where(is_new), list(_ROW_ORDER), "left_anti")
-        finished = _finished(complete, series, fit.ranges.read(), fit.encoding.read())
-        processed.append(finished, label=f"new-{uuid.uuid4().hex}")
-    return processed.read().where(is_new)
+    processed_table(spark, output_dir).replace(no_rows, f"fit.{last_arrival}")

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.quality import QualityGateError
-from skyledger.plans.clean import clean_history, processed_table
+from skyledger.plans.clean import clean_history, cleaned_through, processed_table
 from skyledger.plans.ingest import append_day_file, write_day_file
 from skyledger.plans.publish import publish_summaries, read_summaries, summaries_folder
 from skyledger.sources.raw_history import RawHistory
@@ -45,8 +45,8 @@ def run_stage(stage: Callable[[], None], retry_delay: float) -> None:
 def run_day(responses: DataFrame, warehouse: str, run_id: str, retry_delay: float = RETRY_DELAY_SECONDS) -> None:
     """Take one day's landed responses through to published summaries.
 
-    Start a stopped run again under the same ``run_id``: its rows are not appended twice, and a history that it
-    has already cleaned is not cleaned again. A run that has finished is not repeated.
+    Start a stopped run again under the same ``run_id``: its rows are not appended twice, and the history is cleaned
+    again only if it has grown since. A run that has finished is not repeated.
     """
     spark = responses.sparkSession
     runs, history = RunLog(spark, warehouse), RawHistory(spark, history_folder(warehouse))
@@ -60,7 +60,7 @@ def run_day(responses: DataFrame, warehouse: str, run_id: str, retry_delay: floa
         append_day_file(spark, fetched, history, run_id)
 
     def clean() -> None:
-        if run_id not in processed_table(spark, cleaned).labels():
+        if cleaned_through(spark, cleaned) != history.last_arrival():
             clean_history(spark, history_folder(warehouse), cleaned, run_id)
 
     def summarise() -> None:

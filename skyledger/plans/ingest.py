@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.days import placed
 from skyledger.operators.quality import file_verdicts
 from skyledger.operators.skew import lookup_join, salted_join
-from skyledger.schema import DAY_COLUMNS, DAY_TYPES, ddl
+from skyledger.schema import DAY_COLUMNS, DAY_KEY, DAY_TYPES, ddl
 from skyledger.session import concurrently, materialize
-from skyledger.sources.day_files import numbered_in_file_order, parse_lines
+from skyledger.sources.day_files import lines_of_files, numbered_in_file_order, parse_lines
 from skyledger.sources.inputs import task_count
 from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.responses import delivered_rows, failed_responses, parse_responses
@@ -43,6 +44,30 @@ def append_day_file(spark: SparkSession, fetch_dir: str, history: RawHistory, la
         history.append(numbered_in_file_order(day_file(spark, fetch_dir).read(), "row_id"), label)
 
 
+def import_history(spark: SparkSession, source_dir: str, history_dir: str) -> DataFrame:
+    """Import CSV files with a header into a raw history, each once, and return its rows with ``malformed``.
+
+    A field that does not read as its type becomes null, and the text of its record goes to the history's quarantine.
+    """
+    history = RawHistory(spark, history_dir)
+    history.import_csv(source_dir)
+    return history.read_with_malformed()
+
+
+def take_rewritten_file(spark: SparkSession, path: str, history_dir: str) -> None:
+    """Append a header-less day file that is overwritten every day, unless its text is that of the previous run."""
+    RawHistory(spark, history_dir).append_rewritten_files(lines_of_files(spark.read.text(path)))
+
+
+def growth_per_append(history: RawHistory) -> DataFrame:
+    """For each ``arrival`` with rows: their number, the malformed among them, and the city-days first seen in it."""
+    counts = history.read_with_malformed().groupBy("arrival").agg(
+        F.count("*").alias("appended_rows"), F.count_if("malformed").alias("malformed_rows")
+    )
+    firsts = placed(history.read()).groupBy(*DAY_KEY).agg(F.min("arrival").alias("arrival"))
+    return counts.join(firsts.groupBy("arrival").agg(F.count("*").alias("new_days")), "arrival", "left").fillna(0)
+
+
 def quarantine_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     """Write the failed responses with their bodies; ``recovered`` tells whether the same call succeeded later."""
     call = ["city", "start_date", "end_date"]

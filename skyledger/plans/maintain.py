@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import calendar_parts
-from skyledger.operators.days import latest_days, placed
+from skyledger.operators.days import IS_PLACED, latest_days, placed
 from skyledger.operators.history import compact, with_action
 from skyledger.operators.quality import split_by_rules
 from skyledger.operators.ranking import last_per_group
+from skyledger.operators.repairs import changed_values, repaired_days
 from skyledger.operators.summaries import Summary, summarise
 from skyledger.schema import DAY_COLUMNS, DAY_KEY, FELT_MAX, GUST, MAX_TEMP, MEASURES, MIN_TEMP, RAIN, WIND
-from skyledger.session import concurrently
+from skyledger.session import concurrently, staged
 from skyledger.sources.tables import KeyedTable, Table
 
 
@@ -31,6 +32,22 @@ def quarantine_rows(observations: DataFrame, output_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def write_repaired_history(observations: DataFrame, cities: DataFrame, output_dir: str) -> DataFrame:
+    """Write the mended days to ``repaired``, each changed value to ``changes``, and unplaced rows to ``quarantine``."""
+    spark = observations.sparkSession
+    repaired = Table(spark, f"{output_dir}/repaired")
+    with staged(repaired_days(observations, cities)) as days:
+        drafts = concurrently(
+            spark,
+            lambda: Table(spark, f"{output_dir}/quarantine").draft(observations.where(f"NOT ({IS_PLACED})")),
+            lambda: Table(spark, f"{output_dir}/changes").draft(changed_values(days)),
+            lambda: repaired.draft(days.drop("original")),
+        )
+    for draft in drafts:
+        draft.publish()
+    return repaired.read()
+
+
 class DayHistory:
     """A stored history of one row per city and day, into which batches of new days and corrections merge."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import season_rank
 from skyledger.operators.dashboard import chart_series, page_tables, selectors, stack
+from skyledger.operators.quality import enforce_gate
 from skyledger.operators.summaries import PUBLISHED, period_totals, summarise_totals
 from skyledger.plans.clean import processed_table
 from skyledger.session import cached, concurrently, shuffle_partitions
@@ -17,6 +18,18 @@ from skyledger.sources.tables import Draft, Table
 _FINEST_PERIOD = ("year", "season", "month", "week_of_year")
 
 
+def offer_rows(rows: DataFrame, table_dir: str) -> str:
+    """Replace a published table if the rows pass the quality gate, and return the path for plain Parquet readers.
+
+    A refused offer raises ``QualityGateError``. Like a stopped one, it leaves the published rows and path as they were.
+    """
+    table = Table(rows.sparkSession, table_dir)
+    draft = table.draft(rows)
+    enforce_gate(draft.read())
+    draft.publish()
+    return table.current_folders()[0]
+
+
 def write_summaries(rows: DataFrame, output_dir: str, label: str = "all") -> None:
     """Replace the six summary tables, each ordered by city, year and period, from one pass over the rows.
 

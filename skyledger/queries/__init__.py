@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes ``(spark, data_dir)``, reads the input tables there and returns a DataFrame.
 
-A query that runs a job lets it write to a fresh folder under ``spark.checkpoint.dir``. To keep what a job
-writes, call the job itself from ``plans``, ``streaming`` or ``models`` with a folder of your own.
+A query that writes tables or models takes an ``output_dir`` to keep them in. Without one, they go to a fresh
+folder under ``spark.checkpoint.dir``.
 
 Beside each module, ``<module>_sql`` states its results in DuckDB SQL; the tests compare the two.
 """

@@ -43,9 +43,9 @@ def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_series.smooth(temperature_days(read_observations(spark, data_dir)))
 
 
-def city_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_encoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the history's city index and one-hot code, and apply the saved one to the new rows."""
-    saved = Table(spark, scratch_folder(spark, "encoding"))
+    saved = Table(spark, output_dir or scratch_folder(spark, "encoding"))
     saved.replace(fit_city_encoding(read_observations(spark, data_dir)))
     new_rows = read_input(spark, data_dir, "new_observations").select("row_id", "city").distinct()
     return (

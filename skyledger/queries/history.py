@@ -14,14 +14,14 @@ HISTORY_STARTS = date(2021, 1, 1)
 HISTORY_ENDS = date(2025, 12, 31)
 
 
-def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compact the history into a table of one row per city and day, where the last appended row wins."""
-    return compact_history(read_observations(spark, data_dir), scratch_folder(spark, "compact"))
+    return compact_history(read_observations(spark, data_dir), output_dir or scratch_folder(spark, "compact"))
 
 
-def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history by city and day, merge the new rows into it, and tell what that did to each day."""
-    stored = DayHistory(spark, scratch_folder(spark, "days"))
+    stored = DayHistory(spark, output_dir or scratch_folder(spark, "days"))
     stored.merge(read_observations(spark, data_dir), label="history")
     stored.merge(read_input(spark, data_dir, "new_observations"), label="new")
     return stored.read_with_action("new")

@@ -34,14 +34,16 @@ def fetch_requests(spark: SparkSession, data_dir: str, today: date = FEED_STARTS
     return with_query_string(catch_up_ranges(cities, read_observations(spark, data_dir), today))
 
 
-def fetch_to_day_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_to_day_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the answers into one row per answered day and write the day file, reporting failed calls."""
-    return ingest.write_day_file(read_input(spark, data_dir, "api_responses"), scratch_folder(spark, "fetch"))
+    folder = output_dir or scratch_folder(spark, "fetch")
+    return ingest.write_day_file(read_input(spark, data_dir, "api_responses"), folder)
 
 
-def response_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the failed calls, with the reason and whether a later call made up for them."""
-    failures = ingest.quarantine_responses(_responses(spark, data_dir), scratch_folder(spark, "responses"))
+    folder = output_dir or scratch_folder(spark, "responses")
+    failures = ingest.quarantine_responses(_responses(spark, data_dir), folder)
     return failures.select("response_id", "city", "start_date", "end_date", "reason", "rows_delivered", "recovered")
 
 
@@ -56,9 +58,9 @@ def reconcile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(delivered_rows(parse_responses(_responses(spark, data_dir))), read_observations(spark, data_dir))
 
 
-def parse_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_day_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the day files against the twelve-column schema, quarantining the text of damaged lines."""
-    return ingest.parse_and_quarantine(_lines(spark, data_dir), scratch_folder(spark, "day-files"))
+    return ingest.parse_and_quarantine(_lines(spark, data_dir), output_dir or scratch_folder(spark, "day-files"))
 
 
 def infer_day_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +68,14 @@ def infer_day_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(_lines(spark, data_dir))
 
 
-def day_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_file_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accept or refuse each day file whole, by the three checks of the quality gate."""
-    return ingest.gate_day_files(_lines(spark, data_dir), scratch_folder(spark, "file-gate"))
+    return ingest.gate_day_files(_lines(spark, data_dir), output_dir or scratch_folder(spark, "file-gate"))
 
 
-def append_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_day_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import the observations as a raw CSV history, append each day file once, and read it all back."""
-    history = RawHistory(spark, scratch_folder(spark, "history"))
+    history = RawHistory(spark, output_dir or scratch_folder(spark, "history"))
     history.append(spread(read_observations(spark, data_dir), "row_id"), label="import")
     history.append_day_files(_lines(spark, data_dir))
     return history.read().withColumn("city", F.expr("nullif(city, '')")).select(*DAY_COLUMNS)

@@ -1,19 +1,22 @@
 """Queries that run the cleaning job, the analysis job, the daily run and the dashboard from end to end."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import calendar_parts
 from skyledger.operators.dashboard import selectors, stack
-from skyledger.operators.days import placed
+from skyledger.operators.days import latest_days, placed
 from skyledger.operators.features import feature_rows
-from skyledger.operators.quality import QualityGateError
+from skyledger.operators.quality import QualityGateError, split_by_rules
+from skyledger.operators.ranking import last_per_group
 from skyledger.operators.summaries import YEARLY, summarise
 from skyledger.plans import clean, daily, publish
-from skyledger.schema import DAY_COLUMNS, DAY_KEY
-from skyledger.session import scratch_folder
+from skyledger.plans.clean_new import clean_new_rows
+from skyledger.schema import DAY_COLUMNS, DAY_KEY, MAX_TEMP, MEASURES
+from skyledger.session import materialize, scratch_folder
 from skyledger.sources.inputs import read_input, read_observations, spread
 from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.run_log import RunLog
@@ -21,25 +24,25 @@ from skyledger.sources.run_log import RunLog
 log = logging.getLogger(__name__)
 
 
-def _warehouse_with_history(spark: SparkSession, data_dir: str) -> str:
-    """A new warehouse into whose raw CSV history the observations have been imported."""
-    warehouse = scratch_folder(spark, "warehouse")
+def _warehouse_with_history(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    """A warehouse into whose raw CSV history the observations have been imported."""
+    warehouse = output_dir or scratch_folder(spark, "warehouse")
     observations = spread(read_observations(spark, data_dir), "row_id")
     RawHistory(spark, daily.history_folder(warehouse)).append(observations, label="import")
     return warehouse
 
 
-def _dashboard(spark: SparkSession, data_dir: str) -> publish.Dashboard:
+def _dashboard(spark: SparkSession, data_dir: str, output_dir: str | None) -> publish.Dashboard:
     """A dashboard over freshly published summaries of the raw observations."""
-    warehouse = scratch_folder(spark, "warehouse")
+    warehouse = output_dir or scratch_folder(spark, "warehouse")
     with RunLog(spark, warehouse).attempt("summaries"):
         publish.write_summaries(read_observations(spark, data_dir), publish.summaries_folder(warehouse))
     return publish.Dashboard(spark, warehouse)
 
 
-def preprocess_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def preprocess_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the cleaning job and return its rows; rows that the gate refused are shown, though not published."""
-    warehouse = _warehouse_with_history(spark, data_dir)
+    warehouse = _warehouse_with_history(spark, data_dir, output_dir)
     try:
         rows = clean.clean_history(spark, daily.history_folder(warehouse), daily.cleaned_folder(warehouse))
     except QualityGateError as refusal:
@@ -48,18 +51,19 @@ def preprocess_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.drop("arrival", "city_vector")
 
 
-def preprocess_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def preprocess_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the fit of the history, then clean, scale and append only the new rows with it."""
-    cleaned = scratch_folder(spark, "cleaned")
-    history = read_observations(spark, data_dir).withColumn("arrival", F.lit(1))
-    clean.fit_history(history, cleaned)
-    appended = clean.clean_new_rows(history, read_input(spark, data_dir, "new_observations"), cleaned)
+    warehouse = _warehouse_with_history(spark, data_dir, output_dir)
+    cleaned = daily.cleaned_folder(warehouse)
+    if not clean.cleaned_through(spark, cleaned):
+        clean.fit_history(read_observations(spark, data_dir).withColumn("arrival", F.lit(1)), 1, cleaned)
+    appended = clean_new_rows(read_input(spark, data_dir, "new_observations"), daily.history_folder(warehouse), cleaned)
     return appended.select("row_id", *DAY_KEY, "features", "scaled_features")
 
 
-def publish_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the analysis job on the cleaned observations, and return its six tables stacked."""
-    warehouse = scratch_folder(spark, "warehouse")
+    warehouse = output_dir or scratch_folder(spark, "warehouse")
     cleaned, published = daily.cleaned_folder(warehouse), publish.summaries_folder(warehouse)
     kept = feature_rows(read_observations(spark, data_dir)).select("row_id", *DAY_COLUMNS)
     clean.processed_table(spark, cleaned).replace(kept.withColumns(calendar_parts("year")))
@@ -67,9 +71,32 @@ def publish_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(publish.read_summaries(spark, published))
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_for_plain_readers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Offer three tables of days to the gate in turn, and tell per city what a plain Parquet read sees after each.
+
+    They are the history's sound days, all days once the new rows are merged in, and the sound ones of those.
+    """
+    table_dir = output_dir or scratch_folder(spark, "published")
+    stored, fresh = (
+        materialize(latest_days(read_input(spark, data_dir, name), MEASURES).withColumn("feed", F.lit(feed)))
+        for feed, name in enumerate(("observations", "new_observations"))
+    )
+    merged = materialize(last_per_group(stored.unionByName(fresh), DAY_KEY, ["feed"]))
+    figures = F.count("*").alias("row_count"), F.max("date").alias("last_date"), F.avg(MAX_TEMP).alias("avg_max_temp")
+    reads = []
+    for offer, draft in enumerate((split_by_rules(stored)[0], merged, split_by_rules(merged)[0]), start=1):
+        try:
+            path, accepted = publish.offer_rows(draft.select(*DAY_COLUMNS), table_dir), offer
+        except QualityGateError as refusal:
+            log.warning("Draft %d was refused: %s", offer, refusal)
+        seen = spark.read.parquet(path).withColumns({"offer": F.lit(offer), "published_draft": F.lit(accepted)})
+        reads.append(seen.groupBy("offer", "city", "published_draft").agg(*figures))
+    return reduce(DataFrame.unionByName, reads)
+
+
+def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run a whole day and return the published yearly table, which is empty if the gate stopped the run."""
-    warehouse = _warehouse_with_history(spark, data_dir)
+    warehouse = _warehouse_with_history(spark, data_dir, output_dir)
     responses = read_input(spark, data_dir, "api_responses")
     try:
         daily.run_day(responses, warehouse, run_id="daily", retry_delay=1.0)
@@ -79,14 +106,14 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.read_summaries(spark, publish.summaries_folder(warehouse))["yearly"]
 
 
-def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The chart series of the six dashboard pages for every logged request, in display order."""
-    return _dashboard(spark, data_dir).charts(read_input(spark, data_dir, "dashboard_requests"))
+    return _dashboard(spark, data_dir, output_dir).charts(read_input(spark, data_dir, "dashboard_requests"))
 
 
-def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The table that the dashboard shows for every logged request."""
-    return _dashboard(spark, data_dir).tables(read_input(spark, data_dir, "dashboard_requests"))
+    return _dashboard(spark, data_dir, output_dir).tables(read_input(spark, data_dir, "dashboard_requests"))
 
 
 def dashboard_selectors(spark: SparkSession, data_dir: str) -> DataFrame:

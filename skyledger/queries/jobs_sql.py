@@ -1,7 +1,17 @@
 """The results of the end-to-end jobs in DuckDB SQL."""
 
+from skyledger.queries.history_sql import UPSERT_HISTORY
 from skyledger.queries.ingest_sql import ANSWERS
-from skyledger.queries.shared_sql import COMPLETE, MEASURE_LIST, PLACED, VECTORS, complete_rows, fences, finite_values
+from skyledger.queries.shared_sql import (
+    COMPLETE,
+    LATEST_DAYS,
+    MEASURE_LIST,
+    PLACED,
+    VECTORS,
+    complete_rows,
+    fences,
+    finite_values,
+)
 from skyledger.queries.summaries_sql import STACKED_FIGURES, stacked_summaries
 
 PREPROCESS_HISTORY = f"""
@@ -58,3 +68,19 @@ FROM (SELECT DISTINCT city FROM observations WHERE {PLACED})
 UNION ALL
 SELECT 'year', (row_number() OVER (ORDER BY year))::INTEGER, year::VARCHAR
 FROM (SELECT DISTINCT year(date) AS year FROM observations WHERE {PLACED})"""
+
+_IS_SOUND = """coalesce(temperature_2m_max BETWEEN -10 AND 60 AND temperature_2m_min BETWEEN -10 AND 60
+                        AND isfinite(temperature_2m_max + temperature_2m_min), false)"""
+
+PUBLISH_FOR_PLAIN_READERS = f"""
+WITH merged AS MATERIALIZED ({UPSERT_HISTORY}),
+drafts AS (
+    SELECT 1 AS published_draft, city, date, temperature_2m_max FROM {LATEST_DAYS} WHERE {_IS_SOUND}
+    UNION ALL SELECT 2, city, date, temperature_2m_max FROM merged
+    UNION ALL SELECT 3, city, date, temperature_2m_max FROM merged WHERE {_IS_SOUND}),
+offers AS (
+    SELECT offer, if(offer = 2 AND EXISTS (FROM merged WHERE NOT {_IS_SOUND}), 1, offer) AS published_draft
+    FROM (VALUES (1), (2), (3)) numbers(offer))
+SELECT offer, city, published_draft, count(*) AS row_count, max(date) AS last_date,
+       avg(temperature_2m_max) AS avg_max_temp
+FROM offers JOIN drafts USING (published_draft) GROUP BY ALL"""

@@ -21,40 +21,49 @@ def baseline_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.baseline_errors(temperature_days(read_observations(spark, data_dir)))
 
 
-def forecast_next_day_temperature(spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM) -> DataFrame:
+def forecast_next_day_temperature(
+    spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM, output_dir: str | None = None
+) -> DataFrame:
     """Train a model of tomorrow's maximum temperature, and apply it to the held-out days."""
     examples = materialize(forecasts.next_day_examples(temperature_days(read_observations(spark, data_dir))))
     held_out = F.col("date") >= split
-    model = forecasts.train_temperature_model(examples.where(~held_out), scratch_folder(spark, "next-day"))
+    folder = output_dir or scratch_folder(spark, "next-day")
+    model = forecasts.train_temperature_model(examples.where(~held_out), folder)
     return forecasts.predict_temperature(examples.where(held_out), model).withColumnRenamed("latest", "yesterday")
 
 
-def forecast_week_ahead(spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM) -> DataFrame:
+def forecast_week_ahead(
+    spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM, output_dir: str | None = None
+) -> DataFrame:
     """Train a model of the next seven maximum temperatures, and apply it on every held-out Sunday."""
     examples = materialize(forecasts.week_ahead_examples(temperature_days(read_observations(spark, data_dir))))
     training, held_out = examples.where(F.col("target_date") < split), examples.where(F.col("origin_date") >= split)
-    model = forecasts.train_temperature_model(training, scratch_folder(spark, "week-ahead"))
+    model = forecasts.train_temperature_model(training, output_dir or scratch_folder(spark, "week-ahead"))
     return forecasts.predict_temperature(held_out, model).withColumnRenamed("latest", "origin_temp")
 
 
-def forecast_rain_chance(spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM) -> DataFrame:
+def forecast_rain_chance(
+    spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM, output_dir: str | None = None
+) -> DataFrame:
     """Train a model of tomorrow's chance of rain, and apply it to the held-out days."""
     examples = materialize(forecasts.rain_examples(rain_days(read_observations(spark, data_dir))))
     held_out = F.col("date") >= split
-    model = forecasts.train_rain_model(examples.where(~held_out), scratch_folder(spark, "rain"))
+    model = forecasts.train_rain_model(examples.where(~held_out), output_dir or scratch_folder(spark, "rain"))
     return forecasts.predict_rain(examples.where(held_out), model)
 
 
-def tomorrow_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def tomorrow_outlook(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each city's maximum temperature and chance of rain for the day after its last, which nobody knows yet."""
-    return forecasts.outlook(read_observations(spark, data_dir), scratch_folder(spark, "outlook"))
+    return forecasts.outlook(read_observations(spark, data_dir), output_dir or scratch_folder(spark, "outlook"))
 
 
-def fill_weather_codes(spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM) -> DataFrame:
+def fill_weather_codes(
+    spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM, output_dir: str | None = None
+) -> DataFrame:
     """Train a model of the weather code, and apply it to the rows without one and to the held-out rows."""
     rows = weather_codes.usable(spread(read_observations(spark, data_dir), "row_id"))
     training = (F.col("date") < split) & F.col(WEATHER_CODE).isNotNull()
-    model = weather_codes.train_code_model(rows.where(training), scratch_folder(spark, "weather-codes"))
+    model = weather_codes.train_code_model(rows.where(training), output_dir or scratch_folder(spark, "weather-codes"))
     return weather_codes.predict_codes(rows.where(~training), model).select("row_id", WEATHER_CODE, "predicted_code")
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import outliers, quality
-from skyledger.plans.maintain import quarantine_rows
+from skyledger.operators.drift import drift
+from skyledger.plans.maintain import quarantine_rows, write_repaired_history
 from skyledger.schema import CAPPED, CONTINUOUS, DAY_KEY, MAX_TEMP, MIN_TEMP
 from skyledger.session import scratch_folder
-from skyledger.sources.inputs import read_observations
+from skyledger.sources.inputs import read_input, read_observations
 from skyledger.sources.tables import Table
 
 
@@ -15,9 +16,9 @@ def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.outlier_counts(read_observations(spark, data_dir))
 
 
-def exact_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_fences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute and save repeatable quartiles and fences of the continuous measures."""
-    saved = Table(spark, scratch_folder(spark, "fences"))
+    saved = Table(spark, output_dir or scratch_folder(spark, "fences"))
     saved.replace(outliers.fence_table(spark, outliers.fit_fences(read_observations(spark, data_dir), CONTINUOUS)))
     return saved.read()
 
@@ -57,9 +58,9 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gate_report(read_observations(spark, data_dir))
 
 
-def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the history into a clean table and a quarantine, and list the quarantined rows with reasons."""
-    quarantined = quarantine_rows(read_observations(spark, data_dir), scratch_folder(spark, "quarantine"))
+    quarantined = quarantine_rows(read_observations(spark, data_dir), output_dir or scratch_folder(spark, "quarantine"))
     return quarantined.select("row_id", *DAY_KEY, MAX_TEMP, MIN_TEMP, "reasons")
 
 
@@ -71,3 +72,15 @@ def impossible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in each raw column, and the rows that miss anything."""
     return quality.null_profile(read_observations(spark, data_dir))
+
+
+def repair_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a history with misspelt cities, Fahrenheit, impossible and swapped values mended, noting each change."""
+    cities = read_input(spark, data_dir, "cities")
+    folder = output_dir or scratch_folder(spark, "repairs")
+    return write_repaired_history(read_observations(spark, data_dir), cities, folder)
+
+
+def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far newly fetched values have shifted from the same cities' history, as after a change in the feed."""
+    return drift(read_observations(spark, data_dir), read_input(spark, data_dir, "new_observations"))

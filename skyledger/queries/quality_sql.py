@@ -1,14 +1,18 @@
 """The results of the quality queries in DuckDB SQL."""
 
+from skyledger.operators.quality import PHYSICAL_LIMITS
+from skyledger.queries.history_sql import UNLISTED_CITY_NAMES
 from skyledger.queries.shared_sql import (
     FENCE,
     LATEST_DAYS,
+    MEASURE_LIST,
     MEASURE_NAMES,
     capped_rows,
     each,
     fences,
     finite_rows,
     finite_values,
+    last_rows,
 )
 from skyledger.schema import CAPPED, CONTINUOUS, DAY_COLUMNS
 
@@ -97,7 +101,14 @@ SELECT * FROM (
          CASE WHEN rain_sum > precipitation_sum THEN 'rain_above_precipitation' END,
          CASE WHEN wind_speed_10m_max > wind_gusts_10m_max THEN 'wind_above_gust' END,
          CASE WHEN wind_direction_10m_dominant < 0 OR wind_direction_10m_dominant > 360 THEN 'no_such_direction' END,
-         CASE WHEN weather_code < 0 OR weather_code > 99 THEN 'no_such_code' END],
+         CASE WHEN weather_code < 0 OR weather_code > 99 THEN 'no_such_code' END,
+         CASE WHEN least(temperature_2m_max, temperature_2m_min) < -90
+                OR greatest(temperature_2m_max, temperature_2m_min) > 60
+                OR least(apparent_temperature_max, apparent_temperature_min) < -120
+                OR greatest(apparent_temperature_max, apparent_temperature_min) > 85 THEN 'no_such_temperature' END,
+         CASE WHEN greatest(precipitation_sum, rain_sum) > 2000
+                OR greatest(wind_speed_10m_max, wind_gusts_10m_max) > 410 THEN 'beyond_any_record' END,
+         CASE WHEN least({MEASURE_LIST}) <= -99 OR greatest({MEASURE_LIST}) >= 999 THEN 'stand_in' END],
         lambda reason: reason IS NOT NULL) AS reasons
     FROM {finite_rows("observations")})
 WHERE len(reasons) > 0"""
@@ -114,3 +125,53 @@ def _profile_row(label: str, columns: list[str]) -> str:
 NULL_PROFILE = " UNION ALL ".join(
     [*(_profile_row(name, [name]) for name in DAY_COLUMNS), _profile_row("any", DAY_COLUMNS)]
 )
+
+
+_TEMPERATURES = CONTINUOUS[:4]
+_POSSIBLE = ", ".join(
+    f"""CASE WHEN isfinite({name}::DOUBLE) AND {name} BETWEEN {low} AND {high} AND {name} > -99 AND {name} < 999
+             THEN {name} END AS {name}"""
+    for name, (low, high) in PHYSICAL_LIMITS.items()
+)
+_ORDERED = ", ".join(
+    f"if({stem}_min > {stem}_max, {stem}_{other}, {stem}_{end}) AS {stem}_{end}"
+    for stem in ("temperature_2m", "apparent_temperature")
+    for end, other in (("max", "min"), ("min", "max"))
+)
+_PRESENT = each("({0} IS NOT NULL)::INTEGER", list(PHYSICAL_LIMITS), " + ")
+
+REPAIR_HISTORY = f"""
+WITH named AS (
+    SELECT row_id, coalesce(listed_as, city) AS city, date, {MEASURE_LIST}, listed_as IS NOT NULL AS renamed,
+           temperature_2m_max > 60 AND temperature_2m_max <= 140
+               AND apparent_temperature_max > 60 AND apparent_temperature_max <= 140 AS converted
+    FROM observations LEFT JOIN ({UNLISTED_CITY_NAMES}) USING (city)),
+celsius AS (
+    SELECT * REPLACE ({each("if(converted, ({0} - 32) * 5 / 9, {0}) AS {0}", _TEMPERATURES)}), {_PRESENT} AS present
+    FROM {last_rows("named")}),
+possible AS (SELECT * REPLACE ({_POSSIBLE}) FROM celsius),
+noted AS (
+    SELECT row_id, city, date, {MEASURE_LIST}, list_filter(
+        [if(renamed, 'renamed', NULL), if(converted, 'converted', NULL), if({_PRESENT} < present, 'blanked', NULL),
+         if(temperature_2m_min > temperature_2m_max OR apparent_temperature_min > apparent_temperature_max,
+            'swapped', NULL)],
+        lambda repair: repair IS NOT NULL) AS repairs
+    FROM possible)
+SELECT * REPLACE ({_ORDERED}) FROM noted"""
+
+MEASURE_DRIFT = f"""
+WITH fresh AS (SELECT *, month(date)::INTEGER AS month FROM {last_rows("new_observations")}),
+past AS (FROM (SELECT *, month(date)::INTEGER AS month FROM {LATEST_DAYS}) SEMI JOIN fresh USING (city, month)),
+readings AS (
+    SELECT month, is_new, unnest({CONTINUOUS}) AS measure,
+           unnest([{each("if(isfinite({0}), {0}, NULL)", CONTINUOUS)}]) AS value
+    FROM (SELECT *, true AS is_new FROM fresh UNION ALL SELECT *, false FROM past)),
+sides AS (SELECT *, if(is_new, value, NULL) AS new_value, if(is_new, NULL, value) AS old_value FROM readings),
+shares AS (
+    SELECT *, count(new_value) OVER up_to / nullif(count(new_value) OVER whole, 0)
+              - count(old_value) OVER up_to / nullif(count(old_value) OVER whole, 0) AS difference
+    FROM sides WINDOW whole AS (PARTITION BY month, measure), up_to AS (PARTITION BY month, measure ORDER BY value))
+SELECT month, measure, count(new_value) AS new_count, count(old_value) AS history_count,
+       quantile_disc(new_value, 0.5) AS new_median, quantile_disc(old_value, 0.5) AS history_median,
+       max(abs(difference)) AS distance
+FROM shares GROUP BY month, measure"""

@@ -64,10 +64,10 @@ def city_season_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.season_quantiles(read_observations(spark, data_dir))
 
 
-def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_monthly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history's monthly figures, then bring only the months that new rows touch up to date."""
     figures = ("days", "avg_max_temp", "avg_min_temp", "highest_temp", "lowest_temp", "rainfall")
-    months = MonthlyFigures(spark, scratch_folder(spark, "months"), figures)
+    months = MonthlyFigures(spark, output_dir or scratch_folder(spark, "months"), figures)
     months.replace_days(read_observations(spark, data_dir), label="history")
     months.replace_days(read_input(spark, data_dir, "new_observations"), label="new")
     return months.read_with_refreshed("new")

@@ -13,11 +13,13 @@ from skyledger.schema import DAY_COLUMNS, DAY_TYPES, ddl
 from skyledger.sources.tables import CSV_DIALECT
 
 _HEADER_PATTERN = r'^("?)city\1,("?)date\2(,|\z)'
-_FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)(?:,|\z)'
+_FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+")?+[^,]*+(?:,|\z)'
 _TYPED_COLUMNS = {name: kind for name, kind in DAY_TYPES.items() if kind != "string"}
+_TEXT_FIELDS = ddl(dict.fromkeys([*DAY_COLUMNS, "ragged"], "string"))
+_TEXT_OPTIONS = {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged"}
 
-# Spark's CSV parser fails the job on a line with more fields than this, as in a file that lost its line ends.
-_MOST_FIELDS = 20_480
+# Spark's CSV reader needs some bound on the fields of a record, and fails the job beyond it.
+_MOST_FIELDS = 1 << 22
 
 
 def numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
@@ -34,25 +36,14 @@ def lines_of_files(text: DataFrame) -> DataFrame:
     return numbered_in_file_order(lines, "line_id").select("line_id", "file_name", "landed_at", "line")
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A history kept as twelve-column CSV with a header, with a ``row_id`` that follows the file order."""
-    scan = spark.read.schema(ddl(DAY_TYPES)).options(**CSV_DIALECT, header=True).csv(path)
-    return numbered_in_file_order(scan, "row_id").select("row_id", *DAY_COLUMNS)
-
-
-def _without_excess_fields() -> Column:
-    """The line; in a very long one, a single empty field stands for all those that bind to no column."""
-    bound = f"regexp_substr(line, r'^(?:{_FIELD_PATTERN}){{1,{len(DAY_COLUMNS)}}}')"
-    return F.expr(f"if(octet_length(line) < {_MOST_FIELDS}, line, coalesce({bound}, ','))")
-
-
 def split_lines(lines: DataFrame) -> DataFrame:
     """Skip blank and header lines, and split the others into a struct ``fields`` of twelve texts.
 
-    ``fields.ragged`` is not null where the line has more or fewer than twelve fields.
+    ``fields.ragged`` is not null where the line has more or fewer than twelve fields. Every line is cut after its
+    twelfth, so that one which lost its line ends cannot overwhelm the parser.
     """
-    schema = ddl(dict.fromkeys([*DAY_COLUMNS, "ragged"], "string"))
-    fields = F.from_csv(_without_excess_fields(), schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged"})
+    bound = F.expr(f"regexp_extract(line, r'^(?:{_FIELD_PATTERN}){{1,{len(DAY_COLUMNS)}}}', 0)")
+    fields = F.from_csv(bound, _TEXT_FIELDS, _TEXT_OPTIONS)
     records = lines.where(f"trim(line) != '' AND line NOT RLIKE r'{_HEADER_PATTERN}'")
     # Filters cannot move below a generator, so later ones do not parse the line again for each field.
     return records.withColumn("fields", F.explode(F.array(fields)))
@@ -64,16 +55,37 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The city is kept as written. Other fields are trimmed, and null if they do not read as their type. A
     line is malformed if it has the wrong number of fields or a field with content became null.
     """
+    return _typed(split_lines(lines))
+
+
+def _typed(records: DataFrame) -> DataFrame:
     typed = {name: READERS[kind](f"trim(fields.{name})") for name, kind in _TYPED_COLUMNS.items()}
     lost = [f"({name} IS NULL AND coalesce(trim(fields.{name}), '') != '')" for name in _TYPED_COLUMNS]
     return (
-        split_lines(lines)
-        .withColumns({"city": F.col("fields.city"), **typed})
+        records.withColumns({"city": F.col("fields.city"), **typed})
         .withColumn("malformed", F.expr(" OR ".join(["fields.ragged IS NOT NULL", *lost])))
         .drop("fields")
     )
 
 
+def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files with a header, as ``parse_lines`` gives them, but with line breaks allowed in quotes.
+
+    For that reason each file is streamed through one task. ``file_name`` is the whole path.
+    """
+    reader = spark.read.schema(_TEXT_FIELDS).options(**_TEXT_OPTIONS, multiLine=True, maxColumns=_MOST_FIELDS)
+    records = reader.csv(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.explode(F.array(F.struct(*DAY_COLUMNS, "ragged"))).alias("fields"),
+        "_metadata",
+    )
+    is_skipped = r"(fields.city = 'city' AND fields.date = 'date' OR fields.ragged RLIKE r'^[ \r\n]*\z') IS TRUE"
+    numbered = numbered_in_file_order(records, "line_id").drop("_metadata").where(f"NOT {is_skipped}")
+    text = F.coalesce("fields.ragged", F.to_csv(F.col("fields").dropFields("ragged"), CSV_DIALECT))
+    return _typed(numbered.withColumn("line", text))
+
+
 def infer_types(lines: DataFrame) -> DataFrame:
     """For each file and column, the narrowest type that fits its values, and whether that is a drift."""
     columns = ", ".join(

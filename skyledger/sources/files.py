@@ -20,6 +20,13 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return [status.getPath().toString() for status in found or ()]
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file, and fail if it is there already."""
         stream = self._system.create(self._path(path), False)

@@ -1,24 +1,44 @@
 """The raw history: every row as it arrived, in CSV files with a header that are only ever added to."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.operators.ranking import with_position
+from skyledger.operators.ranking import last_per_group, with_position
 from skyledger.operators.skew import lookup_join
 from skyledger.schema import DAY_TYPES, INPUT_TYPES, ddl
-from skyledger.sources.day_files import parse_lines
+from skyledger.session import concurrently, materialize, small_table
+from skyledger.sources.day_files import parse_lines, read_history_csv
 from skyledger.sources.tables import CsvTable, Table
 
+_FILE_TYPES = {"file_name": "string", "landed_at": "timestamp", "digest": "bigint"}
+
+
+def _file_versions(lines: DataFrame) -> DataFrame:
+    """Each file's time of landing and a ``digest`` of its lines in their order, made of partial sums."""
+    line_hash = F.xxhash64("line").cast("decimal(20, 0)")
+    weighted = F.sum(line_hash * F.col("line_id")) - F.sum(line_hash) * F.min("line_id")
+    digest = F.xxhash64(F.count("*"), F.sum(line_hash), weighted)
+    return lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"), digest.alias("digest"))
+
 
 class RawHistory:
-    """Rows are identified and ordered by ``arrival``, the number of their append, and ``row_id`` within it."""
+    """Rows are identified and ordered by ``arrival``, the number of their append, and ``row_id`` within it.
+
+    What is known of an appended file is noted first, under the label that its rows then get. The notes count only
+    once the rows are in, so a stop between the writes neither loses nor doubles a file.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._rows = CsvTable(spark, f"{path}/rows", ddl({"row_id": "bigint", **DAY_TYPES}), header=True)
-        self._file_names = Table(spark, f"{path}/file_names")
+        self._files = Table(spark, f"{path}/files")
+        self._malformed = Table(spark, f"{path}/malformed")
 
     def read(self) -> DataFrame:
+        """All rows. A filter on ``arrival`` keeps the files of other appends from being opened."""
         return self._rows.read_with_commit().withColumnRenamed("commit", "arrival")
 
     def as_observations(self) -> DataFrame:
@@ -28,25 +48,65 @@ class RawHistory:
         )
         return with_position(rows, ["place"], "row_id").select(*INPUT_TYPES["observations"])
 
+    def last_arrival(self) -> int:
+        """The number of the newest append, or 0."""
+        newest = self._rows.newest()
+        return newest.number if newest else 0
+
     def holds(self, label: str) -> bool:
         """Whether an append with this label has finished."""
-        return label in self._rows.labels()
+        return self._rows.holds(label)
+
+    def files(self) -> DataFrame:
+        """``file_name``, ``landed_at`` and ``digest`` of the last version that was seen of each file."""
+        if not self._files.exists():
+            return small_table(self._spark, [], ddl(_FILE_TYPES))
+        versions = self._files.read_with_commit(self._rows.labels())
+        return last_per_group(versions, ["file_name"], ["commit"]).drop("commit")
+
+    def quarantine(self) -> DataFrame:
+        """``file_name`` and ``line`` of each malformed record, with the ``arrival`` and ``row_id`` of its row."""
+        appends = [(commit.label, commit.number) for commit in self._rows.current()]
+        arrivals = small_table(self._spark, appends, "batch string, arrival int")
+        return lookup_join(self._malformed.read(), arrivals, ["batch"], ["row_id"]).drop("batch")
+
+    def read_with_malformed(self) -> DataFrame:
+        """All rows of a history that files were appended to, with whether each came from a ``malformed`` record."""
+        flags = self.quarantine().select("arrival", "row_id", F.lit(True).alias("malformed"))
+        return self.read().join(flags, ["arrival", "row_id"], "left").fillna({"malformed": False})
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows with unique ``row_id``, unless an append with this label has finished before."""
         self._rows.append(rows, label)
 
+    def import_csv(self, source: str) -> None:
+        """Add the records of those CSV files with a header, known by path, that have not been imported yet."""
+        self._append_unknown(read_history_csv(self._spark, source), parse=lambda records: records)
+
     def append_day_files(self, lines: DataFrame) -> None:
-        """Add the rows of those day files, known by name, that have not been appended yet.
-
-        The names are noted first, under the label that the rows then get. They count only once the rows
-        are in, so a stop between the two writes neither loses nor doubles a file.
-        """
-        if self._file_names.exists():
-            appended = self._file_names.read_with_commit(labels=self._rows.labels()).select("file_name")
-            lines = lookup_join(lines, appended, ["file_name"], ["line_id"], "left_anti")
+        """Add the rows of those day files, known by name, that have not been appended yet."""
+        self._append_unknown(lines, parse_lines)
+
+    def append_rewritten_files(self, lines: DataFrame) -> None:
+        """Add the rows of those day files whose text is not the one last seen under their name."""
+        versions = materialize(_file_versions(lines))
+        changed = versions.join(self.files(), ["file_name", "digest"], "left_anti").select("file_name")
+        fresh = lookup_join(lines, materialize(changed), ["file_name"], ["line_id"], "left_semi")
+        self._append_records(parse_lines(fresh), versions)
+
+    def _append_unknown(self, lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> None:
+        if self._files.exists():
+            lines = lookup_join(lines, self.files().select("file_name"), ["file_name"], ["line_id"], "left_anti")
             if lines.isEmpty():
                 return
+        self._append_records(parse(lines), _file_versions(lines))
+
+    def _append_records(self, records: DataFrame, versions: DataFrame) -> None:
         label = f"files-{uuid.uuid4().hex}"
-        self._file_names.append(lines.select("file_name").distinct(), label)
-        self.append(parse_lines(lines).withColumnRenamed("line_id", "row_id"), label)
+        damaged_text = F.expr("if(malformed, line, NULL)")
+        rows = materialize(records.withColumnRenamed("line_id", "row_id").withColumn("line", damaged_text))
+        malformed = rows.where("malformed").select(F.lit(label).alias("batch"), "row_id", "file_name", "line")
+        concurrently(
+            self._spark, lambda: self._files.append(versions, label), lambda: self._malformed.append(malformed, label)
+        )
+        self.append(rows, label)

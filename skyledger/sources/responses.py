@@ -15,7 +15,8 @@ LIST_NAMES = {"date": "time", **{name: name for name in MEASURES}, WEATHER_CODE:
 # The zone in which the service is asked to cut days.
 SERVICE_TIME_ZONE = "Asia/Kolkata"
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flaw"}
+# Some JSON writers print a bare NaN or Infinity. That spoils one element, which reads as null, not the whole answer.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "flaw"}
 
 
 def with_query_string(calls: DataFrame, time_zone: str = SERVICE_TIME_ZONE) -> DataFrame:

@@ -1,19 +1,23 @@
 """Stored tables that a job can write again after any failure.
 
-Spark's overwrite mode removes the old rows before the new ones exist, and its append mode adds rows twice
-when a job is retried. So every write goes to a folder of its own, ``<table>/commit=<n>/label=<label>``, and
-counts only once a marker file is in it. A stopped write leaves a folder that no reader looks at, and a
-label that is already in the table makes a retry a no-op. A table has one writer at a time.
+Spark's overwrite mode removes the old rows before the new ones exist, and its append mode adds rows twice when a
+job is retried. So every write goes to a folder of its own, ``<table>/_versions/commit=<n>/label=<label>``, and
+counts only once a marker file is in it. A stopped write leaves a folder that no reader looks at, and a label that
+is already in the table makes a retry a no-op. A table has one writer at a time.
+
+Parquet readers skip names that start with an underscore, so reading the table's own folder finds no rows rather
+than old or unfinished ones. ``current_folders`` gives such readers the path to use.
 """
 
 import json
 import re
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructType
 
 from skyledger.operators.ranking import top_per_group
 from skyledger.operators.skew import lookup_join
@@ -21,8 +25,11 @@ from skyledger.session import materialize
 from skyledger.sources.files import Files
 
 _LABEL = r"[A-Za-z0-9._-]+"
-_FOLDER = re.compile(rf"/commit=(\d+)/label=({_LABEL})$")
-_MARKER = re.compile(rf"/commit=(\d+)/label=({_LABEL})/_COMMITTED\.(append|replace)$")
+_FOLDER = re.compile(r"/commit=(\d+)/label=([^/]+)$")
+_MARKER = re.compile(rf"/label=({_LABEL})/_COMMITTED\.after-(\d+)$")
+
+# A lookup names up to this many values of a column to the scan, and beyond that their range.
+MAX_LOOKUP_VALUES = 4096
 
 # RFC 4180 quoting, with outer spaces and line breaks inside a field left as they are.
 CSV_DIALECT = {
@@ -41,11 +48,11 @@ def check_label(label: str) -> None:
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One write to a table; ``mode`` is ``append`` or ``replace``."""
+    """One write to a table. It adds to the table as that stood ``after`` an earlier write; 0 is the empty table."""
 
     number: int
     label: str
-    mode: str
+    after: int
 
 
 @dataclass(frozen=True)
@@ -63,25 +70,38 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self._versions = f"{self.path}/_versions"
         self._files = Files(spark, self.path)
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = map(_MARKER.search, self._files.glob(f"{self.path}/commit=*/label=*/_COMMITTED.*"))
-        return sorted(Commit(int(marker[1]), marker[2], marker[3]) for marker in markers if marker)
-
     def labels(self) -> list[str]:
-        return [commit.label for commit in self.commits()]
+        """The labels of all finished writes, oldest first. Unlike ``holds``, this looks at every write ever made."""
+        return [commit.label for commit in map(self._commit, range(1, self._last_number() + 1)) if commit]
+
+    def holds(self, label: str) -> bool:
+        """Whether a write with this label has finished, even if it has been replaced since."""
+        check_label(label)
+        numbers = (int(path.rpartition("/")[2]) for path in self._files.glob(f"{self.path}/_labels/of-{label}/*"))
+        return any(commit and commit.label == label for commit in map(self._commit, numbers))
+
+    def newest(self) -> Commit | None:
+        return next(self._current_backwards(), None)
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return self.newest() is not None
+
+    def current(self) -> list[Commit]:
+        """The writes that hold the current rows, oldest first."""
+        commits = sorted(self._current_backwards())
+        if not commits:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return commits
 
     def read(self) -> DataFrame:
         return self.read_with_commit().drop("commit")
 
     def read_with_commit(self, labels: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those written under some labels, with the number of their ``commit``."""
-        current = self._current()
+        current = self.current()
         rows = self._scan(current)
         if labels is not None:
             # Nearly all labels are usually wanted, so the filter names the others.
@@ -94,55 +114,68 @@ class Table:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label has finished before."""
-        if label not in self.labels():
-            self.draft(rows, label, mode="append").publish()
+        if not self.holds(label):
+            self.draft(rows, label, after=self._last_number()).publish()
 
-    def draft(self, rows: DataFrame, label: str = "all", mode: str = "replace") -> Draft:
-        """Write rows without showing them to readers yet."""
-        check_label(label)
-        commit = Commit(max((number for number, _ in self._writes()), default=0) + 1, label, mode)
+    def draft(self, rows: DataFrame, label: str = "all", after: int = 0) -> Draft:
+        """Write rows without showing them to readers yet. Once published, they replace all writes ``after`` one."""
+        commit = self._begin(label, after)
         folder = self._folder(commit)
         self._writer(rows).save(folder)
         self._files.write_text(f"{folder}/_schema.json", rows.schema.json())
-        return Draft(
-            read=lambda: self._scan([commit]).drop("commit", "label"),
-            publish=lambda: self._files.write_text(f"{folder}/_COMMITTED.{mode}"),
-        )
+        return Draft(read=lambda: self._scan([commit]).drop("commit", "label"), publish=lambda: self._publish(commit))
 
     def current_folders(self) -> list[str]:
         """The folders that hold the current rows, for readers other than this library."""
-        return [self._folder(commit) for commit in self._current()]
+        return [self._folder(commit) for commit in self.current()]
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced rows and abandoned drafts, whose ``part-*`` files may be expired.
 
         Their markers have to stay, to keep retries no-ops.
         """
-        current = [commit.number for commit in self._current()]
-        return [
-            f"{self.path}/commit={number}/label={label}"
-            for number, label in self._writes()
-            if number < current[-1] and number not in current
-        ]
-
-    def _writes(self) -> list[tuple[int, str]]:
-        """Number and label of every write that was begun, finished or not."""
-        folders = map(_FOLDER.search, self._files.glob(f"{self.path}/commit=*/label=*"))
-        return sorted((int(folder[1]), folder[2]) for folder in folders if folder)
+        current = [commit.number for commit in self.current()]
+        found = map(_FOLDER.search, self._files.glob(f"{self._versions}/commit=*/label=*"))
+        writes = sorted(Commit(int(folder[1]), folder[2], after=0) for folder in found)
+        return [self._folder(write) for write in writes if write.number < current[-1] and write.number not in current]
 
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/commit={commit.number}/label={commit.label}"
+    def _begin(self, label: str, after: int) -> Commit:
+        check_label(label)
+        return Commit(self._last_number() + 1, label, after)
 
-    def _current(self) -> list[Commit]:
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        start = max((place for place, commit in enumerate(commits) if commit.mode == "replace"), default=0)
-        return commits[start:]
+    def _publish(self, commit: Commit) -> None:
+        self._files.write_text(f"{self.path}/_labels/of-{commit.label}/{commit.number}")
+        self._files.write_text(f"{self._folder(commit)}/_COMMITTED.after-{commit.after}")
+
+    def _last_number(self) -> int:
+        """The number of the last write that was begun. Numbers have no gaps, so a few probes replace a listing."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(f"{self._versions}/commit={number}")
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_free)
+
+    def _commit(self, number: int) -> Commit | None:
+        """The write of this number, if it finished."""
+        markers = map(_MARKER.search, self._files.glob(f"{self._versions}/commit={number}/label=*/_COMMITTED.*"))
+        return next((Commit(number, marker[1], int(marker[2])) for marker in markers if marker), None)
+
+    def _current_backwards(self) -> Iterator[Commit]:
+        number = self._last_number()
+        while number:
+            if commit := self._commit(number):
+                yield commit
+            number = commit.after if commit else number - 1
+
+    def _folder(self, commit: Commit) -> str:
+        return f"{self._versions}/commit={commit.number}/label={commit.label}"
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = self._schema(commits[-1]).add("commit", "integer").add("label", "string")
-        rows = self._reader().schema(schema).option("basePath", self.path).load([*map(self._folder, commits)])
+        rows = self._reader().schema(schema).option("basePath", self._versions).load([*map(self._folder, commits)])
         return rows.select(*schema.names) if self.partition_by else rows
 
     def _schema(self, commit: Commit) -> StructType:
@@ -178,20 +211,26 @@ class CsvTable(Table):
         return declared.write.format("csv").options(**self._options, maxRecordsPerFile=self.ROWS_PER_FILE)
 
 
-def _spanning(field: StructField, low: str | None, high: str | None) -> Column:
-    """A filter for the scan that takes in at least the values from ``low`` to ``high``."""
-    first, last = (F.lit(text).cast(field.dataType) for text in (low, high))
+def _scan_filter(keys: DataFrame, name: str) -> Column:
+    """A filter that Parquet can apply, and that passes at least the values which ``keys`` has in a column."""
+    kind = keys.schema[name].dataType
+    values = [value for (value,) in keys.selectExpr(f"string({name})").dropna().distinct().take(MAX_LOOKUP_VALUES + 1)]
     # On its way to the scan, a day that the calendar reform of October 1582 skipped turns into a later one.
-    return F.col(field.name).between(F.trunc(first, "month") if field.dataType == DateType() else first, last)
+    if len(values) <= MAX_LOOKUP_VALUES and not any(value.startswith("1582-10") for value in values):
+        literals = ", ".join(f"{kind.simpleString()}('{value}')" for value in values)
+        return F.expr(f"{name} IN ({literals or 'NULL'})")
+    bounds = keys.selectExpr(f"string(min({name}))", f"string(max({name}))").first()
+    first, last = (F.lit(text).cast(kind) for text in bounds)
+    return F.col(name).between(F.trunc(first, "month") if kind == DateType() else first, last)
 
 
 class KeyedTable(Table):
-    """A Parquet table with one row per non-null key, where an upsert writes only the rows it changes.
+    """A Parquet table with one row per non-null key, where an upsert costs about what its batch costs.
 
-    Corrections reach into every month of the history, so rewriting the partitions they touch would rewrite
-    nearly everything each day. Upserts are appended instead and win over older rows on reading; after
-    ``max_upserts`` of them the table is compacted. Files are sorted by ``sort_by``, a part of the key, so
-    that Parquet statistics let lookups skip what lies outside a batch's time range.
+    Upserts are appended and win over older rows on reading. Files are clustered by ``sort_by``, dates or numbers
+    that are part of the key, so a lookup reads only the row groups that hold the batch's values. After
+    ``max_upserts``, the newest writes are folded into one; an older write, such as the base, joins them only once
+    they have grown to a quarter of its size.
     """
 
     def __init__(
@@ -208,26 +247,27 @@ class KeyedTable(Table):
         self.max_upserts = max_upserts
 
     def read(self) -> DataFrame:
-        base, *upserts = self._current()
+        return self._folded(self.current())
+
+    def _folded(self, commits: Sequence[Commit]) -> DataFrame:
+        base, *upserts = commits
         rows = self._scan([base]).drop("commit", "label")
         if not upserts:
             return rows
         changed = self._scan(upserts)
         untouched = rows.join(changed, self.key, "left_anti").select(*rows.columns)
-        return untouched.unionByName(self._newest(changed, upserts))
+        return untouched.unionByName(self._last_written(changed, upserts))
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of ``keys``, which holds all or some key columns."""
-        commits, keys = self._current(), materialize(keys.distinct())
+        commits, keys = self.current(), materialize(keys.distinct())
         stored = self._scan(commits)
-        ranged = [name for name in self.sort_by if name in keys.columns]
-        if ranged:
-            bounds = keys.selectExpr(*[f"array(string(min({name})), string(max({name})))" for name in ranged]).first()
-            for name, (low, high) in zip(ranged, bounds):
-                stored = stored.where(_spanning(keys.schema[name], low, high))
-        return self._newest(lookup_join(stored, keys, keys.columns, self.key, "left_semi"), commits)
-
-    def _newest(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        for name in self.sort_by:
+            if name in keys.columns:
+                stored = stored.where(_scan_filter(keys, name))
+        return self._last_written(lookup_join(stored, keys, keys.columns, self.key, "left_semi"), commits)
+
+    def _last_written(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         """Of rows read from some commits, the one that was written last for each key."""
         if len(commits) > 1:
             rows = top_per_group(rows, self.key, [F.desc("commit")], 1, "_age")
@@ -236,8 +276,13 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace rows, one per key, unless a write with this label has finished before."""
         self.append(rows, label)
-        if len(self._current()) > self.max_upserts:
-            self.replace(self.read(), label="compacted")
+        commits = self.current()
+        if len(commits) > self.max_upserts:
+            sizes = [self._files.size(self._folder(commit)) for commit in commits]
+            first = len(commits) - 2
+            while first and sizes[first - 1] <= 4 * sum(sizes[first:]):
+                first -= 1
+            self.draft(self._folded(commits[first:]), "compacted", commits[first].after).publish()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
         """Upsert what ``combine`` makes of the new rows and the stored rows with their keys.
@@ -249,4 +294,8 @@ class KeyedTable(Table):
         self.upsert(combine(rows), label)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows)
+        if self.sort_by:
+            # The rest of the key lets a date that holds much of the table spread over many files.
+            order = list(dict.fromkeys([*self.sort_by, *self.key]))
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*self.sort_by)
+        return super()._writer(rows)

@@ -1,5 +1,7 @@
 """Streams that take in day files and API answers as they land."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from skyledger.functions.calendar import utc_hour
 from skyledger.operators.days import placed
 from skyledger.operators.ranking import last_per_group
 from skyledger.schema import DAY_COLUMNS, DAY_KEY
-from skyledger.session import cached, concurrently
+from skyledger.session import cached, concurrently, materialize
 from skyledger.sources.day_files import lines_of_files, parse_lines
 from skyledger.sources.inputs import file_stream, spread
 from skyledger.sources.raw_history import RawHistory
@@ -15,13 +17,21 @@ from skyledger.sources.responses import delivered_rows, failed_responses, parse_
 from skyledger.sources.tables import KeyedTable, Table
 from skyledger.streaming.runner import process_available
 
+_PATHS_AT_ONCE = 10_000
+
 
 def append_landed_files(spark: SparkSession, landing_dir: str, history_dir: str) -> None:
-    """Append to a raw history the CSV day files that have landed in its landing folder since the last call."""
+    """Append to a raw history the CSV day files that have landed, or been rewritten, since the last call."""
     history = RawHistory(spark, history_dir)
     text = file_stream(spark).text(landing_dir).select("value", "_metadata")
     process_available(text, history_dir, lambda batch, _: history.append_day_files(lines_of_files(batch)))
 
+    # A stream never looks at a path twice, so the folder's listing is compared with what the history has seen.
+    listing = spark.read.format("binaryFile").load(landing_dir).where("length > 0").select("path", "_metadata.*")
+    touched = listing.join(history.files(), "file_name").where("file_modification_time != landed_at").select("path")
+    for files in batched(materialize(touched).toLocalIterator(), _PATHS_AT_ONCE):
+        history.append_rewritten_files(lines_of_files(spark.read.text([file.path for file in files])))
+
 
 def ingest_day_files(lines: DataFrame, output_dir: str) -> Table:
     """Append every parsed line to ``raw``, and keep the last line of each city and day in ``latest``."""

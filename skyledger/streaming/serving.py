@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import utc_day, week_start
 from skyledger.operators.days import city_days, latest_days, placed, without_nan
-from skyledger.operators.features import lag_columns, lag_context, with_rolling_mean
+from skyledger.operators.features import lag_columns, with_rolling_mean
 from skyledger.operators.ranking import last_per_group
 from skyledger.plans.maintain import MonthlyFigures
 from skyledger.schema import DAY_KEY, GUST, MAX_TEMP, MIN_TEMP
-from skyledger.session import concurrently
+from skyledger.session import concurrently, materialize
+from skyledger.sources.city_calendars import CityCalendars
 from skyledger.sources.tables import KeyedTable, Table
 from skyledger.streaming.runner import process_available
 
@@ -75,29 +76,33 @@ def keep_weekly_extremes(rows: DataFrame, output_dir: str, grace_days: int = 3)
 def keep_lag_features(rows: DataFrame, output_dir: str) -> Table:
     """Keep each day's lags and rolling mean in ``days``, repairing the days after a late or revised one.
 
-    A city's lags are taken anew from the batch's first date on, and only the days that change are written.
+    Only the two stored days on either side of each arriving one are read, and only those that change are written.
     """
-    days = KeyedTable(rows.sparkSession, f"{output_dir}/days", DAY_KEY)
+    days = KeyedTable(rows.sparkSession, f"{output_dir}/days", DAY_KEY, sort_by=["date"])
+    calendars = CityCalendars(rows.sparkSession, f"{output_dir}/calendars")
     state = "struct(row_id, temp_lag_1, temp_lag_2)"
 
     def handle(batch: DataFrame, label: str) -> None:
-        fresh = without_nan(latest_days(batch, [MAX_TEMP]))
+        fresh = materialize(without_nan(latest_days(batch, [MAX_TEMP])))
+        calendars.add(fresh, label)
         if not days.exists():
             days.upsert(_with_day_lags(fresh), label)
             return
-        stored = lag_context(days.read(), batch).withColumn("was", F.expr(state))
+        near = materialize(calendars.around(fresh))
+        stored = days.matching(near.select(*DAY_KEY)).withColumn("was", F.expr(state))
         known = (
             fresh.unionByName(stored, allowMissingColumns=True)
+            .unionByName(near, allowMissingColumns=True)
             .groupBy(*DAY_KEY)
             .agg(
                 F.max("row_id").alias("row_id"),
                 F.max_by(MAX_TEMP, "row_id").alias(MAX_TEMP),
                 F.max("was").alias("was"),
-                F.expr("count_if(date < first_new_date) > 0 AS is_lead_in"),
+                F.max("is_affected").alias("is_affected"),
             )
         )
-        changed = _with_day_lags(known).where(f"NOT is_lead_in AND NOT was <=> {state}")
-        days.upsert(changed.drop("was", "is_lead_in"), label)
+        changed = _with_day_lags(known).where(f"is_affected AND NOT was <=> {state}")
+        days.upsert(changed.drop("was", "is_affected"), label)
 
     process_available(rows, output_dir, handle)
     return days

@@ -30,14 +30,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def given_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,7 +71,7 @@ def stop_before_commit(monkeypatch):
         struck = []
 
         def write_or_stop(files, path, text=""):
-            if f"/{table}/commit=" in path and "_COMMITTED" in path and len(struck) < times:
+            if f"/{table}/_versions/commit=" in path and "_COMMITTED" in path and len(struck) < times:
                 struck.append(path)
                 raise samples.Stopped(path)
             write_text(files, path, text)

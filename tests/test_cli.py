@@ -6,7 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.cli import main
+from skyledger.models import forecasts
+from skyledger.plans.publish import summaries_folder
 from skyledger.schema import DAY_COLUMNS
+from skyledger.sources.run_log import RunLog
 from skyledger.sources.tables import Table
 from tests import samples
 
@@ -53,7 +56,7 @@ def test_from_csv_files_to_a_dashboard_page(run, tmp_path):
 
     run("export-history", warehouse / "history", tmp_path / "exported" / "observations.parquet")
     exported = pq.read_table(tmp_path / "exported" / "observations.parquet").sort_by("row_id")
-    assert exported.select(DAY_COLUMNS).to_pylist() == [{name: row[name] for name in DAY_COLUMNS} for row in days[:12]]
+    assert exported.select(DAY_COLUMNS).to_pylist() == [{name: row[name] for name in DAY_COLUMNS} for row in days]
     assert city in run("query", "latest_observations", tmp_path / "exported")
 
     run("summarise", warehouse / "cleaned", warehouse / "summaries")
@@ -69,3 +72,19 @@ def test_queries_and_streams_by_name(run, spark, odd_dir, tmp_path):
     assert "wind_direction_10m_dominant" in run("query", "null_profile", odd_dir)
     run("stream", "stream_current_conditions", odd_dir, tmp_path)
     assert Table(spark, f"{tmp_path}/current").labels() == ["batch-0"]
+
+
+def test_a_page_shows_all_of_its_rows(run, spark, tmp_path):
+    weeks = spark.range(1300).selectExpr("'Ash' AS city", "id DIV 52 AS year", "id % 52 AS week_of_year")
+    with RunLog(spark, str(tmp_path)).attempt("run"):
+        Table(spark, f"{summaries_folder(str(tmp_path))}/weekly").replace(weeks)
+    assert run("page", tmp_path, "weekly", "Ash").count("Ash") == 1300
+
+
+def test_kept_models_can_be_trained_again_and_used_without_training(run, tmp_path, monkeypatch):
+    inputs = samples.write_inputs(tmp_path / "inputs", observations=samples.clean_observations(["Ash"], 20))
+    for _ in range(2):
+        trained = run("query", "tomorrow_outlook", inputs, "--keep", tmp_path / "models")
+    for training in ("train_temperature_model", "train_rain_model"):
+        monkeypatch.setattr(forecasts, training, None)
+    assert run("outlook", f"{inputs}/observations.parquet", tmp_path / "models") == trained

@@ -45,6 +45,40 @@ def test_very_long_lines_keep_their_twelve_fields(spark):
     assert found == [("Elm, North", 180, True), (long_name, 180, False)]
 
 
+def test_the_length_of_a_line_does_not_decide_its_values(spark):
+    lines = [f'"Shut"tail,{FIELDS},{excess}' for excess in ("x", "x" * 30_000, "," * 30_000)]
+    rows = parse_lines(lines_of(spark, {"day.csv": lines})).select(*DAY_COLUMNS, "malformed").collect()
+    assert rows == rows[:1] * 3 and (rows[0].temperature_2m_max, rows[0].malformed) == (30.5, True)
+
+
+def test_an_import_neither_loses_nor_invents_values(spark, tmp_path):
+    damaged = "Oak,2026-1,20d,20,31,21,0,0,3,10,25,180"
+    records = [",".join(DAY_COLUMNS), '"Elm,\nNorth",2026-01-02,30.5,20,31,21,0,0,3.0,10,25,180.0', "  ", damaged]
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "a.csv").write_text("\n".join(records))
+    history = RawHistory(spark, f"{tmp_path}/history")
+    history.import_csv(f"{tmp_path}/old")
+    (tmp_path / "old" / "b.csv").write_text(f"{records[0]}\r\nAsh,{FIELDS}\r\nYew,{FIELDS}{',' * 30_000}\r\n")
+    history.import_csv(f"{tmp_path}/old")
+
+    rows = history.read_with_malformed().orderBy("arrival", "row_id")
+    assert rows.selectExpr("city", "string(date)", DAY_COLUMNS[2], DAY_COLUMNS[-1], "malformed").collect() == [
+        ("Elm,\nNorth", "2026-01-02", 30.5, 180, False),
+        ("Oak", None, None, 180, True),
+        ("Ash", "2026-01-02", 30.5, 180, False),
+        ("Yew", "2026-01-02", 30.5, 180, True),
+    ]
+    kept = history.quarantine().orderBy("arrival").first()
+    assert (Path(kept.file_name).name, kept.line) == ("a.csv", damaged)
+
+
+def test_a_bare_nan_spoils_only_its_element(spark):
+    answer = {"response_id": 1, "city": "Ash", "http_status": 200, "body": f"{{{DAILY.replace('[1]', '[NaN]', 1)}}}"}
+    parsed = parse_responses(samples.frame(spark, "api_responses", [answer]))
+    (row,) = delivered_rows(parsed).collect()
+    assert (parsed.first().reason, row.temperature_2m_max, row.temperature_2m_min) == (None, None, 1.0)
+
+
 def test_lines_of_landed_files_are_numbered_in_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text("third\r\nfourth")
     (tmp_path / "a.csv").write_text("first\nsecond\n")
@@ -116,7 +150,7 @@ def test_files_are_accepted_or_refused_whole(spark, tmp_path):
     assert [row.line for row in refused.collect()] == files["bad.csv"]
 
 
-@pytest.mark.parametrize("stopped_at", ["file_names", "rows"])
+@pytest.mark.parametrize("stopped_at", ["files", "rows"])
 def test_each_file_is_appended_exactly_once(spark, tmp_path, stop_before_commit, stopped_at):
     history = RawHistory(spark, str(tmp_path))
     monday = {"monday.csv": [f"Ash,{FIELDS}", ",,,,,,,,,,,"]}

@@ -6,18 +6,20 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from skyledger.operators.quality import QualityGateError, enforce_gate
+from skyledger.operators.quality import QualityGateError, enforce_gate, impossible_readings
 from skyledger.operators.summaries import PUBLISHED
-from skyledger.plans import daily
-from skyledger.plans.clean import Fit, clean_history, clean_new_rows, processed_table
-from skyledger.plans.maintain import DayHistory, MonthlyFigures, quarantine_rows
+from skyledger.plans import daily, publish
+from skyledger.plans.clean import Fit, clean_history, processed_table
+from skyledger.plans.clean_new import clean_new_rows
+from skyledger.plans.maintain import DayHistory, MonthlyFigures, quarantine_rows, write_repaired_history
 from skyledger.plans.publish import Dashboard, NotReadyError, read_summaries, summaries_folder, write_summaries
 from skyledger.queries.catalogue import QUERIES
-from skyledger.schema import DAY_KEY, FEATURES, MAX_TEMP, MIN_TEMP
+from skyledger.schema import DAY_KEY, FEATURES, MAX_TEMP, MEASURES, MIN_TEMP
 from skyledger.sources.inputs import read_input, read_observations
 from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.run_log import RunLog
@@ -73,16 +75,78 @@ def test_cleaning_reports_and_quarantines(spark, odd_dir, cleaned):
         assert_same_table(Table(spark, f"{folder}/{name}").read().select(*expected.column_names).toArrow(), expected)
 
 
-def test_new_rows_are_appended_once_with_the_saved_fit(spark, odd_dir, cleaned, short_slices):
+def test_new_rows_are_appended_once_however_the_feed_is_split(spark, odd_dir, cleaned, short_slices):
     folder, old_rows = cleaned
-    history, new_rows = RawHistory(spark, f"{folder}/history").read(), read_input(spark, odd_dir, "new_observations")
-    for _ in range(2):
-        appended = clean_new_rows(history, new_rows, folder)
+    feed = read_input(spark, odd_dir, "new_observations")
     expected = run_sql(sql_of("preprocess_new_rows"), odd_dir)
-    assert_same_table(appended.select(*expected.column_names).toArrow(), expected)
+    clean_new_rows(feed.where("hash(row_id) > 0"), f"{folder}/history", folder)
+    for batch in (feed.where("hash(row_id) <= 0"), feed):
+        appended = clean_new_rows(batch, f"{folder}/history", folder)
+        assert_same_table(appended.select(*expected.column_names).toArrow(), expected)
     assert processed_table(spark, folder).read().count() == old_rows.count() + expected.num_rows
 
 
+def test_new_rows_are_neither_lost_nor_doubled_around_a_full_cleaning(spark, tmp_path):
+    history_dir, output_dir = f"{tmp_path}/history", f"{tmp_path}/cleaned"
+    rows = samples.frame(spark, "observations", samples.clean_observations(["Ash"], 8))
+    RawHistory(spark, history_dir).append(rows.where("row_id < 6"), "import")
+    for cleaned_rows in (4, 6):
+        assert clean_history(spark, history_dir, output_dir).count() == cleaned_rows
+        clean_new_rows(rows.where("row_id >= 6"), history_dir, output_dir)
+        assert sorted(row.row_id for row in processed_table(spark, output_dir).read().collect()) == [*range(2, 8)]
+
+
+def test_a_retried_run_covers_what_a_later_one_appended(spark, tmp_path, stop_before_commit, monkeypatch):
+    warehouse, days = str(tmp_path), samples.clean_observations(["Ash"], 7, date(2025, 12, 26))
+    RawHistory(spark, daily.history_folder(warehouse)).append(samples.frame(spark, "observations", days[:5]), "import")
+    monday, tuesday = (samples.frame(spark, "api_responses", [samples.response(1, [day])]) for day in days[5:])
+    monkeypatch.setattr(daily, "RETRIES", 0)
+    for responses, run_id, stopped_table in ((monday, "monday", "weekly"), (tuesday, "tuesday", "processed")):
+        stop_before_commit(stopped_table)
+        with pytest.raises(samples.Stopped):
+            daily.run_day(responses, warehouse, run_id)
+    daily.run_day(monday, warehouse, "monday")
+    assert [row.year for row in Dashboard(spark, warehouse).page("yearly", "Ash").collect()] == [2025, 2026]
+
+
+def test_plain_readers_never_see_replaced_or_refused_rows(spark, tmp_path):
+    for days in (3, 2):
+        sound = samples.frame(spark, "observations", samples.clean_observations(["Ash"], days))
+        path = publish.offer_rows(sound, str(tmp_path))
+    with pytest.raises(QualityGateError):
+        publish.offer_rows(scorching(spark, 5), str(tmp_path))
+    assert Table(spark, str(tmp_path)).current_folders() == [path] and pq.read_table(path).num_rows == 2
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
+
+
+SOUND_DAY = dict(zip(MEASURES, [30.0, 20.0, 32.0, 21.0, 5.0, 4.0, 61, 10.0, 25.0, 180]), city="Ash")
+
+
+def test_a_stand_in_is_found_in_any_measure_even_alone(spark):
+    rows = [{name: value} for name in MEASURES for value in (999, -99)]
+    table = samples.frame(spark, "observations", [*rows, SOUND_DAY, {MAX_TEMP: 56.7, MIN_TEMP: -89.2}])
+    assert ["stand_in" in row.reasons for row in impossible_readings(table).collect()] == [True] * len(rows)
+
+
+def test_repairs_are_recorded_value_by_value(spark, tmp_path):
+    # A made-up row in Fahrenheit, with a misspelt city, swapped air temperatures and a stand-in.
+    damaged = {**SOUND_DAY, **dict(zip(MEASURES, [68.0, 86.0, 95.0, 999.9])), "city": " ash", "row_id": 2}
+    rows = [{**row, "date": date(2025, 1, 1)} for row in ({**SOUND_DAY, "row_id": 1}, damaged)] + [{"row_id": 3}]
+    cities = samples.frame(spark, "cities", [{"city": "Ash", "lat": 0.0, "lon": 0.0}])
+    (day,) = write_repaired_history(samples.frame(spark, "observations", rows), cities, str(tmp_path)).collect()
+
+    assert day.repairs == ["renamed", "converted", "blanked", "swapped"]
+    assert {tuple(row) for row in Table(spark, f"{tmp_path}/changes").read().collect()} == {
+        (2, "city", " ash", "Ash"),
+        (2, MAX_TEMP, "68.0", "30.0"),
+        (2, MIN_TEMP, "86.0", "20.0"),
+        (2, "apparent_temperature_max", "95.0", "35.0"),
+        (2, "apparent_temperature_min", "999.9", None),
+    }
+    assert [row.row_id for row in Table(spark, f"{tmp_path}/quarantine").read().collect()] == [3]
+
+
 def test_a_failed_gate_leaves_the_processed_table_and_its_fit(spark, tmp_path):
     history_dir, output_dir = f"{tmp_path}/history", f"{tmp_path}/cleaned"
     history = RawHistory(spark, history_dir)

@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.models.weather_codes import predict_codes, train_code_model
 from skyledger.models.zones import with_zone
 from skyledger.queries import history, history_sql, models, models_sql, summaries, summaries_sql
 from skyledger.queries.models import HOLD_OUT_FROM
-from skyledger.schema import FEATURES, MAX_TEMP, RAIN, WEATHER_CODE
+from skyledger.schema import CONTINUOUS, FEATURES, MAX_TEMP, RAIN, WEATHER_CODE
 from tests import samples
 from tests.comparison import assert_same_table, is_near_rank, run_sql
 
@@ -103,7 +104,27 @@ def test_the_outlook_is_what_the_held_out_forecasts_say_of_their_first_day(spark
     for query, name in ((models.forecast_next_day_temperature, "predicted"), (models.forecast_rain_chance, "chance")):
         expected = query(spark, small_dir).where(first_day).select("city", name).toArrow()
         assert expected.num_rows
-        assert_same_table(outlook.filter(HELD_OUT).select(["city", name]).drop_null(), expected)
+        modelled = outlook.filter(HELD_OUT & (pc.field(f"{name}_method") == "model"))
+        assert_same_table(modelled.select(["city", name]), expected)
+
+
+def test_every_city_with_a_plausible_reading_has_an_outlook(spark, tmp_path):
+    rows = samples.clean_observations(["Ash", "Elm", "Oak"], 20)
+    rows = [row for row in rows if row["city"] != "Oak" or row["row_id"] < 3]
+    rows[-1] |= {MAX_TEMP: 999.9, RAIN: None}
+    wet = [row[RAIN] > 0 for row in rows[:-1] if row["city"] == "Elm"]
+    ash, elm, oak = sorted(models.tomorrow_outlook(spark, samples.write_inputs(tmp_path, observations=rows)).collect())
+    assert (ash.predicted_method, ash.chance_method, ash.stale) == ("model", "model", False)
+    assert (elm.predicted, elm.predicted_method, elm.stale) == (rows[-3][MAX_TEMP], "latest_reading", False)
+    assert (oak.predicted, oak.predicted_method, oak.stale) == (rows[2][MAX_TEMP], "latest_reading", True)
+    assert (elm.chance, elm.chance_method) == (pytest.approx(np.mean(wet)), "wet_share")
+
+
+def test_more_than_a_hundred_codes_are_learned(spark, tmp_path):
+    measures = [f"double(id % 101) AS {name}" for name in CONTINUOUS]
+    rows = spark.range(1010).selectExpr("DATE '2025-01-01' AS date", f"int(id % 101) AS {WEATHER_CODE}", *measures)
+    model = train_code_model(rows, str(tmp_path))
+    assert predict_codes(rows, model).where(f"predicted_code != {WEATHER_CODE}").isEmpty()
 
 
 def test_backtest_equals_least_squares_on_all_examples(spark, data_dir):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.queries.catalogue import STREAMS
+from skyledger.schema import INPUT_TYPES
 from skyledger.sources.inputs import stream_input
 from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.tables import Table
@@ -40,8 +41,9 @@ SIDE_TABLES = {
 
 def landing_in_parts(source_dir, data_dir, name, parts):
     """Copy the tables, but let one of them land in shuffled parts, one at each step of the iteration."""
-    shutil.copytree(source_dir, data_dir, ignore=shutil.ignore_patterns(f"{name}.parquet"))
-    (data_dir / f"{name}.parquet").mkdir()
+    (data_dir / f"{name}.parquet").mkdir(parents=True)
+    for other in INPUT_TYPES.keys() - {name}:
+        shutil.copyfile(f"{source_dir}/{other}.parquet", data_dir / f"{other}.parquet")
     rows = pq.read_table(f"{source_dir}/{name}.parquet")
     order = random.Random(2).sample(range(rows.num_rows), rows.num_rows)
     for part in range(parts):
@@ -90,3 +92,13 @@ def test_landed_csv_files_are_appended_once_however_old_they_are(spark, tmp_path
 
     rows = RawHistory(spark, history_dir).read().orderBy("arrival", "row_id")
     assert [row.city for row in rows.collect()] == ["Ash", "Elm", "Oak"]
+
+
+def test_a_file_that_is_rewritten_under_its_name_is_taken_once_per_change(spark, tmp_path):
+    landing, history_dir = tmp_path / "landing", str(tmp_path / "history")
+    landing.mkdir()
+    for cities in (["Ash", "Elm"], ["Elm", "Ash"], ["Elm", "Ash"]):
+        (landing / "the day.csv").write_text("".join(f"{city},2026-01-05\n" for city in cities))
+        append_landed_files(spark, str(landing), history_dir)
+    rows = RawHistory(spark, history_dir).read().orderBy("arrival", "row_id")
+    assert [row.city for row in rows.collect()] == ["Ash", "Elm", "Elm", "Ash"]

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from skyledger.session import _local_folder, materialize, shared_folder, small_table, staged
+from skyledger.sources.files import Files
 from skyledger.sources.run_log import RunLog
 from skyledger.sources.tables import CsvTable, KeyedTable, Table
 from tests.comparison import assert_same_rows, physical_plan
@@ -27,7 +28,7 @@ def test_a_stopped_replace_leaves_the_old_rows(spark, tmp_path, stop_before_comm
     assert ids(table) == [0, 1]
     table.replace(spark.range(5, 7))
     assert ids(table) == [5, 6]
-    assert table.superseded_folders() == [f"{table.path}/commit={number}/label=all" for number in (1, 2)]
+    assert table.superseded_folders() == [f"{table.path}/_versions/commit={number}/label=all" for number in (1, 2)]
 
 
 def test_an_append_counts_once_however_it_is_retried(spark, tmp_path, stop_before_commit):
@@ -57,6 +58,40 @@ def test_upserts_win_in_order_and_outlast_compaction_and_expiry(spark, tmp_path)
     assert sorted(table.matching(spark.range(3, 6)).collect()) == [(3, 3), (4, 4), (5, 4)]
 
 
+def five_years(spark):
+    return spark.range(1826 * 100).selectExpr(
+        "id DIV 1826 AS city", "date_add(DATE '2021-01-01', int(id % 1826)) AS date", "xxhash64(id) AS value"
+    )
+
+
+def test_a_lookup_of_today_and_an_old_correction_skips_most_of_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["city", "date"], sort_by=["date"])
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 10_000)
+    try:
+        table.upsert(five_years(spark), "history")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    found = table.matching(small_table(spark, [(1, date(2021, 2, 3)), (2, date(2025, 12, 31))], "city long, date date"))
+    assert len(found.collect()) == 2
+
+    plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
+    assert 0 < plan.collectLeaves().head().metrics().apply("numOutputRows").value() <= 20_000
+
+
+def test_tiny_upserts_leave_the_base_and_old_commits_alone(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["city", "date"])
+    table.upsert(five_years(spark), "history")
+    (base,) = table.current_folders()
+    for n in range(17):
+        table.upsert(small_table(spark, [(n % 9, date(2021, 1, 1), n)], "city long, date date, value long"), f"fix-{n}")
+
+    listed, glob = [], Files.glob
+    monkeypatch.setattr(Files, "glob", lambda files, pattern: listed.append(pattern) or glob(files, pattern))
+    assert table.current_folders()[0] == base and len(listed) == 3 and "commit=*" not in str(listed)
+    corrected = table.read().where("date = '2021-01-01' AND city < 9")
+    assert sorted(row.value for row in corrected.collect()) == [*range(8, 17)]
+
+
 def test_lookups_find_dates_that_the_julian_calendar_skipped(spark, tmp_path):
     days = small_table(spark, [(date(1582, 10, 10),)], "date date")
     table = KeyedTable(spark, str(tmp_path), ["date"], sort_by=["date"])
