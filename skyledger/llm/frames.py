@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger import session
 from skyledger.llm.shipping import ship_library
 from skyledger.llm.words import chunks
 from skyledger.operators.ranking import with_total_before
-from skyledger.session import scratch_folder, staged
 
 # Takes a chunk of texts, and of any further columns, and returns one array for each result column.
 TextWork = Callable[..., Sequence]
@@ -131,18 +131,15 @@ def workspace() -> Iterator[Keep]:
 
         def keep(rows: DataFrame) -> DataFrame:
             with _writing(rows.sparkSession):
-                return tables.enter_context(staged(rows))
+                return tables.enter_context(session.staged(rows))
 
         yield keep
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a result to the shared folder, where it outlives the ``workspace`` that it came from."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "result")
-    with _writing(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _writing(rows.sparkSession):
+        return session.stored(rows)
 
 
 def queued(

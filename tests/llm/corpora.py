@@ -42,7 +42,7 @@ def with_odd_rows(texts: Iterable[Sequence[str]]) -> list[tuple]:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in several partitions, with ``EXTRA_COLUMNS``."""
-    return small_table(spark, rows, schema).coalesce(3).select("*", *(F.lit(name).alias(name) for name in EXTRA_COLUMNS))
+    return small_table(spark, rows, schema).coalesce(3).withColumns({name: F.lit(name) for name in EXTRA_COLUMNS})
 
 
 def results(found: DataFrame, rows: Sequence[tuple]) -> list[Row]:

@@ -23,7 +23,8 @@ def test_mixtures_get_their_languages_and_proportions(spark):
     found = results(identify_languages(documents(spark, rows).withColumn("score", F.lit("replaced")), model), rows)
 
     assert model.languages == ["de", "en", "ru"]
-    assert [[part.lang for part in row.languages] for row in found[:5]] == [["en"], ["de", "ru"], ["en"], [], ["en", "ru"]]
+    chosen = [[part.lang for part in row.languages] for row in found[:5]]
+    assert chosen == [["en"], ["de", "ru"], ["en"], [], ["en", "ru"]]
     assert found[1].score == pytest.approx(15 * 9 / (15 * 9 + 11 * 4), abs=0.02)
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))

@@ -38,7 +38,8 @@ def test_measurements_equal_brute_force(spark):
         [*(babble(n, n, "abcd") for n in range(40)), "a\n \na\n \na\r\n<b>&\na", "a a a a", prose(1, 40_000) * 2]
     )
     for row in results(build_ledger(documents(spark, rows).withColumn("n_words", F.lit("replaced"))), rows):
-        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == brute_force(row.text)
+        measured = row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words
+        assert measured == brute_force(row.text)
         assert row.n_words or row.failures == 1
 
 
