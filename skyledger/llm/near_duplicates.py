@@ -81,19 +81,21 @@ def _prefix_pairs(texts: DataFrame, similarity: Similarity, keep: Keep) -> DataF
         salted_join(shingles, counts.where("divided"), ["shingle"], ["node"])
         .select("shingle", "node", "component", "size", remaining.alias("remaining"))
         .where(f"100 * remaining >= {percent} * size")
+        .withColumn("early", F.expr(f"{100 + percent} * remaining >= {2 * percent} * size"))
     )
 
-    # Every pair has a member outside the shingle's largest component, which therefore need not meet itself.
-    hot = HotKeys(prefixes, ["shingle"])
+    # A similar pair has a member outside the shingle's largest component, and meets ``early`` in its smaller set.
+    # So neither the members of that component nor documents that are mostly boilerplate need meet each other.
     shares = prefixes.groupBy("shingle", "component").count()
     largest = shares.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    partners = F.expr("explode(if(early, array(true, false), array(true))) AS early")
     outsiders = (
-        hot.join(prefixes, largest, ["node"])
+        salted_join(prefixes, keep(largest), ["shingle"], ["node"])
         .where("component != largest")
-        .select("shingle", "largest", F.struct("node", "component", "size", "remaining").alias("other"))
+        .select("shingle", partners, "largest", F.struct("node", "component", "size", "remaining").alias("other"))
     )
     return keep(
-        hot.join(prefixes, outsiders, ["node"])
+        salted_join(prefixes, outsiders, ["shingle", "early"], ["node"])
         .where("component = largest OR component < other.component")
         .where(f"{100 + percent} * least(remaining, other.remaining) >= {percent} * (size + other.size)")
         .selectExpr("node", "other.node AS pivot", "component AS a", "other.component AS b")
