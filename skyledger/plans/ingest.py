@@ -56,7 +56,7 @@ def import_history(spark: SparkSession, source_dir: str, history_dir: str) -> Da
 
 def take_rewritten_file(spark: SparkSession, path: str, history_dir: str) -> None:
     """Append a header-less day file that is overwritten every day, unless its text is that of the previous run."""
-    RawHistory(spark, history_dir).append_rewritten_files(lines_of_files(spark.read.text(path)))
+    RawHistory(spark, history_dir).append_unless_repeated(lines_of_files(spark.read.text(path)))
 
 
 def growth_per_append(history: RawHistory) -> DataFrame:

@@ -50,8 +50,7 @@ class RawHistory:
 
     def last_arrival(self) -> int:
         """The number of the newest append, or 0."""
-        newest = self._rows.newest()
-        return newest.number if newest else 0
+        return next((commit.number for commit in self._rows.current_backwards()), 0)
 
     def holds(self, label: str) -> bool:
         """Whether an append with this label has finished."""
@@ -92,21 +91,34 @@ class RawHistory:
         versions = materialize(_file_versions(lines))
         changed = versions.join(self.files(), ["file_name", "digest"], "left_anti").select("file_name")
         fresh = lookup_join(lines, materialize(changed), ["file_name"], ["line_id"], "left_semi")
-        self._append_records(parse_lines(fresh), versions)
+        self._append_files(parse_lines(fresh), versions)
+
+    def append_unless_repeated(self, lines: DataFrame) -> None:
+        """Add the rows of a single day file, unless its text is that of the previous call. Labels hold the digests."""
+        suffix = f".{_file_versions(lines).agg(F.bit_xor('digest')).first()[0]}"
+        earlier = (commit.label for commit in self._rows.current_backwards() if commit.label.startswith("text-"))
+        if not next(earlier, "").endswith(suffix):
+            self._append_records(parse_lines(lines), f"text-{uuid.uuid4().hex}{suffix}")
 
     def _append_unknown(self, lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> None:
         if self._files.exists():
             lines = lookup_join(lines, self.files().select("file_name"), ["file_name"], ["line_id"], "left_anti")
             if lines.isEmpty():
                 return
-        self._append_records(parse(lines), _file_versions(lines))
+        self._append_files(parse(lines), _file_versions(lines))
 
-    def _append_records(self, records: DataFrame, versions: DataFrame) -> None:
+    def _append_files(self, records: DataFrame, versions: DataFrame) -> None:
         label = f"files-{uuid.uuid4().hex}"
-        damaged_text = F.expr("if(malformed, line, NULL)")
-        rows = materialize(records.withColumnRenamed("line_id", "row_id").withColumn("line", damaged_text))
+        slim = records.withColumn("line", F.expr("if(malformed, line, NULL)"))
+        parsed, _ = concurrently(self._spark, lambda: materialize(slim), lambda: self._files.append(versions, label))
+        self._append_records(parsed, label)
+
+    def _append_records(self, records: DataFrame, label: str) -> None:
+        rows = records.withColumnRenamed("line_id", "row_id")
         malformed = rows.where("malformed").select(F.lit(label).alias("batch"), "row_id", "file_name", "line")
-        concurrently(
-            self._spark, lambda: self._files.append(versions, label), lambda: self._malformed.append(malformed, label)
+        draft, _ = concurrently(
+            self._spark,
+            lambda: self._rows.draft(rows, label, after=self.last_arrival()),
+            lambda: self._malformed.append(malformed, label),
         )
-        self.append(rows, label)
+        draft.publish()

@@ -83,15 +83,20 @@ class Table:
         numbers = (int(path.rpartition("/")[2]) for path in self._files.glob(f"{self.path}/_labels/of-{label}/*"))
         return any(commit and commit.label == label for commit in map(self._commit, numbers))
 
-    def newest(self) -> Commit | None:
-        return next(self._current_backwards(), None)
+    def current_backwards(self) -> Iterator[Commit]:
+        """The writes that hold the current rows, newest first. Replaced writes are never looked at."""
+        number = self._last_number()
+        while number:
+            if commit := self._commit(number):
+                yield commit
+            number = commit.after if commit else number - 1
 
     def exists(self) -> bool:
-        return self.newest() is not None
+        return any(self.current_backwards())
 
     def current(self) -> list[Commit]:
         """The writes that hold the current rows, oldest first."""
-        commits = sorted(self._current_backwards())
+        commits = sorted(self.current_backwards())
         if not commits:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return commits
@@ -163,13 +168,6 @@ class Table:
         markers = map(_MARKER.search, self._files.glob(f"{self._versions}/commit={number}/label=*/_COMMITTED.*"))
         return next((Commit(number, marker[1], int(marker[2])) for marker in markers if marker), None)
 
-    def _current_backwards(self) -> Iterator[Commit]:
-        number = self._last_number()
-        while number:
-            if commit := self._commit(number):
-                yield commit
-            number = commit.after if commit else number - 1
-
     def _folder(self, commit: Commit) -> str:
         return f"{self._versions}/commit={commit.number}/label={commit.label}"
 
