@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import Keep, attach, queued, stored, unused_name, workspace
-from skyledger.operators.skew import HotKeys, salted_join
+from skyledger.operators.ranking import with_position
+from skyledger.operators.skew import HotKeys, lookup_join, salted_join
 from skyledger.session import small_table
 
 # Bounds the figures per pair of shards, which are collected and broadcast, to about a million rows.
@@ -24,6 +25,9 @@ MAX_PASSES = 12
 # A pass that removes less than this share of the cut edges has achieved nothing.
 MIN_PROGRESS = 0.01
 
+# Up to this many rows that share an id, such as the copies that a mix makes, move as one node.
+BUNDLE_ROWS = 4
+
 _PLACEMENT = ("node", "weight", "repeats", "degree", "shard")
 
 
@@ -35,12 +39,37 @@ def document_size() -> Column:
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` from each document to the first with the same text: a star for each group, not all pairs."""
     with workspace() as keep:
-        digests = keep(docs.where("text IS NOT NULL").selectExpr("doc_id AS a", "unhex(sha2(text, 256)) AS digest"))
+        linkable = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+        digests = keep(linkable.selectExpr("doc_id AS a", "unhex(sha2(text, 256)) AS digest").distinct())
         groups = digests.groupBy("digest").agg(F.min("a").alias("b"), F.count("*").alias("count"))
         firsts = keep(groups.where("count > 1"))
         return stored(salted_join(digests, firsts, ["digest"], ["a"]).where("a != b").select("a", "b"))
 
 
+def _bundled(docs: DataFrame, links: DataFrame, node: str, most_rows: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``node``, which no more than ``most_rows`` rows share, and link an id's nodes to its first.
+
+    The first node is the id itself. Only ids with too many rows are numbered, by a sort that many tasks share.
+    """
+    identity = F.coalesce("doc_id", F.xxhash64("text"))
+    rows = docs.select(identity.alias("id"), F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    crowds = stored(rows.groupBy("id").count().where(F.col("count") > most_rows).select("id"))
+    if crowds.isEmpty():
+        return docs.withColumn(node, identity), links
+
+    others, crowded = (lookup_join(rows, crowds, ["id"], ["text_key"], how) for how in ("left_anti", "left_semi"))
+    told_apart = keep(crowded.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = with_position(told_apart, ["id", "text_key", "serial"])
+    firsts = numbered.groupBy("id").agg(F.min("position").alias("first"))
+    bundle = F.expr(f"(position - first) DIV {most_rows}")
+    bundle_id = F.when(bundle == 0, F.col("id")).otherwise(F.xxhash64("id", bundle))
+    bundles = stored(salted_join(numbered, firsts, ["id"], ["position"]).select("id", "row", bundle_id.alias(node)))
+    return (
+        others.select("row.*", F.col("id").alias(node)).union(bundles.select("row.*", node)),
+        links.select("a", "b").union(bundles.select(node, "id")),
+    )
+
+
 def _even_shares(total: int, shards: int) -> list[int]:
     return [(total + shards - 1 - shard) // shards for shard in range(shards)]
 
@@ -174,19 +203,21 @@ def assign_shards(
 
     ``links`` has two bigint ids ``a`` and ``b``; repeated links, loops and unknown or null ids are ignored. Balance
     comes first, so a group that no shard can hold is split. By ``bytes`` of ``document_size``, a shard is within one
-    document of the mean; by ``rows``, counts are at most one apart.
+    document or bundle of the mean; by ``rows``, counts are at most one apart.
 
-    Rows that share a ``doc_id`` count as one heavier document and get a slot each, as do rows without an id that
-    share a text. Hashes of the ids break all ties.
+    Rows that share a ``doc_id``, or have none and share a text, are linked with each other and get a slot each. There
+    may be any number of them: they move in bundles of ``BUNDLE_ROWS``, or singly by ``rows``. Hashes of the ids break
+    all ties.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}, not {shards}")
-    weight = {"bytes": document_size(), "rows": F.lit(1)}[balance]
-    node = F.coalesce("doc_id", F.xxhash64("text"))
+    weight, bundle_rows = {"bytes": (document_size(), BUNDLE_ROWS), "rows": (F.lit(1), 1)}[balance]
+    node, repeat = unused_name(), unused_name()
 
     with workspace() as keep:
+        docs, links = _bundled(docs, links, node, bundle_rows, keep)
         edges = keep(links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (node, other)").distinct())
-        figures = docs.select(node.alias("node"), weight.alias("weight"), F.lit(1).alias("repeats"))
+        figures = docs.select(F.col(node).alias("node"), weight.alias("weight"), F.lit(1).alias("repeats"))
         figures = figures.unionByName(edges.selectExpr("node", "1 AS degree"), allowMissingColumns=True)
         totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("weight", "repeats", "degree")]
         nodes = keep(figures.groupBy("node").agg(*totals).where("repeats > 0"))
@@ -197,11 +228,9 @@ def assign_shards(
         placed = _propagate(placed, edges, capacity, max_passes, keep)
         slots = stored(_slots(_completed(placed, nodes, capacity, keep)))
 
-    key, repeat = unused_name(), unused_name()
-    same_node = Window.partitionBy(key).orderBy(F.xxhash64("text"))
-    numbered = docs.withColumn(key, node).withColumn(repeat, F.row_number().over(same_node))
-    assigned = attach(numbered, slots, {"node": F.col(key)})
-    return assigned.withColumn("slot", F.element_at("slot", F.col(repeat))).drop(key, repeat)
+    same_node = Window.partitionBy(node).orderBy(F.xxhash64("text"))
+    assigned = attach(docs.withColumn(repeat, F.row_number().over(same_node)), slots, {"node": F.col(node)})
+    return assigned.withColumn("slot", F.element_at("slot", F.col(repeat))).drop(node, repeat)
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_part: int = 100_000) -> None:

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.sharding import assign_shards, equal_text_links, write_shards
+from skyledger.llm.sharding import BUNDLE_ROWS, assign_shards, equal_text_links, write_shards
 from skyledger.session import small_table
 from tests.llm.corpora import documents, prose, results, with_odd_rows
 
@@ -46,6 +46,20 @@ def test_communities_are_found_when_every_shard_is_full(spark, tmp_path):
     assert [row.slot for row in spark.read.parquet(f"{tmp_path}/shards/shard=2/part=1").collect()] == [*range(60, 100)]
 
 
+@pytest.mark.parametrize("balance", ["bytes", "rows"])
+def test_an_id_that_holds_a_third_of_the_rows_is_split(spark, balance):
+    crowds = [*((7, f"version {n % 3}") for n in range(200)), *[(None, None)] * 200]
+    rows = [*((n, f"text {n}") for n in range(201)), *crowds]
+    docs = documents(spark, rows)
+    found = results(assign_shards(docs, equal_text_links(docs), 8, balance, max_passes=1), rows)
+
+    assert_gapless(found)
+    sizes = [len(row.text or "") + 8 if balance == "bytes" else 1 for row in found]
+    loads = [sum(size for size, row in zip(sizes, found) if row.shard == shard) for shard in range(8)]
+    slack = BUNDLE_ROWS * max(sizes) if balance == "bytes" else 1
+    assert all(abs(load - sum(sizes) / 8) < slack for load in loads)
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert assign_shards(docs, equal_text_links(docs), 1).select("shard", "slot").collect() == []
