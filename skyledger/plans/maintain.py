@@ -73,15 +73,17 @@ class MonthlyFigures:
     """A stored monthly summary, together with the days behind it.
 
     A correction can take back a month's extreme, so months are recomputed from their days, but only the
-    months that a batch touches.
+    months that a batch touches. The days are clustered in tiles, each one month of one group of cities, so a
+    few corrections in every month still leave most of the history unread.
     """
 
     _MONTH = ["city", "year", "month"]
     _MEASURES = [MAX_TEMP, MIN_TEMP, FELT_MAX, RAIN, WIND, GUST]
+    _CITY_GROUPS = 32
 
     def __init__(self, spark: SparkSession, folder: str, figures: tuple[str, ...]):
         self._summary = Summary(("year", "month"), figures, "monthly_rainfall")
-        self._days = KeyedTable(spark, f"{folder}/days", [*self._MONTH, "date"], sort_by=["year", "month"])
+        self._days = KeyedTable(spark, f"{folder}/days", ["tile", *self._MONTH, "date"], sort_by=["tile"])
         self._months = KeyedTable(spark, f"{folder}/months", self._MONTH)
 
     def read(self) -> DataFrame:
@@ -91,6 +93,10 @@ class MonthlyFigures:
         """All months, with whether the latest batch, named by its label, ``refreshed`` each."""
         return self._months.read().withColumn("refreshed", F.col("computed_by") == label).drop("computed_by")
 
+    def days_behind(self, rows: DataFrame) -> DataFrame:
+        """The stored days of each city and month that has one of the rows."""
+        return self._days.matching(self._tiled(placed(rows)).select("tile", *self._MONTH)).drop("tile")
+
     def replace_days(self, rows: DataFrame, label: str) -> None:
         """Apply a batch whose days replace the stored ones, whatever their ``row_id``."""
         self._days.upsert(self._days_of(rows), label)
@@ -101,10 +107,13 @@ class MonthlyFigures:
         self._days.merge(self._days_of(rows), lambda days: last_per_group(days, self._days.key, ["row_id"]), label)
         self._recompute(rows, label)
 
+    def _tiled(self, rows: DataFrame) -> DataFrame:
+        tile = F.expr(f"(12L * year + month) * {self._CITY_GROUPS} + pmod(xxhash64(city), {self._CITY_GROUPS})")
+        return rows.withColumns(calendar_parts("year", "month")).withColumn("tile", tile)
+
     def _days_of(self, rows: DataFrame) -> DataFrame:
-        return latest_days(rows, self._MEASURES).withColumns(calendar_parts("year", "month"))
+        return self._tiled(latest_days(rows, self._MEASURES))
 
     def _recompute(self, rows: DataFrame, label: str) -> None:
-        touched = placed(rows).withColumns(calendar_parts("year", "month")).select(*self._MONTH)
-        days = self._days.matching(touched) if self._months.exists() else self._days.read()
+        days = self.days_behind(rows) if self._months.exists() else self._days.read()
         self._months.upsert(summarise(days, self._summary).withColumn("computed_by", F.lit(label)), label)

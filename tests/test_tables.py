@@ -1,12 +1,15 @@
 """Stored tables under stops and retries, and the shared folder."""
 
 import math
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
+from skyledger.plans.maintain import MonthlyFigures
+from skyledger.schema import MEASURES
 from skyledger.session import _local_folder, materialize, shared_folder, small_table, staged
 from skyledger.sources.files import Files
 from skyledger.sources.run_log import RunLog
@@ -64,18 +67,39 @@ def five_years(spark):
     )
 
 
-def test_a_lookup_of_today_and_an_old_correction_skips_most_of_the_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["city", "date"], sort_by=["date"])
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", 10_000)
+@contextmanager
+def files_of(spark, rows):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", rows)
     try:
-        table.upsert(five_years(spark), "history")
+        yield
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
+def rows_scanned(collected):
+    plan = collected._jdf.queryExecution().executedPlan().executedPlan().plan()
+    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_a_lookup_of_today_and_an_old_correction_skips_most_of_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["city", "date"], sort_by=["date"])
+    with files_of(spark, rows=10_000):
+        table.upsert(five_years(spark), "history")
     found = table.matching(small_table(spark, [(1, date(2021, 2, 3)), (2, date(2025, 12, 31))], "city long, date date"))
     assert len(found.collect()) == 2
-
-    plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
-    assert 0 < plan.collectLeaves().head().metrics().apply("numOutputRows").value() <= 20_000
+    assert 0 < rows_scanned(found) <= 20_000
+
+
+def test_a_correction_in_every_month_leaves_most_days_unread(spark, tmp_path):
+    measures = [f"1D AS {name}" for name in MEASURES]
+    year = five_years(spark).where("year(date) = 2021")
+    days = year.selectExpr("string(city) AS city", "date", "value AS row_id", *measures)
+    months = MonthlyFigures(spark, str(tmp_path), ("days",))
+    with files_of(spark, rows=300):
+        months.replace_days(days, "history")
+    found = months.days_behind(days.where("city = string(month(date)) AND day(date) = 1"))
+    assert len(found.collect()) == 365
+    assert 365 <= rows_scanned(found) <= days.count() / 4
 
 
 def test_tiny_upserts_leave_the_base_and_old_commits_alone(spark, tmp_path, monkeypatch):
