@@ -3,6 +3,8 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -53,8 +55,9 @@ class _Element(NamedTuple):
     in_link: bool = False
     heading: str = ""
     container: int = 0
+    position: int = 0
 
-    def child(self, tag: str, markup: str, position: int) -> "_Element":
+    def child(self, tag: str, markup: str, position: int, trust_names: bool) -> "_Element":
         attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup.lower())}
         is_main = tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articlebody"
         # Whole pages are wrapped in forms, and an article's own header holds its title.
@@ -65,15 +68,16 @@ class _Element(NamedTuple):
         )
         return _Element(
             tag,
-            "" if excused else self.furniture or _furniture(tag, attributes),
+            "" if excused else self.furniture or _furniture(tag, attributes, trust_names),
             self.in_article or is_main or tag == "article",
             self.in_link or (tag == "a" and "href" in attributes),
             tag if tag in _HEADINGS else self.heading,
             position if tag in _CONTAINERS else self.container,
+            position,
         )
 
 
-def _furniture(tag: str, attributes: dict[str, str]) -> str:
+def _furniture(tag: str, attributes: dict[str, str], trust_names: bool) -> str:
     if tag in _FURNITURE:
         return tag
     if not attributes or tag in ("html", "body"):
@@ -81,12 +85,16 @@ def _furniture(tag: str, attributes: dict[str, str]) -> str:
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         return "hidden"
     named = _FURNITURE_NAME.search(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    return named[0] if named and tag not in _HEADINGS else ""
+    return named[0] if named and trust_names and tag not in _HEADINGS else ""
 
 
 class _Page:
-    def __init__(self):
+    """One reading of a page. The class, id and role of the elements at the positions ``wrappers`` name no furniture."""
+
+    def __init__(self, wrappers: Collection[int]):
         self.blocks: list[Block] = []
+        self.around_titles: set[int] = set()
+        self._wrappers = wrappers
         self._open = [_Element()]
         self._open_tags = Counter()
         self._pieces: list[tuple[str, _Element]] = []
@@ -116,8 +124,11 @@ class _Page:
             self.close("p")
         if tag in _ENDED_BY_THEIR_LIKE and self._open[-1].tag == tag:
             self.close(tag)
+        if tag == "h1" and self._open[-1].furniture:
+            outwards = (element.position for element in reversed(self._open))
+            self.around_titles |= set(takewhile(lambda place: place not in self.around_titles, outwards))
         if tag not in _VOID and not (tag == "svg" and markup.endswith("/")):
-            self._open.append(self._open[-1].child(tag, markup, position))
+            self._open.append(self._open[-1].child(tag, markup, position, position not in self._wrappers))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -129,12 +140,8 @@ class _Page:
             self._open_tags[self._open.pop().tag] -= 1
 
 
-def text_blocks(markup: str) -> list[Block]:
-    """The blocks in page order, with character references decoded and white space collapsed. Any string will do.
-
-    Block elements and double line breaks separate blocks.
-    """
-    page, position = _Page(), 0
+def _read(markup: str, wrappers: Collection[int] = ()) -> _Page:
+    page, position = _Page(wrappers), 0
     for match in _MARKUP.finditer(markup):
         page.add_text(markup[position : match.start()])
         position = match.end()
@@ -144,4 +151,17 @@ def text_blocks(markup: str) -> list[Block]:
             page.open(match["tag"].lower(), match["attributes"], position)
     page.add_text(markup[position:])
     page.end_block()
-    return page.blocks
+    return page
+
+
+def readings(markup: str) -> Iterator[list[Block]]:
+    """The blocks in page order, with character references decoded and white space collapsed. Any string will do.
+
+    Block elements and double line breaks separate blocks. The first reading believes all markup. But a name such as
+    "sidebar-left" or "comments-open" may describe the layout of an element that holds the whole article. So where
+    furniture holds a title, a second reading follows that disregards the names of the elements around it.
+    """
+    page = _read(markup)
+    yield page.blocks
+    if page.around_titles:
+        yield _read(markup, page.around_titles).blocks

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyledger.llm.frames import text_function, with_fields
-from skyledger.llm.html_blocks import Block, text_blocks
+from skyledger.llm.html_blocks import Block, readings
 from skyledger.llm.lexicon import STOP_WORDS
 from skyledger.llm.words import utf8
 
@@ -82,9 +82,20 @@ def _inherited(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) ->
                 yield block
 
 
+def _page_blocks(markup: str, stop_words: Collection[str]) -> list[Block]:
+    """The first reading of the page that has a titled article or clear prose, or else the very first."""
+    tried = []
+    for blocks in readings(markup):
+        titled = any(block.in_article and block.heading == "h1" for block in blocks)
+        if titled or any(_label(block, stop_words) is Label.GOOD for block in blocks):
+            return blocks
+        tried.append(blocks)
+    return tried[0]
+
+
 def main_text(markup: str, stop_words: Collection[str] = STOP_WORDS) -> str:
     """The content blocks of one page, joined by line feeds."""
-    page = text_blocks(markup)
+    page = _page_blocks(markup, stop_words)
     article = _marked_article(page)
     blocks = article or page
     labels = [_label(block, stop_words) for block in blocks]

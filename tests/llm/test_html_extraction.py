@@ -35,6 +35,16 @@ PAGES = {
         "<!-- <p>no --> 1 < 2\n\t&#233;<br>line<br> <br>next<style>p {}</style>",
         ["A&B <i> bold 1 < 2 é line", "next"],
     ),
+    "a wrapper named after its layout": (
+        f"<div class='page sidebar-left'><div class=sidebar>{LONG}!</div><div class=below-header><h1>Title</h1>"
+        f"<p>{LONG}<p class=ad>{LONG}?</div></div><div>Imprint</div>",
+        ["Title", LONG],
+    ),
+    "an article named after its tags": (
+        f"<article class='tag-social comments-open'><h1>Title</h1><p>Short.<div class=comments>{LONG}</div></article>",
+        ["Title", "Short."],
+    ),
+    "a site's title is no article": (f"<div id=header><h1>Site</h1></div><div class=comments>{LONG}</div>", []),
     "a brief page": (f"{LINKS}<div><p>Tekst po polsku.</p></div>", ["Tekst po polsku."]),
     "a huge reference": (f"<p>&#{'9' * 5000};", ["�"]),
     "only links": (LINKS, []),
