@@ -1,5 +1,6 @@
 """Shingle sets and their circulant MinHash signatures (C-MinHash: Li and Li, ICML 2022), computed within a task."""
 
+import math
 from functools import cache
 from typing import NamedTuple
 
@@ -13,6 +14,10 @@ from skyledger.llm.words import Words, chunks, gram_hashes, scramble
 # Shingles are hashed to this many positions for signing only; sets are compared by their whole 64-bit hashes.
 POSITIONS = 1 << 21
 
+# The chance that a pair right at the threshold shares no band, and the signature length that banding aims for.
+MAX_MISS_CHANCE = 5e-8
+COORDINATES = 128
+
 _SHINGLES_AT_ONCE = 2048
 
 
@@ -56,7 +61,7 @@ class Similarity(NamedTuple):
     """When two texts are near duplicates, and how signatures are banded to find them.
 
     A pair of similarity ``s`` shares no band with probability ``(1 - s ** band_rows) ** bands``: with these defaults
-    one in 20 million at the threshold. A lower ``percent`` needs more or shorter bands.
+    one in 20 million at the threshold. Another ``percent`` needs other bands, which ``at`` chooses.
     """
 
     shingle_words: int = 5
@@ -64,6 +69,18 @@ class Similarity(NamedTuple):
     bands: int = 32
     band_rows: int = 4
 
+    @classmethod
+    def at(cls, percent: int, shingle_words: int = 5) -> "Similarity":
+        """The threshold with the longest bands, and so the fewest candidates, that keep within ``MAX_MISS_CHANCE``."""
+        if not 1 <= percent <= 100 or shingle_words < 1:
+            raise ValueError("percent must be from 1 to 100, and a shingle must have a word")
+        for rows in range(COORDINATES, 0, -1):
+            agreement = (percent / 100) ** rows
+            bands = math.ceil(math.log(MAX_MISS_CHANCE) / math.log1p(-agreement)) if agreement < 1 else 1
+            if bands * rows <= COORDINATES:
+                break
+        return cls(shingle_words, percent, bands, rows)
+
     def sign(self, texts: pa.Array) -> tuple:
         """For each text, the size and a 128-bit digest of its set, and its bucket in each band."""
         sets = shingle_sets(texts, self.shingle_words)
