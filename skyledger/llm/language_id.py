@@ -13,10 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.frames import map_batches, text_function, with_fields
 from skyledger.llm.words import chunks, listed, offsets, structs, utf8
+from skyledger.session import small_table
 
 UNDETERMINED = "und"
 
@@ -103,6 +104,20 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     log_probabilities: np.ndarray
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row for each language, to be written like any other table."""
+        rows = zip(self.languages, self.log_probabilities)
+        return small_table(spark, rows, "lang string, log_probabilities array<float>")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "LanguageModel":
+        """The model whose ``to_table`` this is. A table larger than any model raises ValueError."""
+        if (table.selectExpr("sum(array_size(log_probabilities))").first()[0] or 0) > MAX_MODEL_CELLS:
+            raise ValueError("The table is too large for a language model")
+        rows = table.select("lang", "log_probabilities").toArrow().sort_by("lang")
+        cells = rows["log_probabilities"].combine_chunks().flatten().to_numpy()
+        return cls(rows["lang"].to_pylist(), cells.reshape(len(rows), -1 if len(rows) else 1 << MAX_BUCKET_BITS))
+
     def shares(self, texts: pa.Array, penalty: float) -> np.ndarray:
         """A row of language shares for each text; all 0 for a text without letters."""
         grams = _Grams.of(texts, self.log_probabilities.shape[1].bit_length() - 1)

@@ -1,7 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.language_id import identify_languages, train_language_model
+from skyledger.llm.language_id import LanguageModel, identify_languages, train_language_model
 from tests.llm.corpora import documents, results, with_odd_rows
 
 # Made-up sentences.
@@ -36,6 +37,15 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert identify_languages(documents(spark, [(1, ENGLISH)]), model).first().lang_pred == "en-GB"
 
 
+@pytest.mark.parametrize("rows", [TRAINING, []], ids=["trained", "untrained"])
+def test_a_saved_model_comes_back_unchanged(spark, tmp_path, rows):
+    model = trained(spark, rows)
+    model.to_table(spark).repartition(3).write.parquet(f"{tmp_path}/model")
+    loaded = LanguageModel.from_table(spark.read.parquet(f"{tmp_path}/model"))
+    assert loaded.languages == model.languages
+    np.testing.assert_array_equal(loaded.log_probabilities, model.log_probabilities, strict=True)
+
+
 def test_empty_tables(spark):
     model = trained(spark, [])
     assert identify_languages(documents(spark, [(1, ENGLISH)]), model).first().lang_pred == "und"
