@@ -53,6 +53,7 @@ STANDARD = Policy(
 )
 # Only for corpora whose languages the stop words cover.
 STRICT = Policy(3, (*STANDARD.rules, "few_stop_words"))
+POLICIES = {policy.version: policy for policy in (BASIC, STANDARD, STRICT)}
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
