@@ -93,12 +93,17 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{WHITE_SPACE}]"), "")
 
 
+def split_letter_runs(text: Column) -> Column:
+    """The runs of letters in lower case, as the word lists hold them. The first and the last may be empty."""
+    return F.split(F.lower(text), r"[^\p{L}\p{M}]+")
+
+
 def _measurements(stop_words: Collection[str], abusive_words: Collection[str]) -> Column:
     text = F.coalesce("text", F.lit(""))
     pieces = F.struct(
         split_words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]")).alias("lines"),
-        F.split(F.lower(text), r"[^\p{L}\p{M}]+").alias("letter_runs"),
+        split_letter_runs(text).alias("letter_runs"),
     )
 
     def measure(parts: Column) -> Column:

@@ -1,12 +1,16 @@
 """Each corpus operator applied to a whole table of a data folder, with one compact result row per input row."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.abuse_terms import learn_abusive_words
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.html_extraction import extract_main_text
 from skyledger.llm.kneser_ney import train_model
 from skyledger.llm.language_id import identify_languages, train_language_model
+from skyledger.llm.lexicon import ABUSIVE_WORDS
 from skyledger.llm.minhash import Similarity
 from skyledger.llm.mixing import cycled_weights, plan_mix
 from skyledger.llm.near_duplicates import find_near_duplicates
@@ -15,6 +19,7 @@ from skyledger.llm.quality_rules import BASIC, WHITE_SPACE, apply_policy, build_
 from skyledger.llm.secret_scan import PATTERNS, RANDOM, scan_for_secrets
 from skyledger.llm.sharding import assign_shards, document_size, equal_text_links
 from skyledger.llm.substring_dedup import remove_repeated_spans
+from skyledger.sources.files import Files
 
 SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -24,6 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def abusive_words_of(spark: SparkSession, data_dir: str) -> frozenset[str]:
+    """The default terms of abuse, and those of every language that the folder's labelled documents show."""
+    if not Files(spark, data_dir).glob(f"{data_dir}/labels.parquet"):
+        warnings.warn(f"{data_dir} has no labels table, so only English abuse is recognised", stacklevel=2)
+        return ABUSIVE_WORDS
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return ABUSIVE_WORDS | learn_abusive_words(docs, labels)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of near-equal bytes that keep equal texts together.
 
@@ -66,7 +80,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, whether it fails the basic policy, and the standard policy's verdict."""
-    judged = apply_policy(build_ledger(read_table(spark, data_dir, "documents")))
+    docs = read_table(spark, data_dir, "documents")
+    judged = apply_policy(build_ledger(docs, abusive_words=abusive_words_of(spark, data_dir)))
     measurements = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     base_failed = (BASIC.objections() != 0).alias("base_failed")
     return judged.select("doc_id", *measurements, base_failed, "kept", "failures", "policy_version")
