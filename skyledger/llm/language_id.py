@@ -26,8 +26,6 @@ MAX_LANGUAGES = 1024
 MAX_MODEL_CELLS = 1 << 23
 MAX_BUCKET_BITS = 17
 
-MAX_LANGUAGES_PER_TEXT = 4
-
 # A further language must raise the log-likelihood by this much for each factor of e in the number of words.
 PENALTY = 2.0
 
@@ -86,15 +84,35 @@ def _fit_shares(likelihood: np.ndarray, words: np.ndarray, shares: np.ndarray, i
     return shares, np.add.reduceat(np.log(evidence), first, dtype=np.float64)
 
 
+def _fit_ceiling(likelihood: np.ndarray, words: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """A log-likelihood that no mixture exceeds, by Jensen's inequality. The better ``shares`` fit, the lower it is."""
+    first = offsets(words)[:-1]
+    evidence = sum(np.repeat(share, words) * row for share, row in zip(shares.astype(np.float64), likelihood))
+    steepest = np.max([np.add.reduceat(row / evidence, first) for row in likelihood], axis=0)
+    return np.add.reduceat(np.log(evidence), first) + words * np.log(steepest / words)
+
+
 def _select_mixture(likelihood: np.ndarray, words: np.ndarray, penalty: float) -> np.ndarray:
-    """The shares of the best set for each text, among its one, two or more strongest languages."""
+    """The shares of the best set for each text, among its one, two or more strongest languages, up to all of them.
+
+    A text leaves the search once no larger set could make up for its penalty, whatever other texts are in the batch.
+    """
     everything, _ = _fit_shares(likelihood, words, np.ones((len(likelihood), len(words))), _FIRST_ITERATIONS)
+    ceiling = _fit_ceiling(likelihood, words, everything)
     rank = np.argsort(np.argsort(-everything, axis=0, kind="stable"), axis=0)
-    best, best_merit = everything, np.full(len(words), -np.inf)
-    for size in range(1, min(len(likelihood), MAX_LANGUAGES_PER_TEXT) + 1):
-        shares, fit = _fit_shares(likelihood, words, everything * (rank < size), _REFIT_ITERATIONS * (size > 1))
-        merit = fit - penalty * size * np.log1p(words)
-        best, best_merit = np.where(merit > best_merit, shares, best), np.maximum(merit, best_merit)
+    best, best_merit = everything.copy(), np.full(len(words), -np.inf)
+    for size in range(1, len(likelihood) + 1):
+        cost = penalty * size * np.log1p(words)
+        unsettled = ceiling - cost > best_merit
+        if not unsettled.any():
+            break
+        texts = np.flatnonzero(unsettled)
+        their_likelihood = likelihood.compress(np.repeat(unsettled, words), axis=1)
+        start = everything[:, texts] * (rank[:, texts] < size)
+        shares, fit = _fit_shares(their_likelihood, words[texts], start, _REFIT_ITERATIONS * (size > 1))
+        merit = fit - cost[texts]
+        better = merit > best_merit[texts]
+        best[:, texts[better]], best_merit[texts[better]] = shares[:, better], merit[better]
     return best / best.sum(axis=0)
 
 

@@ -32,6 +32,16 @@ def test_mixtures_get_their_languages_and_proportions(spark):
         assert (row.lang_pred, row.score) == (tuple(row.languages[0]) if has_letter else ("und", 0))
 
 
+def test_a_text_may_mix_any_number_of_the_learned_languages(spark):
+    # Made-up languages of one word each.
+    words = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "vwx"]
+    model = trained(spark, [(word, word) for word in words])
+    rows = [(size, " ".join(words[:size] * 30)) for size in range(1, len(words) + 1)]
+    for row in results(identify_languages(documents(spark, rows).coalesce(1), model), rows):
+        assert sorted(part.lang for part in row.languages) == words[: row.doc_id]
+        assert [part.share for part in row.languages] == pytest.approx([1 / row.doc_id] * row.doc_id, abs=0.001)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     model = trained(spark, [(ENGLISH, "en-US"), (ENGLISH, "en-GB")])
     assert identify_languages(documents(spark, [(1, ENGLISH)]), model).first().lang_pred == "en-GB"
