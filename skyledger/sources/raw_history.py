@@ -94,8 +94,12 @@ class RawHistory:
         self._append_files(parse_lines(fresh), versions)
 
     def append_unless_repeated(self, lines: DataFrame) -> None:
-        """Add the rows of a single day file, unless its text is that of the previous call. Labels hold the digests."""
-        suffix = f".{_file_versions(lines).agg(F.bit_xor('digest')).first()[0]}"
+        """Add the rows of a single day file, unless its text is that of the previous call. Labels hold the digests.
+
+        The file may come in parts. Only their joined text counts, not their names or where it was cut.
+        """
+        whole = lines.withColumn("file_name", F.lit(""))
+        suffix = f".{_file_versions(whole).agg(F.bit_xor('digest')).first()[0]}"
         earlier = (commit.label for commit in self._rows.current_backwards() if commit.label.startswith("text-"))
         if not next(earlier, "").endswith(suffix):
             self._append_records(parse_lines(lines), f"text-{uuid.uuid4().hex}{suffix}")
