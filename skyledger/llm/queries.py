@@ -95,7 +95,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those that the fixed patterns find."""
     counts = [F.expr(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in PATTERNS]
     digest = F.sha2(_spelled(F.filter("secrets", lambda span: span.kind != RANDOM)), 256).alias("base_sha256")
-    scanned = scan_for_secrets(read_table(spark, data_dir, "documents"))
+    scanned = scan_for_secrets(read_table(spark, data_dir, "documents"), with_names=True)
     return scanned.select("doc_id", *counts, digest, _spelled(F.col("secrets")).alias("spans"))
 
 

@@ -70,13 +70,14 @@ def _chars_per_token(candidate: str, encoding: tiktoken.Encoding) -> float:
     return len(candidate) / sum(len(encoding.encode_ordinary(stretch)) for stretch in stretches)
 
 
-def _secrets(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> Iterator[Secret]:
+def _secrets(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float, with_names: bool) -> Iterator[Secret]:
     covered = bytearray(len(text))
     for kind, (pattern, least_length) in PATTERNS.items():
-        for start, end in (match.span(1) for match in pattern.finditer(text)):
+        for match in pattern.finditer(text):
+            start, end = match.span(1)
             if end - start >= least_length:
                 covered[start:end] = b"\1" * (end - start)
-                yield Secret(kind, start, end)
+                yield Secret(kind, match.start() if with_names else start, end)
     for match in _CANDIDATE.finditer(text):
         is_new = covered.find(0, *match.span()) >= 0
         if is_new and not _HARMLESS.fullmatch(match[0]) and _chars_per_token(match[0], encoding) < max_chars_per_token:
@@ -84,12 +85,16 @@ def _secrets(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float)
 
 
 def scan_for_secrets(
-    docs: DataFrame, vocabulary_path: str | None = None, max_chars_per_token: float = MAX_CHARS_PER_TOKEN
+    docs: DataFrame,
+    vocabulary_path: str | None = None,
+    max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
+    with_names: bool = False,
 ) -> DataFrame:
     """Add each text's ``secrets``: their ``kind``, ``start`` and exclusive ``end`` in code points from 0.
 
     They are ordered by start, and on a tie as in ``PATTERNS`` with ``random`` last; different kinds may overlap.
     A null or empty text has none. Rows are scanned one by one, so repeated rows agree, and nothing is shuffled.
+    An ``assign`` span is the value alone, which suits redaction; ``with_names`` makes it the whole ``name = value``.
 
     ``vocabulary_path`` is a tiktoken rank file, by default ``VOCABULARY_FILE`` in the folder that the environment
     variable ``TOKENIZER_DIR`` names. It is read here and broadcast, so executors need no copy.
@@ -101,7 +106,8 @@ def scan_for_secrets(
 
     def scan(texts: pa.Array) -> tuple:
         encoding = _encoding(vocabulary.value)
-        found = (_secrets(text.decode(errors="replace"), encoding, max_chars_per_token) for text in utf8(texts))
+        decoded = (text.decode(errors="replace") for text in utf8(texts))
+        found = (_secrets(text, encoding, max_chars_per_token, with_names) for text in decoded)
         return ([sorted(secrets, key=lambda secret: secret.start) for secrets in found],)
 
     return with_fields(docs, text_function(scan, "secrets array<struct<kind: string, start: int, end: int>>")("text"))

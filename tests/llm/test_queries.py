@@ -48,8 +48,17 @@ def test_secrets_are_spelled_out_and_digested(spark, tmp_path):
     # Made-up credentials.
     docs = documents(spark, [(1, f"token={'a1' * 16} q8Zr2LxV0mKp7TnB4wYc9HdS"), (2, None)])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    base = "assign:6:38,hex:6:38"
+    base = "assign:0:38,hex:6:38"
     assert sorted(map(tuple, queries.document_secrets(spark, str(tmp_path)).collect())) == [
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},random:39:63"),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     ]
+
+
+def test_an_assignment_is_spanned_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # Made-up credentials.
+    docs = documents(spark, [(1, "😀 Api_Key = '12345678' password=1234567 AKIAMADEUP123456")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    base = "assign:2:21,access:40:56"
+    found = queries.document_secrets(spark, str(tmp_path)).collect()
+    assert found == [(1, 1, 1, 0, hashlib.sha256(base.encode()).hexdigest(), base)]
