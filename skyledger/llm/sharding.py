@@ -29,6 +29,7 @@ MIN_PROGRESS = 0.01
 BUNDLE_ROWS = 4
 
 _PLACEMENT = ("node", "weight", "repeats", "degree", "shard")
+_IS_LINKABLE = "doc_id IS NOT NULL AND text IS NOT NULL"
 
 
 def document_size() -> Column:
@@ -36,16 +37,32 @@ def document_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
 
 
-def equal_text_links(docs: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` from each document to the first with the same text: a star for each group, not all pairs."""
+def _stars(digested: DataFrame) -> DataFrame:
+    """Links from each id ``a`` to ``b``, the first with the same ``digest``."""
     with workspace() as keep:
-        linkable = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-        digests = keep(linkable.selectExpr("doc_id AS a", "unhex(sha2(text, 256)) AS digest").distinct())
+        digests = keep(digested.distinct())
         groups = digests.groupBy("digest").agg(F.min("a").alias("b"), F.count("*").alias("count"))
         firsts = keep(groups.where("count > 1"))
         return stored(salted_join(digests, firsts, ["digest"], ["a"]).where("a != b").select("a", "b"))
 
 
+def equal_text_links(docs: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` from each document to the first with the same text: a star for each group, not all pairs."""
+    return _stars(docs.where(_IS_LINKABLE).selectExpr("doc_id AS a", "unhex(sha2(text, 256)) AS digest"))
+
+
+def similar_text_links(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
+    """Like ``equal_text_links``, but among texts whose shingles have the same least hash.
+
+    Equal texts always share a group, and two others with a chance that is the share of shingles they have in common.
+    So this also finds links in a corpus whose copies are gone.
+    """
+    words = docs.where(_IS_LINKABLE).selectExpr("doc_id AS a", r"split(text, r'\s+') AS words")
+    starts = f"sequence(1, greatest(size(words) - {shingle_words - 1}, 1))"
+    hashes = f"transform({starts}, start -> xxhash64(slice(words, start, {shingle_words})))"
+    return _stars(words.selectExpr("a", f"array_min({hashes}) AS digest"))
+
+
 def _bundled(docs: DataFrame, links: DataFrame, node: str, most_rows: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """Add the column ``node``, which no more than ``most_rows`` rows share, and link an id's nodes to its first.
 

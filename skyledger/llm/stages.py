@@ -10,7 +10,7 @@ from skyledger.llm.jobs import good_documents, mixed, uncontaminated
 from skyledger.llm.mixing import cycled_weights
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.queries import SHARDS, SOURCE_WEIGHTS, abusive_words_of, read_table
-from skyledger.llm.sharding import assign_shards, equal_text_links
+from skyledger.llm.sharding import assign_shards, similar_text_links
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,5 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every row, repeats and null texts too, a ``shard`` and ``slot``, replacing columns of those names."""
-    return assign_shards(docs, equal_text_links(docs), SHARDS)
+    """Give every row, repeats and null texts too, a ``shard`` and ``slot``, replacing columns of those names.
+
+    Texts that overlap, though too little to have been dropped as near copies, are drawn into the same shard.
+    """
+    return assign_shards(docs, similar_text_links(docs), SHARDS)

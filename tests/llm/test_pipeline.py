@@ -47,3 +47,13 @@ def test_an_empty_corpus_stays_empty(spark, data_dir):
     docs.write.parquet(f"{data_dir}/documents.parquet")
     mixed = corpus_pipeline.run(spark, data_dir)
     assert mixed.columns == [*docs.columns, "shard", "slot"] and mixed.collect() == []
+
+
+def test_related_texts_that_outlast_deduplication_meet_in_a_shard(spark, data_dir):
+    rows = [(n, " ".join(prose(n // 2, 80) + prose(1000 + n, 20)), "books") for n in range(480)]
+    stages = dict(corpus_pipeline.STAGES)
+    unique = stages["near_dedup"](spark, documents(spark, rows, SCHEMA), data_dir).localCheckpoint()
+    shards = {row.doc_id: row.shard for row in stages["sharding"](spark, unique, data_dir).collect()}
+    assert len(shards) == len(rows)
+    # Chance would bring ten of the 240 pairs together.
+    assert sum(shards[n] == shards[n + 1] for n in range(0, len(rows), 2)) > 80
