@@ -4,12 +4,14 @@ Files are handled as lines (``line_id``, ``file_name``, ``line``) and each line
 damaged line can neither swallow its neighbours nor change the type of a column.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import DECIMAL_PATTERN, READERS, SHORT_INTEGER_PATTERN, read_date
-from skyledger.operators.ranking import with_position
 from skyledger.schema import DAY_COLUMNS, DAY_TYPES, ddl
+from skyledger.session import materialize, small_table
 from skyledger.sources.tables import CSV_DIALECT
 
 _HEADER_PATTERN = r'^("?)city\1,("?)date\2(,|\z)'
@@ -22,10 +24,24 @@ _TEXT_OPTIONS = {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged"}
 _MOST_FIELDS = 1 << 22
 
 
-def numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file path and then by place in the file."""
-    place = F.expr("struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())")
-    return with_position(scan.withColumn("_place", place), ["_place"], name).drop("_place")
+def numbered_in_file_order(
+    scan: DataFrame, name: str, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Number the rows of a file scan from 1, by file path and then by place in the file.
+
+    A split of a file is read in order, so nothing is sorted: only the splits' sizes are collected, to shift the
+    numbers within them. ``keep`` stores the rows first, because another scan may be split differently.
+    """
+    split = {"_path": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    rows = keep(scan.withColumns({**split, "_serial": F.monotonically_increasing_id()}).drop("_metadata"))
+    sizes = sorted(rows.groupBy(*split).agg(F.count("*"), F.min("_serial")).collect())
+
+    shifts, next_number = [], 1
+    for path, start, size, first_serial in sizes:
+        shifts.append((path, start, next_number - first_serial))
+        next_number += size
+    known = F.broadcast(small_table(scan.sparkSession, shifts, "_path string, _start bigint, _shift bigint"))
+    return rows.join(known, list(split)).withColumn(name, F.expr("_serial + _shift")).drop(*known.columns, "_serial")
 
 
 def lines_of_files(text: DataFrame) -> DataFrame:

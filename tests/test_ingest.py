@@ -14,6 +14,7 @@ from skyledger.sources.responses import LIST_NAMES, delivered_rows, parse_respon
 from skyledger.sources.tables import Table
 from tests import samples
 from tests.comparison import assert_same_rows
+from tests.costs import costs
 
 FIELDS = "2026-01-02,30.5,20,31,21,0,0,3,10,25,180"
 LISTS = json.dumps({name: ["2026-01-02" if name == "time" else 1] for name in LIST_NAMES.values()})[1:-1]
@@ -166,3 +167,12 @@ def test_each_file_is_appended_exactly_once(spark, tmp_path, stop_before_commit,
 
     assert dict(history.read().groupBy("city").count().collect()) == {"Ash": 2, None: 2}
     assert all(part.stat().st_mtime_ns == written for part, written in first_parts.items())
+
+
+def test_numbering_lines_neither_samples_nor_shuffles_them(spark, tmp_path):
+    for name, numbers in {"a.csv": range(1, 50_001), "b.csv": range(50_001, 50_010)}.items():
+        (tmp_path / name).write_text("".join(f"{number:0200}\n" for number in numbers))
+    text = spark.read.text(str(tmp_path))
+    with costs(spark) as cost:
+        assert lines_of_files(text).where("line_id = bigint(line)").count() == 50_009
+    assert cost.shuffled < 10_000 and cost.collected < 100_000
