@@ -19,7 +19,7 @@ _ALL_MEASURES = f"struct({', '.join(MEASURES)})"
 def compact(observations: DataFrame) -> DataFrame:
     """The last appended row of each city and day, whole, with the number of ``copies`` of that day."""
     counted = placed(observations).withColumn("copies", F.lit(1))
-    return last_per_group(counted, DAY_KEY, ["row_id"], summed=["copies"])
+    return last_per_group(counted, DAY_KEY, ["row_id"], summed=["copies"], rereadable=True)
 
 
 def duplicate_days(observations: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.sieve import sift_repeats
+from skyledger.operators.skew import tasks_for
 from skyledger.session import materialize
 
 
@@ -57,12 +59,17 @@ def top_per_group(
 
 
 def last_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = (), rereadable: bool = False
 ) -> DataFrame:
     """The whole last row of each group, except that ``summed`` columns are added up over the group.
 
     Rows that tie in ``order`` must be copies. This is an aggregate, so map tasks reduce a large group first.
+    Many rows that are ``rereadable``, as those of a scan are, are sifted before: a row that is alone in its group
+    needs no shuffle.
     """
+    if rereadable and (tasks := tasks_for(rows)) > 1:
+        repeated, alone = sift_repeats(rows, keys, tasks)
+        return last_per_group(repeated, keys, order, summed).union(alone)
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     picks = [
         F.expr(f"sum({name}) AS {name}" if name in summed else f"max_by({name}, {rank}) AS {name}")

@@ -22,6 +22,15 @@ SAMPLES_PER_SLICE = 64
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Spark sizes tasks by compressed bytes, and readings take ten times as much in memory. So some steps count rows.
+ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """1 if the rows fit one task. Otherwise a task for every ``ROWS_PER_TASK``, and at least one for each core."""
+    needed = math.ceil(rows.count() / ROWS_PER_TASK)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else 1
+
 
 def slice_sample(rows: DataFrame) -> DataFrame | None:
     """A sample of about ``SAMPLES_PER_SLICE`` rows for each slice; None if one task can take all the rows."""
@@ -31,7 +40,7 @@ def slice_sample(rows: DataFrame) -> DataFrame | None:
     return rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0) if total > MIN_SLICES * slice_rows else None
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame | None:
+def hot_keys(keys: DataFrame) -> DataFrame | None:
     """The ``_key_hash`` of each hot key with its number of ``_salts``; None if no key is hot."""
     sample = slice_sample(keys)
     if sample is None:
@@ -49,7 +58,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self._hot = _hot_keys(rows.select(*keys))
+        self._hot = hot_keys(rows.select(*keys))
 
     def _with_salt(self, side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(self._hot, F.xxhash64(*self._keys) == F.col("_key_hash"), "left")
