@@ -8,7 +8,7 @@ from skyledger.functions.numeric import finite
 from skyledger.operators.days import latest_days, placed, without_nan
 from skyledger.operators.ranking import last_per_group, top_per_group
 from skyledger.operators.series import SLICE, Series
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.sieve import sparse_join
 from skyledger.schema import DAY_COLUMNS, DAY_KEY, MAX_TEMP, MEASURES, RAIN
 from skyledger.session import materialize
 
@@ -133,7 +133,7 @@ def reconcile(fetched: DataFrame, observations: DataFrame) -> DataFrame:
     Only the history's rows of fetched days are reduced to their latest.
     """
     fresh = materialize(top_per_group(placed(fetched), DAY_KEY, [F.desc("response_id"), F.desc("position")], 1, "age"))
-    concerned = lookup_join(observations, fresh.select(*DAY_KEY), DAY_KEY, ["row_id"], "left_semi")
+    concerned = sparse_join(observations, fresh.select(*DAY_KEY), DAY_KEY, ["row_id"], "left_semi")
     stored = without_nan(latest_days(concerned, MEASURES)).selectExpr(*DAY_KEY, "row_id", f"{_ALL_MEASURES} AS stored")
     differing = ", ".join(f"if(row_id IS NULL OR {name} <=> stored.{name}, NULL, '{name}')" for name in MEASURES)
     status = "CASE WHEN row_id IS NULL THEN 'new' WHEN size(changed_columns) = 0 THEN 'same' ELSE 'changed' END"

@@ -38,3 +38,22 @@ def sift_repeats(rows: DataFrame, keys: Sequence[str], tasks: int) -> tuple[Data
         hashes = hashes.join(hot, "_key_hash", "left_anti")
     repeated = hashes.repartition(tasks, "_key_hash").groupBy("_key_hash").count().where("count > 1").drop("count")
     return _sift(rows, keys, repeated if hot is None else repeated.union(hot.select("_key_hash")))
+
+
+def sparse_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """``lookup_join``, but where ``facts`` is too large to broadcast, only the rows that may match are shuffled.
+
+    Both sides are read several times. Leave out ``spread_by`` if no key can have many rows.
+    """
+    if skew.fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), list(keys), how)
+    # A hash depends on the type of its value.
+    wanted = facts.select(*[F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in keys])
+    near, far = _sift(rows, keys, _hashes(wanted))
+    if spread_by:
+        joined = skew.HotKeys(rows, keys).join(near, facts, spread_by, how)
+    else:
+        joined = near.join(facts, list(keys), how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(far, allowMissingColumns=True)

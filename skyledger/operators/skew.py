@@ -96,6 +96,10 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    return _size_in_bytes(rows) <= MAX_BROADCAST_BYTES
+
+
 def lookup_join(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -103,6 +107,6 @@ def lookup_join(
 
     This suits matching the whole history against a batch. ``facts`` is read twice.
     """
-    if _size_in_bytes(facts) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), list(keys), how)
     return salted_join(rows, facts, keys, spread_by, how)

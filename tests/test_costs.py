@@ -53,3 +53,11 @@ def test_compaction_shuffles_only_repeated_days(spark, long_dir, whole_shuffle):
 
 def test_compaction_of_busy_days_is_exact(spark, odd_dir, short_slices):
     checked_costs(spark, "latest_observations", odd_dir)
+
+
+def test_reconciling_shuffles_only_the_fetched_days(spark, long_dir, whole_shuffle):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert checked_costs(spark, "reconcile_responses", long_dir).shuffled < whole_shuffle / 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

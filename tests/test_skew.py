@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import skew
 from skyledger.operators.ranking import with_position
 from skyledger.operators.series import SLICE, Series
+from skyledger.operators.sieve import sparse_join
 from tests.comparison import assert_same_rows, physical_plan
 
 ROWS = 30_000
@@ -81,3 +82,11 @@ def test_positions_run_through_all_partitions(rows):
     numbered = with_position(rows, [F.desc("id")])
     assert numbered.where(f"position = {ROWS} - id").count() == ROWS
     assert largest_share(numbered) < 0.2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_sparse_join(rows, facts, how, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    assert_same_rows(sparse_join(rows, facts, ["key"], ["id"], how), rows.join(facts, "key", how))
+    narrower = facts.selectExpr("int(fact) AS id", "fact")
+    assert_same_rows(sparse_join(rows, narrower, ["id"], how=how), rows.join(narrower, "id", how))
