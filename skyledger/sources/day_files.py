@@ -84,10 +84,16 @@ def _typed(records: DataFrame) -> DataFrame:
     )
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+def without_sound_text(records: DataFrame) -> DataFrame:
+    """Keep the ``line`` only where it is ``malformed``; elsewhere the typed columns say the same."""
+    return records.withColumn("line", F.expr("if(malformed, line, NULL)"))
+
+
+def read_history_csv(spark: SparkSession, path: str, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """The records of CSV files with a header, as ``parse_lines`` gives them, but with line breaks allowed in quotes.
 
-    For that reason each file is streamed through one task. ``file_name`` is the whole path.
+    For that reason each file is streamed through one task. ``file_name`` is the whole path. The typed records
+    are stored by ``keep``, so only a malformed one has its ``line``; all have the ``line_hash`` of their text.
     """
     reader = spark.read.schema(_TEXT_FIELDS).options(**_TEXT_OPTIONS, multiLine=True, maxColumns=_MOST_FIELDS)
     records = reader.csv(path).select(
@@ -97,9 +103,10 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
         "_metadata",
     )
     is_skipped = r"(fields.city = 'city' AND fields.date = 'date' OR fields.ragged RLIKE r'^[ \r\n]*\z') IS TRUE"
-    numbered = numbered_in_file_order(records, "line_id").drop("_metadata").where(f"NOT {is_skipped}")
     text = F.coalesce("fields.ragged", F.to_csv(F.col("fields").dropFields("ragged"), CSV_DIALECT))
-    return _typed(numbered.withColumn("line", text))
+    typed = _typed(records.withColumns({"line": text, "_skipped": F.expr(is_skipped)}))
+    slim = without_sound_text(typed.withColumn("line_hash", F.xxhash64("line")))
+    return numbered_in_file_order(slim, "line_id", keep).where("NOT _skipped").drop("_skipped")
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

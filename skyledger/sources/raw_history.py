@@ -1,29 +1,35 @@
-"""The raw history: every row as it arrived, in CSV files with a header that are only ever added to."""
+"""The raw history: every row as it arrived, in gzipped CSV files with a header that are only ever added to."""
 
 import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import last_per_group, with_position
+from skyledger.operators.sieve import sparse_join
 from skyledger.operators.skew import lookup_join
 from skyledger.schema import DAY_TYPES, INPUT_TYPES, ddl
-from skyledger.session import concurrently, materialize, small_table
-from skyledger.sources.day_files import parse_lines, read_history_csv
+from skyledger.session import concurrently, materialize, small_table, staged
+from skyledger.sources.day_files import parse_lines, read_history_csv, without_sound_text
 from skyledger.sources.tables import CsvTable, Table
 
 _FILE_TYPES = {"file_name": "string", "landed_at": "timestamp", "digest": "bigint"}
 
 
-def _file_versions(lines: DataFrame) -> DataFrame:
+def _file_versions(lines: DataFrame, hashed: str = "xxhash64(line)") -> DataFrame:
     """Each file's time of landing and a ``digest`` of its lines in their order, made of partial sums."""
-    line_hash = F.xxhash64("line").cast("decimal(20, 0)")
+    line_hash = F.expr(hashed).cast("decimal(20, 0)")
     weighted = F.sum(line_hash * F.col("line_id")) - F.sum(line_hash) * F.min("line_id")
     digest = F.xxhash64(F.count("*"), F.sum(line_hash), weighted)
     return lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"), digest.alias("digest"))
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    return materialize(without_sound_text(parse_lines(lines)))
+
+
 class RawHistory:
     """Rows are identified and ordered by ``arrival``, the number of their append, and ``row_id`` within it.
 
@@ -33,7 +39,7 @@ class RawHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._rows = CsvTable(spark, f"{path}/rows", ddl({"row_id": "bigint", **DAY_TYPES}), header=True)
+        self._rows = CsvTable(spark, f"{path}/rows", ddl({"row_id": "bigint", **DAY_TYPES}), header=True, compressed=True)
         self._files = Table(spark, f"{path}/files")
         self._malformed = Table(spark, f"{path}/malformed")
 
@@ -72,7 +78,7 @@ class RawHistory:
     def read_with_malformed(self) -> DataFrame:
         """All rows of a history that files were appended to, with whether each came from a ``malformed`` record."""
         flags = self.quarantine().select("arrival", "row_id", F.lit(True).alias("malformed"))
-        return self.read().join(flags, ["arrival", "row_id"], "left").fillna({"malformed": False})
+        return sparse_join(self.read(), flags, ["arrival", "row_id"], how="left").fillna({"malformed": False})
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows with unique ``row_id``, unless an append with this label has finished before."""
@@ -80,18 +86,22 @@ class RawHistory:
 
     def import_csv(self, source: str) -> None:
         """Add the records of those CSV files with a header, known by path, that have not been imported yet."""
-        self._append_unknown(read_history_csv(self._spark, source), parse=lambda records: records)
+        with ExitStack() as copies:
+            records = read_history_csv(self._spark, source, lambda rows: copies.enter_context(staged(rows)))
+            if (fresh := self._of_unknown_files(records)) is not None:
+                self._append_files(lambda: fresh, _file_versions(fresh, "line_hash"))
 
     def append_day_files(self, lines: DataFrame) -> None:
         """Add the rows of those day files, known by name, that have not been appended yet."""
-        self._append_unknown(lines, parse_lines)
+        if (fresh := self._of_unknown_files(lines)) is not None:
+            self._append_files(lambda: _parsed(fresh), _file_versions(fresh))
 
     def append_rewritten_files(self, lines: DataFrame) -> None:
         """Add the rows of those day files whose text is not the one last seen under their name."""
         versions = materialize(_file_versions(lines))
         changed = versions.join(self.files(), ["file_name", "digest"], "left_anti").select("file_name")
         fresh = lookup_join(lines, materialize(changed), ["file_name"], ["line_id"], "left_semi")
-        self._append_files(parse_lines(fresh), versions)
+        self._append_files(lambda: _parsed(fresh), versions)
 
     def append_unless_repeated(self, lines: DataFrame) -> None:
         """Add the rows of a single day file, unless its text is that of the previous call. Labels hold the digests.
@@ -104,17 +114,16 @@ class RawHistory:
         if not next(earlier, "").endswith(suffix):
             self._append_records(parse_lines(lines), f"text-{uuid.uuid4().hex}{suffix}")
 
-    def _append_unknown(self, lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> None:
-        if self._files.exists():
-            lines = lookup_join(lines, self.files().select("file_name"), ["file_name"], ["line_id"], "left_anti")
-            if lines.isEmpty():
-                return
-        self._append_files(parse(lines), _file_versions(lines))
+    def _of_unknown_files(self, lines: DataFrame) -> DataFrame | None:
+        """The lines of the files that have not been appended; None if earlier appends cover them all."""
+        if not self._files.exists():
+            return lines
+        fresh = lookup_join(lines, self.files().select("file_name"), ["file_name"], ["line_id"], "left_anti")
+        return None if fresh.isEmpty() else fresh
 
-    def _append_files(self, records: DataFrame, versions: DataFrame) -> None:
+    def _append_files(self, parse: Callable[[], DataFrame], versions: DataFrame) -> None:
         label = f"files-{uuid.uuid4().hex}"
-        slim = records.withColumn("line", F.expr("if(malformed, line, NULL)"))
-        parsed, _ = concurrently(self._spark, lambda: materialize(slim), lambda: self._files.append(versions, label))
+        parsed, _ = concurrently(self._spark, parse, lambda: self._files.append(versions, label))
         self._append_records(parsed, label)
 
     def _append_records(self, records: DataFrame, label: str) -> None:

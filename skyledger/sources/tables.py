@@ -39,6 +39,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Files whose quoted fields may span lines cannot be split anyway, so compressing them costs no parallelism.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 
 def check_label(label: str) -> None:
     """Labels become folder names, so they are kept to characters that are safe in any path."""
@@ -192,10 +195,10 @@ class CsvTable(Table):
     # A quoted field may span lines, so a file cannot be split between tasks; this keeps files short.
     ROWS_PER_FILE = 2_000_000
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, header: bool):
+    def __init__(self, spark: SparkSession, path: str, schema: str, header: bool, compressed: bool = False):
         super().__init__(spark, path)
         self._declared = schema
-        self._options = {**CSV_DIALECT, "header": header, "lineSep": "\n"}
+        self._options = {**CSV_DIALECT, "header": header, "lineSep": "\n", **(GZIP if compressed else {})}
 
     def _schema(self, commit: Commit) -> StructType:
         return StructType.fromDDL(self._declared)

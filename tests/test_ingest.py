@@ -176,3 +176,15 @@ def test_numbering_lines_neither_samples_nor_shuffles_them(spark, tmp_path):
     with costs(spark) as cost:
         assert lines_of_files(text).where("line_id = bigint(line)").count() == 50_009
     assert cost.shuffled < 10_000 and cost.collected < 100_000
+
+
+def test_an_import_shuffles_no_records_and_writes_less_than_it_reads(spark, tmp_path):
+    days = samples.clean_observations([f"City {n}" for n in range(30)], 700)
+    source = tmp_path / "old.csv"
+    records = [DAY_COLUMNS, *([day[name] for name in DAY_COLUMNS] for day in days), ["Oak", "2026-1"]]
+    source.write_text("\n".join(map(samples.csv_line, records)))
+    history = RawHistory(spark, f"{tmp_path}/history")
+    with samples.as_if_large(), costs(spark) as cost:
+        history.import_csv(str(source))
+        assert dict(history.read_with_malformed().groupBy("malformed").count().collect()) == {False: len(days), True: 1}
+    assert cost.shuffled < source.stat().st_size / 20 and cost.written < source.stat().st_size
