@@ -26,9 +26,10 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in rows.columns if name in CONTINUOUS})
 
 
-def latest_days(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def latest_days(rows: DataFrame, columns: Sequence[str], rereadable: bool = False) -> DataFrame:
     """``row_id``, city, date and ``columns`` of the last appended row of each city and day."""
-    return last_per_group(placed(rows).select("row_id", *DAY_KEY, *columns), DAY_KEY, ["row_id"])
+    wanted = placed(rows).select("row_id", *DAY_KEY, *columns)
+    return last_per_group(wanted, DAY_KEY, ["row_id"], rereadable=rereadable)
 
 
 def temperature_days(rows: DataFrame) -> DataFrame:

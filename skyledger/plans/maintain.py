@@ -56,7 +56,7 @@ class DayHistory:
 
     def merge(self, rows: DataFrame, label: str) -> None:
         """Let the batch's last row of each day replace the stored one. Merging it again changes nothing."""
-        days = latest_days(rows, MEASURES).drop("row_id")
+        days = latest_days(rows, MEASURES, rereadable=True).drop("row_id")
         if self._table.exists():
             days = with_action(days, self._table.matching(days.select(*DAY_KEY)))
         else:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from skyledger.operators.ranking import top_per_group
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.sieve import sparse_join
 from skyledger.session import materialize
 from skyledger.sources.files import Files
 
@@ -256,7 +256,7 @@ class KeyedTable(Table):
         if not upserts:
             return rows
         changed = self._scan(upserts)
-        untouched = rows.join(changed, self.key, "left_anti").select(*rows.columns)
+        untouched = sparse_join(rows, changed.select(*self.key), self.key, how="left_anti").select(*rows.columns)
         return untouched.unionByName(self._last_written(changed, upserts))
 
     def matching(self, keys: DataFrame) -> DataFrame:
@@ -266,7 +266,7 @@ class KeyedTable(Table):
         for name in self.sort_by:
             if name in keys.columns:
                 stored = stored.where(_scan_filter(keys, name))
-        return self._last_written(lookup_join(stored, keys, keys.columns, self.key, "left_semi"), commits)
+        return self._last_written(sparse_join(stored, keys, keys.columns, self.key, "left_semi"), commits)
 
     def _last_written(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         """Of rows read from some commits, the one that was written last for each key."""

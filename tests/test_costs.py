@@ -61,3 +61,7 @@ def test_reconciling_shuffles_only_the_fetched_days(spark, long_dir, whole_shuff
         assert checked_costs(spark, "reconcile_responses", long_dir).shuffled < whole_shuffle / 4
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_merged_history_is_shuffled_only_to_cluster_it(spark, long_dir, whole_shuffle):
+    assert checked_costs(spark, "upsert_history", long_dir).shuffled < 1.6 * whole_shuffle
