@@ -9,8 +9,9 @@ from skyledger.functions.numeric import log_amount, mean_of_present
 from skyledger.operators.days import placed, without_nan
 from skyledger.operators.outliers import Fences, cap, fit_fences
 from skyledger.operators.series import Series
+from skyledger.operators.sieve import sparse_join
 from skyledger.schema import FEATURES, LAG_FEATURES, MAX_TEMP, PRECIPITATION, RAIN
-from skyledger.session import concurrently
+from skyledger.session import concurrently, materialize
 
 
 def with_log_rain(rows: DataFrame) -> DataFrame:
@@ -82,6 +83,23 @@ def value_ranges(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFram
     return rows.agg(*range_aggregates(columns).values())
 
 
+def complete_ranges(rows: DataFrame, fences: Fences, series: Series) -> DataFrame:
+    """The ``value_ranges`` of ``complete_rows``, for which only the maximum temperature is shuffled.
+
+    The other features are read where they lie, without the rows that turn out to lack a lag.
+    """
+    own, identity = [name for name in FEATURES if name not in LAG_FEATURES], [*series.keys, *series.order]
+    has_own = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in own))
+    capped = with_log_rain(cap(placed(rows), fences)).withColumn("_has_own", has_own)
+    lagged = with_lags(capped.select(*identity, MAX_TEMP, "_has_own"), series).where("_has_own")
+    lacking = F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in LAG_FEATURES)), F.struct(*identity))
+    # One pass gives a group for each row that lacks a lag, and the ranges of all the others under the null key.
+    groups = materialize(lagged.groupBy(lacking.alias("lacking")).agg(*range_aggregates(LAG_FEATURES).values()))
+    dropped = groups.where("lacking IS NOT NULL").select("lacking.*")
+    own_ranges = value_ranges(sparse_join(capped.where("_has_own"), dropped, identity, how="left_anti"), own)
+    return own_ranges.join(F.broadcast(groups.where("lacking IS NULL")), how="left").select(*range_aggregates())
+
+
 def with_vectors(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``features`` and ``scaled_features``, in which the fitted ``value_ranges`` map to 0..1.
 

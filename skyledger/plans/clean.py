@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.calendar import calendar_parts
 from skyledger.operators.days import IS_PLACED
 from skyledger.operators.encoding import fit_city_encoding, with_city_code
-from skyledger.operators.features import city_series, complete_rows, range_aggregates, value_ranges, with_vectors
+from skyledger.operators.features import (
+    city_series,
+    complete_ranges,
+    complete_rows,
+    range_aggregates,
+    value_ranges,
+    with_vectors,
+)
 from skyledger.operators.outliers import capping_report, collect_fences, fence_table, fit_fences
 from skyledger.operators.quality import enforce_gate, null_profile
 from skyledger.operators.series import Series
@@ -120,7 +127,7 @@ def fit_history(history: DataFrame, last_arrival: int, output_dir: str) -> None:
     complete = complete_rows(history, fences, series)
     ranges, encoding, saved_fences = concurrently(
         spark,
-        lambda: fit.ranges.draft(value_ranges(complete)),
+        lambda: fit.ranges.draft(complete_ranges(history, fences, series)),
         lambda: fit.encoding.draft(fit_city_encoding(history)),
         lambda: fit.fences.draft(fence_table(spark, fences)),
     )

@@ -7,6 +7,19 @@ from skyledger.schema import DAY_KEY
 from skyledger.sources.tables import KeyedTable
 
 
+def _short_runs(days: DataFrame) -> DataFrame:
+    """The runs in each stretch of 64 days of a city. A stretch is gathered as one number, with a bit for each day."""
+    stretches = days.groupBy("city", F.expr("unix_date(date) & ~63 AS start")).agg(
+        F.expr("bit_or(shiftleft(1L, unix_date(date) & 63)) AS days")
+    )
+    firsts, lasts = (
+        f"filter(sequence(0, 63), day -> getbit(days & ~{shift}(days, 1), day) = 1)"
+        for shift in ("shiftleft", "shiftrightunsigned")
+    )
+    run = "struct(date_from_unix_date(start + since) AS since, date_from_unix_date(start + until) AS until)"
+    return stretches.selectExpr("city", f"zip_with({firsts}, {lasts}, (since, until) -> {run}) AS runs")
+
+
 def _joined_runs(calendars: DataFrame) -> DataFrame:
     """One row per city, in which runs that touch or overlap are one. The calendar bounds a city's group."""
     in_order = Window.partitionBy("city").orderBy("since", "until")
@@ -37,8 +50,7 @@ class CityCalendars:
         self._table = KeyedTable(spark, path, ["city"])
 
     def add(self, days: DataFrame, label: str) -> None:
-        runs = F.expr("array(struct(date AS since, date AS until)) AS runs")
-        self._table.merge(days.select(*DAY_KEY).distinct().select("city", runs), _joined_runs, label)
+        self._table.merge(_short_runs(days), _joined_runs, label)
 
     def around(self, days: DataFrame) -> DataFrame:
         """Days that were added, with their city's two days before and two after, however far away those lie.

@@ -65,3 +65,7 @@ def test_reconciling_shuffles_only_the_fetched_days(spark, long_dir, whole_shuff
 
 def test_a_merged_history_is_shuffled_only_to_cluster_it(spark, long_dir, whole_shuffle):
     assert checked_costs(spark, "upsert_history", long_dir).shuffled < 1.6 * whole_shuffle
+
+
+def test_cleaning_new_rows_shuffles_whole_old_rows_only_to_cluster_them(spark, long_dir, whole_shuffle):
+    assert checked_costs(spark, "preprocess_new_rows", long_dir).shuffled < 3 * whole_shuffle
