@@ -16,7 +16,7 @@ from skyledger.operators.summaries import YEARLY, summarise
 from skyledger.plans import clean, daily, publish
 from skyledger.plans.clean_new import clean_new_rows
 from skyledger.schema import DAY_COLUMNS, DAY_KEY, MAX_TEMP, MEASURES
-from skyledger.session import materialize, scratch_folder
+from skyledger.session import scratch_folder, stored
 from skyledger.sources.inputs import read_input, read_observations, spread
 from skyledger.sources.raw_history import RawHistory
 from skyledger.sources.run_log import RunLog
@@ -77,14 +77,15 @@ def publish_for_plain_readers(spark: SparkSession, data_dir: str, output_dir: st
     They are the history's sound days, all days once the new rows are merged in, and the sound ones of those.
     """
     table_dir = output_dir or scratch_folder(spark, "published")
-    stored, fresh = (
-        materialize(latest_days(read_input(spark, data_dir, name), MEASURES).withColumn("feed", F.lit(feed)))
-        for feed, name in enumerate(("observations", "new_observations"))
+    history, fresh = (
+        stored(latest_days(read_input(spark, data_dir, name), MEASURES, rereadable=True).drop("row_id"))
+        for name in ("observations", "new_observations")
     )
-    merged = materialize(last_per_group(stored.unionByName(fresh), DAY_KEY, ["feed"]))
+    feeds = history.withColumn("feed", F.lit(0)).unionByName(fresh.withColumn("feed", F.lit(1)))
+    merged = last_per_group(feeds, DAY_KEY, ["feed"], rereadable=True)
     figures = F.count("*").alias("row_count"), F.max("date").alias("last_date"), F.avg(MAX_TEMP).alias("avg_max_temp")
     reads = []
-    for offer, draft in enumerate((split_by_rules(stored)[0], merged, split_by_rules(merged)[0]), start=1):
+    for offer, draft in enumerate((split_by_rules(history)[0], merged, split_by_rules(merged)[0]), start=1):
         try:
             path, accepted = publish.offer_rows(draft.select(*DAY_COLUMNS), table_dir), offer
         except QualityGateError as refusal:

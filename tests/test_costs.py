@@ -69,3 +69,7 @@ def test_a_merged_history_is_shuffled_only_to_cluster_it(spark, long_dir, whole_
 
 def test_cleaning_new_rows_shuffles_whole_old_rows_only_to_cluster_them(spark, long_dir, whole_shuffle):
     assert checked_costs(spark, "preprocess_new_rows", long_dir).shuffled < 3 * whole_shuffle
+
+
+def test_three_offers_cost_less_than_one_shuffle(spark, long_dir, whole_shuffle):
+    assert checked_costs(spark, "publish_for_plain_readers", long_dir).shuffled < whole_shuffle
