@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.models.saved import SavedModel
 from skyledger.operators.days import without_nan
+from skyledger.operators.skew import tasks_for
 from skyledger.schema import CONTINUOUS, MAX_TEMP, MIN_TEMP, WEATHER_CODE
 
 # The tree keeps figures for every class in each task. The international table has a hundred codes, so a column
@@ -35,6 +36,11 @@ def train_code_model(rows: DataFrame, model_dir: str) -> str | None:
     if not codes:
         return None
 
+    # The tree caches each task's rows as one block and reads it again for every level.
+    if (tasks := tasks_for(coded)) > 1:
+        lot = F.pmod(F.xxhash64(*coded.columns), F.lit(64 * tasks))
+        coded = coded.withColumn("_lot", lot).repartition(tasks, "_lot")
+
     label = (F.array_position(F.lit(codes), F.col(WEATHER_CODE)) - 1).cast("double")
     class_count = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(codes))}}
     known = coded.select(_features().alias("features"), label.alias("label", metadata=class_count))

@@ -73,3 +73,10 @@ def test_cleaning_new_rows_shuffles_whole_old_rows_only_to_cluster_them(spark, l
 
 def test_three_offers_cost_less_than_one_shuffle(spark, long_dir, whole_shuffle):
     assert checked_costs(spark, "publish_for_plain_readers", long_dir).shuffled < whole_shuffle
+
+
+def test_the_code_model_trains_in_as_many_tasks_as_its_rows_need(spark, long_dir):
+    training = read_observations(spark, long_dir).where("date < '2025-07-01'").count()
+    with costs(spark) as cost:
+        QUERIES["fill_weather_codes"](spark, long_dir)
+    assert cost.most_tasks >= training / skew.ROWS_PER_TASK
