@@ -186,7 +186,7 @@ class Table:
         return self.spark.read.format("parquet")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").partitionBy(*self.partition_by)
+        return rows.write.format("parquet").option("compression", "zstd").partitionBy(*self.partition_by)
 
 
 class CsvTable(Table):

@@ -279,3 +279,10 @@ def test_a_correction_rewrites_only_its_month_and_takes_back_an_extreme(spark, t
         months.replace_days(days((date(2025, 1, 1), 25.0)), label)
         assert sorted(months.read().collect()) == [("Ash", 2025, 1, 30.0), ("Ash", 2025, 2, 31.0)]
     assert Table(spark, f"{tmp_path}/months").read_with_commit(["correction"]).count() == 1
+
+
+def test_the_history_and_the_processed_table_are_stored_compactly(cleaned):
+    folder = Path(cleaned[0])
+    assert {part.suffix for part in folder.glob("history/rows/**/part-*")} == {".gz"}
+    parts = map(pq.read_metadata, folder.glob("processed/**/part-*"))
+    assert {part.row_group(0).column(0).compression for part in parts} == {"ZSTD"}
