@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import week_start
 from skyledger.models.saved import SavedModel
 from skyledger.operators.days import city_days, on_day, over_days, placed, rain_days, temperature_days, unbroken_lag
+from skyledger.operators.skew import tasks_for
 from skyledger.schema import DAY_KEY, MAX_TEMP, RAIN
-from skyledger.session import concurrently, materialize
+from skyledger.session import concurrently, materialize, stored
 
 WEEK = 7
 
@@ -65,6 +66,15 @@ def _with_recent_means(days: DataFrame, column: str, lengths: tuple[int, ...]) -
     return summed.withColumns({f"mean_{n}": F.try_divide(sums[n], F.least("_count", F.lit(n))) for n in lengths})
 
 
+def by_city(days: DataFrame, observations: DataFrame) -> DataFrame:
+    """Deal out the days of some observations for making examples, in place of the shuffle that their windows need.
+
+    An example is many times the size of its day, so tasks that Spark sizes by the days would grow too large.
+    """
+    tasks = tasks_for(observations)
+    return days.repartition(tasks, "city") if tasks > 1 else days
+
+
 def next_day_examples(days: DataFrame) -> DataFrame:
     """The ``temperature_days`` that follow three others: ``actual``, the ``latest`` before it, and features."""
     history = _with_recent_means(days.withColumns(_last_three_days()), MAX_TEMP, (7, 30))
@@ -170,9 +180,12 @@ def outlook(observations: DataFrame, model_dir: str, retrain: bool = True) -> Da
     def model(name: str, train: Callable[[DataFrame, str], str | None], examples: DataFrame) -> str | None:
         return train(examples, f"{model_dir}/{name}") if retrain else f"{model_dir}/{name}"
 
+    def with_tomorrows(days: DataFrame) -> DataFrame:
+        return by_city(days.unionByName(tomorrows, allowMissingColumns=True), observations)
+
     def temperatures() -> DataFrame:
-        days = materialize(temperature_days(observations))
-        examples = materialize(next_day_examples(days.unionByName(tomorrows, allowMissingColumns=True)))
+        days = stored(temperature_days(observations))
+        examples = materialize(next_day_examples(with_tomorrows(days)))
         saved = model("temperature", train_temperature_model, examples)
         modelled = predict_temperature(examples.where(F.isnull("actual") & F.lit(saved is not None)), saved)
         plain = days.groupBy("city").agg(F.max_by(MAX_TEMP, "date").alias("fallback"))
@@ -183,8 +196,8 @@ def outlook(observations: DataFrame, model_dir: str, retrain: bool = True) -> Da
         )
 
     def chances() -> DataFrame:
-        days = materialize(rain_days(observations))
-        examples = materialize(rain_examples(days.unionByName(tomorrows, allowMissingColumns=True)))
+        days = stored(rain_days(observations))
+        examples = materialize(rain_examples(with_tomorrows(days)))
         saved = model("rain", train_rain_model, examples)
         modelled = predict_rain(examples.where(F.isnull("rained") & F.lit(saved is not None)), saved)
         plain = days.groupBy("city").agg(F.expr(f"avg(double({RAIN} > 0)) AS fallback"))

@@ -25,7 +25,8 @@ def forecast_next_day_temperature(
     spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM, output_dir: str | None = None
 ) -> DataFrame:
     """Train a model of tomorrow's maximum temperature, and apply it to the held-out days."""
-    examples = materialize(forecasts.next_day_examples(temperature_days(read_observations(spark, data_dir))))
+    rows = read_observations(spark, data_dir)
+    examples = materialize(forecasts.next_day_examples(forecasts.by_city(temperature_days(rows), rows)))
     held_out = F.col("date") >= split
     folder = output_dir or scratch_folder(spark, "next-day")
     model = forecasts.train_temperature_model(examples.where(~held_out), folder)
@@ -36,7 +37,8 @@ def forecast_week_ahead(
     spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM, output_dir: str | None = None
 ) -> DataFrame:
     """Train a model of the next seven maximum temperatures, and apply it on every held-out Sunday."""
-    examples = materialize(forecasts.week_ahead_examples(temperature_days(read_observations(spark, data_dir))))
+    rows = read_observations(spark, data_dir)
+    examples = materialize(forecasts.week_ahead_examples(forecasts.by_city(temperature_days(rows), rows)))
     training, held_out = examples.where(F.col("target_date") < split), examples.where(F.col("origin_date") >= split)
     model = forecasts.train_temperature_model(training, output_dir or scratch_folder(spark, "week-ahead"))
     return forecasts.predict_temperature(held_out, model).withColumnRenamed("latest", "origin_temp")
@@ -46,7 +48,8 @@ def forecast_rain_chance(
     spark: SparkSession, data_dir: str, split: date = HOLD_OUT_FROM, output_dir: str | None = None
 ) -> DataFrame:
     """Train a model of tomorrow's chance of rain, and apply it to the held-out days."""
-    examples = materialize(forecasts.rain_examples(rain_days(read_observations(spark, data_dir))))
+    rows = read_observations(spark, data_dir)
+    examples = materialize(forecasts.rain_examples(forecasts.by_city(rain_days(rows), rows)))
     held_out = F.col("date") >= split
     model = forecasts.train_rain_model(examples.where(~held_out), output_dir or scratch_folder(spark, "rain"))
     return forecasts.predict_rain(examples.where(held_out), model)

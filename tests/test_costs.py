@@ -80,3 +80,9 @@ def test_the_code_model_trains_in_as_many_tasks_as_its_rows_need(spark, long_dir
     with costs(spark) as cost:
         QUERIES["fill_weather_codes"](spark, long_dir)
     assert cost.most_tasks >= training / skew.ROWS_PER_TASK
+
+
+def test_the_outlook_makes_examples_in_as_many_tasks_as_its_rows_need(spark, long_dir):
+    with costs(spark) as cost:
+        assert QUERIES["tomorrow_outlook"](spark, long_dir).where("predicted_method = 'model'").count() == 30
+    assert cost.most_tasks >= read_observations(spark, long_dir).count() / skew.ROWS_PER_TASK
