@@ -112,7 +112,7 @@ class MonthlyFigures:
         return rows.withColumns(calendar_parts("year", "month")).withColumn("tile", tile)
 
     def _days_of(self, rows: DataFrame) -> DataFrame:
-        return self._tiled(latest_days(rows, self._MEASURES))
+        return self._tiled(latest_days(rows, self._MEASURES, rereadable=True))
 
     def _recompute(self, rows: DataFrame, label: str) -> None:
         days = self.days_behind(rows) if self._months.exists() else self._days.read()

@@ -86,3 +86,7 @@ def test_the_outlook_makes_examples_in_as_many_tasks_as_its_rows_need(spark, lon
     with costs(spark) as cost:
         assert QUERIES["tomorrow_outlook"](spark, long_dir).where("predicted_method = 'model'").count() == 30
     assert cost.most_tasks >= read_observations(spark, long_dir).count() / skew.ROWS_PER_TASK
+
+
+def test_monthly_figures_aggregate_only_repeated_days_to_find_the_latest(spark, long_dir, whole_shuffle):
+    assert checked_costs(spark, "refresh_monthly_summary", long_dir).shuffled < 1.6 * whole_shuffle
