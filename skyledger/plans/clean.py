@@ -88,7 +88,7 @@ def clean_history(spark: SparkSession, history_dir: str, output_dir: str, label:
     def report(name: str, rows: DataFrame) -> None:
         Table(spark, f"{output_dir}/{name}").replace(rows, label)
 
-    with staged(raw.read()) as history:
+    with staged(raw.read(), "zstd") as history:
         outliers, encoding, series, *_ = concurrently(
             spark,
             lambda: capping_report(history),

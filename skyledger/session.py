@@ -84,14 +84,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Keep a Parquet copy of the rows in the shared folder for the length of a block.
 
     This suits a large table that is costly to produce and is then scanned several times, a few columns at a time.
     """
     spark = rows.sparkSession
     with Files(spark, shared_folder(spark)).temporary_folder() as folder:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(f"{folder}/rows", compression=compression)
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

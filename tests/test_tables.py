@@ -167,3 +167,9 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
 def test_a_cluster_gets_no_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         _local_folder("yarn")
+
+
+def test_a_staged_copy_can_be_compressed_harder(spark):
+    with staged(spark.range(3), "zstd") as rows:
+        assert_same_rows(rows, spark.range(3))
+        assert {path.split(".")[-2] for path in rows.inputFiles()} == {"zstd"}
